@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 BLOCK_CHARACTERS = 65_536
 
-HEAD = r"\A﻿?+(?: *+\n)*+([^\n]*+)\n?"
+HEAD = r"\A\x{FEFF}?+(?: *+\n)*+([^\n]*+)\n?"
 BLOCK = rf"(?s).{{1,{BLOCK_CHARACTERS}}}+[^\n]*+\n?"
 FILLED_LINE = r"(?md)^ *+[^ \n]"
 COMMA_AND_FIELD = r',(?:"([^"]*+(?:""[^"]*+)*+)"(?![^,])|([^,]*+))'
