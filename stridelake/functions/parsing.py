@@ -18,6 +18,15 @@ WHOLE_NUMBER = r"\A *[+-]?\d+ *\z"
 NUMBER = r"\A *[+-]?\d+(?:\.\d+)? *\z"
 
 
+def evaluated_once(value: Column) -> Column:
+    """The same value, for a `select`, in a form that later filters cannot duplicate.
+
+    Catalyst copies a column's expression into every filter that it pushes below it, which would
+    parse the same text several times. It does not push such filters through an explode.
+    """
+    return F.explode(F.array(value))
+
+
 def read_date(column: str, with_time: bool = False) -> Column:
     """The date in `3/4/2025` or, `with_time`, in `03/04/2025 11:30:00 PM`."""
     form = DAY + (CLOCK_TIME if with_time else "")

@@ -4,3 +4,22 @@ A job reads the snapshot's tables and returns a DataFrame. Whatever it stores go
 warehouse or lake in the cluster's shared folder, so the snapshot itself is never changed. Most
 jobs have a plain SQL statement of their result in `sql/`, against which they are tested.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stridelake.jobs import checks, cohorts, drops, lake, marts, runs, streams, users
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every job by its name."""
+    return {
+        name: job
+        for module in (drops, lake, marts, checks, cohorts, users, runs, streams)
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }

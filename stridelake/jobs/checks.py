@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.analytics import sketches
 from stridelake.datasets import ACTIVITY, SLEEP
-from stridelake.jobs.inputs import staged_activity, staged_sleep
+from stridelake.jobs.inputs import activity_numbers, staged_activity, staged_sleep
 from stridelake.models import daily, volume
 from stridelake.models.build import build_models
+from stridelake.models.staging import stage_numbers
 from stridelake.quality import diagnostics
 from stridelake.quality.checks import AcceptedRange
 from stridelake.quality.publish import publish_deviations
@@ -79,13 +80,14 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_user_ids_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ids that hold over 1% of the activity rows, such as that of unpaired devices."""
-    return sketches.heavy_users(staged_activity(spark, data_dir))
+    return sketches.heavy_users(activity_numbers(spark, data_dir))
 
 
 def column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every staged measure, to set and review the bounds of the range checks."""
-    return sketches.column_profile(staged_activity(spark, data_dir), ACTIVITY).unionByName(
-        sketches.column_profile(staged_sleep(spark, data_dir), SLEEP)
+    sleep_numbers = stage_numbers(Snapshot(spark, data_dir)["raw_sleep"], SLEEP)
+    return sketches.column_profile(activity_numbers(spark, data_dir), ACTIVITY).unionByName(
+        sketches.column_profile(sleep_numbers, SLEEP)
     )
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stridelake.datasets import ACTIVITY, SLEEP
 from stridelake.models.baselines import deviations, user_baselines
-from stridelake.models.staging import stage
+from stridelake.models.staging import stage, stage_numbers
+from stridelake.session import pin
 from stridelake.sources.snapshot import Snapshot
 
 # The month that the range jobs report on.
@@ -27,9 +28,14 @@ def staged_sleep(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame
     return stage(Snapshot(spark, data_dir)["raw_sleep"], SLEEP, *carried)
 
 
+def activity_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stage_numbers(Snapshot(spark, data_dir)["raw_activity"], ACTIVITY)
+
+
 def deviation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deviation mart as a query. Only the baselines are stored, so their size is known."""
     activity = staged_activity(spark, data_dir)
-    return deviations(activity, user_baselines(activity))
+    return deviations(activity, pin(user_baselines(activity)))
 
 
 def split_at_cutoff(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.analytics import users
-from stridelake.jobs.inputs import CUTOFF_DAY, staged_activity, staged_sleep
+from stridelake.jobs.inputs import CUTOFF_DAY, activity_numbers, staged_activity, staged_sleep
 from stridelake.learning import calories, dropoff, faults, forecast, segments
 from stridelake.models.baselines import user_baselines
 from stridelake.models.daily import summary_of, user_day_totals
@@ -42,7 +42,7 @@ def activity_sleep_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_clipped_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's typical steps over their whole history, with sensor spikes clipped away."""
-    return users.typical_steps(staged_activity(spark, data_dir))
+    return users.typical_steps(activity_numbers(spark, data_dir))
 
 
 def calorie_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def dropoff_risk_model(spark: SparkSession, data_dir: str, as_of: date = RISK_DA
 
 def activity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster users into four activity profiles, so that like can be compared with like."""
-    return segments.segment_users(staged_activity(spark, data_dir))
+    return segments.segment_users(activity_numbers(spark, data_dir))
 
 
 def faulty_day_detector(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.datasets import Dataset
-from stridelake.functions.parsing import read_field
+from stridelake.functions.parsing import evaluated_once, read_field
 from stridelake.session import literal_rows
 from stridelake.sources.warehouse import Warehouse
 
@@ -29,9 +29,17 @@ def staged_columns(landed: DataFrame, dataset: Dataset) -> dict[str, Column]:
 def stage(landed: DataFrame, dataset: Dataset, *carried: str | Column) -> DataFrame:
     """The dataset's staged columns, then the `carried` ones. Unreadable values become null."""
     columns = staged_columns(landed, dataset)
+    columns[dataset.date.name] = evaluated_once(columns[dataset.date.name])
     return landed.select(*(value.alias(name) for name, value in columns.items()), *carried)
 
 
+def stage_numbers(landed: DataFrame, dataset: Dataset) -> DataFrame:
+    """Only the staged user and measures, for questions that need not pay for parsing dates."""
+    columns = staged_columns(landed, dataset)
+    del columns[dataset.date.name]
+    return landed.select(*(value.alias(name) for name, value in columns.items()))
+
+
 def landed_or_empty(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     """A dataset's landing table, or no rows if nothing has been landed."""
     if warehouse[dataset.table].exists():

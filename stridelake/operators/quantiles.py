@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from stridelake.operators.joins import join_on_values
 
-# Buckets are 0.05% wide on a log scale, so all 64-bit values fall into 180,000 of them.
-BUCKET = "CAST(signum(_value) * floor(log1p(abs(_value)) * 2048) AS INT)"
+# Buckets are 0.2% wide on a log scale, so all 64-bit values fall into 45,000 of them.
+BUCKET = "CAST(signum(_value) * floor(log1p(abs(_value)) * 512) AS INT)"
 
 
 def exact_quantiles(

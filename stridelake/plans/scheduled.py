@@ -26,7 +26,7 @@ class ScheduledOutcome:
 
     @property
     def exit_code(self) -> int:
-        return 0 if self.checks.passed else 1
+        return self.checks.exit_code
 
 
 def run_scheduled(files: DataFrame, lake: Lake, warehouse: Warehouse) -> ScheduledOutcome:

@@ -67,6 +67,10 @@ class SuiteResult:
     def passed(self) -> bool:
         return not self.failed
 
+    @property
+    def exit_code(self) -> int:
+        return 0 if self.passed else 1
+
 
 def run_suite(
     models: Mapping[str, DataFrame],

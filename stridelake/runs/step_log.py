@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.calendar import utc_date
+from stridelake.functions.parsing import evaluated_once
 from stridelake.operators.joins import join_on_values
 from stridelake.operators.quantiles import exact_quantiles
 from stridelake.session import pin, side_by_side
@@ -27,10 +28,8 @@ def parse_lines(log: DataFrame) -> DataFrame:
     marker = "xxhash64(message)"
     wrapped = F.expr(f"""concat('[', message, ',{{"marker":', {marker}, '}}]')""")
     members = ", ".join(f"{name}: variant" for name in (*TEXT_MEMBERS, "duration_ms", "marker"))
-    # Exploding a one-element array keeps later filters from parsing the message again.
-    parsed = log.withColumn(
-        "_values", F.explode(F.array(F.from_json(wrapped, f"array<struct<{members}>>", STRICT_JSON)))
-    )
+    values = F.from_json(wrapped, f"array<struct<{members}>>", STRICT_JSON)
+    parsed = log.withColumn("_values", evaluated_once(values))
 
     def member(name: str, to_type: str) -> str:
         value = f"get(_values, 0).{name}"

@@ -16,11 +16,19 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# These only affect speed. No result depends on a setting, not even on the time zone.
+TUNING = {
+    # Split a hot key's join partition even when that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tracker rows compress so well that the usual 1 MB floor would leave most cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Keep one sketch per day in memory for a few years of days before falling back to a sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+}
+
 DEFAULT_SETTINGS = {
+    **TUNING,
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # No streamed row is ever too late, so state has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,6 +43,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("stridelake").config(map=merged).getOrCreate()
 
 
+def tune(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the library's tuning, where it sets none itself."""
+    for setting, value in TUNING.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by the cluster.
 

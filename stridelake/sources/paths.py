@@ -18,6 +18,10 @@ class StoragePath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of a file, or of everything below a folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def child_names(self) -> list[str]:
         """The names in a folder; none if it does not exist."""
         if not self.exists():

@@ -3,13 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.datasets import ACTIVITY, SCHEMAS, SLEEP
-from stridelake.session import new_folder
+from stridelake.session import new_folder, tune
 from stridelake.sources.lake import Lake
+from stridelake.sources.paths import StoragePath
 from stridelake.sources.warehouse import Warehouse
 
 # The snapshot tables that a warehouse knows under another name.
 LANDING_TABLES = {"raw_activity": ACTIVITY.table, "raw_sleep": SLEEP.table}
 
+# The tables whose rows take work to parse, and the columns that spread those rows evenly.
+SPREAD_BY = {
+    "raw_activity": ("id", "activitydate"),
+    "raw_sleep": ("id", "sleepday"),
+    "drop_files": ("file_name",),
+    "lake_objects": ("object_key",),
+    "step_log": ("log_id",),
+}
+
+# Spark never cuts a scan into splits smaller than this, however many cores are idle.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 STREAMED_BYTES_PER_BATCH = 64 * 2**30
 
 
@@ -19,18 +32,20 @@ class Snapshot:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        tune(spark)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
+        return self._on_all_cores(name, self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)))
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files."""
         # A file stream wants a directory or a pattern; the braces make any path a pattern.
-        return (
+        rows = (
             self.spark.readStream.schema(SCHEMAS[name])
             .option("maxBytesPerTrigger", STREAMED_BYTES_PER_BATCH)
             .parquet(f"{self.data_dir}/{{{name}.parquet}}")
         )
+        return self._on_all_cores(name, rows)
 
     def warehouse(self, *inherit: str) -> Warehouse:
         """A new warehouse in the shared folder that starts with the named tables."""
@@ -40,3 +55,15 @@ class Snapshot:
     def lake(self) -> Lake:
         """A new lake in the shared folder that starts with the snapshot's objects."""
         return Lake(self.spark, new_folder(self.spark, "lake"), archive=self["lake_objects"])
+
+    def _path(self, name: str) -> str:
+        return f"{self.data_dir}/{name}.parquet"
+
+    def _on_all_cores(self, name: str, rows: DataFrame) -> DataFrame:
+        """Shuffle a table that is too small to give every core a split. Others stay as scanned."""
+        cores = self.spark.sparkContext.defaultParallelism
+        if name not in SPREAD_BY:
+            return rows
+        if StoragePath(self.spark, self._path(name)).size() >= cores * SMALLEST_SPLIT_BYTES:
+            return rows
+        return rows.repartition(cores, *SPREAD_BY[name])
