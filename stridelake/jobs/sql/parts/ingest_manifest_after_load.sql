@@ -8,4 +8,5 @@ WITH loaded AS (
 )
 SELECT * FROM loaded
 UNION ALL
-SELECT *, 'kept' FROM ingest_manifest ANTI JOIN loaded USING (source_filename)
+SELECT * REPLACE (row_count::INT AS row_count), 'kept'
+FROM ingest_manifest ANTI JOIN loaded USING (source_filename)
