@@ -1,7 +1,7 @@
 """Cohort trends: how the steps of all users compare with their own baselines.
 
-`deviation` is the deviation mart, or any rows with its columns. A row's ratio is its steps over
-its user's baseline. Shares are shares of rows, so a day that was sent twice counts twice.
+`deviation` is the deviation mart, or any rows with its `COHORT_COLUMNS`. A row's ratio is its
+steps over its user's baseline. Shares are shares of rows, so a day sent twice counts twice.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridelake.datasets import USER_DAY
 from stridelake.functions.calendar import week_start, within
 from stridelake.models.baselines import BASELINE_DAYS
 from stridelake.models.daily import KNOWN_USER_DAY
@@ -23,6 +24,8 @@ RATIO = "steps_pct_of_baseline"
 IS_LOW = f"{RATIO} < {LOW_RATIO}D"
 QUARTILES = {"median_pct": 0.5, "p25": 0.25, "p75": 0.75}
 
+COHORT_COLUMNS = (*USER_DAY, RATIO, "baseline_active_days", "baseline_end_date")
+
 
 def date_bounds(rows: DataFrame) -> DataFrame:
     """The first and last date, which a dashboard offers as its default range."""
@@ -33,9 +36,8 @@ def cohort_rows(deviation: DataFrame, min_baseline_days: int = MIN_BASELINE_DAYS
     """The dated rows that have a ratio, of users whose baseline rests on enough days."""
     if not 1 <= min_baseline_days <= BASELINE_DAYS:
         raise ValueError(f"min_baseline_days must be from 1 to {BASELINE_DAYS}")
-    return deviation.where(
-        f"{KNOWN_USER_DAY} AND total_steps IS NOT NULL AND baseline_steps > 0"
-        f" AND baseline_active_days >= {min_baseline_days}"
+    return deviation.select(*COHORT_COLUMNS).where(
+        f"{KNOWN_USER_DAY} AND {RATIO} IS NOT NULL AND baseline_active_days >= {min_baseline_days}"
     )
 
 
@@ -75,12 +77,18 @@ def trend_by_tenure(deviation: DataFrame, min_baseline_days: int = MIN_BASELINE_
     return _trend(later.withColumn("weeks_after", weeks), ["weeks_after"])
 
 
-def latest_kpi(deviation: DataFrame, min_baseline_days: int = MIN_BASELINE_DAYS) -> DataFrame:
-    """The headline figures of the latest date: users, and the percent of rows that are low."""
-    days = _headcounts(cohort_rows(deviation, min_baseline_days), ["activity_date"])
+def latest_kpi(
+    deviation: DataFrame,
+    start: date | None = None,
+    end: date | None = None,
+    min_baseline_days: int = MIN_BASELINE_DAYS,
+) -> DataFrame:
+    """The headline figures of the last date of `daily_trend`: users, and the percent that is low."""
+    in_range = within("activity_date", start, end or start)
+    rows = cohort_rows(deviation, min_baseline_days).where(in_range)
+    latest = rows.where(F.col("activity_date") == rows.select(F.max("activity_date")).scalar())
     percent = "bround(CAST(low_rows AS DECIMAL(20, 0)) * 100 / row_count, 1)"
-    latest = days.orderBy(F.desc("activity_date")).limit(1)
-    return latest.selectExpr(
+    return _headcounts(latest, ["activity_date"]).selectExpr(
         "activity_date", "active_users", f"CAST({percent} AS DECIMAL(4, 1)) AS percent_below_0_8"
     )
 

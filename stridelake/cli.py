@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stridelake.analytics import cohort
 from stridelake.functions.file_names import LAKE_PREFIX
 from stridelake.ingest import detection, direct, lake_load, upload
+from stridelake.ingest.landing import read_landed
 from stridelake.jobs import all_jobs
+from stridelake.models import adhoc
 from stridelake.models.build import build_models, describe_models, stored_models
 from stridelake.plans.direct import run_direct
 from stridelake.plans.scheduled import run_scheduled
@@ -42,6 +44,8 @@ OPTIONS = {
     "--min-baseline-days": dict(type=int, default=cohort.MIN_BASELINE_DAYS),
     "--data": dict(required=True, help="a folder with one Parquet file or directory per table"),
     "--output": dict(help="a new folder for the whole result as Parquet"),
+    "--set": dict(nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="bind :NAME"),
+    "query": dict(help="Spark SQL over the warehouse's tables and the staging views"),
     "table": dict(help="the name of a warehouse table"),
     "job": dict(help="the name of a job, as the command 'jobs' lists them"),
 }
@@ -158,15 +162,32 @@ class Commands:
         mart, chosen = self.warehouse["user_activity_deviation"].read(), self.arguments
         self._deliver(cohort.daily_trend(mart, chosen.start, chosen.end, chosen.min_baseline_days))
 
+    @command("--warehouse", "--start", "--end", "--min-baseline-days")
+    def kpi(self) -> None:
+        """The dates that the deviation mart covers, and the headline figures of the latest day."""
+        mart, chosen = self.warehouse["user_activity_deviation"].read(), self.arguments
+        self._show(cohort.date_bounds(mart))
+        self._show(cohort.latest_kpi(mart, chosen.start, chosen.end, chosen.min_baseline_days))
+
+    @command("query", "--warehouse", "--set", "--output")
+    def sql(self) -> None:
+        """Run SQL on the warehouse."""
+        parameters = dict(self.arguments.set)
+        self._deliver(adhoc.query(self.warehouse, self.arguments.query, **parameters))
+
     @command("table", "--warehouse", "--output")
     def show(self) -> None:
-        """The current rows of a warehouse table."""
-        self._deliver(self.warehouse[self.arguments.table].read())
+        """The current rows of a warehouse table, or of a table that is named after its files."""
+        name = self.arguments.table
+        table = self.warehouse[name]
+        self._deliver(table.read() if table.exists() else read_landed(self.warehouse, name))
 
     @command("table", "--warehouse")
     def compact(self) -> None:
-        """Fold a table's appends and upserts into one write."""
-        self.warehouse[self.arguments.table].compact()
+        """Fold a table's appends and upserts into one write, and list the folders it can spare."""
+        table = self.warehouse[self.arguments.table]
+        table.compact()
+        print(*table.unused_folders(), sep="\n")
 
     @command()
     def jobs(self) -> None:

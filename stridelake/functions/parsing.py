@@ -39,8 +39,10 @@ def read_count(column: str, to_type: str) -> Column:
     """A whole number from text. Fractions such as `8450.0` round half to even."""
     # The first decimal and the next non-zero one decide the rounding, however many there are.
     shortened = rf"regexp_replace({column}, r'(\.\d)0*([1-9]?)\d*', '$1$2')"
+    # Nearly all counts are plain digits, which a round trip recognises faster than a pattern.
+    plain = f"try_cast({column} AS {to_type})"
     return F.expr(f"""
-        CASE WHEN {column} RLIKE r'{WHOLE_NUMBER}' THEN try_cast({column} AS {to_type})
+        CASE WHEN CAST({plain} AS STRING) = {column} THEN {plain}
              WHEN {column} RLIKE r'{NUMBER}'
              THEN try_cast(bround(try_cast({shortened} AS DECIMAL(24, 2))) AS {to_type})
         END""")

@@ -30,6 +30,13 @@ def list_by_base_name(objects: DataFrame, prefix: str = LAKE_PREFIX) -> DataFram
     )
 
 
+def fetch(objects: DataFrame, name: str, prefix: str = LAKE_PREFIX) -> DataFrame:
+    """The CSV with this base name that has the smallest key, if any. No other body is opened."""
+    named = objects.where(file_names.is_csv_under(f"{prefix}/") & (file_names.base_name() == name))
+    first = named.select(F.min("object_key").alias("object_key"))
+    return named.join(first, "object_key", "left_semi").select("object_key", "body")
+
+
 def reconcile(
     objects: DataFrame, manifest: DataFrame, files: DataFrame, prefix: str = LAKE_PREFIX
 ) -> DataFrame:
@@ -50,12 +57,13 @@ def reconcile(
         F.isnotnull("source_filename") | activity | sleep
     )
     present = files.selectExpr("file_name AS source_filename", "true AS present")
+    recorded, tagged = file_names.lower_hex("checksum"), file_names.lower_hex("sha256_meta")
     return look_up(both, present, ["source_filename"]).select(
         "object_key",
         F.when(F.isnull("body_sha256"), "missing_object")
         .when(F.isnull("source_filename"), "untracked")
-        .when(file_names.lower_hex("checksum") != F.col("body_sha256"), "content_differs")
-        .when(~file_names.lower_hex("sha256_meta").eqNullSafe(F.col("body_sha256")), "metadata_differs")
+        .when(recorded != F.col("body_sha256"), "content_differs")
+        .when(~tagged.eqNullSafe(F.col("body_sha256")), "metadata_differs")
         .when(F.expr("byte_size != body_size"), "size_differs")
         .otherwise("ok")
         .alias("state"),

@@ -8,39 +8,35 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.datasets import SCHEMAS
 from stridelake.functions.file_names import lower_hex
 from stridelake.ingest.drops import locate
 from stridelake.operators.joins import look_up
-from stridelake.session import literal_rows, pin
+from stridelake.session import pin
 from stridelake.sources.lake import Lake
 from stridelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def detect(files: DataFrame, lake: Lake, warehouse: Warehouse | None) -> DataFrame:
+def detect(
+    files: DataFrame, lake: Lake, warehouse: Warehouse | None, use_ingest_manifest: bool = True
+) -> DataFrame:
     """Judge every candidate against both manifests and the lake's own checksums.
 
     `upload_state` is 'error' without a lake key; 'unchanged' if the upload manifest holds the
     checksum; 'repair' if only the object does; else 'pending'. `reload_pending` says that the
-    ingest manifest does not hold it. The outcome is stored as the table `detection`.
+    ingest manifest does not hold it, or is not used. The outcome is stored as `detection`.
 
     Without a warehouse there are no manifests: every usable file then waits for upload, and none
     for a reload.
     """
     located = locate(files, lake.prefix)
     if warehouse is None:
-        nothing = {name: literal_rows(lake.spark, [], SCHEMAS[name]) for name in SCHEMAS}
-        judged = _judge(
-            located,
-            nothing["lake_objects"].withColumn("byte_size", F.lit(0)),
-            nothing["upload_manifest"],
-            nothing["ingest_manifest"],
-        )
-        return pin(judged.withColumn("reload_pending", F.lit(False)))
-    manifests = warehouse["upload_manifest"].read(), warehouse["ingest_manifest"].read()
-    return warehouse["detection"].replace(_judge(located, lake.objects(), *manifests))
+        state = "IF(object_key IS NULL, 'error', 'pending') AS upload_state"
+        return pin(located.selectExpr("*", state, "false AS reload_pending"))
+    ingests = warehouse["ingest_manifest"].read().where(F.lit(use_ingest_manifest))
+    judged = _judge(located, lake.objects(), warehouse["upload_manifest"].read(), ingests)
+    return warehouse["detection"].replace(judged)
 
 
 def _judge(

@@ -28,8 +28,11 @@ def upload(files: DataFrame, detection: DataFrame, lake: Lake, warehouse: Wareho
 def store_pending(files: DataFrame, detection: DataFrame, lake: Lake) -> DataFrame:
     """Write the files that the lake lacks, without recording them, and return the receipts."""
     pending = _key_owners(detection).where("upload_state = 'pending'")
-    bodies = files.selectExpr("file_name AS source_filename", "body")
-    return lake.store(bodies.join(pending.select("source_filename", "object_key"), "source_filename"))
+    keys = pending.selectExpr("source_filename AS file_name", "object_key")
+    # Unlike the join that brings the keys, a semi join is applied before a body is fetched.
+    names = detection.where("upload_state = 'pending'").select("file_name")
+    bodies = files.join(names, "file_name", "left_semi").join(keys, "file_name")
+    return lake.store(bodies.withColumnRenamed("file_name", "source_filename"))
 
 
 def record_repairs(detection: DataFrame, warehouse: Warehouse) -> DataFrame:

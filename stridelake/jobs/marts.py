@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.datasets import ACTIVITY, SLEEP
-from stridelake.jobs.inputs import split_at_cutoff, staged_activity, staged_sleep
+from stridelake.jobs.inputs import deviation_rows, split_at_cutoff, staged_activity, staged_sleep
 from stridelake.models import baselines, daily, incremental, staging, volume
 from stridelake.models.build import build_models, describe_models
 from stridelake.sources.snapshot import Snapshot
@@ -62,9 +62,7 @@ def user_baseline_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_activity_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every activity row beside its user's baseline, with the ratio and the difference."""
-    activity = daily.keyed_activity(staged_activity(spark, data_dir))
-    rows = baselines.deviations(activity, baselines.user_baselines(activity))
-    return _store(spark, data_dir, "user_activity_deviation", rows)
+    return _store(spark, data_dir, "user_activity_deviation", deviation_rows(spark, data_dir))
 
 
 def mart_data_volume_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +82,9 @@ def summary_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Snapshot(spark, data_dir).warehouse()
     old_activity, new_activity = split_at_cutoff(staged_activity(spark, data_dir, "landed_at"))
     old_sleep, new_sleep = split_at_cutoff(staged_sleep(spark, data_dir, "landed_at"))
-    incremental.merge_totals(warehouse, old_activity, old_sleep, "history")
+    incremental.merge_totals(warehouse, daily.stacked_records(old_activity, old_sleep), "history")
     before = warehouse["user_day_totals"].read()
-    incremental.merge_totals(warehouse, new_activity, new_sleep, "since_cutoff")
+    incremental.merge_totals(warehouse, daily.stacked_records(new_activity, new_sleep), "later")
     return incremental.summary_changes(before, warehouse["user_day_totals"].read())
 
 
@@ -97,7 +95,7 @@ def baseline_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFram
     history, later = split_at_cutoff(activity)
     incremental.refresh_baselines(warehouse, history, "history")
     before = incremental.current_baselines(warehouse)
-    incremental.refresh_baselines(warehouse, later, "since_cutoff")
+    incremental.refresh_baselines(warehouse, later, "later")
     return incremental.baseline_changes(before, incremental.current_baselines(warehouse))
 
 
@@ -106,7 +104,7 @@ def activity_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Snapshot(spark, data_dir).warehouse()
     history, later = split_at_cutoff(staged_activity(spark, data_dir, "landed_at"))
     incremental.upsert_latest(warehouse, history, "history")
-    incremental.upsert_latest(warehouse, later, "since_cutoff")
+    incremental.upsert_latest(warehouse, later, "later")
     return warehouse["latest_activity"].read()
 
 

@@ -8,6 +8,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.session import pin
+
 
 def fit_linear(training: DataFrame, features: Sequence[str], label: str) -> Column | None:
     """The least-squares prediction of `label`, or None if there is nothing to learn from."""
@@ -18,19 +20,23 @@ def fit_linear(training: DataFrame, features: Sequence[str], label: str) -> Colu
 
 
 def fit_logistic(training: DataFrame, features: Sequence[str], label: str) -> Column | None:
-    """The probability that the boolean `label` holds, or None unless both outcomes were seen."""
-    if training.select(label).distinct().count() < 2:
+    """The probability that the boolean `label` holds, or None unless both outcomes were seen.
+
+    Equal examples are merged and weighted first. With features that are small counts, the
+    solver's many passes then cost the same however many users there are.
+    """
+    merged = pin(training.groupBy(*features, label).agg(F.count("*").alias("weight")))
+    if merged.select(label).distinct().count() < 2:
         return None
     # A little shrinkage keeps the weights finite when the outcomes can be told apart perfectly.
-    estimator = LogisticRegression(regParam=0.001, tol=1e-4)
-    model = estimator.fit(_examples(training, features, label))
+    estimator = LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-4)
+    model = estimator.fit(_examples(merged, features, label))
     return 1 / (1 + F.exp(-_weighted_sum(model, features)))
 
 
 def _examples(training: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    numbers = training.selectExpr(*features, f"CAST({label} AS DOUBLE) AS label")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return assembler.transform(numbers).select("features", "label")
+    return assembler.transform(training.withColumn("label", F.col(label).cast("double")))
 
 
 def _weighted_sum(model, features: Sequence[str]) -> Column:

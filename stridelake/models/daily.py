@@ -16,25 +16,34 @@ def keyed_activity(activity: DataFrame) -> DataFrame:
     return activity.withColumn("user_day_id", user_day_id())
 
 
-def user_day_totals(activity: DataFrame, sleep: DataFrame) -> DataFrame:
-    """Both datasets summed per user and day, with the number of rows that each contributed.
+def stacked_records(activity: DataFrame, sleep: DataFrame) -> DataFrame:
+    """The rows of both datasets in one layout, ready to be summed. Works on streams as well.
 
-    Stacking the datasets and grouping once takes a single shuffle of partial sums, where a join
-    would take two and a sort. It works on streams as well. Nights without activity are still
-    here, as the activity may yet arrive; sleep without a user or a date can never match.
+    Sleep without a user or a date is left out, as it can never match a day of activity.
     """
     days = activity.selectExpr(*USER_DAY, *ACTIVITY.measure_names, "1L AS activity_rows")
     nights = sleep.selectExpr(
         "user_id", "sleep_date AS activity_date", *SLEEP.measure_names, "1L AS sleep_rows"
-    ).where(KNOWN_USER_DAY)
-    return add_up_totals(days.unionByName(nights, allowMissingColumns=True))
+    )
+    return days.unionByName(nights.where(KNOWN_USER_DAY), allowMissingColumns=True)
 
 
 def add_up_totals(parts: DataFrame) -> DataFrame:
     """Sum rows, or earlier totals, per user and day. A sum of nothing but nulls is null."""
     sums = {name: f"sum({name})" for name in (*MEASURES, "activity_rows", "sleep_rows")}
-    sums["total_distance"] = "CAST(sum(total_distance) AS DECIMAL(20, 2))"
-    return parts.groupBy(*USER_DAY).agg(*(F.expr(f"{sql} AS {name}") for name, sql in sums.items()))
+    # Whole hundredths add up exactly too, and spare Spark a big decimal for every row.
+    hundredths = "sum(CAST(total_distance * 100 AS BIGINT))"
+    sums["total_distance"] = f"CAST({hundredths} * 0.01 AS DECIMAL(20, 2))"
+    return parts.groupBy(*USER_DAY).agg(*(F.expr(sql).alias(name) for name, sql in sums.items()))
+
+
+def user_day_totals(activity: DataFrame, sleep: DataFrame) -> DataFrame:
+    """Both datasets summed per user and day, with the number of rows that each contributed.
+
+    Stacking the datasets and grouping once takes a single shuffle of partial sums, where a join
+    would take two and a sort. Nights without activity are still here, as it may yet arrive.
+    """
+    return add_up_totals(stacked_records(activity, sleep))
 
 
 def summary_of(totals: DataFrame, *carried: str) -> DataFrame:

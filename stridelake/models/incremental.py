@@ -11,16 +11,32 @@ from pyspark.sql import functions as F
 
 from stridelake.datasets import ACTIVITY, USER_DAY
 from stridelake.models.baselines import BASELINE_COLUMNS, baseline_aggregates, baseline_window
-from stridelake.models.daily import KNOWN_USER_DAY, add_up_totals, summary_of, user_day_totals
+from stridelake.models.daily import KNOWN_USER_DAY, add_up_totals, summary_of
 from stridelake.operators.joins import join_on_values, matching, without
 from stridelake.session import pin, side_by_side
 from stridelake.sources.tables import Table
 from stridelake.sources.warehouse import Warehouse
 
+# A load with more dates than this is compared with the whole table instead of with those dates.
+MAX_PRUNING_DATES = 100
 
-def merge_totals(warehouse: Warehouse, activity: DataFrame, sleep: DataFrame, load: str) -> None:
-    """Add a load to the stored user-day totals behind the daily summary."""
-    _accumulate(warehouse["user_day_totals"], user_day_totals(activity, sleep), add_up_totals, load)
+
+def on_dates_of(load: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows that a load could collide with, and perhaps others.
+
+    A usual load covers few dates. As literals they reach the Parquet scan, which then skips the
+    row groups of all other days.
+    """
+    days = [day for (day,) in load.select("activity_date").distinct().take(MAX_PRUNING_DATES + 1)]
+    if len(days) > MAX_PRUNING_DATES:
+        return stored
+    wanted = F.col("activity_date").isin([day for day in days if day is not None])
+    return stored.where(wanted | F.isnull("activity_date") if None in days else wanted)
+
+
+def merge_totals(warehouse: Warehouse, records: DataFrame, load: str) -> None:
+    """Add a load of `stacked_records` to the stored user-day totals behind the daily summary."""
+    _accumulate(warehouse["user_day_totals"], records, add_up_totals, load)
 
 
 def summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -79,7 +95,7 @@ def upsert_latest(warehouse: Warehouse, activity: DataFrame, load: str) -> None:
     keyless = activity.where(f"NOT ({KNOWN_USER_DAY})")
     side_by_side(
         warehouse.spark,
-        lambda: _accumulate(warehouse["latest_activity"], latest_rows(keyed), latest_rows, load),
+        lambda: _accumulate(warehouse["latest_activity"], keyed, latest_rows, load),
         lambda: warehouse["keyless_activity"].add(keyless, load),
     )
 
@@ -101,11 +117,14 @@ def _baseline_state(window_rows: DataFrame) -> DataFrame:
 
 
 def _accumulate(
-    table: Table, increments: DataFrame, combine: Callable[[DataFrame], DataFrame], load: str
+    table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: str
 ) -> None:
-    """Upsert per-key `increments`, each combined with the row that the table holds for its key."""
+    """Upsert the user-days of `rows`, each combined with the row that the table holds for it."""
     if table.has_load(load):
         return
+    increments = combine(rows)
     if table.exists():
-        increments = combine(matching(table.read(), increments, table.key).unionByName(increments))
+        increments = pin(increments)
+        stored = matching(on_dates_of(increments, table.read()), increments, table.key)
+        increments = combine(stored.unionByName(increments))
     table.add(increments, load)

@@ -2,7 +2,7 @@
 
 Spark's own `percentile` gathers all values of a group in one task's memory. Here a histogram
 first tells which narrow buckets hold the wanted ranks, and only the distinct values inside those
-buckets are ever sorted together.
+buckets are ever shuffled and sorted. The rows themselves are scanned twice and stay in place.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.operators.joins import join_on_values
+from stridelake.session import pin
 
-# Buckets are 0.2% wide on a log scale, so all 64-bit values fall into 45,000 of them.
-BUCKET = "CAST(signum(_value) * floor(log1p(abs(_value)) * 512) AS INT)"
+# Buckets are 0.4% wide on a log scale, so all 64-bit integers fall into 23,000 of them.
+BUCKET = "CAST(signum(_value) * floor(log1p(abs(_value)) * 256) AS INT)"
 
 
 def exact_quantiles(
@@ -30,26 +31,29 @@ def exact_quantiles(
     without the rows being copied once per level.
     """
     keys = [*groups, level] if level else list(groups)
-    counts = (
+    values = (
         rows.where(F.isnotnull(value))
-        .groupBy(*keys, F.col(value).cast("double").alias("_value"))
-        .agg(F.count("*").alias("_rows"))
+        .select(*keys, F.col(value).cast("double").alias("_value"))
         .withColumn("_bucket", F.expr(BUCKET))
     )
-    histogram = counts.groupBy(*keys, "_bucket").agg(F.sum("_rows").alias("_rows"))
+    histogram = values.groupBy(*keys, "_bucket").agg(F.count("*").alias("_rows"))
     if level:
-        histogram = spread_over_levels(histogram, [*groups, "_bucket"], level, ["_rows"])
-        counts = counts.withColumnRenamed(level, "_own_level")
+        # One shuffle by group, before the buckets are multiplied, serves the sums and the window.
+        by_group = histogram.repartition(*groups)
+        histogram = spread_over_levels(by_group, [*groups, "_bucket"], level, ["_rows"])
+        values = values.withColumnRenamed(level, "_own_level")
 
     # Zero-based, fractional positions of the quantiles among a group's sorted values.
     positions = {name: f"{float(share)!r}D * (_total - 1)" for name, share in quantiles.items()}
-    wanted = _buckets_holding(histogram, keys, list(positions.values()))
-    nearby = join_on_values(counts, wanted, [*groups, "_bucket"])
+    # Pinned, the buckets have a known size, so Spark broadcasts them only if they are few.
+    wanted = pin(_buckets_holding(histogram, keys, list(positions.values())))
+    nearby = join_on_values(values, wanted, [*groups, "_bucket"])
     if level:
         nearby = nearby.where(f"_own_level >= {level}")
+    counts = nearby.groupBy(*wanted.columns, "_value").agg(F.count("*").alias("_rows"))
 
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("_value")
-    ranked = nearby.withColumn("_through", F.col("_before") + F.sum("_rows").over(in_bucket))
+    ranked = counts.withColumn("_through", F.col("_before") + F.sum("_rows").over(in_bucket))
     return ranked.groupBy(*keys).agg(
         *(F.expr(_interpolated(position)).alias(name) for name, position in positions.items())
     )

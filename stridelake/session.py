@@ -12,10 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stridelake.sources.paths import StoragePath
+
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# This process's own folder for intermediate results. No other run can know its name.
+PINNED_FOLDER = f"pinned-{uuid.uuid4().hex}"
+
 # These only affect speed. No result depends on a setting, not even on the time zone.
 TUNING = {
     # Split a hot key's join partition even when that costs the next step a shuffle.
@@ -75,10 +80,13 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back.
 
     Later steps then prune its columns, know its true size and survive the loss of executors.
+    The rows are kept until the application ends.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "pinned")
+    own_folder = f"{shared_folder(spark)}/stridelake/{PINNED_FOLDER}"
+    path = f"{own_folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
+    StoragePath(spark, own_folder).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 

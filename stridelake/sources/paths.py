@@ -18,9 +18,10 @@ class StoragePath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes of a file, or of everything below a folder."""
-        return self._files.getContentSummary(self._path).getLength()
+    def files_and_bytes(self) -> tuple[int, int]:
+        """How much there is in a file, or in everything below a folder."""
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def child_names(self) -> list[str]:
         """The names in a folder; none if it does not exist."""
@@ -31,3 +32,7 @@ class StoragePath:
     def touch(self) -> None:
         """Create an empty file, which appears either whole or not at all."""
         self._files.create(self._path, False).close()
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._files.deleteOnExit(self._path)

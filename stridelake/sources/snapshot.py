@@ -20,7 +20,7 @@ SPREAD_BY = {
     "step_log": ("log_id",),
 }
 
-# Spark never cuts a scan into splits smaller than this, however many cores are idle.
+# Spark never cuts a file into splits smaller than this, however many cores are idle.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 STREAMED_BYTES_PER_BATCH = 64 * 2**30
@@ -35,7 +35,8 @@ class Snapshot:
         tune(spark)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._on_all_cores(name, self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)))
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return self._on_all_cores(name, rows)
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files."""
@@ -60,10 +61,10 @@ class Snapshot:
         return f"{self.data_dir}/{name}.parquet"
 
     def _on_all_cores(self, name: str, rows: DataFrame) -> DataFrame:
-        """Shuffle a table that is too small to give every core a split. Others stay as scanned."""
-        cores = self.spark.sparkContext.defaultParallelism
+        """Shuffle a table whose scan would leave most cores idle. Any other stays as scanned."""
         if name not in SPREAD_BY:
             return rows
-        if StoragePath(self.spark, self._path(name)).size() >= cores * SMALLEST_SPLIT_BYTES:
-            return rows
-        return rows.repartition(cores, *SPREAD_BY[name])
+        cores = self.spark.sparkContext.defaultParallelism
+        files, size = StoragePath(self.spark, self._path(name)).files_and_bytes()
+        splits = files + size // SMALLEST_SPLIT_BYTES
+        return rows if 2 * splits >= cores else rows.repartition(cores, *SPREAD_BY[name])

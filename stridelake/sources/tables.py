@@ -3,7 +3,7 @@
 Plain Parquet has no MERGE, and its overwrite deletes the old rows before the new ones exist. So
 every write goes to a new folder and only counts once an empty marker of the same name appears
 under `_commits`. Nothing is ever deleted: a DataFrame that was read stays valid, and a job that
-dies leaves the table as it was.
+dies leaves the table as it was. A table has one writer at a time.
 """
 
 import uuid
@@ -129,6 +129,13 @@ class Table:
         """Fold all added rows into one write, so that reads no longer have to merge them."""
         return self.replace(self.read())
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced versions and failed writes, which new reads no longer need."""
+        base, added = self._current_commits()
+        needed = {commit.folder for commit in (base, *added) if commit} | {"_commits"}
+        folders = set(StoragePath(self.spark, self.path).child_names())
+        return [f"{self.path}/{folder}" for folder in sorted(folders - needed)]
+
     def _commits(self) -> list[Commit]:
         names = StoragePath(self.spark, f"{self.path}/_commits").child_names()
         return sorted(map(Commit.of_folder, names))

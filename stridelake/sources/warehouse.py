@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.datasets import SCHEMAS, USER_DAY
+from stridelake.sources.paths import StoragePath
 from stridelake.sources.tables import Table
 
 # The tables that are upserted, by key. All others are replaced or appended to.
@@ -48,6 +49,11 @@ class Warehouse:
             )
         return self._tables[name]
 
+    def names(self) -> list[str]:
+        """The tables that exist."""
+        folders = StoragePath(self.spark, self.root).child_names()
+        return sorted(name for name in {*folders, *self._inherited} if self[name].exists())
+
     def reopened(self) -> "Warehouse":
         """The warehouse as a new process would find it, knowing only what is stored."""
         return Warehouse(self.spark, self.root, self._inherited)

@@ -1,13 +1,15 @@
 """Streams over staged activity and sleep rows. Batch sizes and arrival order never matter."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.analytics.cohort import IS_LOW, MIN_BASELINE_DAYS, RATIO
 from stridelake.datasets import USER_DAY
-from stridelake.models.daily import user_day_totals
-from stridelake.models.incremental import refresh_baselines
+from stridelake.models.daily import stacked_records
+from stridelake.models.incremental import merge_totals, on_dates_of, refresh_baselines
 from stridelake.models.volume import daily_row_counts, volume_anomalies
 from stridelake.operators.joins import without
 from stridelake.quality.diagnostics import ROW_FAULTS, fault_counts
@@ -18,21 +20,21 @@ from stridelake.streaming.sink import start
 def maintain_totals(
     activity: DataFrame, sleep: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `user_day_totals`, and so the daily summary, current. Either side may come first."""
-    totals = user_day_totals(activity, sleep)
-    return start(totals, warehouse, "totals", warehouse["user_day_totals"].add, "update", every)
+    """Keep `user_day_totals`, and so the daily summary, current. Either side may come first.
+
+    The table is the only state. A streaming aggregation would have to keep a second copy of
+    every user-day for ever, since no watermark may let one go.
+    """
+    records = stacked_records(activity, sleep)
+    return start(records, warehouse, "totals", partial(merge_totals, warehouse), every=every)
 
 
 def maintain_baselines(
     activity: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep `baseline_state` current, revising a baseline when an earlier day arrives late."""
-
-    def refresh(batch: DataFrame, load: str) -> None:
-        refresh_baselines(warehouse, batch, load)
-
     steps = activity.select(*USER_DAY, "total_steps")
-    return start(steps, warehouse, "baselines", refresh, every=every)
+    return start(steps, warehouse, "baselines", partial(refresh_baselines, warehouse), every=every)
 
 
 def maintain_volume(
@@ -72,7 +74,7 @@ def drop_resent_rows(
     def append_new(batch: DataFrame, _: str) -> None:
         rows = batch.distinct()
         if table.exists():
-            rows = without(rows, _on_dates_of(batch, table.read()), rows.columns)
+            rows = without(rows, on_dates_of(batch, table.read()), rows.columns)
         table.add(rows)
 
     return start(activity, warehouse, "distinct", append_new, every=every)
@@ -99,21 +101,10 @@ def raise_alerts(
             .select(*USER_DAY, "total_steps", "baseline_steps", RATIO)
         )
         if alerts.exists():
-            known = _on_dates_of(batch, alerts.read()).selectExpr(*USER_DAY, "total_steps AS known")
-            worse = raised.join(known, list(USER_DAY), "left").where("known IS NULL OR total_steps < known")
-            raised = worse.drop("known")
+            known = on_dates_of(batch, alerts.read()).selectExpr(*USER_DAY, "total_steps AS known")
+            compared = raised.join(known, list(USER_DAY), "left")
+            raised = compared.where("known IS NULL OR total_steps < known").drop("known")
         alerts.add(raised)
 
     steps = activity.select(*USER_DAY, "total_steps")
     return start(steps, warehouse, "alerts", alert, every=every)
-
-
-def _on_dates_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored rows that a batch could collide with.
-
-    A batch covers few dates, at most the calendar's. As literals they reach the Parquet scan,
-    which skips the files of all other days.
-    """
-    days = [day for (day,) in batch.select("activity_date").distinct().collect()]
-    on_those_days = F.col("activity_date").isin([day for day in days if day is not None])
-    return stored.where(on_those_days | F.isnull("activity_date") if None in days else on_those_days)

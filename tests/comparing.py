@@ -1,5 +1,7 @@
-"""Comparing a job's result with the result of its SQL statement."""
+"""Looking at results and plans, and comparing a job with its SQL statement."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -11,6 +13,21 @@ from stridelake.datasets import SCHEMAS
 from stridelake.jobs.sql import statement
 
 
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, as tuples in ascending order with nulls first."""
+    chosen = rows.select(*columns) if columns else rows
+    found = map(tuple, chosen.collect())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution ended up with."""
+    rows.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run SQL in DuckDB over the tables of a snapshot."""
     with duckdb.connect() as connection:
@@ -28,13 +45,17 @@ def expected(name: str, data_dir: str | Path) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows in any order; doubles may differ in their last digits."""
-    actual, wanted = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, wanted))
+    actual, wanted = _as_arrow(actual), _as_arrow(wanted)
     assert _columns(actual) == _columns(wanted)
     assert actual.num_rows == wanted.num_rows
     for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(wanted)):
         assert ours == theirs or all(map(_close, ours, theirs)), f"{ours} != {theirs}"
 
 
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition(", tz=")[0]) for field in table.schema]
 
