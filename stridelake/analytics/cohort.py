@@ -14,13 +14,16 @@ from stridelake.datasets import USER_DAY
 from stridelake.functions.calendar import week_start, within
 from stridelake.models.baselines import BASELINE_DAYS
 from stridelake.models.daily import KNOWN_USER_DAY
-from stridelake.operators.joins import join_on_values
+from stridelake.operators.joins import join_on_values, look_up
 from stridelake.operators.quantiles import exact_quantiles, spread_over_levels
+from stridelake.session import pin
 
 MIN_BASELINE_DAYS = 10
 LOW_RATIO = 0.8
+POOR_EFFICIENCY = 0.85
 
 RATIO = "steps_pct_of_baseline"
+EFFICIENCY = "sleep_efficiency_ratio"
 IS_LOW = f"{RATIO} < {LOW_RATIO}D"
 QUARTILES = {"median_pct": 0.5, "p25": 0.25, "p75": 0.75}
 
@@ -77,6 +80,31 @@ def trend_by_tenure(deviation: DataFrame, min_baseline_days: int = MIN_BASELINE_
     return _trend(later.withColumn("weeks_after", weeks), ["weeks_after"])
 
 
+def trend_by_label(
+    deviation: DataFrame, users: DataFrame, label: str, min_baseline_days: int = MIN_BASELINE_DAYS
+) -> DataFrame:
+    """The daily trend for each value of `label`, a column of `users`, which has a row per user."""
+    rows = cohort_rows(deviation, min_baseline_days)
+    labelled = look_up(rows, users.select("user_id", label), ["user_id"], "inner")
+    return _trend(pin(labelled.select(label, *USER_DAY, RATIO)), [label, "activity_date"])
+
+
+def sleep_trend(health: DataFrame) -> DataFrame:
+    """Per date, exact quartiles of sleep efficiency, and the share of nights that were poor.
+
+    `health` is the health mart. Efficiencies outside 0 to 1 are device faults and are left out.
+    """
+    plausible = health.where(f"{EFFICIENCY} BETWEEN 0 AND 1").select("activity_date", EFFICIENCY)
+    nights = pin(plausible)
+    counts = nights.groupBy("activity_date").agg(
+        F.expr("count(*) AS nights"),
+        F.expr(f"count_if({EFFICIENCY} < {POOR_EFFICIENCY}D) / count(*) AS share_poor"),
+    )
+    shares = {"median_efficiency": 0.5, "p25": 0.25, "p75": 0.75}
+    quartiles = exact_quantiles(nights, ["activity_date"], EFFICIENCY, shares)
+    return quartiles.join(counts, "activity_date")
+
+
 def latest_kpi(
     deviation: DataFrame,
     start: date | None = None,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stridelake.datasets import DATASETS, Dataset
 from stridelake.functions import file_names
 from stridelake.functions.file_names import LAKE_PREFIX
-from stridelake.ingest.drops import locate
+from stridelake.ingest.drops import candidates, locate
 from stridelake.ingest.lake_load import BULK_PREFIX
 from stridelake.ingest.landing import staged_rows
 from stridelake.operators.components import smallest_connected
@@ -114,6 +114,35 @@ def _differing_days(versions: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
+def overlaps(files: DataFrame) -> DataFrame:
+    """Per candidate, its user-days, those that other files hold too, and those it brought first.
+
+    Overlapping exports are summed into the same day, and checksums cannot see them. A file that
+    brought no user-day first is `redundant`. Files are compared through each user-day's earliest
+    file, never pair by pair. Rows without a user or a date are left out.
+    """
+    user_day = ["table_name", "user_id", "record_date"]
+    carried = ("table_name", "file_name", "modified_at")
+    rows = union_all(
+        staged_rows(candidates(files, dataset), dataset, *carried).select(
+            *carried, "user_id", F.col(dataset.date.name).alias("record_date")
+        )
+        for dataset in DATASETS
+    )
+    held = pin(rows.dropna(subset=user_day).distinct())
+    deliveries = held.groupBy(*user_day).agg(
+        F.expr("count(*) AS files"),
+        F.expr("min(struct(modified_at, file_name)).file_name AS first_file"),
+    )
+    compared = look_up(held, deliveries.where("files > 1"), user_day)
+    per_file = compared.groupBy("file_name", "table_name").agg(
+        F.expr("count(*) AS user_days"),
+        F.expr("count(files) AS shared_user_days"),
+        F.expr("count(*) - count_if(first_file != file_name) AS first_user_days"),
+    )
+    return per_file.withColumn("redundant", F.expr("first_user_days = 0"))
+
+
 def lineage_groups(files: DataFrame, *manifests: DataFrame) -> DataFrame:
     """Group the file names that are one export, renamed and edited over time.
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.analytics import sketches
 from stridelake.datasets import ACTIVITY, SLEEP
-from stridelake.jobs.inputs import activity_numbers, staged_activity, staged_sleep
-from stridelake.models import daily, volume
+from stridelake.jobs.inputs import activity_numbers, health_rows, staged_activity, staged_sleep
+from stridelake.models import volume
 from stridelake.models.build import build_models
 from stridelake.models.staging import stage_numbers
 from stridelake.quality import diagnostics
@@ -34,6 +34,11 @@ def check_unique_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.repeated_user_days(staged_activity(spark, data_dir))
 
 
+def resend_inflation_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far resent rows inflate each date's steps in the daily summary."""
+    return diagnostics.resend_inflation(staged_activity(spark, data_dir, "landed_at"))
+
+
 def check_accepted_range_rows(
     spark: SparkSession,
     data_dir: str,
@@ -41,8 +46,7 @@ def check_accepted_range_rows(
     efficiency: AcceptedRange = EFFICIENCY_RANGE,
 ) -> DataFrame:
     """List the mart rows whose steps or sleep efficiency lie outside the accepted range."""
-    activity = staged_activity(spark, data_dir)
-    health = daily.health_metrics(daily.daily_summary(activity, staged_sleep(spark, data_dir)))
+    activity, health = staged_activity(spark, data_dir), health_rows(spark, data_dir)
     return diagnostics.out_of_range_rows("user_daily_activity", activity, steps).unionByName(
         diagnostics.out_of_range_rows("mart_daily_health_metrics", health, efficiency)
     )

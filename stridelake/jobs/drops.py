@@ -19,6 +19,11 @@ def drop_file_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return drops.fingerprints(Snapshot(spark, data_dir)["drop_files"])
 
 
+def drop_file_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the drops that repeat user-days of other drops, and those that add nothing new."""
+    return audits.overlaps(Snapshot(spark, data_dir)["drop_files"])
+
+
 def drop_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each header layout among the drops, with its missing and extra columns."""
     return layouts.header_drift(Snapshot(spark, data_dir)["drop_files"])

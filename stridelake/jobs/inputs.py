@@ -1,4 +1,4 @@
-"""What several jobs start from: staged rows, the deviation mart and the default dates."""
+"""What several jobs start from: staged rows, two of the marts, and the default dates."""
 
 from datetime import date, datetime, timezone
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stridelake.analytics.cohort import cohort_rows
 from stridelake.datasets import ACTIVITY, SLEEP
 from stridelake.models.baselines import deviations, user_baselines
-from stridelake.models.daily import keyed_activity
+from stridelake.models.daily import daily_summary, health_metrics, keyed_activity
 from stridelake.models.staging import stage, stage_numbers
 from stridelake.session import pin
 from stridelake.sources.snapshot import Snapshot
@@ -34,6 +34,12 @@ def activity_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_numbers(Snapshot(spark, data_dir)["raw_activity"], ACTIVITY)
 
 
+def health_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The health mart as a query."""
+    activity, sleep = staged_activity(spark, data_dir), staged_sleep(spark, data_dir)
+    return health_metrics(daily_summary(activity, sleep))
+
+
 def deviation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deviation mart as a query. Only the baselines are stored, so their size is known."""
     activity = keyed_activity(staged_activity(spark, data_dir))

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.datasets import ACTIVITY, SLEEP
-from stridelake.jobs.inputs import deviation_rows, split_at_cutoff, staged_activity, staged_sleep
+from stridelake.jobs.inputs import (
+    deviation_rows,
+    health_rows,
+    split_at_cutoff,
+    staged_activity,
+    staged_sleep,
+)
 from stridelake.models import baselines, daily, incremental, staging, volume
 from stridelake.models.build import build_models, describe_models
 from stridelake.sources.snapshot import Snapshot
@@ -45,8 +51,7 @@ def daily_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_daily_health_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily summary with sleep efficiency."""
-    summary = daily.daily_summary(staged_activity(spark, data_dir), staged_sleep(spark, data_dir))
-    return _store(spark, data_dir, "mart_daily_health_metrics", daily.health_metrics(summary))
+    return _store(spark, data_dir, "mart_daily_health_metrics", health_rows(spark, data_dir))
 
 
 def baseline_window_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,11 @@ def has_statement(job: str) -> bool:
 
 
 def statement(name: str) -> str:
-    """The named SQL with every placeholder filled in."""
+    """The named SQL, ready to run."""
     folder = FOLDER if has_statement(name) else FOLDER / "parts"
-    text = (folder / f"{name}.sql").read_text(encoding="utf-8")
-    return PLACEHOLDER.sub(lambda match: f"(\n{statement(match[1])})", text)
+    return filled_in((folder / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def filled_in(sql: str) -> str:
+    """The SQL with a subquery in place of each placeholder."""
+    return PLACEHOLDER.sub(lambda match: f"(\n{statement(match[1])})", sql)

@@ -27,11 +27,15 @@ def on_dates_of(load: DataFrame, stored: DataFrame) -> DataFrame:
     A usual load covers few dates. As literals they reach the Parquet scan, which then skips the
     row groups of all other days.
     """
-    days = [day for (day,) in load.select("activity_date").distinct().take(MAX_PRUNING_DATES + 1)]
-    if len(days) > MAX_PRUNING_DATES:
+    # Dates travel as day numbers, since Java's date class misreads those of a badly reset clock.
+    found = load.select(F.unix_date("activity_date")).distinct().take(MAX_PRUNING_DATES + 1)
+    if len(found) > MAX_PRUNING_DATES:
         return stored
-    wanted = F.col("activity_date").isin([day for day in days if day is not None])
-    return stored.where(wanted | F.isnull("activity_date") if None in days else wanted)
+    dates = [F.date_from_unix_date(F.lit(day)) for (day,) in found if day is not None]
+    wanted = F.col("activity_date").isin(dates)
+    if len(dates) < len(found):
+        wanted |= F.isnull("activity_date")
+    return stored.where(wanted)
 
 
 def merge_totals(warehouse: Warehouse, records: DataFrame, load: str) -> None:

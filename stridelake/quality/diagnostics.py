@@ -53,6 +53,23 @@ def repeated_user_days(activity: DataFrame) -> DataFrame:
     )
 
 
+def resend_inflation(activity: DataFrame) -> DataFrame:
+    """Per date, the steps that the daily summary adds up against those of the latest rows alone."""
+    days = activity.where(KNOWN_USER_DAY).groupBy(*USER_DAY)
+    compared = days.agg(
+        F.expr("count(*) AS versions"),
+        F.expr("sum(total_steps) AS summed"),
+        F.expr("max(struct(landed_at, total_steps)).total_steps AS latest"),
+    )
+    return compared.groupBy("activity_date").agg(
+        F.expr("count(*) AS user_days"),
+        F.expr("count_if(versions > 1) AS resent_user_days"),
+        F.expr("sum(summed) AS summed_steps"),
+        F.expr("sum(latest) AS latest_steps"),
+        F.expr("try_divide(sum(summed), sum(latest)) AS inflation"),
+    )
+
+
 def out_of_range_rows(model: str, rows: DataFrame, rule: AcceptedRange) -> DataFrame:
     """The user-days of a model that break a range rule, and on which side."""
     return rule.failures(rows).selectExpr(

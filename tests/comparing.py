@@ -6,11 +6,12 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stridelake.datasets import SCHEMAS
-from stridelake.jobs.sql import statement
+from stridelake.jobs.sql import filled_in, statement
 
 
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -43,6 +44,11 @@ def expected(name: str, data_dir: str | Path) -> pa.Table:
     return run_sql(statement(name), data_dir)
 
 
+def frame(sql: str, data_dir: str | Path) -> pd.DataFrame:
+    """Input for a brute-force check, from SQL that may use the statements' placeholders."""
+    return run_sql(filled_in(sql), data_dir).to_pandas()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows in any order; doubles may differ in their last digits."""
     actual, wanted = _as_arrow(actual), _as_arrow(wanted)

@@ -80,3 +80,9 @@ def odd_snapshot(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_snapshot(tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["odd_snapshot", "medium_snapshot"])
+def larger_snapshot(request):
+    """The odd rows, and enough ordinary ones for estimates and models to mean something."""
+    return request.getfixturevalue(request.param)
