@@ -111,7 +111,7 @@ def latest_kpi(
     end: date | None = None,
     min_baseline_days: int = MIN_BASELINE_DAYS,
 ) -> DataFrame:
-    """The headline figures of the last date of `daily_trend`: users, and the percent that is low."""
+    """The headline figures of the trend's last date: users, and the percent that is low."""
     in_range = within("activity_date", start, end or start)
     rows = cohort_rows(deviation, min_baseline_days).where(in_range)
     latest = rows.where(F.col("activity_date") == rows.select(F.max("activity_date")).scalar())

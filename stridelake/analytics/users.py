@@ -4,7 +4,7 @@ Rows are summed per user and day before any window runs. A user's window partiti
 most one row per calendar day, even for a placeholder id that many devices share.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stridelake.analytics.cohort import IS_LOW, MIN_BASELINE_DAYS, RATIO
@@ -17,7 +17,7 @@ from stridelake.operators.clipping import sigma_clip
 IS_NIGHT = "total_minutes_asleep IS NOT NULL AND total_time_in_bed > 0"
 
 
-def history():
+def history() -> WindowSpec:
     """A user's days in date order."""
     return Window.partitionBy("user_id").orderBy("activity_date")
 
@@ -30,17 +30,15 @@ def daily_steps(activity: DataFrame) -> DataFrame:
 
 def rolling_deviations(activity: DataFrame, days: int = BASELINE_DAYS) -> DataFrame:
     """Each user-day against the median of the user's previous `days` active days."""
-    steps = daily_steps(activity).withColumn("active", F.expr("total_steps > 0")).repartition("user_id")
+    steps = daily_steps(activity).withColumn("active", F.expr("total_steps > 0"))
     # Each active day closes a window of active days, which holds until the next active day.
     among_active = (
         Window.partitionBy("user_id", "active").orderBy("activity_date").rowsBetween(1 - days, 0)
     )
-    closed = steps.withColumn("recent", F.sort_array(F.collect_list("total_steps").over(among_active)))
-    baseline = F.expr("""
-        IF(active, struct(
-            size(recent) AS days,
-            (get(recent, int((size(recent) - 1) / 2)) + get(recent, int(size(recent) / 2))) / 2 AS steps
-        ), NULL)""")
+    recent = F.sort_array(F.collect_list("total_steps").over(among_active))
+    closed = steps.repartition("user_id").withColumn("recent", recent)
+    median = "(get(recent, INT((size(recent) - 1) / 2)) + get(recent, INT(size(recent) / 2))) / 2"
+    baseline = F.expr(f"IF(active, struct(size(recent) AS days, {median} AS steps), NULL)")
     before = history().rowsBetween(Window.unboundedPreceding, -1)
     carried = closed.select(*USER_DAY, "total_steps", baseline.alias("closes")).withColumn(
         "baseline", F.last("closes", ignorenulls=True).over(before)
@@ -70,7 +68,8 @@ def low_streaks(
     )
     # Along consecutive days the date and the row number rise together.
     run = F.unix_date("activity_date") - F.row_number().over(history())
-    streaks = low_days.withColumn("run", run).groupBy("user_id", "run").agg(
+    runs = low_days.withColumn("run", run).groupBy("user_id", "run")
+    streaks = runs.agg(
         F.expr("min(activity_date) AS start_date"),
         F.expr("max(activity_date) AS end_date"),
         F.expr("CAST(count(*) AS INT) AS streak_days"),
@@ -97,7 +96,8 @@ def weekly_rollup(summary: DataFrame) -> DataFrame:
 
 def steps_and_sleep(summary: DataFrame, min_days: int = 3) -> DataFrame:
     """Per user, the Pearson correlation of a day's steps with its sleep efficiency."""
-    paired = summary.where(f"{KNOWN_USER_DAY} AND total_steps IS NOT NULL AND {IS_NIGHT}").selectExpr(
+    days = summary.where(f"{KNOWN_USER_DAY} AND total_steps IS NOT NULL AND {IS_NIGHT}")
+    paired = days.selectExpr(
         "user_id", "total_steps AS steps", "total_minutes_asleep / total_time_in_bed AS efficiency"
     )
     # Spark's corr raises on a constant column in ANSI mode, so it is spelled out.

@@ -44,7 +44,9 @@ OPTIONS = {
     "--min-baseline-days": dict(type=int, default=cohort.MIN_BASELINE_DAYS),
     "--data": dict(required=True, help="a folder with one Parquet file or directory per table"),
     "--output": dict(help="a new folder for the whole result as Parquet"),
-    "--set": dict(nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="bind :NAME"),
+    "--set": dict(
+        nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="the value of :NAME"
+    ),
     "query": dict(help="Spark SQL over the warehouse's tables and the staging views"),
     "table": dict(help="the name of a warehouse table"),
     "job": dict(help="the name of a job, as the command 'jobs' lists them"),

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.file_names import lower_hex
-from stridelake.ingest.drops import locate
+from stridelake.ingest.drops import candidates, locate
 from stridelake.operators.joins import look_up
-from stridelake.session import pin
 from stridelake.sources.lake import Lake
 from stridelake.sources.warehouse import Warehouse
 
@@ -27,13 +26,18 @@ def detect(
     checksum; 'repair' if only the object does; else 'pending'. `reload_pending` says that the
     ingest manifest does not hold it, or is not used. The outcome is stored as `detection`.
 
-    Without a warehouse there are no manifests: every usable file then waits for upload, and none
-    for a reload.
+    Without a warehouse there are no manifests and no file is opened: every candidate then waits
+    for upload, and none for a reload.
     """
-    located = locate(files, lake.prefix)
     if warehouse is None:
-        state = "IF(object_key IS NULL, 'error', 'pending') AS upload_state"
-        return pin(located.selectExpr("*", state, "false AS reload_pending"))
+        return candidates(files).selectExpr(
+            "file_name",
+            "table_name",
+            "STRING(NULL) AS error",
+            "'pending' AS upload_state",
+            "false AS reload_pending",
+        )
+    located = locate(files, lake.prefix)
     ingests = warehouse["ingest_manifest"].read().where(F.lit(use_ingest_manifest))
     judged = _judge(located, lake.objects(), warehouse["upload_manifest"].read(), ingests)
     return warehouse["detection"].replace(judged)

@@ -47,7 +47,7 @@ def reload_landing(
     """
     spark, manifest = warehouse.spark, warehouse["ingest_manifest"]
     previous = manifest.read().where(F.startswith("source_filename", F.lit(BULK_PREFIX)))
-    reloads = (partial(_reload, lake_csvs(objects, each, prefix), warehouse, each) for each in datasets)
+    reloads = (partial(_reload, objects, warehouse, each, prefix) for each in datasets)
     signed = literal_rows(spark, [*filter(None, side_by_side(spark, *reloads))], SIGNATURE)
     signed = signed.withColumn("status", F.lit("success"))
     if update_manifest:
@@ -64,14 +64,17 @@ def reload_landing(
     return signed.join(counts, "source_filename", "left")
 
 
-def _reload(csvs: DataFrame, warehouse: Warehouse, dataset: Dataset) -> tuple | None:
-    table, keys = warehouse[dataset.table], csvs.select("object_key")
-    if keys.isEmpty():
+def _reload(
+    objects: DataFrame, warehouse: Warehouse, dataset: Dataset, prefix: str
+) -> tuple | None:
+    """Reload one table and return its `SIGNATURE`, or None if it was dropped."""
+    table, csvs = warehouse[dataset.table], lake_csvs(objects, dataset, prefix)
+    row_count = table.replace(land(csvs, "object_key", dataset)).count()
+    signature = _sign(csvs.select("object_key"), row_count).where("object_count > 0").first()
+    if signature is None:
         log.warning("The lake holds no CSV for %s; dropping its landing table", dataset.table)
         table.drop()
         return None
-    row_count = table.replace(land(csvs, "object_key", dataset)).count()
-    signature = _sign(keys, row_count).first()
     return BULK_PREFIX + dataset.table, signature.object_count, row_count, signature.checksum
 
 
@@ -148,7 +151,9 @@ def compact(
     return dict(zip(DATASETS, written))
 
 
-def describe_partitions(tables: dict[Dataset, DataFrame], measures: dict[Dataset, str]) -> DataFrame:
+def describe_partitions(
+    tables: dict[Dataset, DataFrame], measures: dict[Dataset, str]
+) -> DataFrame:
     """Per table and date: rows, users, the objects that they came from, and one measure's sum."""
     rows = union_all(
         table.selectExpr(

@@ -29,7 +29,8 @@ def staged_rows(files: DataFrame, dataset: Dataset, *carried: str | Column) -> D
 
 def land(files: DataFrame, name: str, dataset: Dataset) -> DataFrame:
     """Landing rows for a dataset. `name` is the column that identifies each file."""
-    return dataset_rows(files.select(F.col(name).alias("source_file"), "body"), dataset).drop("line")
+    named = files.select(F.col(name).alias("source_file"), "body")
+    return dataset_rows(named, dataset).drop("line")
 
 
 def land_other(files: DataFrame) -> DataFrame:

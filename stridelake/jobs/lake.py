@@ -22,7 +22,7 @@ def lake_object_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the drops that are new or changed, and repair manifest rows that the lake vouches for."""
+    """Find the new and changed drops, and repair manifest rows that the lake vouches for."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse(*MANIFESTS)
     found = detection.detect(snapshot["drop_files"], snapshot.lake(), warehouse)
@@ -36,7 +36,8 @@ def detect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up a detection pass for a scheduler, and write the file names behind it as JSON."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse(*MANIFESTS)
-    found = detection.detect(snapshot["drop_files"], snapshot.lake(), warehouse)
+    manifests = warehouse if warehouse.names() else None
+    found = detection.detect(snapshot["drop_files"], snapshot.lake(), manifests)
     detection.write_names(found, f"{warehouse.root}/detected_files")
     return detection.summarize(found)
 
@@ -99,14 +100,16 @@ def lake_date_range_read(
     spark: SparkSession, data_dir: str, start: date = RANGE_START, end: date = RANGE_END
 ) -> DataFrame:
     """Read a date range of activity from the lake, without parsing the objects filed after it."""
-    return lake_load.read_date_range(Snapshot(spark, data_dir)["lake_objects"], ACTIVITY, start, end)
+    objects = Snapshot(spark, data_dir)["lake_objects"]
+    return lake_load.read_date_range(objects, ACTIVITY, start, end)
 
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the lake's CSVs as typed tables partitioned by row date, and describe each date."""
     snapshot = Snapshot(spark, data_dir)
     tables = lake_load.compact(snapshot["lake_objects"], snapshot.warehouse())
-    return lake_load.describe_partitions(tables, {ACTIVITY: "total_steps", SLEEP: "total_minutes_asleep"})
+    measures = {ACTIVITY: "total_steps", SLEEP: "total_minutes_asleep"}
+    return lake_load.describe_partitions(tables, measures)
 
 
 def lake_csv_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +120,9 @@ def lake_csv_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the lake against the upload manifest for lost, untracked and damaged objects."""
     snapshot = Snapshot(spark, data_dir)
-    return audits.reconcile(snapshot["lake_objects"], snapshot["upload_manifest"], snapshot["drop_files"])
+    return audits.reconcile(
+        snapshot["lake_objects"], snapshot["upload_manifest"], snapshot["drop_files"]
+    )
 
 
 def changed_file_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,5 +135,5 @@ def _reload(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse("ingest_manifest")
     lake_load.reload_landing(snapshot["lake_objects"], warehouse, [dataset])
-    landed = landed_or_empty(warehouse, dataset)
-    return landed.selectExpr("source_file AS object_key", *(field.landed for field in dataset.fields))
+    fields = (field.landed for field in dataset.fields)
+    return landed_or_empty(warehouse, dataset).selectExpr("source_file AS object_key", *fields)

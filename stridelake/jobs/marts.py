@@ -87,10 +87,11 @@ def summary_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Snapshot(spark, data_dir).warehouse()
     old_activity, new_activity = split_at_cutoff(staged_activity(spark, data_dir, "landed_at"))
     old_sleep, new_sleep = split_at_cutoff(staged_sleep(spark, data_dir, "landed_at"))
-    incremental.merge_totals(warehouse, daily.stacked_records(old_activity, old_sleep), "history")
-    before = warehouse["user_day_totals"].read()
-    incremental.merge_totals(warehouse, daily.stacked_records(new_activity, new_sleep), "later")
-    return incremental.summary_changes(before, warehouse["user_day_totals"].read())
+    history = daily.stacked_records(old_activity, old_sleep)
+    later = daily.stacked_records(new_activity, new_sleep)
+    incremental.merge_totals(warehouse, history, "history")
+    added = incremental.merge_totals(warehouse, later, "later")
+    return incremental.summary_changes(warehouse["user_day_totals"].read(), added)
 
 
 def baseline_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Device faults that no fixed check can see: days whose measures do not fit together.
 
 A tracker's measures are tied to each other. Steps need active minutes, cover a distance and burn
-calories, and minutes add up to a day. Each signal below expresses one such tie. Its usual value
-and spread are learned from the data with quartiles, which the faults themselves barely move.
+calories, and minutes add up to a day. Each signal below expresses one such tie. What is usual for
+a signal is learned separately for each level of activity, from percentiles that the rare faults
+themselves barely move.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.datasets import MAX_DAILY_STEPS, USER_DAY
@@ -16,49 +17,70 @@ from stridelake.session import pin
 # A day is suspect when a signal lies this many robust standard deviations from its median.
 SUSPECT_SCORE = 6.0
 
-# The interquartile range of a normal distribution, in standard deviations.
-NORMAL_IQR = 1.349
-# Signals are logarithms of ratios. Differences under 2% are never taken for a spread.
-LEAST_SPREAD = 0.02
+# The steps at which each level of activity begins. Level 0 is a tracker that lay still.
+LEVEL_STEPS = (1, 2_000, 5_000, 10_000, 20_000)
+
+# How far the 5th and 95th percentile of a normal distribution lie out, in standard deviations.
+NORMAL_P95 = 1.645
+# Signals are logarithms. Differences under 3% are never taken for a standard deviation.
+LEAST_SPREAD = 0.03
 
 ACTIVE_MINUTES = "(BIGINT(very_active_minutes) + fairly_active_minutes + lightly_active_minutes)"
 EFFORT_MINUTES = "(3L * very_active_minutes + 2L * fairly_active_minutes + lightly_active_minutes)"
 
 # The constants damp the ratios of nearly idle days, which are noisy without being wrong.
 SIGNALS = {
-    "stride": "ln((1000 * DOUBLE(total_distance) + 375) / (total_steps + 500))",
-    "pace": f"ln((total_steps + 3000) / ({EFFORT_MINUTES} + 100))",
-    "energy": "ln((calories + 100) / (total_steps + 25000))",
-    "day_length": f"ln(greatest({ACTIVE_MINUTES} + sedentary_minutes + asleep, 1440) / 1440)",
-    "sleep_length": "ln((total_time_in_bed + 240) / 240)",
+    "stride": "(1000 * DOUBLE(total_distance) + 375) / (total_steps + 500)",
+    "pace": f"({EFFORT_MINUTES} + 20) / (total_steps + 500)",
+    "energy": "(calories + 100L) / (total_steps + 20000)",
+    "day_length": f"{ACTIVE_MINUTES} + sedentary_minutes + 480",
+    "sleep_length": "total_time_in_bed + 240L",
+    "sleep_efficiency": "try_divide(total_minutes_asleep + 60L, total_time_in_bed + 60L)",
 }
 
+SHOWN = (*USER_DAY, "total_steps", "total_distance", "calories", "total_time_in_bed")
+
 
 def rank_faulty_days(totals: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
     """The suspect user-days among those that pass every fixed check, most suspect first.
 
     `totals` are the user-day totals. `signal` names the tie that a day breaks the most.
     """
-    passing = totals.where(
+    days = pin(_with_signals(_passing_checks(totals)))
+    worst = F.greatest(*map(_score, SIGNALS)).alias("worst")
+    # There is one row of usual values per level of activity.
+    scored = days.join(F.broadcast(_usual_values(days)), "level").select(*SHOWN, worst)
+    suspects = pin(scored.select(*SHOWN, "worst.*").where(F.col("fault_score") > suspect_score))
+    worst_first = [F.desc("fault_score"), *USER_DAY]
+    ranked = with_running_total(suspects, "fault_rank", F.lit(1), worst_first)
+    return ranked.select("fault_rank", *suspects.columns).orderBy("fault_rank")
+
+
+def _passing_checks(totals: DataFrame) -> DataFrame:
+    return totals.where(
         f"{KNOWN_USER_DAY} AND activity_rows = 1 AND total_steps BETWEEN 0 AND {MAX_DAILY_STEPS}"
         " AND coalesce(try_divide(total_minutes_asleep, total_time_in_bed) BETWEEN 0 AND 1, true)"
-    ).withColumn("asleep", F.expr("coalesce(total_minutes_asleep, 0)"))
-    shown = (*USER_DAY, "total_steps", "total_distance", "calories")
-    days = pin(passing.selectExpr(*shown, *(f"{sql} AS {name}" for name, sql in SIGNALS.items())))
-
-    quartiles = days.selectExpr(
-        *(f"approx_percentile({name}, array(0.25, 0.5, 0.75), 1000)" for name in SIGNALS)
-    ).first()
-    scores = ", ".join(_score(name, found) for name, found in zip(SIGNALS, quartiles))
-    suspects = (
-        days.select(*shown, F.inline(F.expr(f"array(greatest({scores}))")))
-        .where(F.col("fault_score") > suspect_score)
     )
-    ranked = with_running_total(suspects, "fault_rank", F.lit(1), [F.desc("fault_score"), *USER_DAY])
-    return ranked.select("fault_rank", *suspects.columns).orderBy("fault_rank")
 
 
-def _score(signal: str, quartiles: list[float] | None) -> str:
-    low, median, high = quartiles or (0.0, 0.0, 0.0)
-    spread = max((high - low) / NORMAL_IQR, LEAST_SPREAD)
-    return f"struct(abs({signal} - {median!r}D) / {spread!r}D AS fault_score, '{signal}' AS signal)"
+def _with_signals(days: DataFrame) -> DataFrame:
+    level = " + ".join(f"INT(total_steps >= {steps})" for steps in LEVEL_STEPS)
+    # A negative measure has no logarithm, and counts as a vanishingly small one.
+    logs = (f"ln(IF({value} <= 0, 1e-9, {value})) AS {name}" for name, value in SIGNALS.items())
+    return days.selectExpr(*SHOWN, f"{level} AS level", *logs)
+
+
+def _usual_values(days: DataFrame) -> DataFrame:
+    """The 5th, 50th and 95th percentile of each signal, per level of activity."""
+    shares = [0.05, 0.5, 0.95]
+    usual = (F.approx_percentile(name, shares, 500).alias(f"usual_{name}") for name in SIGNALS)
+    return days.groupBy("level").agg(*usual)
+
+
+def _score(signal: str) -> Column:
+    """How far out a signal lies. Signals are skewed, so each side has a spread of its own."""
+    low, median, high = (F.col(f"usual_{signal}")[index] for index in range(3))
+    offset = F.col(signal) - median
+    spread = F.when(offset < 0, median - low).otherwise(high - median) / NORMAL_P95
+    score = F.abs(offset) / F.greatest(spread, F.lit(LEAST_SPREAD))
+    return F.struct(score.alias("fault_score"), F.lit(signal).alias("signal"))

@@ -27,9 +27,8 @@ MEANS = {
 def segment_users(activity: DataFrame) -> DataFrame:
     """Each user's mean minutes on active days and their `segment`, from least to most active."""
     usable = activity.where("total_steps > 0").dropna(subset=["user_id", *MEANS.values()])
-    profiles = pin(
-        usable.groupBy("user_id").agg(*(F.avg(minutes).alias(mean) for mean, minutes in MEANS.items()))
-    )
+    means = (F.avg(minutes).alias(mean) for mean, minutes in MEANS.items())
+    profiles = pin(usable.groupBy("user_id").agg(*means))
     shares = ", ".join(str(cut / SEGMENTS) for cut in range(1, SEGMENTS))
     overall = profiles.selectExpr(
         "count(*) AS users",
@@ -68,31 +67,34 @@ def _refine(profiles: DataFrame, centres: np.ndarray, weights: np.ndarray) -> np
     """Move each centre to the mean of its users until few of them would change segment."""
     earlier = None
     for _ in range(MAX_STEPS):
-        moved = f"segment != {_nearest(earlier, weights)}" if earlier is not None else "true"
-        distance = f"array_min({_distances(centres, weights)})"
-        segments = (
-            profiles.withColumn("segment", F.expr(_nearest(centres, weights)))
-            .groupBy("segment")
-            .agg(
-                F.count("*").alias("users"),
-                F.expr(f"count_if({moved}) AS moved"),
-                F.expr(_each("avg({0})", "centre")),
-                F.expr(f"max(struct({distance} AS distance, {_each('{0}', 'profile')})) AS farthest"),
-            )
-            .orderBy("segment")
-            .collect()
-        )
+        segments = sorted(_describe_segments(profiles, centres, earlier, weights).collect())
+        users, moved = (sum(each[count] for each in segments) for count in ("users", "moved"))
         updated = [each.centre for each in segments]
         outlier = max(each.farthest for each in segments)
         if len(updated) < SEGMENTS and outlier.distance > 1e-12:
             # A segment is unused, so it restarts at the user who is served worst.
             updated.append(outlier.profile)
-        elif sum(each.moved for each in segments) <= SETTLED_SHARE * sum(each.users for each in segments):
+        elif moved <= SETTLED_SHARE * users:
             return earlier
         earlier, centres = centres, np.array(updated)
     return centres
 
 
+def _describe_segments(
+    profiles: DataFrame, centres: np.ndarray, earlier: np.ndarray | None, weights: np.ndarray
+) -> DataFrame:
+    """Per centre: its users, how many came since the `earlier` centres, their mean and outlier."""
+    moved = "true" if earlier is None else f"segment != {_nearest(earlier, weights)}"
+    distance = f"array_min({_distances(centres, weights)}) AS distance"
+    assigned = profiles.withColumn("segment", F.expr(_nearest(centres, weights)))
+    return assigned.groupBy("segment").agg(
+        F.expr("count(*) AS users"),
+        F.expr(f"count_if({moved}) AS moved"),
+        F.expr(_each("avg({0})", "centre")),
+        F.expr(f"max(struct({distance}, {_each('{0}', 'profile')})) AS farthest"),
+    )
+
+
 def _each(template: str, name: str) -> str:
     """An array with one SQL expression per mean."""
     return f"array({', '.join(template.format(mean) for mean in MEANS)}) AS {name}"

@@ -25,7 +25,8 @@ def baseline_window(activity: DataFrame, days: int = BASELINE_DAYS) -> DataFrame
         F.asc_nulls_last("activity_date"), "total_steps"
     )
     rank = F.row_number().over(earliest_first).alias("active_day_rank")
-    ranked = activity.where("total_steps > 0").select("user_id", rank, "activity_date", "total_steps")
+    active = activity.where("total_steps > 0")
+    ranked = active.select("user_id", rank, "activity_date", "total_steps")
     return ranked.where(f"active_day_rank <= {days}")
 
 

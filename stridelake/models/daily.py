@@ -60,8 +60,6 @@ def daily_summary(activity: DataFrame, sleep: DataFrame) -> DataFrame:
 def health_metrics(summary: DataFrame) -> DataFrame:
     """The daily summary with minutes asleep over minutes in bed, to four decimals."""
     # Dividing decimals keeps an exact half from being rounded the wrong way.
-    efficiency = """
-        CASE WHEN total_time_in_bed > 0 THEN
-            CAST(round(CAST(total_minutes_asleep AS DECIMAL(19, 0)) / total_time_in_bed, 4) AS DOUBLE)
-        END AS sleep_efficiency_ratio"""
+    ratio = "round(CAST(total_minutes_asleep AS DECIMAL(19, 0)) / total_time_in_bed, 4)"
+    efficiency = f"IF(total_time_in_bed > 0, DOUBLE({ratio}), NULL) AS sleep_efficiency_ratio"
     return summary.selectExpr(*USER_DAY, *MEASURES, efficiency, "user_day_id")

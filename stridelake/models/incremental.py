@@ -38,22 +38,23 @@ def on_dates_of(load: DataFrame, stored: DataFrame) -> DataFrame:
     return stored.where(wanted)
 
 
-def merge_totals(warehouse: Warehouse, records: DataFrame, load: str) -> None:
-    """Add a load of `stacked_records` to the stored user-day totals behind the daily summary."""
-    _accumulate(warehouse["user_day_totals"], records, add_up_totals, load)
+def merge_totals(warehouse: Warehouse, records: DataFrame, load: str) -> DataFrame:
+    """Add a load of `stacked_records` to the stored user-day totals behind the daily summary.
 
+    Returns what was added to each user-day: nothing, if the table already held the load.
+    """
+    return _accumulate(warehouse["user_day_totals"], records, add_up_totals, load)
 
-def summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The daily summary of the `after` totals, with each row's `change` since `before`."""
-    earlier = before.where("activity_rows > 0").selectExpr(
-        *USER_DAY, "activity_rows AS old_activity_rows", "sleep_rows AS old_sleep_rows"
-    )
+
+def summary_changes(totals: DataFrame, added: DataFrame) -> DataFrame:
+    """The daily summary, with the `change` that the last `added` totals made to each row."""
+    touched = added.selectExpr(*USER_DAY, "coalesce(activity_rows, 0) AS added_rows")
     change = F.expr("""
-        CASE WHEN old_activity_rows IS NULL THEN 'inserted'
-             WHEN activity_rows = old_activity_rows AND sleep_rows <=> old_sleep_rows THEN 'kept'
+        CASE WHEN added_rows IS NULL THEN 'kept'
+             WHEN added_rows = activity_rows THEN 'inserted'
              ELSE 'updated'
         END""")
-    compared = join_on_values(after, earlier, USER_DAY, "left")
+    compared = join_on_values(totals, touched, USER_DAY, "left")
     return summary_of(compared.withColumn("change", change), "change")
 
 
@@ -122,13 +123,13 @@ def _baseline_state(window_rows: DataFrame) -> DataFrame:
 
 def _accumulate(
     table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: str
-) -> None:
-    """Upsert the user-days of `rows`, each combined with the row that the table holds for it."""
+) -> DataFrame:
+    """Combine `rows` per user-day, fold these increments into the table, and return them."""
     if table.has_load(load):
-        return
-    increments = combine(rows)
-    if table.exists():
-        increments = pin(increments)
-        stored = matching(on_dates_of(increments, table.read()), increments, table.key)
-        increments = combine(stored.unionByName(increments))
-    table.add(increments, load)
+        return combine(rows.where("false"))
+    if not table.exists():
+        return table.add(combine(rows), load)
+    increments = pin(combine(rows))
+    stored = matching(on_dates_of(increments, table.read()), increments, table.key)
+    table.add(combine(stored.unionByName(increments)), load)
+    return increments

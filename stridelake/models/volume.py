@@ -36,17 +36,17 @@ def calendar_anomalies(
     An empty day is reported while some day of its trailing window has rows. The gap after a
     clock reset to 1970 therefore costs a week of rows, not decades.
     """
-    dated = counts.where("metric_date IS NOT NULL")
-    reach = dated.select(
-        series,
-        "row_count",
-        F.max("metric_date").over(Window.partitionBy(series)).alias("last_date"),
-        F.posexplode(F.expr(f"sequence(unix_date(metric_date), unix_date(metric_date) + {trailing})")),
-    ).where("col <= unix_date(last_date)")
-    history = reach.groupBy(series, F.expr("date_from_unix_date(col) AS metric_date")).agg(
-        F.expr("sum(IF(pos = 0, row_count, 0)) AS row_count"),
-        F.expr("sum(row_count) FILTER (WHERE pos > 0) AS earlier_rows"),
-        F.expr("count_if(pos > 0) AS earlier_days"),
+    dated = counts.dropna(subset="metric_date").withColumn("day", F.unix_date("metric_date"))
+    # Each count is offered to its own day and to the days whose window reaches back to it.
+    offered = (
+        dated.withColumn("last_day", F.max("day").over(Window.partitionBy(series)))
+        .withColumn("age", F.explode(F.expr(f"sequence(0, {trailing})")))
+        .where("day + age <= last_day")
+    )
+    history = offered.groupBy(series, F.expr("date_from_unix_date(day + age) AS metric_date")).agg(
+        F.expr("sum(IF(age = 0, row_count, 0)) AS row_count"),
+        F.expr("sum(row_count) FILTER (WHERE age > 0) AS earlier_rows"),
+        F.expr("count_if(age > 0) AS earlier_days"),
     )
     return _flagged(history, tolerance_percent, series)
 

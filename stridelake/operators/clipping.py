@@ -68,7 +68,8 @@ def _clip_in_tasks(counts: DataFrame, key: str, limits: Limits) -> DataFrame:
             low, high = limits(n, total, squares)
             if low <= values[start] and values[end - 1] <= high:
                 return n, moments[0][-1] - n, rounds, total / n, values[end - 1]
-            start, end = bisect_left(values, low, start, end), bisect_right(values, high, start, end)
+            start = bisect_left(values, low, start, end)
+            end = bisect_right(values, high, start, end)
 
     @F.pandas_udf(RESULT)
     def clipped(values: pd.Series, weights: pd.Series) -> pd.DataFrame:

@@ -74,5 +74,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether no node has two parents, or both a parent and a child."""
     roles = edges.selectExpr("stack(2, node, 1, parent, 0) AS (member, parents)")
-    per_node = roles.groupBy("member").agg(F.sum("parents").alias("parents"), F.count("*").alias("n"))
-    return per_node.where("parents > 0 AND n > 1").isEmpty()
+    per_node = roles.groupBy("member").agg(F.expr("sum(parents) > 0 AND count(*) > 1 AS tangled"))
+    return per_node.where("tangled").isEmpty()

@@ -54,7 +54,8 @@ def recover_direct(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     failed = run_direct(lambda: files, warehouse, use_manifest=True, build=broken_build)
     attempts = [_describe(1, failed, warehouse)]
     restarted = warehouse.reopened()
-    attempts.append(_describe(2, run_direct(lambda: files, restarted, use_manifest=True), restarted))
+    recovered = run_direct(lambda: files, restarted, use_manifest=True)
+    attempts.append(_describe(2, recovered, restarted))
 
     ledger = restarted["run_ledger"].read()
     described = literal_rows(warehouse.spark, attempts, ATTEMPT)
@@ -71,7 +72,9 @@ def _describe(attempt: int, outcome: DirectOutcome, warehouse: Warehouse) -> tup
     """What an attempt did, and what the warehouse holds after it."""
     if outcome.ingest_report is None:
         raise outcome.run.error
-    actions = outcome.ingest_report.selectExpr(f"count_if({LOADED})", "count_if(action = 'skipped')")
+    actions = outcome.ingest_report.selectExpr(
+        f"count_if({LOADED})", "count_if(action = 'skipped')"
+    )
 
     def rows_in(name: str, if_missing: int | None):
         table = warehouse[name]

@@ -31,7 +31,8 @@ def null_key_rows(landed: DataFrame, dataset: Dataset) -> DataFrame:
     """A row for each null user or date in staging, with the landed text that caused it."""
     keys = (dataset.user, dataset.date)
     absent = (F.expr(f"{key.landed} IS NULL AS no_{key.name}") for key in keys)
-    rows = stage(landed, dataset, F.col(dataset.date.landed).alias("raw_date"), "landed_at", *absent)
+    raw_date = F.col(dataset.date.landed).alias("raw_date")
+    rows = stage(landed, dataset, raw_date, "landed_at", *absent)
     verdicts = ", ".join(
         f"'{key.name}', {key.name} IS NULL, IF(no_{key.name}, 'missing', 'unreadable')"
         for key in keys

@@ -9,7 +9,7 @@ from stridelake.datasets import ACTIVITY, USER_DAY
 from stridelake.models.baselines import deviations, user_baselines
 from stridelake.models.daily import keyed_activity
 from stridelake.models.incremental import latest_rows
-from stridelake.operators.joins import look_up, union_all
+from stridelake.operators.joins import look_up
 from stridelake.quality.checks import Check
 from stridelake.quality.suite import STEPS_RANGE, SUITE, run_suite
 from stridelake.session import pin, side_by_side
@@ -39,15 +39,14 @@ def publish_deviations(
     `withheld_activity` with its `reason`; equal rows share one row there, counted in `copies`.
     """
     judged = activity.withColumn("reason", F.expr(FAULT))
-    sound = judged.where("reason IS NULL").drop("reason")
-    kept = pin(latest_rows(sound.withColumn("versions", F.lit(1))))
+    kept = pin(latest_rows(judged.where("reason IS NULL").withColumn("versions", F.lit(1))))
     baselines = pin(user_baselines(kept))
-
-    faulty = judged.where("reason IS NOT NULL").groupBy(*ROW, "reason").agg(F.count("*").alias("copies"))
     unanchored = kept.join(baselines, "user_id", "left_anti").selectExpr(
         *ROW, "'no_baseline' AS reason", "1L AS copies"
     )
-    withheld = union_all([faulty, _superseded(sound, kept), unanchored])
+
+    def withhold() -> None:
+        warehouse["withheld_activity"].replace(_not_kept(judged, kept).unionByName(unanchored))
 
     def audit(stored: DataFrame) -> None:
         result = run_suite({MODEL: stored}, warehouse["publish_report"], {MODEL: checks})
@@ -59,17 +58,16 @@ def publish_deviations(
     published, _ = side_by_side(
         warehouse.spark,
         lambda: warehouse["published_deviation"].replace(mart, audit=audit),
-        lambda: warehouse["withheld_activity"].replace(withheld),
+        withhold,
     )
     return published
 
 
-def _superseded(sound: DataFrame, kept: DataFrame) -> DataFrame:
-    """All rows of the user-days that had several, less the one row that was kept."""
+def _not_kept(judged: DataFrame, kept: DataFrame) -> DataFrame:
+    """The faulty rows, and all but the kept row of each user-day that had several."""
     values = f"struct({', '.join(ROW)})"
-    winners = kept.where("versions > 1").selectExpr(*USER_DAY, f"{values} AS winner")
-    contested = look_up(sound, winners, USER_DAY, "inner")
-    counted = contested.groupBy(*ROW).agg(
-        F.expr(f"count(*) - max(IF({values} = winner, 1, 0)) AS copies")
-    )
-    return counted.where("copies > 0").withColumn("reason", F.lit("superseded"))
+    winners = pin(kept.where("versions > 1").selectExpr(*USER_DAY, f"{values} AS winner"))
+    reason = F.expr("coalesce(reason, IF(winner IS NULL, NULL, 'superseded'))")
+    losing = look_up(judged, winners, USER_DAY).withColumn("reason", reason).dropna(subset="reason")
+    copies = F.expr(f"count(*) - max(IF({values} = winner, 1, 0)) AS copies")
+    return losing.groupBy(*ROW, "reason").agg(copies).where("copies > 0")

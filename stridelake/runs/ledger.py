@@ -7,9 +7,11 @@ from stridelake.operators.ordering import with_running_total
 from stridelake.quality.checks import AcceptedValues
 from stridelake.runs.step_log import WHOLE_RUN
 
+ENDINGS = ("success", "failure")
+
 STATUS_RULES = {
-    "any_run": AcceptedValues("status", ("running", "success", "failure")),
-    "finished_run": AcceptedValues("status", ("success", "failure"), where="finished_at IS NOT NULL"),
+    "any_run": AcceptedValues("status", ("running", *ENDINGS)),
+    "finished_run": AcceptedValues("status", ENDINGS, where="finished_at IS NOT NULL"),
 }
 
 
@@ -38,7 +40,7 @@ def repairs(ledger: DataFrame, events: DataFrame) -> DataFrame:
 
 def failure_streaks(ledger: DataFrame) -> DataFrame:
     """Each spell of consecutive failed runs, by start time, and the success that ended it."""
-    ended = ledger.where("status IN ('success', 'failure')").selectExpr(
+    ended = ledger.where(F.col("status").isin(*ENDINGS)).selectExpr(
         "started_at", "run_id", "IF(status = 'success', 1, 0) AS success"
     )
     counted = with_running_total(ended, "successes", F.col("success"), ["started_at", "run_id"])

@@ -33,7 +33,8 @@ def parse_lines(log: DataFrame) -> DataFrame:
 
     def member(name: str, to_type: str) -> str:
         value = f"get(_values, 0).{name}"
-        return f"IF(schema_of_variant({value}) = '{to_type}', try_cast({value} AS {to_type}), NULL) AS {name}"
+        has_type = f"schema_of_variant({value}) = '{to_type}'"
+        return f"IF({has_type}, try_cast({value} AS {to_type}), NULL) AS {name}"
 
     typed = parsed.selectExpr(
         *log.columns,
@@ -51,7 +52,7 @@ def step_events(log: DataFrame) -> DataFrame:
 
 
 def store_events(log: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace `step_events`, once per log id, and set all other lines aside in `other_log_lines`."""
+    """Replace `step_events`, once per log id, and put all other lines in `other_log_lines`."""
     lines = pin(parse_lines(log).withColumn("message", F.expr("IF(is_step, NULL, message)")))
     others = lines.where("NOT is_step").select(*log.columns)
     events, _ = side_by_side(
@@ -67,18 +68,17 @@ def duration_stats(events: DataFrame) -> DataFrame:
     ends = events.where("status IN ('success', 'failure') AND duration_ms IS NOT NULL")
     # A line may be printed twice; only a step's earliest end counts.
     first = F.expr("min(struct(logged_at, log_id, status, duration_ms)) AS first")
-    finished = pin(
-        ends.groupBy("run_id", "step")
-        .agg(first)
-        .select(utc_date("first.logged_at").alias("log_date"), "step", "first.status", "first.duration_ms")
-    )
+    earliest = ends.groupBy("run_id", "step").agg(first)
+    log_date = utc_date("first.logged_at").alias("log_date")
+    finished = pin(earliest.select(log_date, "step", "first.status", "first.duration_ms"))
     groups = ["log_date", "step"]
     counts = finished.groupBy(*groups).agg(
         F.expr("count(*) AS finished"),
         F.expr("count_if(status = 'failure') AS failures"),
         F.expr("max(duration_ms) AS max_ms"),
     )
-    percentiles = exact_quantiles(finished, groups, "duration_ms", {"median_ms": 0.5, "p95_ms": 0.95})
+    shares = {"median_ms": 0.5, "p95_ms": 0.95}
+    percentiles = exact_quantiles(finished, groups, "duration_ms", shares)
     return join_on_values(counts, percentiles, groups).select(
         *groups, "finished", "failures", "median_ms", "p95_ms", "max_ms"
     )

@@ -77,4 +77,5 @@ class TrackedRun:
         self._emit(line)
 
     def _add(self, table: str, rows: list[tuple]) -> None:
-        self._warehouse[table].add(literal_rows(self._warehouse.spark, rows, SCHEMAS[table]).coalesce(1))
+        added = literal_rows(self._warehouse.spark, rows, SCHEMAS[table])
+        self._warehouse[table].add(added.coalesce(1))

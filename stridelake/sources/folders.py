@@ -107,7 +107,9 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_drop_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
+def stream_drop_folder(
+    spark: SparkSession, folder: str, files_per_batch: int = 100_000
+) -> DataFrame:
     """The files of a drop folder as they appear. Spark offers each non-empty file name once."""
     _require(spark, folder)
     return (

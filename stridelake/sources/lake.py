@@ -19,7 +19,9 @@ from stridelake.sources.paths import StoragePath
 TAGS_FOLDER = "_tags"
 INCOMING_FOLDER = "_incoming"
 
-RECEIPT = "object_key string, source_filename string, checksum string, etag string, byte_size bigint"
+RECEIPT = (
+    "object_key string, source_filename string, checksum string, etag string, byte_size bigint"
+)
 
 
 class Lake:
@@ -93,8 +95,9 @@ class Lake:
                     key, content = receipt["object_key"], receipt.pop("content")
                     sha256 = hashlib.sha256(content).hexdigest()
                     etag = hashlib.md5(content, usedforsecurity=False).hexdigest()
+                    tags = json.dumps({"sha256": sha256, "etag": etag})
                     put(key, content)
-                    put(f"{TAGS_FOLDER}/{key}", json.dumps({"sha256": sha256, "etag": etag}).encode())
+                    put(f"{TAGS_FOLDER}/{key}", tags.encode())
                     receipt.update(checksum=sha256, etag=etag, byte_size=len(content))
                 yield pa.RecordBatch.from_pylist(receipts)
 

@@ -34,6 +34,9 @@ class Snapshot:
         self.data_dir = str(data_dir).rstrip("/")
         tune(spark)
 
+    def __contains__(self, name: str) -> bool:
+        return StoragePath(self.spark, self._path(name)).exists()
+
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
         return self._on_all_cores(name, rows)
@@ -49,8 +52,8 @@ class Snapshot:
         return self._on_all_cores(name, rows)
 
     def warehouse(self, *inherit: str) -> Warehouse:
-        """A new warehouse in the shared folder that starts with the named tables."""
-        inherited = {LANDING_TABLES.get(name, name): self[name] for name in inherit}
+        """A new warehouse in the shared folder that starts with those named tables that exist."""
+        inherited = {LANDING_TABLES.get(name, name): self[name] for name in inherit if name in self}
         return Warehouse(self.spark, new_folder(self.spark, "warehouse"), inherited)
 
     def lake(self) -> Lake:

@@ -79,6 +79,9 @@ class Table:
         rows = self._inherited if base is None else None
         if base and base.kind == "replace":
             rows = self._scan([base])
+        if rows is None and added:
+            # The first load usually holds most rows, so it is kept out of the merge of the others.
+            rows, added = self._scan(added[:1]), added[1:]
         if added:
             latest = self._latest_rows(added)
             if rows is not None and self.key:

@@ -72,7 +72,7 @@ def _activity(chance: random.Random) -> list[tuple]:
 
 def _sleep(chance: random.Random) -> list[tuple]:
     rows = [
-        night(user, march(day), chance.randrange(300, 420), 420, at(24 * day + chance.randrange(99)))
+        night(user, march(day), chance.randint(300, 419), 420, at(24 * day + chance.randrange(99)))
         for user in (1, 2, 5, 20, SHARED_ID, None)
         for day in chance.sample(range(120), 50)
     ]
@@ -99,7 +99,7 @@ def _drops(chance: random.Random) -> dict[str, str]:
         "daily_activity_numbers.csv": f"{ACTIVITY_HEADER}\n{numbers}{measures}",
         "daily_activity_days.csv": activity_csv(*days),
         "daily_activity_windows.csv": (
-            '﻿\r\n  \r\n"Note",ActivityDate,"Id",TotalSteps,Id\r\n'
+            '\ufeff\r\n  \r\n"Note",ActivityDate,"Id",TotalSteps,Id\r\n'
             '"a, ""b""",3/7/2025,"6",70,8\r\n\r\n,3/8/2025\r\nx,3/9/2025,6,1,2,3,4\r\n'
             '"Note",ActivityDate,"Id",TotalSteps,Id\r\n,,,\r\ncut,3/1'
         ),

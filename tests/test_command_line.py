@@ -24,7 +24,7 @@ def printed_json(capsys) -> list[dict]:
     return [json.loads(line) for line in capsys.readouterr().out.splitlines() if line[:1] == "{"]
 
 
-def test_a_scheduled_run_passes_until_a_day_is_sent_twice(folders, lake, warehouse, tmp_path, capsys):
+def test_a_run_passes_until_a_day_is_sent_twice(folders, lake, warehouse, tmp_path, capsys):
     on_lake = [*folders, "--lake", lake.root]
     assert main(["run", *on_lake]) == 0
     health = warehouse["mart_daily_health_metrics"].read().dropna()
@@ -40,7 +40,9 @@ def test_a_scheduled_run_passes_until_a_day_is_sent_twice(folders, lake, warehou
     ]
 
 
-def test_a_direct_run_is_tracked_and_its_marts_can_be_queried(spark, folders, warehouse, tmp_path, capsys):
+def test_a_direct_run_is_tracked_and_its_marts_can_be_queried(
+    spark, folders, warehouse, tmp_path, capsys
+):
     assert main(["run-direct", *folders]) == 0
     lines = printed_json(capsys)
     assert [(line["step"], line["status"], "duration_ms" in line) for line in lines] == [
@@ -68,7 +70,8 @@ def test_a_direct_run_is_tracked_and_its_marts_can_be_queried(spark, folders, wa
 
 
 def test_a_failed_step_closes_the_run_and_skips_the_later_ones(warehouse, tmp_path, capsys):
-    assert main(["run-direct", "--drops", str(tmp_path / "gone"), "--warehouse", warehouse.root]) == 1
+    missing = str(tmp_path / "missing")
+    assert main(["run-direct", "--drops", missing, "--warehouse", warehouse.root]) == 1
     events = [(line["step"], line["status"]) for line in printed_json(capsys)]
     assert events == [("pipeline", "started"), ("ingest", "started"), ("ingest", "failure")]
     (run,) = warehouse["run_ledger"].read().collect()

@@ -10,7 +10,7 @@ from tests.samples import drop_files, march, sleep_csv
 
 @pytest.fixture
 def load(spark, warehouse):
-    """Loads a sleep file of one night per entry, and returns the minutes that landing then holds."""
+    """Loads a sleep file of one night per entry, and returns all the minutes in landing."""
 
     def run(minutes: dict[str, int], **options) -> list[int]:
         bodies = {f"sleep_{name}.csv": sleep_csv((1, march(1), n)) for name, n in minutes.items()}

@@ -56,7 +56,8 @@ def test_heavy_ids(spark, larger_snapshot):
     found = checks.heavy_user_ids_approx(spark, larger_snapshot).collect()
     reported = {row.user_id for row in found}
     assert SHARED_ID in reported
-    assert set(counts.index[counts > total / 100]) <= reported <= set(counts.index[counts >= total / 200])
+    assert reported >= set(counts.index[counts > total / 100])
+    assert reported <= set(counts.index[counts >= total / 200])
     for row in found:
         assert row.total_rows == total
         assert row.estimated_rows == pytest.approx(counts[row.user_id], abs=total / 200)

@@ -25,7 +25,7 @@ def test_job_returns_what_its_statement_does(spark, snapshot, name):
         (lake.upload_manifest_upsert, "uploaded_at", "upload_manifest_after_upload"),
     ],
 )
-def test_merged_manifest_apart_from_the_time_of_the_run(spark, snapshot, job, time_column, statement):
+def test_merged_manifest_apart_from_its_write_time(spark, snapshot, job, time_column, statement):
     merged = job(spark, snapshot)
     assert merged.where(F.isnull(time_column)).isEmpty()
     timeless = merged.withColumn(time_column, F.expr(f"IF(change = 'kept', {time_column}, NULL)"))

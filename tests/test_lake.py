@@ -8,13 +8,23 @@ import pytest
 from stridelake.datasets import ACTIVITY, SLEEP
 from stridelake.ingest import audits, lake_load, upload
 from stridelake.ingest.detection import detect, summarize, write_names
+from stridelake.jobs.lake import detect_summary, upload_manifest_upsert
 from stridelake.plans.drills import resume_upload
 from stridelake.sources.folders import read_drop_folder
 from stridelake.sources.lake import Lake
 from tests.comparing import rows_of
-from tests.samples import activity_csv, at, march, sha256, sleep_csv, table, write_files
-
-ACTIVITY_FILE = "﻿" + activity_csv((1, march(5), 10), (1, march(4), 20)).replace("\n", "\r\n")
+from tests.samples import (
+    activity_csv,
+    at,
+    march,
+    sha256,
+    sleep_csv,
+    table,
+    write_files,
+    write_table,
+)
+
+ACTIVITY_FILE = "\ufeff" + activity_csv((1, march(5), 10), (1, march(4), 20)).replace("\n", "\r\n")
 SLEEP_FILE = sleep_csv((1, march(4), 420))
 
 ACTIVITY_KEY = "raw/activity/date=2025-03-04/Daily_activity___50_.csv"
@@ -76,9 +86,18 @@ def test_the_audit_finds_damage_that_the_upload_skips(drop, lake, warehouse):
     assert states == [(ACTIVITY_KEY, "ok"), (SLEEP_KEY, "content_differs")]
 
 
-def test_without_manifests_every_usable_file_waits_for_upload_only(drop, lake, tmp_path):
-    found = detect(drop(DROPS), lake, None)
-    assert rows_of(summarize(found)) == [(3, 1, 2, 0, True, False, 1)]
+def test_without_manifests_every_candidate_waits_for_upload_only(spark, tmp_path):
+    drops = [(name, body, at(0)) for name, body in DROPS.items()]
+    write_table(tmp_path / "drop_files.parquet", "drop_files", drops)
+    write_table(tmp_path / "lake_objects.parquet", "lake_objects", [])
+    assert rows_of(detect_summary(spark, str(tmp_path))) == [(3, 0, 3, 0, True, False, 0)]
+    created = upload_manifest_upsert(spark, str(tmp_path))
+    assert rows_of(created, "change") == [("inserted",), ("inserted",)]
+
+
+def test_a_detection_names_its_files_and_errors_as_json(drop, lake, warehouse, tmp_path):
+    found = detect(drop(DROPS), lake, warehouse)
+    assert rows_of(summarize(found)) == [(3, 1, 2, 2, True, True, 1)]
 
     write_names(found, str(tmp_path / "names"))
     parts = (tmp_path / "names").glob("*.json")

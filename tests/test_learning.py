@@ -43,7 +43,8 @@ def test_day_effects_equal_ten_plain_sweeps(spark, larger_snapshot):
 
 def test_clipped_steps_equal_exact_arithmetic(spark, larger_snapshot):
     rows = frame("FROM raw_activity WHERE id IS NOT NULL AND totalsteps > 0", larger_snapshot)
-    wanted = [(user, *clip_by_hand(steps.tolist())) for user, steps in rows.groupby("id").totalsteps]
+    per_user = rows.groupby("id").totalsteps
+    wanted = [(user, *clip_by_hand(steps.tolist())) for user, steps in per_user]
     assert rows_of(users.outlier_clipped_steps(spark, larger_snapshot)) == wanted
 
 
@@ -64,7 +65,8 @@ def test_predicted_calories_are_as_good_as_least_squares(spark, larger_snapshot)
 
 @pytest.mark.parametrize("training_days, wanted", [(0, None), (1, 2000), (5, 2000)])
 def test_calories_from_too_few_or_equal_rows(spark, training_days, wanted):
-    rows = [activity(1, march(-day), 500) for day in range(training_days)] + [activity(1, march(1), 9)]
+    rows = [activity(1, march(-day), 500) for day in range(training_days)]
+    rows.append(activity(1, march(1), 9))
     found = calories.predict_calories(staged_activity(spark, rows), march(1))
     assert rows_of(found, "predicted_calories") == [(pytest.approx(wanted),)]
 
@@ -99,7 +101,8 @@ def test_risk_ranks_at_least_as_well_as_counting_recent_days(spark, medium_snaps
     stayed = set(days.user_id[days.offset.between(1, 28)])
 
     found = users.dropoff_risk_model(spark, medium_snapshot)
-    assert rows_of(found.drop("risk")) == [(user, n, user not in stayed) for user, n in recent.items()]
+    outcomes = [(user, count, user not in stayed) for user, count in recent.items()]
+    assert rows_of(found.drop("risk")) == outcomes
     scored = found.toArrow().to_pandas()
     assert scored.risk.between(0, 1).all()
     rival = area_under_roc(-scored.recent_active_days, scored.dropped)
@@ -131,7 +134,8 @@ def test_segments_are_settled_and_tighter_than_any_quartile_split(spark, medium_
     def scatter(groups) -> float:
         return np.square(scaled - scaled.groupby(groups).transform("mean")).values.sum()
 
-    assert scatter(segment) <= min(scatter(pd.qcut(means[name], 4, labels=False)) for name in minutes)
+    for name in minutes:
+        assert scatter(segment) <= scatter(pd.qcut(means[name], 4, labels=False))
 
 
 def test_segments_of_fewer_profiles_than_segments(spark):

@@ -36,7 +36,8 @@ def test_a_day_gets_its_night_and_sleep_efficiency(spark):
     nights = [night(1001, "01/20/2026 12:00:00 AM", 420, 465), night(1001, march(1), 1, 1)]
     summary = daily_summary(staged_activity(spark, days), staged_sleep(spark, nights))
     (row,) = rows_of(health_metrics(summary).drop("user_id", "activity_date"))
-    assert row == (8450, Decimal("6.20"), 32, 18, 210, 610, 2350, 1, 420, 465, 0.9032, "1001-2026-01-20")
+    assert row[:7] == (8450, Decimal("6.20"), 32, 18, 210, 610, 2350)
+    assert row[7:] == (1, 420, 465, 0.9032, "1001-2026-01-20")
 
 
 def test_a_baseline_is_the_median_of_the_first_14_active_days(spark):
@@ -84,7 +85,8 @@ def test_a_build_needs_both_landing_tables(spark, warehouse):
 def test_a_second_build_replaces_the_first_and_sql_sees_it(spark, warehouse):
     warehouse["sleep"].replace(table(spark, "raw_sleep", [night(1, march(1), 400, 500)]))
     for day in (1, 2):
-        warehouse["daily_activity"].add(table(spark, "raw_activity", [activity(1, march(day), day)]))
+        landed = table(spark, "raw_activity", [activity(1, march(day), day)])
+        warehouse["daily_activity"].add(landed)
         build_models(warehouse)
 
     later = warehouse.reopened()
@@ -126,10 +128,10 @@ def test_refreshed_baselines_equal_a_full_build(spark, warehouse, loads):
 
 
 def test_an_upsert_keeps_the_latest_row_whole_and_quarantines_keyless_ones(spark, warehouse):
-    first = [activity(1, march(1), None, landed=at(2)), activity(1, march(2), 5), activity(1, "", 6)]
-    second = [activity(1, march(1), 9, landed=at(1)), activity(None, march(1), 7)]
+    first = [activity(1, march(1), None, landed=at(2)), activity(None, march(1), 7)]
+    second = [activity(1, march(1), 9, landed=at(1)), activity(1, march(2), 5), activity(1, "", 6)]
     for name, rows in (("first", first), ("second", second), ("second", second)):
         incremental.upsert_latest(warehouse, staged_activity(spark, rows, "landed_at"), name)
-    latest = rows_of(warehouse["latest_activity"].read(), "activity_date", "total_steps", "versions")
-    assert latest == [(march(1), None, 2), (march(2), 5, 1)]
+    latest = warehouse["latest_activity"].read().select("activity_date", "total_steps", "versions")
+    assert rows_of(latest) == [(march(1), None, 2), (march(2), 5, 1)]
     assert rows_of(warehouse["keyless_activity"].read(), "total_steps") == [(6,), (7,)]

@@ -42,7 +42,7 @@ def test_quantiles_per_level_cover_the_rows_of_at_least_that_level(spark):
     values = literal_rows(spark, rows, "g int, level int, v double")
     found = exact_quantiles(values, ["g"], "v", {"middle": 0.5}, level="level")
     assert rows_of(found, "level", "middle") == [
-        (level, np.median([value for _, own, value in rows if own >= level])) for level in range(1, 5)
+        (level, np.median([v for _, own, v in rows if own >= level])) for level in range(1, 5)
     ]
 
 
@@ -110,6 +110,7 @@ def test_a_look_up_that_cannot_broadcast_splits_its_hot_key(spark, configure):
     configure("spark.sql.shuffle.partitions", 32)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
-    rows = spark.range(0, 90_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id % 997) AS k", "hash(id) AS v")
+    numbers = spark.range(0, 90_000, 1, 8)
+    rows = numbers.selectExpr("IF(id % 3 = 0, 0, id % 997) AS k", "hash(id) AS v")
     joined = look_up(rows, rows.groupBy("k").agg(F.max("v").alias("most")), ["k"])
     assert "skew=true" in final_plan(joined.selectExpr("count_if(v <=> most)"))

@@ -27,7 +27,8 @@ def test_dates_are_month_first_and_anything_else_is_null(spark, configure, ansi)
     configure("spark.sql.ansi.enabled", ansi)
     wanted = dict.fromkeys(["1/2/2026", "01/02/2026", "  1/02/2026 "], date(2026, 1, 2))
     wanted["2/29/2024"] = date(2024, 2, 29)
-    wanted |= dict.fromkeys([None, "", "2/29/2025", "13/1/2026", "2026-01-02", "1/2/26", "1/2/2026\n"])
+    wanted |= dict.fromkeys([None, "", "2/29/2025", "13/1/2026"])
+    wanted |= dict.fromkeys(["2026-01-02", "1/2/26", "1/2/2026\n"])
     assert read_all(spark, wanted, read_date("text")) == wanted
 
 
@@ -48,7 +49,8 @@ def test_counts_that_are_no_plain_number_or_do_not_fit_are_null(spark, configure
 
 def test_rounding_agrees_with_exact_decimal_arithmetic(spark):
     chance = random.Random(1)
-    tails = ["5", "50", "005", "0049", "995", "5" + "0" * 45 + "1", "4" + "9" * 45, "004" + "9" * 45]
+    tails = ["5", "50", "005", "0049", "995"]
+    tails += ["5" + "0" * 45 + "1", "4" + "9" * 45, "004" + "9" * 45]
     texts = [f"{chance.randint(-30, 30)}.{chance.choice(tails)}" for _ in range(300)]
     counts = {text: int(Decimal(text).quantize(1, ROUND_HALF_EVEN)) for text in texts}
     distances = {text: Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP) for text in texts}
@@ -68,12 +70,13 @@ def test_fields_go_by_header_name_and_other_columns_are_kept(spark):
 
 def test_whatever_a_csv_writer_writes_is_read_back(spark):
     chance = random.Random(2)
+
+    def field() -> str:
+        return "".join(chance.choices("ab ,\"é\\$'", k=chance.randint(0, 4)))
+
     bodies, wanted = {}, []
     for name in map(str, range(40)):
-        records = [
-            {column: "".join(chance.choices('ab ,"é\\$\'', k=chance.randint(0, 4))) for column in "xyz"}
-            for _ in range(chance.randint(0, 8))
-        ]
+        records = [{column: field() for column in "xyz"} for _ in range(chance.randint(0, 8))]
         text = io.StringIO()
         writer = csv.DictWriter(
             text,
@@ -83,7 +86,7 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark):
         )
         writer.writeheader()
         writer.writerows(records)
-        bodies[name] = chance.choice(["", "﻿"]) + text.getvalue()
+        bodies[name] = chance.choice(["", "\ufeff"]) + text.getvalue()
         wanted += [(name, *(record[column] or None for column in "xyz")) for record in records]
 
     rows = csv_text.read_rows(drop_files(spark, bodies), {column: column for column in "xyz"})
@@ -101,9 +104,9 @@ def test_a_long_file_is_read_whole_and_by_several_tasks(spark, configure):
     count = 200_000
     files = drop_files(spark, {"long": "n\r\n" + "\r\n".join(map(str, range(count)))})
     rows = csv_text.read_rows(files, {"n": "n"}).withColumn("task", F.spark_partition_id())
-    found, total, tasks = rows.selectExpr("count(*)", "sum(BIGINT(n))", "count(DISTINCT task)").first()
-    assert (found, total) == (count, sum(range(count)))
-    assert tasks > 4
+    found = rows.selectExpr("count(*)", "sum(BIGINT(n))", "count(DISTINCT task) AS tasks").first()
+    assert found[:2] == (count, sum(range(count)))
+    assert found.tasks > 4
 
 
 def test_a_name_decides_the_landing_table(spark):
@@ -120,5 +123,6 @@ def test_a_name_decides_the_landing_table(spark):
 
 
 def test_a_checksum_depends_on_every_byte(spark):
-    bodies = ["a,b\n1,2\n", "a,b\n1,3\n", "a,b\r\n1,2\r\n", "﻿a,b\n1,2\n", "é", ""]
-    assert read_all(spark, bodies, file_names.checksum("text")) == dict(zip(bodies, map(sha256, bodies)))
+    bodies = ["a,b\n1,2\n", "a,b\n1,3\n", "a,b\r\n1,2\r\n", "\ufeffa,b\n1,2\n", "é", ""]
+    wanted = {body: sha256(body) for body in bodies}
+    assert read_all(spark, bodies, file_names.checksum("text")) == wanted

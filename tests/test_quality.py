@@ -4,9 +4,10 @@ from collections import Counter
 
 import pytest
 
+from stridelake.jobs.checks import quality_suite
 from stridelake.quality.checks import AcceptedRange, AcceptedValues, NotNull, Unique
 from stridelake.quality.publish import ChecksFailedError, publish_deviations
-from stridelake.quality.suite import SUITE, run_suite
+from stridelake.quality.suite import run_suite
 from stridelake.session import literal_rows
 from tests import odd_tables
 from tests.comparing import rows_of
@@ -40,8 +41,10 @@ def test_a_range_needs_a_bound():
         AcceptedRange("n")
 
 
-def test_the_suite_declares_35_checks():
-    kinds = Counter(check.name for checks in SUITE.values() for check in checks)
+def test_all_35_checks_are_reported_even_for_empty_models(spark, empty_snapshot):
+    report = quality_suite(spark, empty_snapshot).collect()
+    assert {(row.rows_tested, row.failures, row.passed) for row in report} == {(0, 0, True)}
+    kinds = Counter(row.check_name for row in report)
     assert kinds == {"not_null": 24, "unique": 5, "accepted_range": 5, "accepted_values": 1}
 
 

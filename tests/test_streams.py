@@ -37,7 +37,9 @@ def split_snapshot(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", CRASH_AFTER)
-def test_a_replayed_batch_loses_and_doubles_nothing(spark, split_snapshot, tmp_path, monkeypatch, name):
+def test_a_replayed_batch_loses_and_doubles_nothing(
+    spark, split_snapshot, tmp_path, monkeypatch, name
+):
     publish = Table._publish
 
     def publish_then_crash(table, commit):

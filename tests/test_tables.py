@@ -42,7 +42,8 @@ def test_rows_that_were_read_outlive_a_replacement(open_table, pairs):
 @pytest.mark.parametrize("write", [Table.replace, Table.add])
 def test_a_write_that_fails_midway_is_never_seen(spark, open_table, pairs, write):
     open_table().replace(pairs((1, "a")))
-    failing = spark.range(0, 4, 1, 4).selectExpr("INT(id) AS k", "IF(id = 3, raise_error('x'), '') AS v")
+    four_tasks = spark.range(0, 4, 1, 4)
+    failing = four_tasks.selectExpr("INT(id) AS k", "IF(id = 3, raise_error('x'), '') AS v")
     with pytest.raises(SparkRuntimeException):
         write(open_table(), failing)
     assert rows_of(open_table().read()) == [(1, "a")]
@@ -70,9 +71,9 @@ def test_a_retried_load_takes_the_place_of_its_first_attempt(open_table, pairs):
 
 
 def test_pinned_rows_lie_in_the_shared_folder(spark, pairs):
-    files = pin(pairs((1, "a"))).inputFiles()
+    files = [Path(name.removeprefix("file://")) for name in pin(pairs((1, "a"))).inputFiles()]
     folder = Path(shared_folder(spark).removeprefix("file:"))
-    assert files and all(Path(name.removeprefix("file://")).is_relative_to(folder) for name in files)
+    assert files and all(file.is_relative_to(folder) for file in files)
 
 
 def test_a_cluster_has_to_name_its_shared_folder():
