@@ -5,6 +5,7 @@ steps over its user's baseline. Shares are shares of rows, so a day sent twice c
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -18,7 +19,9 @@ from stridelake.operators.joins import join_on_values, look_up
 from stridelake.operators.quantiles import exact_quantiles, spread_over_levels
 from stridelake.session import pin
 
+# The active days that a baseline needs, by default, before its user counts in the cohort.
 MIN_BASELINE_DAYS = 10
+# A day is low under this share of its user's baseline, and a night poor under this efficiency.
 LOW_RATIO = 0.8
 POOR_EFFICIENCY = 0.85
 
@@ -35,28 +38,37 @@ def date_bounds(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("min(activity_date) AS min_date", "max(activity_date) AS max_date")
 
 
-def cohort_rows(deviation: DataFrame, min_baseline_days: int = MIN_BASELINE_DAYS) -> DataFrame:
-    """The dated rows that have a ratio, of users whose baseline rests on enough days."""
-    if not 1 <= min_baseline_days <= BASELINE_DAYS:
-        raise ValueError(f"min_baseline_days must be from 1 to {BASELINE_DAYS}")
-    return deviation.select(*COHORT_COLUMNS).where(
-        f"{KNOWN_USER_DAY} AND {RATIO} IS NOT NULL AND baseline_active_days >= {min_baseline_days}"
-    )
+@dataclass(frozen=True)
+class Cohort:
+    """The dashboard's filters: an inclusive date range, and the days that a baseline must rest on.
 
+    A `start` alone selects that one day; no range selects all dates.
+    """
 
-def daily_trend(
-    deviation: DataFrame,
-    start: date | None = None,
-    end: date | None = None,
-    min_baseline_days: int = MIN_BASELINE_DAYS,
-) -> DataFrame:
-    """Per date, in date order: exact quartiles of the ratio, users, and the share that is low.
+    start: date | None = None
+    end: date | None = None
+    min_baseline_days: int = MIN_BASELINE_DAYS
 
-    The range is inclusive. A `start` alone selects that one day; no range selects all dates.
-    """
-    in_range = within("activity_date", start, end or start)
-    rows = cohort_rows(deviation, min_baseline_days).where(in_range)
-    return _trend(rows, ["activity_date"]).orderBy("activity_date")
+    def __post_init__(self):
+        if not 1 <= self.min_baseline_days <= BASELINE_DAYS:
+            raise ValueError(f"min_baseline_days must be from 1 to {BASELINE_DAYS}")
+
+    def rows(self, deviation: DataFrame) -> DataFrame:
+        """The rows that pass the filters and have a ratio."""
+        return (
+            deviation.select(*COHORT_COLUMNS)
+            .where(within("activity_date", self.start, self.end or self.start))
+            .where(f"{RATIO} IS NOT NULL AND baseline_active_days >= {self.min_baseline_days}")
+        )
+
+
+USUAL_COHORT = Cohort()
+WIDEST_COHORT = Cohort(min_baseline_days=1)
+
+
+def daily_trend(deviation: DataFrame, cohort: Cohort = USUAL_COHORT) -> DataFrame:
+    """Per date, in date order: exact quartiles of the ratio, users, and the share that is low."""
+    return _trend(cohort.rows(deviation), ["activity_date"]).orderBy("activity_date")
 
 
 def in_percent(trend: DataFrame) -> DataFrame:
@@ -67,25 +79,24 @@ def in_percent(trend: DataFrame) -> DataFrame:
 
 def trend_per_threshold(deviation: DataFrame) -> DataFrame:
     """The daily trend for every minimum number of baseline days, at about the cost of one."""
-    rows = cohort_rows(deviation, 1).withColumn(
+    rows = WIDEST_COHORT.rows(deviation).withColumn(
         "min_baseline_days", F.col("baseline_active_days").cast("int")
     )
     return _trend(rows, ["activity_date"], level="min_baseline_days")
 
 
-def trend_by_tenure(deviation: DataFrame, min_baseline_days: int = MIN_BASELINE_DAYS) -> DataFrame:
+def trend_by_tenure(deviation: DataFrame, cohort: Cohort = USUAL_COHORT) -> DataFrame:
     """The trend by weeks since each user's baseline ended, which shows how engagement fades."""
-    later = cohort_rows(deviation, min_baseline_days).where("activity_date > baseline_end_date")
+    later = cohort.rows(deviation).where("activity_date > baseline_end_date")
     weeks = F.expr("CAST((datediff(activity_date, baseline_end_date) + 6) DIV 7 AS INT)")
     return _trend(later.withColumn("weeks_after", weeks), ["weeks_after"])
 
 
 def trend_by_label(
-    deviation: DataFrame, users: DataFrame, label: str, min_baseline_days: int = MIN_BASELINE_DAYS
+    deviation: DataFrame, users: DataFrame, label: str, cohort: Cohort = USUAL_COHORT
 ) -> DataFrame:
     """The daily trend for each value of `label`, a column of `users`, which has a row per user."""
-    rows = cohort_rows(deviation, min_baseline_days)
-    labelled = look_up(rows, users.select("user_id", label), ["user_id"], "inner")
+    labelled = look_up(cohort.rows(deviation), users.select("user_id", label), ["user_id"], "inner")
     return _trend(pin(labelled.select(label, *USER_DAY, RATIO)), [label, "activity_date"])
 
 
@@ -105,15 +116,9 @@ def sleep_trend(health: DataFrame) -> DataFrame:
     return quartiles.join(counts, "activity_date")
 
 
-def latest_kpi(
-    deviation: DataFrame,
-    start: date | None = None,
-    end: date | None = None,
-    min_baseline_days: int = MIN_BASELINE_DAYS,
-) -> DataFrame:
+def latest_kpi(deviation: DataFrame, cohort: Cohort = USUAL_COHORT) -> DataFrame:
     """The headline figures of the trend's last date: users, and the percent that is low."""
-    in_range = within("activity_date", start, end or start)
-    rows = cohort_rows(deviation, min_baseline_days).where(in_range)
+    rows = cohort.rows(deviation)
     latest = rows.where(F.col("activity_date") == rows.select(F.max("activity_date")).scalar())
     percent = "bround(CAST(low_rows AS DECIMAL(20, 0)) * 100 / row_count, 1)"
     return _headcounts(latest, ["activity_date"]).selectExpr(

@@ -85,6 +85,11 @@ class Commands:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.arguments.warehouse)
 
+    @property
+    def filters(self) -> cohort.Cohort:
+        chosen = self.arguments
+        return cohort.Cohort(chosen.start, chosen.end, chosen.min_baseline_days)
+
     @command("--drops", "--lake", "--prefix", "--warehouse")
     def run(self) -> int:
         """Detect, upload, load, build and check. Exits with 1 if a check fails."""
@@ -102,7 +107,7 @@ class Commands:
     def detect(self) -> int:
         """Print what waits for upload or reload as JSON. Exits with 1 if a file is unusable."""
         found = detection.detect(self.files, self.lake, self.warehouse)
-        upload.record_repairs(found, self.warehouse)
+        upload.record_repairs(found, self.lake, self.warehouse)
         if self.arguments.names:
             detection.write_names(found, self.arguments.names)
         summary = detection.summarize(found).first()
@@ -161,15 +166,15 @@ class Commands:
     @command("--warehouse", "--start", "--end", "--min-baseline-days", "--output")
     def trend(self) -> None:
         """The daily cohort trend from the deviation mart."""
-        mart, chosen = self.warehouse["user_activity_deviation"].read(), self.arguments
-        self._deliver(cohort.daily_trend(mart, chosen.start, chosen.end, chosen.min_baseline_days))
+        mart = self.warehouse["user_activity_deviation"].read()
+        self._deliver(cohort.daily_trend(mart, self.filters))
 
     @command("--warehouse", "--start", "--end", "--min-baseline-days")
     def kpi(self) -> None:
         """The dates that the deviation mart covers, and the headline figures of the latest day."""
-        mart, chosen = self.warehouse["user_activity_deviation"].read(), self.arguments
+        mart = self.warehouse["user_activity_deviation"].read()
         self._show(cohort.date_bounds(mart))
-        self._show(cohort.latest_kpi(mart, chosen.start, chosen.end, chosen.min_baseline_days))
+        self._show(cohort.latest_kpi(mart, self.filters))
 
     @command("query", "--warehouse", "--set", "--output")
     def sql(self) -> None:

@@ -1,6 +1,7 @@
 """Change detection: which drops still have to reach the lake or the landing tables.
 
-Content decides, never the modification time. Only names and checksums go through the joins.
+Content decides, never the modification time. Only names and checksums go through the joins, and
+no lake object's body is read.
 """
 
 import logging
@@ -48,12 +49,7 @@ def _judge(
 ) -> DataFrame:
     uploaded = uploads.selectExpr("object_key", "checksum AS uploaded_checksum")
     ingested = ingests.selectExpr("source_filename AS file_name", "checksum AS ingested_checksum")
-    stored = objects.select(
-        "object_key",
-        lower_hex("sha256_meta").alias("object_checksum"),
-        F.expr("etag AS object_etag"),
-        F.expr("byte_size AS object_size"),
-    )
+    stored = objects.select("object_key", lower_hex("sha256_meta").alias("object_checksum"))
     known = look_up(look_up(located, uploaded, ["object_key"]), stored, ["object_key"])
     return look_up(known, ingested, ["file_name"]).selectExpr(
         *located.columns,
@@ -63,8 +59,6 @@ def _judge(
                 ELSE 'pending'
            END AS upload_state""",
         "object_key IS NOT NULL AND NOT (ingested_checksum <=> checksum) AS reload_pending",
-        "object_etag",
-        "object_size",
     )
 
 

@@ -55,22 +55,23 @@ def load_files(
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     manifest = warehouse["ingest_manifest"]
-    named = files.where(file_names.is_csv_drop())
-    table_name = file_names.dataset_table() if datasets_only else file_names.landing_table()
-    named = named.withColumn("table_name", table_name)
-    if datasets_only:
-        named = named.where("table_name IS NOT NULL")
-
+    named = _with_targets(files, datasets_only)
     plan = _plan(named, manifest.read() if use_manifest else None, last_file_wins)
     report = warehouse["ingest_report"].replace(plan)
     targets = _targets_to_write(report)
     if mode == "fail":
         _refuse_existing(warehouse, report, targets)
 
+    # Rejected files have no rows, so in all other loads the bodies need no join with the report.
+    if mode == "append" and use_manifest:
+        named = matching(named, report.where(LOADED), ["file_name"])
+    elif last_file_wins:
+        named = matching(named, report.where(ACCEPTED), ["file_name"])
+
     # Until the manifest has recorded this load, a retry gets the same name and takes its place.
     load = f"after_manifest_{manifest.version()}" if use_manifest else None
-    write = partial(_append, load=load) if mode == "append" else _replace
-    side_by_side(warehouse.spark, *(partial(write, warehouse, files, report, to) for to in targets))
+    write = partial(_append, load=load) if mode == "append" else partial(_replace, report=report)
+    side_by_side(warehouse.spark, *(partial(write, warehouse, named, target) for target in targets))
 
     if use_manifest and targets:
         manifest.add(manifest_rows(report))
@@ -118,11 +119,23 @@ def describe_last_files(report: DataFrame) -> DataFrame:
     return last.select("table_name", "last.*", "files_superseded")
 
 
+def _with_targets(files: DataFrame, datasets_only: bool) -> DataFrame:
+    """The CSV files with their `table_name` and the stored table, or `target`, that holds it."""
+    named = files.where(file_names.is_csv_drop()).select(
+        "file_name",
+        "body",
+        file_names.landing_table().alias("table_name"),
+        F.coalesce(file_names.dataset_table(), F.lit(OTHER_FILES)).alias("target"),
+    )
+    return named.where(F.col("target") != OTHER_FILES) if datasets_only else named
+
+
 def _plan(files: DataFrame, manifest: DataFrame | None, last_file_wins: bool) -> DataFrame:
     """Decide each file's `action`. Bodies are reduced to a few facts before any join."""
     facts = csv_text.with_header(files).select(
         "file_name",
         "table_name",
+        "target",
         file_names.checksum().alias("checksum"),
         "header",
         csv_text.data_row_count().alias("row_count"),
@@ -140,12 +153,7 @@ def _plan(files: DataFrame, manifest: DataFrame | None, last_file_wins: bool) ->
         known = look_up(known, recorded, ["file_name"])
         rules.append("WHEN recorded = checksum THEN 'skipped'")
         rules.append("WHEN recorded IS NOT NULL THEN 'changed'")
-    datasets = ", ".join(f"'{name}'" for name in DATASET_OF_TABLE)
-    return known.selectExpr(
-        *facts.columns,
-        f"CASE {' '.join(rules)} ELSE 'new' END AS action",
-        f"IF(table_name IN ({datasets}), table_name, '{OTHER_FILES}') AS target",
-    )
+    return known.selectExpr(*facts.columns, f"CASE {' '.join(rules)} ELSE 'new' END AS action")
 
 
 def _targets_to_write(report: DataFrame) -> list[str]:
@@ -168,27 +176,25 @@ def _refuse_existing(warehouse: Warehouse, report: DataFrame, targets: list[str]
             raise TableExistsError(f"Landing table {clash.table_name} already exists")
 
 
-def _append(
-    warehouse: Warehouse, files: DataFrame, report: DataFrame, target: str, load: str | None
-) -> None:
-    warehouse[target].add(_rows_of(files, report.where(LOADED), target), load)
+def _append(warehouse: Warehouse, files: DataFrame, target: str, load: str | None) -> None:
+    warehouse[target].add(_rows_of(files, target), load)
 
 
-def _replace(warehouse: Warehouse, files: DataFrame, report: DataFrame, target: str) -> None:
+def _replace(warehouse: Warehouse, files: DataFrame, target: str, report: DataFrame) -> None:
     table = warehouse[target]
     if target != OTHER_FILES:
-        table.replace(_rows_of(files, report.where(ACCEPTED), target))
+        table.replace(_rows_of(files, target))
         return
+    # Many tables share this target. Those without a new or changed file keep their rows.
     replaced = report.where(LOADED).select("table_name").distinct()
-    rows = _rows_of(files, matching(report.where(ACCEPTED), replaced, ["table_name"]), target)
+    rows = _rows_of(matching(files, replaced, ["table_name"]), target)
     if table.exists():
         rows = rows.unionByName(without(table.read(), replaced, ["table_name"]))
     table.replace(rows)
 
 
-def _rows_of(files: DataFrame, chosen: DataFrame, target: str) -> DataFrame:
-    names = chosen.where(f"target = '{target}'").select("file_name")
-    wanted = files.select("file_name", "body").join(names, "file_name", "left_semi")
+def _rows_of(files: DataFrame, target: str) -> DataFrame:
+    wanted = files.where(F.col("target") == target)
     if target == OTHER_FILES:
-        return land_other(wanted.withColumn("table_name", file_names.landing_table()))
+        return land_other(wanted.where("table_name IS NOT NULL"))
     return land(wanted, "file_name", DATASET_OF_TABLE[target])

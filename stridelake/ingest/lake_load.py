@@ -125,14 +125,11 @@ def load_current(
     newest = versions.groupBy("base_name").agg(
         F.expr("max(struct(last_modified, object_key)).object_key AS current_key")
     )
-    current = csvs.join(newest.selectExpr("current_key AS object_key"), "object_key", "left_semi")
-    superseded = look_up(versions, newest, ["base_name"]).where("object_key != current_key")
-    rows, _ = side_by_side(
-        warehouse.spark,
-        lambda: warehouse[f"current_{dataset.table}"].replace(_staged_with_key(current, dataset)),
-        lambda: warehouse[f"superseded_{dataset.table}"].replace(superseded),
-    )
-    return rows
+    older = look_up(versions, newest, ["base_name"]).where("object_key != current_key")
+    superseded = warehouse[f"superseded_{dataset.table}"].replace(older)
+    # Few objects are superseded, so leaving those out seldom has to shuffle the bodies.
+    current = csvs.join(superseded, "object_key", "left_anti")
+    return warehouse[f"current_{dataset.table}"].replace(_staged_with_key(current, dataset))
 
 
 def compact(

@@ -21,8 +21,8 @@ def upload(files: DataFrame, detection: DataFrame, lake: Lake, warehouse: Wareho
     rejected = detection.where("error IS NOT NULL").count()
     if rejected:
         log.warning("%d files have no lake key; the detection table says why", rejected)
-    receipts = store_pending(files, detection, lake)
-    return _record(warehouse, receipts.unionByName(_repairs(detection)))
+    repairs = _repairs(detection, lake)
+    return _record(warehouse, store_pending(files, detection, lake).unionByName(repairs))
 
 
 def store_pending(files: DataFrame, detection: DataFrame, lake: Lake) -> DataFrame:
@@ -35,9 +35,9 @@ def store_pending(files: DataFrame, detection: DataFrame, lake: Lake) -> DataFra
     return lake.store(bodies.withColumnRenamed("file_name", "source_filename"))
 
 
-def record_repairs(detection: DataFrame, warehouse: Warehouse) -> DataFrame:
+def record_repairs(detection: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Record the objects that the lake already holds but the manifest does not."""
-    return _record(warehouse, _repairs(detection))
+    return _record(warehouse, _repairs(detection, lake))
 
 
 def actions(detection: DataFrame) -> DataFrame:
@@ -58,25 +58,17 @@ def actions(detection: DataFrame) -> DataFrame:
 
 def _key_owners(detection: DataFrame) -> DataFrame:
     """One file per lake key. Of names that differ only in unsafe characters the greatest wins."""
-    owner = F.expr("""
-        max(struct(file_name AS source_filename, checksum, upload_state, object_etag, object_size))
-        AS owner""")
+    owner = F.expr("max(struct(file_name AS source_filename, checksum, upload_state)) AS owner")
     keyed = detection.where("object_key IS NOT NULL")
     return keyed.groupBy("object_key").agg(owner).select("object_key", "owner.*")
 
 
-def _repairs(detection: DataFrame) -> DataFrame:
-    return (
-        _key_owners(detection)
-        .where("upload_state = 'repair'")
-        .selectExpr(
-            "object_key",
-            "source_filename",
-            "checksum",
-            "object_etag AS etag",
-            "object_size AS byte_size",
-        )
-    )
+def _repairs(detection: DataFrame, lake: Lake) -> DataFrame:
+    """Receipts for the files that are already stored, with the tag and size of their objects."""
+    owners = _key_owners(detection).where("upload_state = 'repair'").drop("upload_state")
+    keys = detection.where("upload_state = 'repair'").select("object_key")
+    stored = lake.objects().select("object_key", "etag", "byte_size")
+    return owners.join(stored.join(keys, "object_key", "left_semi"), "object_key")
 
 
 def _record(warehouse: Warehouse, receipts: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.analytics.cohort import cohort_rows
 from stridelake.datasets import ACTIVITY, SLEEP
 from stridelake.models.baselines import deviations, user_baselines
 from stridelake.models.daily import daily_summary, health_metrics, keyed_activity
@@ -46,11 +45,6 @@ def deviation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return deviations(activity, pin(user_baselines(activity)))
 
 
-def stored_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The narrow part of the deviation mart that exact trends scan more than once."""
-    return pin(cohort_rows(deviation_rows(spark, data_dir), min_baseline_days=1))
-
-
 def split_at_cutoff(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that landed before the cutoff, and all the others."""
     is_history = F.col("landed_at") < CUTOFF

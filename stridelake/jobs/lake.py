@@ -24,9 +24,9 @@ def lake_object_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the new and changed drops, and repair manifest rows that the lake vouches for."""
     snapshot = Snapshot(spark, data_dir)
-    warehouse = snapshot.warehouse(*MANIFESTS)
-    found = detection.detect(snapshot["drop_files"], snapshot.lake(), warehouse)
-    upload.record_repairs(found, warehouse)
+    lake, warehouse = snapshot.lake(), snapshot.warehouse(*MANIFESTS)
+    found = detection.detect(snapshot["drop_files"], lake, warehouse)
+    upload.record_repairs(found, lake, warehouse)
     return found.select(
         "file_name", "table_name", "checksum", "object_key", "upload_state", "reload_pending"
     )

@@ -17,8 +17,8 @@ from stridelake.session import pin
 # A day is suspect when a signal lies this many robust standard deviations from its median.
 SUSPECT_SCORE = 6.0
 
-# The steps at which each level of activity begins. Level 0 is a tracker that lay still.
-LEVEL_STEPS = (1, 2_000, 5_000, 10_000, 20_000)
+# Days are cut by their steps into levels of equal size, so that no level consists of faults.
+LEVELS = 10
 
 # How far the 5th and 95th percentile of a normal distribution lie out, in standard deviations.
 NORMAL_P95 = 1.645
@@ -34,7 +34,7 @@ SIGNALS = {
     "pace": f"({EFFORT_MINUTES} + 20) / (total_steps + 500)",
     "energy": "(calories + 100L) / (total_steps + 20000)",
     "day_length": f"{ACTIVE_MINUTES} + sedentary_minutes + 480",
-    "sleep_length": "total_time_in_bed + 240L",
+    "sleep_length": "total_time_in_bed / sleep_rows + 240",
     "sleep_efficiency": "try_divide(total_minutes_asleep + 60L, total_time_in_bed + 60L)",
 }
 
@@ -46,7 +46,7 @@ def rank_faulty_days(totals: DataFrame, suspect_score: float = SUSPECT_SCORE) ->
 
     `totals` are the user-day totals. `signal` names the tie that a day breaks the most.
     """
-    days = pin(_with_signals(_passing_checks(totals)))
+    days = _with_levels(pin(_with_signals(_passing_checks(totals))))
     worst = F.greatest(*map(_score, SIGNALS)).alias("worst")
     # There is one row of usual values per level of activity.
     scored = days.join(F.broadcast(_usual_values(days)), "level").select(*SHOWN, worst)
@@ -64,10 +64,15 @@ def _passing_checks(totals: DataFrame) -> DataFrame:
 
 
 def _with_signals(days: DataFrame) -> DataFrame:
-    level = " + ".join(f"INT(total_steps >= {steps})" for steps in LEVEL_STEPS)
     # A negative measure has no logarithm, and counts as a vanishingly small one.
     logs = (f"ln(IF({value} <= 0, 1e-9, {value})) AS {name}" for name, value in SIGNALS.items())
-    return days.selectExpr(*SHOWN, f"{level} AS level", *logs)
+    return days.selectExpr(*SHOWN, *logs)
+
+
+def _with_levels(days: DataFrame) -> DataFrame:
+    cuts = days.approxQuantile("total_steps", [cut / LEVELS for cut in range(1, LEVELS)], 0.002)
+    passed = ((F.col("total_steps") > cut).cast("int") for cut in cuts)
+    return days.withColumn("level", sum(passed, F.lit(0)))
 
 
 def _usual_values(days: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stridelake.operators.joins import look_up
 
+# How many of a user's first active days make up their baseline.
 BASELINE_DAYS = 14
 
 BASELINE_COLUMNS = (

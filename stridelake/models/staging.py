@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.datasets import Dataset
+from stridelake.datasets import Dataset, Field
 from stridelake.functions.parsing import evaluated_once, read_field
 from stridelake.session import literal_rows
 from stridelake.sources.warehouse import Warehouse
@@ -55,8 +55,8 @@ def define_view(landed: DataFrame, dataset: Dataset) -> DataFrame:
     return staged
 
 
-def value_report(landed: DataFrame, dataset: Dataset) -> DataFrame:
-    """Per staged column, how many values were `missing` and how many were `unreadable`."""
+def value_report(landed: DataFrame, dataset: Dataset, *fields: Field) -> DataFrame:
+    """For each field, or all, how many values were `missing` and how many were `unreadable`."""
     staged = staged_columns(landed, dataset)
     counts = (
         F.struct(
@@ -65,7 +65,7 @@ def value_report(landed: DataFrame, dataset: Dataset) -> DataFrame:
             F.expr(f"count(*) - count({field.landed}) AS missing"),
             (F.count(field.landed) - F.count(staged[field.name])).alias("unreadable"),
         )
-        for field in dataset.fields
+        for field in fields or dataset.fields
     )
     totals = landed.agg(F.array(*counts).alias("columns"))
     return totals.select(F.lit(dataset.view).alias("model"), F.inline("columns"))
@@ -73,7 +73,9 @@ def value_report(landed: DataFrame, dataset: Dataset) -> DataFrame:
 
 def log_unreadable(landed: DataFrame, dataset: Dataset) -> dict[str, int]:
     """Log and return the number of unreadable values in each column that has any."""
-    report = value_report(landed, dataset).where("unreadable > 0")
+    types = dict(landed.dtypes)
+    converted = (field for field in dataset.fields if types[field.landed] != field.type)
+    report = value_report(landed, dataset, *converted).where("unreadable > 0")
     unreadable = {row.column_name: row.unreadable for row in report.collect()}
     if unreadable:
         log.warning("%s: unreadable values became null: %s", dataset.view, unreadable)

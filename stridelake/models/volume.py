@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# A day is flagged when its rows are more than 30% off the mean of the 7 days before it.
 TRAILING_DAYS = 7
 TOLERANCE_PERCENT = 30
 

@@ -29,6 +29,7 @@ STEPS_RANGE = AcceptedRange("total_steps", 0, MAX_DAILY_STEPS)
 EFFICIENCY_RANGE = AcceptedRange("sleep_efficiency_ratio", 0, 1)
 USABLE_BASELINE = (NotNull("baseline_steps"), AcceptedRange("baseline_steps", minimum=1))
 
+# The checks of each model.
 SUITE: Mapping[str, Sequence[Check]] = {
     "stg_daily_activity": (NotNull("user_id"), NotNull("activity_date")),
     "stg_sleep": (NotNull("user_id"), NotNull("sleep_date")),

@@ -29,10 +29,14 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Keep one sketch per day in memory for a few years of days before falling back to a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Let equal stages, such as one check on several marts, share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 DEFAULT_SETTINGS = {
     **TUNING,
+    # One run compiles more classes than the usual cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # No streamed row is ever too late, so state has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -149,7 +149,7 @@ class Table:
         base = max((commit for commit in commits if commit.kind != "add"), default=None)
         since = base.number if base else 0
         added = {each.load: each for each in commits if each.kind == "add" and each.number >= since}
-        return base, list(added.values())
+        return base, sorted(added.values())
 
     def _latest_rows(self, added: list[Commit]) -> DataFrame:
         if not self.key or len(added) == 1:

@@ -173,13 +173,14 @@ def test_planted_device_faults_are_the_only_suspects(spark):
 
     days = [day(user, chance.randrange(20_000)) for user in range(10, 500)]
     days += [day(1, 9000, distance=400.0), day(2, 60_000, minutes=(0, 0, 0, 900)), day(4, 8000)]
-    days += [day(3, 9000, calories=30_000), day(5, 200_000, distance=0.0)]
+    days += [day(3, 9000, calories=30_000), day(5, 200_000, distance=0.0), day(6, 7000)]
     nights = [night(user, march(1), 300, chance.randint(380, 520)) for user in range(10, 300)]
-    nights.append(night(4, march(1), 100, 5000))
+    nights += [night(4, march(1), 3400, 5000), night(6, march(1), 5, 450)]
 
     totals = user_day_totals(staged_activity(spark, days), staged_sleep(spark, nights))
     found = faults.rank_faulty_days(totals).collect()
     signals = {row.user_id: row.signal for row in found}
-    assert signals == {1: "stride", 2: "pace", 3: "energy", 4: "sleep_length"}
-    assert [row.fault_rank for row in found] == [1, 2, 3, 4]
+    planted = {1: "stride", 2: "pace", 3: "energy", 4: "sleep_length", 6: "sleep_efficiency"}
+    assert signals == planted
+    assert [row.fault_rank for row in found] == [1, 2, 3, 4, 5]
     assert sorted(found, key=lambda row: -row.fault_score) == found

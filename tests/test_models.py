@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from stridelake.analytics import cohort
+from stridelake.analytics.cohort import Cohort, daily_trend, latest_kpi
 from stridelake.datasets import ACTIVITY
 from stridelake.models import adhoc, incremental
 from stridelake.models.baselines import deviations, user_baselines
@@ -102,11 +102,12 @@ def test_the_cohort_filters(spark):
     rows = [activity(1, march(day), 1000 if day < 15 else 500) for day in range(1, 17)]
     days = staged_activity(spark, [*rows, activity(2, march(15), 70)])
     mart = deviations(days, user_baselines(days))
-    assert rows_of(cohort.daily_trend(mart, march(15))) == [(march(15), 0.5, 0.5, 0.5, 1, 1.0)]
-    latest = cohort.latest_kpi(mart, march(1), march(15), min_baseline_days=1)
+    one_day = daily_trend(mart, Cohort(start=march(15)))
+    assert rows_of(one_day) == [(march(15), 0.5, 0.5, 0.5, 1, 1.0)]
+    latest = latest_kpi(mart, Cohort(march(1), march(15), min_baseline_days=1))
     assert rows_of(latest) == [(march(15), 2, Decimal("50.0"))]
     with pytest.raises(ValueError):
-        cohort.daily_trend(mart, min_baseline_days=15)
+        Cohort(min_baseline_days=15)
 
 
 def test_merged_totals_equal_a_full_build_even_if_a_load_comes_twice(spark, warehouse, loads):
