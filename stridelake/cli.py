@@ -23,6 +23,7 @@ from stridelake.quality.suite import run_suite
 from stridelake.session import build_session
 from stridelake.sources.folders import read_drop_folder, stream_drop_folder
 from stridelake.sources.lake import Lake
+from stridelake.sources.snapshot import STATE_SETTING
 from stridelake.sources.warehouse import Warehouse
 from stridelake.streaming.operations import land_drops
 
@@ -43,6 +44,7 @@ OPTIONS = {
     "--end": dict(type=date.fromisoformat, help="the last day"),
     "--min-baseline-days": dict(type=int, default=cohort.MIN_BASELINE_DAYS),
     "--data": dict(required=True, help="a folder with one Parquet file or directory per table"),
+    "--state": dict(help="a folder in which each job keeps its tables from one run to the next"),
     "--output": dict(help="a new folder for the whole result as Parquet"),
     "--set": dict(
         nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="the value of :NAME"
@@ -202,12 +204,14 @@ class Commands:
         for name, job in all_jobs().items():
             print(f"{name:30} {inspect.getdoc(job)}")
 
-    @command("job", "--data", "--output")
+    @command("job", "--data", "--state", "--output")
     def job(self) -> None:
         """Run one job on a snapshot folder."""
         job = all_jobs().get(self.arguments.job)
         if job is None:
             raise SystemExit(f"There is no job named {self.arguments.job}")
+        if self.arguments.state:
+            self.spark.conf.set(STATE_SETTING, f"{self.arguments.state}/{self.arguments.job}")
         self._deliver(job(self.spark, self.arguments.data))
 
     def _deliver(self, rows: DataFrame) -> None:

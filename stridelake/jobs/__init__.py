@@ -1,8 +1,11 @@
 """Ready-to-run jobs over a snapshot folder, each a function of `(spark, data_dir)`.
 
-A job reads the snapshot's tables and returns a DataFrame. Whatever it stores goes to a new
-warehouse or lake in the cluster's shared folder, so the snapshot itself is never changed. Most
-jobs have a plain SQL statement of their result in `sql/`, against which they are tested.
+A job reads the snapshot's tables and returns a DataFrame. Whatever it stores goes to a warehouse
+or lake of its own, so the snapshot itself is never changed. These are new for each run, unless
+`spark.stridelake.stateDir` names a folder for them: a second run of the job then skips what is
+done, replaces its tables or resumes its stream.
+
+Most jobs have a plain SQL statement of their result in `sql/`, against which they are tested.
 """
 
 import inspect

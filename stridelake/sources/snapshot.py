@@ -8,6 +8,9 @@ from stridelake.sources.lake import Lake
 from stridelake.sources.paths import StoragePath
 from stridelake.sources.warehouse import Warehouse
 
+# Names the folder in which a job keeps what it stores, so that its next run carries on from there.
+STATE_SETTING = "spark.stridelake.stateDir"
+
 # The snapshot tables that a warehouse knows under another name.
 LANDING_TABLES = {"raw_activity": ACTIVITY.table, "raw_sleep": SLEEP.table}
 
@@ -27,7 +30,11 @@ STREAMED_BYTES_PER_BATCH = 64 * 2**30
 
 
 class Snapshot:
-    """Reads the tables in `data_dir` with their declared schemas, and never writes there."""
+    """Reads the tables in `data_dir` with their declared schemas, and never writes there.
+
+    Its warehouse and lake lie in the folder that `STATE_SETTING` names. Without that setting each
+    one is new, in the shared folder.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -52,13 +59,17 @@ class Snapshot:
         return self._on_all_cores(name, rows)
 
     def warehouse(self, *inherit: str) -> Warehouse:
-        """A new warehouse in the shared folder that starts with those named tables that exist."""
+        """A warehouse that starts out with those of the named tables that the snapshot has."""
         inherited = {LANDING_TABLES.get(name, name): self[name] for name in inherit if name in self}
-        return Warehouse(self.spark, new_folder(self.spark, "warehouse"), inherited)
+        return Warehouse(self.spark, self._state("warehouse"), inherited)
 
     def lake(self) -> Lake:
-        """A new lake in the shared folder that starts with the snapshot's objects."""
-        return Lake(self.spark, new_folder(self.spark, "lake"), archive=self["lake_objects"])
+        """A lake that starts out with the snapshot's objects."""
+        return Lake(self.spark, self._state("lake"), archive=self["lake_objects"])
+
+    def _state(self, name: str) -> str:
+        folder = self.spark.conf.get(STATE_SETTING, None)
+        return f"{folder.rstrip('/')}/{name}" if folder else new_folder(self.spark, name)
 
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"

@@ -100,7 +100,9 @@ def write_table(path: Path, name: str, rows: list[tuple]) -> None:
 
 
 def write_snapshot(folder: Path, **tables: list[tuple]) -> str:
-    """A snapshot folder with the given rows. Tables that are not given are empty."""
+    """A snapshot folder with each table's rows dealt into three files. Other tables are empty."""
     for name in SCHEMAS:
-        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
+        for part in range(3):
+            rows = tables.get(name, [])[part::3]
+            write_table(folder / f"{name}.parquet" / f"{part}.parquet", name, rows)
     return str(folder)

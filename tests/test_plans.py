@@ -2,7 +2,6 @@
 
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from stridelake.analytics.cohort import latest_kpi
@@ -14,45 +13,38 @@ from stridelake.sources.snapshot import Snapshot
 from tests.comparing import final_plan
 
 
-@pytest.fixture
-def snapshot(odd_snapshot, monkeypatch):
-    """A snapshot that is read as a large one would be, with nothing done to spread its rows."""
-    monkeypatch.setattr("stridelake.sources.snapshot.SMALLEST_SPLIT_BYTES", 1)
-    return odd_snapshot
-
-
 def shuffle_keys(plan: str) -> list[list[str]]:
     """The columns of each hash shuffle, from the last one to the first."""
     found = re.findall(r"Exchange hashpartitioning\((.*), \d+\), [A-Z]", plan)
     return [re.findall(r"(\w+)#", keys) for keys in found]
 
 
-def test_the_health_mart_takes_one_shuffle_of_partial_sums_and_no_join(spark, snapshot):
-    plan = final_plan(inputs.health_rows(spark, snapshot))
+def test_the_health_mart_takes_one_shuffle_of_partial_sums_and_no_join(spark, odd_snapshot):
+    plan = final_plan(inputs.health_rows(spark, odd_snapshot))
     assert shuffle_keys(plan) == [["user_id", "activity_date"]]
     assert "partial_sum" in plan and "Join" not in plan and "Python" not in plan
 
 
-def test_a_baseline_window_is_cut_before_the_shuffle_from_three_columns(spark, snapshot):
-    plan = final_plan(marts.baseline_window_rows(spark, snapshot))
+def test_a_baseline_window_is_cut_before_the_shuffle_from_three_columns(spark, odd_snapshot):
+    plan = final_plan(marts.baseline_window_rows(spark, odd_snapshot))
     _, below_shuffle = plan.split("Exchange hashpartitioning")
     assert re.search(r"WindowGroupLimit .* 14, Partial", below_shuffle)
     assert "GreaterThan(totalsteps,0)" in below_shuffle
     assert "struct<id:bigint,activitydate:string,totalsteps:int>" in below_shuffle
 
 
-def test_rows_are_summed_per_day_before_they_gather_by_user(spark, snapshot):
-    plan = final_plan(users.rolling_baseline_deviation(spark, snapshot))
+def test_rows_are_summed_per_day_before_they_gather_by_user(spark, odd_snapshot):
+    plan = final_plan(users.rolling_baseline_deviation(spark, odd_snapshot))
     assert shuffle_keys(plan) == [["user_id"], ["user_id", "activity_date"]]
 
 
-def test_baselines_are_not_broadcast_once_they_are_too_large(spark, snapshot, configure):
+def test_baselines_are_not_broadcast_once_they_are_too_large(spark, odd_snapshot, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", 1)
-    assert "Broadcast" not in final_plan(latest_kpi(inputs.deviation_rows(spark, snapshot)))
+    assert "Broadcast" not in final_plan(latest_kpi(inputs.deviation_rows(spark, odd_snapshot)))
 
 
-def test_all_sweeps_of_the_day_effects_share_one_scan(spark, snapshot):
-    assert final_plan(cohorts.cohort_day_effects(spark, snapshot)).count("FileScan") == 1
+def test_all_sweeps_of_the_day_effects_share_one_scan(spark, odd_snapshot):
+    assert final_plan(cohorts.cohort_day_effects(spark, odd_snapshot)).count("FileScan") == 1
 
 
 def test_quantiles_shuffle_only_the_values_near_the_wanted_ranks(spark):
@@ -62,12 +54,12 @@ def test_quantiles_shuffle_only_the_values_near_the_wanted_ranks(spark):
     assert shuffle_keys(below_join) == []
 
 
-def test_classifying_reads_no_file_body(spark, snapshot):
-    assert "body" not in final_plan(drops.drop_file_classification(spark, snapshot))
+def test_classifying_reads_no_file_body(spark, odd_snapshot):
+    assert "body" not in final_plan(drops.drop_file_classification(spark, odd_snapshot))
 
 
-def test_detection_reads_no_lake_body(spark, snapshot, warehouse, tmp_path):
-    tables = Snapshot(spark, snapshot)
+def test_detection_reads_no_lake_body(spark, odd_snapshot, warehouse, tmp_path):
+    tables = Snapshot(spark, odd_snapshot)
     trapped = tables["lake_objects"].withColumn("body", F.expr("STRING(raise_error(object_key))"))
     found = detect(tables["drop_files"], Lake(spark, str(tmp_path / "lake"), trapped), warehouse)
     assert not found.where("upload_state = 'repair'").isEmpty()

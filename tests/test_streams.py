@@ -5,13 +5,11 @@ from pyspark.errors import StreamingQueryException
 
 from stridelake.jobs import all_jobs
 from stridelake.sources.folders import stream_drop_folder
-from stridelake.sources.snapshot import Snapshot
+from stridelake.sources.snapshot import STATE_SETTING
 from stridelake.sources.tables import Table
-from stridelake.sources.warehouse import Warehouse
 from stridelake.streaming.operations import land_drops
-from tests import odd_tables
 from tests.comparing import assert_same_rows, expected, rows_of
-from tests.samples import march, sleep_csv, write_files, write_table
+from tests.samples import march, sleep_csv, write_files
 
 # Each streaming job, and the table after whose second write it is made to crash.
 CRASH_AFTER = {
@@ -26,19 +24,9 @@ CRASH_AFTER = {
 }
 
 
-@pytest.fixture(scope="module")
-def split_snapshot(tmp_path_factory):
-    """The odd tables, with the rows of each dealt into three files."""
-    folder = tmp_path_factory.mktemp("split")
-    for name, rows in odd_tables.build().items():
-        for part in range(3):
-            write_table(folder / f"{name}.parquet" / f"{part}.parquet", name, rows[part::3])
-    return str(folder)
-
-
 @pytest.mark.parametrize("name", CRASH_AFTER)
 def test_a_replayed_batch_loses_and_doubles_nothing(
-    spark, split_snapshot, tmp_path, monkeypatch, name
+    spark, odd_snapshot, tmp_path, configure, monkeypatch, name
 ):
     publish = Table._publish
 
@@ -47,17 +35,14 @@ def test_a_replayed_batch_loses_and_doubles_nothing(
         if table.path.endswith(f"/{CRASH_AFTER[name]}") and commit.number == 2:
             raise InterruptedError("The rows are stored, but the stream does not know it")
 
-    def same_warehouse(snapshot, *inherit):
-        return Warehouse(spark, str(tmp_path), {each: snapshot[each] for each in inherit})
-
+    configure(STATE_SETTING, tmp_path)
     monkeypatch.setattr("stridelake.sources.snapshot.STREAMED_BYTES_PER_BATCH", 1)
-    monkeypatch.setattr(Snapshot, "warehouse", same_warehouse)
     monkeypatch.setattr(Table, "_publish", publish_then_crash)
 
     job = all_jobs()[name]
     with pytest.raises(StreamingQueryException, match="does not know it"):
-        job(spark, split_snapshot)
-    assert_same_rows(job(spark, split_snapshot), expected(name, split_snapshot))
+        job(spark, odd_snapshot)
+    assert_same_rows(job(spark, odd_snapshot), expected(name, odd_snapshot))
 
 
 def test_files_that_appear_in_a_real_folder_land_once(spark, warehouse, tmp_path):
