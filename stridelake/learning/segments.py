@@ -2,11 +2,10 @@
 
 This is k-means, started from the best split of the users into quartiles of one measure. MLlib's
 estimator can only start from random centres. This start needs no seed, and as no step makes the
-fit worse, the segments are never worse than that simple split.
+fit worse, the segments are never worse than that simple split. Only centres leave the executors.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.session import pin
@@ -23,95 +22,89 @@ MEANS = {
     "mean_sedentary": "sedentary_minutes",
 }
 
+Centres = list[list[float]]
+
 
 def segment_users(activity: DataFrame) -> DataFrame:
-    """Each user's mean minutes on active days and their `segment`, from least to most active."""
+    """Each user's mean minutes on active days, and their `segment` in order of hard effort."""
     usable = activity.where("total_steps > 0").dropna(subset=["user_id", *MEANS.values()])
-    means = (F.avg(minutes).alias(mean) for mean, minutes in MEANS.items())
-    profiles = pin(usable.groupBy("user_id").agg(*means))
-    shares = ", ".join(str(cut / SEGMENTS) for cut in range(1, SEGMENTS))
-    overall = profiles.selectExpr(
-        "count(*) AS users",
-        _each("IF(min({0}) < max({0}), 1 / var_pop({0}), 0)", "weights"),
-        _each(f"approx_percentile({{0}}, array({shares}))", "quartiles"),
+    averages = (F.avg(minutes).alias(mean) for mean, minutes in MEANS.items())
+    means = pin(usable.groupBy("user_id").agg(*averages))
+    if means.isEmpty():
+        return means.withColumn("segment", F.lit(0))
+
+    # A profile holds the means scaled to variance one. A constant mean has no say.
+    scales = means.selectExpr(
+        *(f"IF(min({mean}) < max({mean}), 1 / stddev_pop({mean}), 0)" for mean in MEANS)
     ).first()
-    if overall.users == 0:
-        return profiles.withColumn("segment", F.lit(0))
-
-    weights = np.array(overall.weights)
-    centres = _refine(profiles, _best_quartile_split(profiles, overall.quartiles, weights), weights)
-    by_effort = centres[np.argsort(centres[:, 0], kind="stable")]
-    return profiles.withColumn("segment", F.expr(_nearest(by_effort, weights)))
+    profile = F.array(*(F.col(mean) * scale for mean, scale in zip(MEANS, scales)))
+    users = means.withColumn("profile", profile)
+    centres = _refine(users, _best_quartile_split(users))
+    return users.select(*means.columns, _nearest(sorted(centres)).alias("segment"))
+
+
+def _best_quartile_split(users: DataFrame) -> Centres:
+    """The quartiles' centres for the measure whose split explains the most variance."""
+    shares = [cut / SEGMENTS for cut in range(1, SEGMENTS)]
+    quartiles = (
+        sum((F.col(mean) > cut).cast("int") for cut in cuts)
+        for mean, cuts in zip(MEANS, users.approxQuantile(list(MEANS), shares, 1e-4))
+    )
+    placed = users.select("profile", F.posexplode(F.array(*quartiles)).alias("measure", "quartile"))
+    splits = {}
+    for part in placed.groupBy("measure", "quartile").agg(*_size_and_centre()).collect():
+        splits.setdefault(part.measure, []).append(part)
 
+    def explained(measure: int) -> float:
+        return sum(part.users * value**2 for part in splits[measure] for value in part.centre)
 
-def _best_quartile_split(profiles: DataFrame, quartiles: list, weights: np.ndarray) -> np.ndarray:
-    """The quartile means of the measure whose split explains the most variance."""
-    splits = ", ".join(
-        f"'{mean}', " + " + ".join(f"INT({mean} > {cut!r}D)" for cut in cuts)
-        for mean, cuts in zip(MEANS, quartiles)
-    )
-    parts = (
-        profiles.selectExpr("*", f"stack({len(MEANS)}, {splits}) AS (measure, quartile)")
-        .groupBy("measure", "quartile")
-        .agg(F.count("*").alias("users"), F.expr(_each("avg({0})", "centre")))
-        .collect()
-    )
-    explained = dict.fromkeys(MEANS, 0.0)
-    for part in parts:
-        explained[part.measure] += part.users * weights @ np.square(part.centre)
-    best = max(explained, key=explained.get)
-    return np.array(sorted(part.centre for part in parts if part.measure == best))
+    return sorted(part.centre for part in splits[max(sorted(splits), key=explained)])
 
 
-def _refine(profiles: DataFrame, centres: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _refine(users: DataFrame, centres: Centres) -> Centres:
     """Move each centre to the mean of its users until few of them would change segment."""
     earlier = None
     for _ in range(MAX_STEPS):
-        segments = sorted(_describe_segments(profiles, centres, earlier, weights).collect())
-        users, moved = (sum(each[count] for each in segments) for count in ("users", "moved"))
+        segments = sorted(_describe_segments(users, centres, earlier).collect())
+        moved_share = sum(each.moved for each in segments) / sum(each.users for each in segments)
         updated = [each.centre for each in segments]
         outlier = max(each.farthest for each in segments)
         if len(updated) < SEGMENTS and outlier.distance > 1e-12:
             # A segment is unused, so it restarts at the user who is served worst.
             updated.append(outlier.profile)
-        elif moved <= SETTLED_SHARE * users:
+        elif moved_share <= SETTLED_SHARE:
             return earlier
-        earlier, centres = centres, np.array(updated)
+        earlier, centres = centres, updated
     return centres
 
 
-def _describe_segments(
-    profiles: DataFrame, centres: np.ndarray, earlier: np.ndarray | None, weights: np.ndarray
-) -> DataFrame:
-    """Per centre: its users, how many came since the `earlier` centres, their mean and outlier."""
-    moved = "true" if earlier is None else f"segment != {_nearest(earlier, weights)}"
-    distance = f"array_min({_distances(centres, weights)}) AS distance"
-    assigned = profiles.withColumn("segment", F.expr(_nearest(centres, weights)))
+def _describe_segments(users: DataFrame, centres: Centres, earlier: Centres | None) -> DataFrame:
+    """Per centre: its users, their mean and outlier, and how many came since `earlier`."""
+    moved = F.lit(True) if earlier is None else F.col("segment") != _nearest(earlier)
+    distance = F.array_min(_distances(centres)).alias("distance")
+    assigned = users.withColumn("segment", _nearest(centres))
     return assigned.groupBy("segment").agg(
-        F.expr("count(*) AS users"),
-        F.expr(f"count_if({moved}) AS moved"),
-        F.expr(_each("avg({0})", "centre")),
-        F.expr(f"max(struct({distance}, {_each('{0}', 'profile')})) AS farthest"),
+        *_size_and_centre(),
+        F.max(F.struct(distance, "profile")).alias("farthest"),
+        F.count_if(moved).alias("moved"),
     )
 
 
-def _each(template: str, name: str) -> str:
-    """An array with one SQL expression per mean."""
-    return f"array({', '.join(template.format(mean) for mean in MEANS)}) AS {name}"
+def _size_and_centre() -> list[Column]:
+    averages = ", ".join(f"avg(profile[{index}])" for index in range(len(MEANS)))
+    return [F.expr("count(*) AS users"), F.expr(f"array({averages}) AS centre")]
 
 
-def _distances(centres: np.ndarray, weights: np.ndarray) -> str:
-    """A user's squared distance to each centre, with every mean scaled to variance one."""
-    squares = (
-        " + ".join(
-            f"{weight!r}D * pow({mean} - {value!r}D, 2)"
-            for mean, value, weight in zip(MEANS, centre, weights.tolist())
-        )
-        for centre in centres.tolist()
-    )
-    return f"array({', '.join(squares)})"
+def _distances(centres: Centres) -> Column:
+    """A profile's squared distance to each centre."""
+
+    def distance(centre: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda own, other: (own - other) ** 2)
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+    return F.transform(F.lit(centres), distance)
 
 
-def _nearest(centres: np.ndarray, weights: np.ndarray) -> str:
-    distances = _distances(centres, weights)
-    return f"CAST(array_position({distances}, array_min({distances})) - 1 AS INT)"
+def _nearest(centres: Centres) -> Column:
+    distances = _distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

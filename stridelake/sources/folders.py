@@ -7,6 +7,7 @@ go through Arrow's file systems (local, HDFS, S3, GCS, Azure).
 
 import re
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 import pyarrow as pa
@@ -19,6 +20,9 @@ from stridelake.sources.paths import StoragePath
 
 FETCHED_BYTES_PER_BATCH = 32 * 2**20
 
+# Exports are small, so a task that asked for one at a time would mostly wait for the store.
+REQUESTS_PER_TASK = 8
+
 
 def arrow_uri(spark: SparkSession, folder: str) -> str:
     """The folder as Arrow names it, resolved the way Spark would resolve it."""
@@ -79,21 +83,27 @@ def file_text(spark: SparkSession, folder: str, path: str, missing_ok: bool = Fa
     @F.pandas_udf("binary")
     def fetch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         files, root = fs.FileSystem.from_uri(uri)
-        for paths in batches:
-            contents, size = [], 0
-            for relative in paths:
-                if size > FETCHED_BYTES_PER_BATCH:
-                    yield pd.Series(contents, dtype=object)
-                    contents, size = [], 0
-                try:
-                    with files.open_input_stream(f"{root}/{relative}", compression=None) as stream:
-                        contents.append(stream.read())
-                    size += len(contents[-1])
-                except FileNotFoundError:
-                    if not missing_ok:
-                        raise
-                    contents.append(None)
-            yield pd.Series(contents, dtype=object)
+
+        def read(relative: str) -> bytes | None:
+            try:
+                with files.open_input_stream(f"{root}/{relative}", compression=None) as stream:
+                    return stream.read()
+            except FileNotFoundError:
+                if missing_ok:
+                    return None
+                raise
+
+        with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
+            for paths in map(list, batches):
+                contents, size = [], 0
+                for first in range(0, len(paths), REQUESTS_PER_TASK):
+                    if size > FETCHED_BYTES_PER_BATCH:
+                        yield pd.Series(contents, dtype=object)
+                        contents, size = [], 0
+                    for content in pool.map(read, paths[first : first + REQUESTS_PER_TASK]):
+                        contents.append(content)
+                        size += len(content or b"")
+                yield pd.Series(contents, dtype=object)
 
     return fetch(path).cast("string")
 

@@ -4,6 +4,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from stridelake.datasets import SCHEMAS
 from stridelake.functions.file_names import LAKE_PREFIX, byte_size
 from stridelake.session import literal_rows, pin
-from stridelake.sources.folders import arrow_uri, file_text, list_files
+from stridelake.sources.folders import REQUESTS_PER_TASK, arrow_uri, file_text, list_files
 from stridelake.sources.paths import StoragePath
 
 TAGS_FOLDER = "_tags"
@@ -88,18 +89,18 @@ class Lake:
                 store.create_dir(target.rpartition("/")[0])
                 store.move(draft, target)
 
-            for batch in batches:
-                store.create_dir(f"{root}/{INCOMING_FOLDER}")
-                receipts = batch.to_pylist()
-                for receipt in receipts:
-                    key, content = receipt["object_key"], receipt.pop("content")
-                    sha256 = hashlib.sha256(content).hexdigest()
-                    etag = hashlib.md5(content, usedforsecurity=False).hexdigest()
-                    tags = json.dumps({"sha256": sha256, "etag": etag})
-                    put(key, content)
-                    put(f"{TAGS_FOLDER}/{key}", tags.encode())
-                    receipt.update(checksum=sha256, etag=etag, byte_size=len(content))
-                yield pa.RecordBatch.from_pylist(receipts)
+            def store_file(file: dict) -> dict:
+                key, content = file["object_key"], file.pop("content")
+                sha256 = hashlib.sha256(content).hexdigest()
+                etag = hashlib.md5(content, usedforsecurity=False).hexdigest()
+                put(key, content)
+                put(f"{TAGS_FOLDER}/{key}", json.dumps({"sha256": sha256, "etag": etag}).encode())
+                return {**file, "checksum": sha256, "etag": etag, "byte_size": len(content)}
+
+            with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
+                for batch in batches:
+                    store.create_dir(f"{root}/{INCOMING_FOLDER}")
+                    yield pa.RecordBatch.from_pylist([*pool.map(store_file, batch.to_pylist())])
 
         contents = files.selectExpr("object_key", "source_filename", "binary(body) AS content")
         return pin(contents.mapInArrow(write, RECEIPT))

@@ -1,5 +1,7 @@
 """Paths on whatever file system the session is set up for: local, HDFS or an object store."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -18,10 +20,11 @@ class StoragePath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def files_and_bytes(self) -> tuple[int, int]:
-        """How much there is in a file, or in everything below a folder."""
-        summary = self._files.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
+    def file_sizes(self) -> Iterator[int]:
+        """The bytes of a file, or of each file below a folder, listed only as far as needed."""
+        files = self._files.listFiles(self._path, True)
+        while files.hasNext():
+            yield files.next().getLen()
 
     def child_names(self) -> list[str]:
         """The names in a folder; none if it does not exist."""

@@ -1,5 +1,7 @@
 """A snapshot: a read-only folder with one `<table>.parquet` file or directory per input table."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.datasets import ACTIVITY, SCHEMAS, SLEEP
@@ -79,6 +81,8 @@ class Snapshot:
         if name not in SPREAD_BY:
             return rows
         cores = self.spark.sparkContext.defaultParallelism
-        files, size = StoragePath(self.spark, self._path(name)).files_and_bytes()
-        splits = files + size // SMALLEST_SPLIT_BYTES
-        return rows if 2 * splits >= cores else rows.repartition(cores, *SPREAD_BY[name])
+        sizes = StoragePath(self.spark, self._path(name)).file_sizes()
+        splits = accumulate(1 + size // SMALLEST_SPLIT_BYTES for size in sizes)
+        if any(2 * so_far >= cores for so_far in splits):
+            return rows
+        return rows.repartition(cores, *SPREAD_BY[name])
