@@ -38,6 +38,7 @@ OPTIONS = {
     "--mode": dict(choices=direct.MODES, default="replace", help="what to do with existing tables"),
     "--use-manifest": dict(action="store_true", help="skip files whose checksum is recorded"),
     "--no-manifest": dict(action="store_true", help="do not record the reload in the manifest"),
+    "--incremental": dict(action="store_true", help="open only the lake objects that changed"),
     "--last-file-wins": dict(action="store_true", help="treat each file as a full snapshot"),
     "--every": dict(help="keep running, with a batch this often, such as '1 minute'"),
     "--start": dict(type=date.fromisoformat, help="the first day, or the only one without --end"),
@@ -92,10 +93,10 @@ class Commands:
         chosen = self.arguments
         return cohort.Cohort(chosen.start, chosen.end, chosen.min_baseline_days)
 
-    @command("--drops", "--lake", "--prefix", "--warehouse")
+    @command("--drops", "--lake", "--prefix", "--warehouse", "--incremental")
     def run(self) -> int:
         """Detect, upload, load, build and check. Exits with 1 if a check fails."""
-        outcome = run_scheduled(self.files, self.lake, self.warehouse)
+        outcome = run_scheduled(self.files, self.lake, self.warehouse, self.arguments.incremental)
         self._show(outcome.checks.report.orderBy("passed", "model", "column_name"))
         return outcome.exit_code
 
@@ -123,14 +124,14 @@ class Commands:
         upload.upload(self.files, found, self.lake, self.warehouse)
         self._show(upload.actions(found).groupBy("action").count())
 
-    @command("--lake", "--prefix", "--warehouse", "--no-manifest")
+    @command("--lake", "--prefix", "--warehouse", "--no-manifest", "--incremental")
     def load(self) -> None:
         """Replace the landing tables from the lake."""
         signatures = lake_load.reload_landing(
-            self.lake.objects(),
+            self.lake,
             self.warehouse,
-            prefix=self.lake.prefix,
             update_manifest=not self.arguments.no_manifest,
+            incremental=self.arguments.incremental,
         )
         self._show(signatures)
 

@@ -31,7 +31,7 @@ def list_by_base_name(objects: DataFrame, prefix: str = LAKE_PREFIX) -> DataFram
 
 
 def fetch(objects: DataFrame, name: str, prefix: str = LAKE_PREFIX) -> DataFrame:
-    """The CSV with this base name that has the smallest key, if any. No other body is opened."""
+    """The CSV with this base name that has the smallest key, if there is any."""
     named = objects.where(file_names.is_csv_under(f"{prefix}/") & (file_names.base_name() == name))
     first = named.select(F.min("object_key").alias("object_key"))
     return named.join(first, "object_key", "left_semi").select("object_key", "body")

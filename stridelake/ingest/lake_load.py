@@ -1,4 +1,4 @@
-"""Reading the lake: full reloads of landing, date ranges, current versions and compaction.
+"""Reading the lake: reloads of landing, date ranges, current versions and compaction.
 
 `objects` is always a DataFrame of lake objects, such as `Lake.objects()` returns.
 """
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from stridelake.datasets import DATASETS, Dataset
 from stridelake.functions.calendar import within
 from stridelake.functions.file_names import LAKE_PREFIX, base_name, dataset_prefix, is_csv_under
-from stridelake.ingest.landing import land, staged_rows
-from stridelake.operators.joins import look_up, union_all
-from stridelake.session import literal_rows, side_by_side
+from stridelake.ingest.landing import dataset_rows, land, staged_rows
+from stridelake.operators.joins import look_up, union_all, without
+from stridelake.session import literal_rows, pin, side_by_side
+from stridelake.sources.lake import Lake
 from stridelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,25 +30,39 @@ BULK_PREFIX = "s3_bulk::"
 
 SIGNATURE = "source_filename string, object_count bigint, row_count bigint, checksum string"
 
+# What tells one version of an object from another without opening it.
+VERSION = ("object_key", "last_modified")
+
 
 def lake_csvs(objects: DataFrame, dataset: Dataset, prefix: str = LAKE_PREFIX) -> DataFrame:
     return objects.where(is_csv_under(dataset_prefix(dataset, prefix)))
 
 
 def reload_landing(
-    objects: DataFrame,
+    lake: Lake,
     warehouse: Warehouse,
     datasets: Sequence[Dataset] = DATASETS,
-    prefix: str = LAKE_PREFIX,
     update_manifest: bool = True,
+    incremental: bool = False,
 ) -> DataFrame:
     """Replace landing tables with all rows of their lake CSVs; drop a table that has none.
 
-    Returns one signature per reloaded table, beside the row count of its previous reload.
+    Returns one signature per reloaded table, beside the row count of its previous reload. An
+    `incremental` reload gives the same tables, but opens only the objects that it has not seen.
     """
     spark, manifest = warehouse.spark, warehouse["ingest_manifest"]
     previous = manifest.read().where(F.startswith("source_filename", F.lit(BULK_PREFIX)))
-    reloads = (partial(_reload, objects, warehouse, each, prefix) for each in datasets)
+    objects = lake.objects()
+
+    def reload(dataset: Dataset) -> tuple | None:
+        csvs = lake_csvs(objects, dataset, lake.prefix)
+        if incremental:
+            rows = _parse_unseen(lake, csvs, warehouse, dataset)
+        else:
+            rows = land(csvs, "object_key", dataset)
+        return _replace_table(warehouse, dataset, rows, csvs.select("object_key"))
+
+    reloads = (partial(reload, dataset) for dataset in datasets)
     signed = literal_rows(spark, [*filter(None, side_by_side(spark, *reloads))], SIGNATURE)
     signed = signed.withColumn("status", F.lit("success"))
     if update_manifest:
@@ -64,13 +79,13 @@ def reload_landing(
     return signed.join(counts, "source_filename", "left")
 
 
-def _reload(
-    objects: DataFrame, warehouse: Warehouse, dataset: Dataset, prefix: str
+def _replace_table(
+    warehouse: Warehouse, dataset: Dataset, rows: DataFrame, keys: DataFrame
 ) -> tuple | None:
-    """Reload one table and return its `SIGNATURE`, or None if it was dropped."""
-    table, csvs = warehouse[dataset.table], lake_csvs(objects, dataset, prefix)
-    row_count = table.replace(land(csvs, "object_key", dataset)).count()
-    signature = _sign(csvs.select("object_key"), row_count).where("object_count > 0").first()
+    """Store the rows of the objects with these keys; return their `SIGNATURE`, if there are any."""
+    table = warehouse[dataset.table]
+    row_count = table.replace(rows).count()
+    signature = _sign(keys, row_count).where("object_count > 0").first()
     if signature is None:
         log.warning("The lake holds no CSV for %s; dropping its landing table", dataset.table)
         table.drop()
@@ -78,6 +93,24 @@ def _reload(
     return BULK_PREFIX + dataset.table, signature.object_count, row_count, signature.checksum
 
 
+def _parse_unseen(lake: Lake, csvs: DataFrame, warehouse: Warehouse, dataset: Dataset) -> DataFrame:
+    """The landing rows of `csvs`, of which each version is only ever fetched and parsed once.
+
+    The rows of all versions gather in `parsed_<table>`, and `seen_<table>` lists those versions.
+    The ones that were replaced or removed since are left out of the result.
+    """
+    parsed, seen = warehouse[f"parsed_{dataset.table}"], warehouse[f"seen_{dataset.table}"]
+    unseen = lake.only(without(csvs, seen.read(), VERSION)) if seen.exists() else csvs
+    rows = dataset_rows(unseen.select(*VERSION, "body"), dataset).drop("line")
+    # Until the versions are recorded, a retry gets the same name and takes this load's place.
+    parsed.add(rows, load=f"after_{seen.version()}")
+    seen.add(unseen.select(*VERSION))
+
+    retired = pin(without(seen.read(), csvs, VERSION))
+    current = without(parsed.read(), retired, VERSION)
+    return current.drop("last_modified").withColumnRenamed("object_key", "source_file")
+
+
 def _sign(keys: DataFrame, row_count: int) -> DataFrame:
     """SHA-256 over the sorted keys and the row count, joined by '|'.
 

@@ -28,11 +28,9 @@ def upload(files: DataFrame, detection: DataFrame, lake: Lake, warehouse: Wareho
 def store_pending(files: DataFrame, detection: DataFrame, lake: Lake) -> DataFrame:
     """Write the files that the lake lacks, without recording them, and return the receipts."""
     pending = _key_owners(detection).where("upload_state = 'pending'")
-    keys = pending.selectExpr("source_filename AS file_name", "object_key")
-    # Unlike the join that brings the keys, a semi join is applied before a body is fetched.
-    names = detection.where("upload_state = 'pending'").select("file_name")
-    bodies = files.join(names, "file_name", "left_semi").join(keys, "file_name")
-    return lake.store(bodies.withColumnRenamed("file_name", "source_filename"))
+    keys = pending.select("source_filename", "object_key")
+    bodies = files.selectExpr("file_name AS source_filename", "body")
+    return lake.store(bodies.join(keys, "source_filename"))
 
 
 def record_repairs(detection: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
@@ -66,9 +64,9 @@ def _key_owners(detection: DataFrame) -> DataFrame:
 def _repairs(detection: DataFrame, lake: Lake) -> DataFrame:
     """Receipts for the files that are already stored, with the tag and size of their objects."""
     owners = _key_owners(detection).where("upload_state = 'repair'").drop("upload_state")
-    keys = detection.where("upload_state = 'repair'").select("object_key")
-    stored = lake.objects().select("object_key", "etag", "byte_size")
-    return owners.join(stored.join(keys, "object_key", "left_semi"), "object_key")
+    repaired = detection.where("upload_state = 'repair'")
+    stored = lake.only(lake.objects().join(repaired, "object_key", "left_semi"))
+    return owners.join(stored.select("object_key", "etag", "byte_size"), "object_key")
 
 
 def _record(warehouse: Warehouse, receipts: DataFrame) -> DataFrame:

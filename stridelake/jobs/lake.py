@@ -12,6 +12,7 @@ from stridelake.models.staging import landed_or_empty
 from stridelake.operators.joins import label_changes
 from stridelake.plans.drills import resume_upload
 from stridelake.sources.snapshot import Snapshot
+from stridelake.sources.warehouse import Warehouse
 
 MANIFESTS = ("upload_manifest", "ingest_manifest")
 
@@ -84,10 +85,20 @@ def lake_load_sleep(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reload(spark, data_dir, SLEEP)
 
 
+def lake_load_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load activity, upload the drops, and reload it by opening only the objects that changed."""
+    snapshot = Snapshot(spark, data_dir)
+    files, lake, warehouse = snapshot["drop_files"], snapshot.lake(), snapshot.warehouse(*MANIFESTS)
+    lake_load.reload_landing(lake, warehouse, [ACTIVITY], incremental=True)
+    upload.upload(files, detection.detect(files, lake, warehouse), lake, warehouse)
+    lake_load.reload_landing(lake, warehouse, [ACTIVITY], incremental=True)
+    return _landed(warehouse, ACTIVITY)
+
+
 def lake_load_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload both landing tables, and record each reload under a signature of its keys and rows."""
     snapshot = Snapshot(spark, data_dir)
-    return lake_load.reload_landing(snapshot["lake_objects"], snapshot.warehouse("ingest_manifest"))
+    return lake_load.reload_landing(snapshot.lake(), snapshot.warehouse("ingest_manifest"))
 
 
 def lake_load_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +145,10 @@ def changed_file_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def _reload(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse("ingest_manifest")
-    lake_load.reload_landing(snapshot["lake_objects"], warehouse, [dataset])
+    lake_load.reload_landing(snapshot.lake(), warehouse, [dataset])
+    return _landed(warehouse, dataset)
+
+
+def _landed(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     fields = (field.landed for field in dataset.fields)
     return landed_or_empty(warehouse, dataset).selectExpr("source_file AS object_key", *fields)

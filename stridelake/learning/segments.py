@@ -97,12 +97,13 @@ def _size_and_centre() -> list[Column]:
 
 def _distances(centres: Centres) -> Column:
     """A profile's squared distance to each centre."""
-
-    def distance(centre: Column) -> Column:
-        squares = F.zip_with("profile", centre, lambda own, other: (own - other) ** 2)
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-
-    return F.transform(F.lit(centres), distance)
+    points = (", ".join(f"{value!r}D" for value in centre) for centre in centres)
+    arrays = ", ".join(f"array({point})" for point in points)
+    return F.expr(f"""
+        transform(array({arrays}), centre -> aggregate(
+            zip_with(profile, centre, (own, other) -> (own - other) * (own - other)),
+            0D,
+            (total, square) -> total + square))""")
 
 
 def _nearest(centres: Centres) -> Column:

@@ -41,7 +41,7 @@ def resume_upload(files: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFra
 def retry_scheduled(files: DataFrame, lake: Lake, warehouse: Warehouse) -> ScheduledOutcome:
     """Stop a scheduled run with activity landed and sleep not, then run it again in full."""
     upload(files, detect(files, lake, warehouse), lake, warehouse)
-    reload_landing(lake.objects(), warehouse, [ACTIVITY], lake.prefix)
+    reload_landing(lake, warehouse, [ACTIVITY])
     return run_scheduled(files, lake, warehouse.reopened())
 
 

@@ -29,15 +29,18 @@ class ScheduledOutcome:
         return self.checks.exit_code
 
 
-def run_scheduled(files: DataFrame, lake: Lake, warehouse: Warehouse) -> ScheduledOutcome:
+def run_scheduled(
+    files: DataFrame, lake: Lake, warehouse: Warehouse, incremental: bool = False
+) -> ScheduledOutcome:
     """Detect, upload, load, build and check, in that order.
 
     Each step starts from stored state and publishes whole or not at all, so a scheduler can retry
-    the run after a failure at any point. Bad files and failed checks do not stop it.
+    the run after a failure at any point. Bad files and failed checks do not stop it. An
+    `incremental` run opens only the lake objects that no such run has loaded before.
     """
     detection = detect(files, lake, warehouse)
     upload(files, detection, lake, warehouse)
-    reload_landing(lake.objects(), warehouse, prefix=lake.prefix)
+    reload_landing(lake, warehouse, incremental=incremental)
     models = build_models(warehouse, allow_missing=True)
     outcome = ScheduledOutcome(detection, models, run_suite(models, warehouse["check_report"]))
     log.info("The scheduled run ended with exit code %d", outcome.exit_code)

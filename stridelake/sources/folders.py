@@ -53,9 +53,14 @@ def list_files(spark: SparkSession, folder: str, fan_out_depth: int | None = Non
 
     places = literal_rows(spark, _places(uri, fan_out_depth), "folder string, recursive boolean")
     listing = places.mapInArrow(list_folders, "path string, byte_size bigint, micros bigint")
-    pinned = pin(listing.selectExpr("path", "byte_size", "timestamp_micros(micros) AS modified_at"))
-    # A listing is tiny next to the files it names, so its own size must not set the parallelism.
-    return pinned.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path")
+    found = listing.selectExpr("path", "byte_size", "timestamp_micros(micros) AS modified_at")
+    return spread_listing(pin(found), "path")
+
+
+def spread_listing(listing: DataFrame, path: str) -> DataFrame:
+    """A listing is tiny next to the files it names, so its size must not set the parallelism."""
+    tasks = int(listing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return listing.repartition(tasks, path)
 
 
 def _places(uri: str, depth: int | None) -> list[tuple[str, bool]]:
@@ -77,6 +82,7 @@ def file_text(spark: SparkSession, folder: str, path: str, missing_ok: bool = Fa
     """The bytes of the file at each relative `path`, as a string.
 
     A file is only opened for rows that pass the query's filters, and only if the column is used.
+    A later join does not spare the files of the rows that it drops.
     """
     uri = arrow_uri(spark, folder)
 

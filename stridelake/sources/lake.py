@@ -14,12 +14,21 @@ from pyspark.sql import functions as F
 from stridelake.datasets import SCHEMAS
 from stridelake.functions.file_names import LAKE_PREFIX, byte_size
 from stridelake.session import literal_rows, pin
-from stridelake.sources.folders import REQUESTS_PER_TASK, arrow_uri, file_text, list_files
+from stridelake.sources.folders import (
+    REQUESTS_PER_TASK,
+    arrow_uri,
+    file_text,
+    list_files,
+    spread_listing,
+)
 from stridelake.sources.paths import StoragePath
 
 TAGS_FOLDER = "_tags"
 INCOMING_FOLDER = "_incoming"
 
+# What is known of an object without opening it.
+LISTED = ("object_key", "last_modified", "archived")
+
 RECEIPT = (
     "object_key string, source_filename string, checksum string, etag string, byte_size bigint"
 )
@@ -42,34 +51,31 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix.strip("/")
-        self._archive = archive
+        if archive is None:
+            archive = literal_rows(spark, [], SCHEMAS["lake_objects"])
+        self._archive = archive.withColumns({"byte_size": byte_size(), "archived": F.lit(True)})
 
     def objects(self) -> DataFrame:
         """One row per object as of now, with its `byte_size` and whether it is `archived`.
 
-        Bodies and tags are fetched lazily, so a query on keys alone opens no file.
+        Bodies and tags are fetched lazily, so a query on the `LISTED` columns opens no file.
         """
-        archive = self._archive
-        if archive is None:
-            archive = literal_rows(self.spark, [], SCHEMAS["lake_objects"])
-        archived = archive.withColumns({"byte_size": byte_size(), "archived": F.lit(True)})
         if not StoragePath(self.spark, self.root).exists():
-            return archived
-
+            return self._archive
         # Below the prefix come the datasets, and below those the date folders.
         listing = list_files(self.spark, self.root, fan_out_depth=self.prefix.count("/") + 3)
         keys = listing.withColumnsRenamed({"path": "object_key", "modified_at": "last_modified"})
-        tags = file_text(self.spark, f"{self.root}/{TAGS_FOLDER}", "object_key", missing_ok=True)
-        stored = keys.withColumns(
-            {
-                "body": file_text(self.spark, self.root, "object_key"),
-                "sha256_meta": F.get_json_object(tags, "$.sha256"),
-                "etag": F.get_json_object(tags, "$.etag"),
-                "archived": F.lit(False),
-            }
-        )
-        unreplaced = archived.join(keys.select("object_key"), "object_key", "left_anti")
-        return unreplaced.unionByName(stored)
+        unreplaced = self._archive.join(keys.select("object_key"), "object_key", "left_anti")
+        return unreplaced.unionByName(self._opened(keys))
+
+    def only(self, chosen: DataFrame) -> DataFrame:
+        """The objects whose `LISTED` columns a join has picked. No other file is opened."""
+        chosen = pin(chosen.select(*LISTED))
+        archived = self._archive.join(chosen.where("archived"), "object_key", "left_semi")
+        if not StoragePath(self.spark, self.root).exists():
+            return archived
+        stored = self._opened(spread_listing(chosen.where("NOT archived"), "object_key"))
+        return archived.unionByName(stored.withColumn("byte_size", byte_size()))
 
     def store(self, files: DataFrame) -> DataFrame:
         """Write each `body` under its `object_key`, and return a receipt per `source_filename`.
@@ -104,3 +110,14 @@ class Lake:
 
         contents = files.selectExpr("object_key", "source_filename", "binary(body) AS content")
         return pin(contents.mapInArrow(write, RECEIPT))
+
+    def _opened(self, keys: DataFrame) -> DataFrame:
+        tags = file_text(self.spark, f"{self.root}/{TAGS_FOLDER}", "object_key", missing_ok=True)
+        return keys.withColumns(
+            {
+                "body": file_text(self.spark, self.root, "object_key"),
+                "sha256_meta": F.get_json_object(tags, "$.sha256"),
+                "etag": F.get_json_object(tags, "$.etag"),
+                "archived": F.lit(False),
+            }
+        )

@@ -118,13 +118,13 @@ def test_a_recorded_file_waits_for_reload_only_if_the_manifest_is_off(spark, dro
         assert detect(files, lake, warehouse, used).first().reload_pending is not used
 
 
-def test_a_reload_keeps_extra_columns_and_drops_a_table_without_objects(spark, warehouse):
+def test_a_reload_keeps_extra_columns_and_drops_a_table_without_objects(spark, lake, warehouse):
     keys = ["raw/activity/b.CSV", "raw/activity/x/a.csv"]
     bodies = ["Floors,Id\n3,1\n", ""]
     objects = table(spark, "lake_objects", [(*each, None, "", at(0)) for each in zip(keys, bodies)])
     warehouse[SLEEP.table].replace(spark.range(1))
 
-    lake_load.reload_landing(objects, warehouse)
+    lake_load.reload_landing(Lake(spark, lake.root, objects), warehouse)
     landed = rows_of(warehouse[ACTIVITY.table].read(), "id", "totalsteps", "extra_columns")
     assert landed == [("1", None, {"Floors": "3"})]
     assert not warehouse[SLEEP.table].exists()
@@ -132,6 +132,23 @@ def test_a_reload_keeps_extra_columns_and_drops_a_table_without_objects(spark, w
     assert recorded == [("s3_bulk::daily_activity", sha256("|".join([*keys, "1"])))]
 
 
+def test_an_incremental_reload_opens_only_what_changed(spark, lake, warehouse):
+    def reload(**versions: tuple[str, int]) -> list[str]:
+        rows = [
+            (f"raw/sleep/{name}.csv", body, None, "", at(hour))
+            for name, (body, hour) in versions.items()
+        ]
+        current = Lake(spark, lake.root, table(spark, "lake_objects", rows))
+        lake_load.reload_landing(current, warehouse.reopened(), [SLEEP], incremental=True)
+        return [user for (user,) in rows_of(warehouse[SLEEP.table].read(), "id")]
+
+    first = {name: (f"Id\n{name}\n", 0) for name in ("kept", "edited", "emptied", "removed")}
+    assert reload(**first) == sorted(first)
+    # The kept object's body differs too, which would show if it were opened again.
+    later = reload(kept=("", 0), edited=("Id\nrevised", 1), emptied=("", 1), new=("Id\nnew", 1))
+    assert later == ["kept", "new", "revised"]
+
+
 def test_a_range_read_does_not_open_objects_filed_after_it(spark, drop, warehouse, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"), prefix="/team/exports/")
     bodies = {f"daily_activity_{day}.csv": activity_csv((1, march(day), day)) for day in (1, 9)}
@@ -141,3 +158,15 @@ def test_a_range_read_does_not_open_objects_filed_after_it(spark, drop, warehous
     Path(lake.root, "team/exports/activity/date=2025-03-09/daily_activity_9.csv").unlink()
     rows = lake_load.read_date_range(objects, ACTIVITY, march(1), march(8), lake.prefix)
     assert rows_of(rows, "total_steps") == [(1,)]
+
+
+def test_an_incremental_reload_fetches_no_file_twice(drop, lake, warehouse, monkeypatch):
+    run_upload(drop({"_sleep.csv": SLEEP_FILE}), lake, warehouse)
+    lake_load.reload_landing(lake, warehouse, [SLEEP], incremental=True)
+
+    # The file is still listed, so an attempt to open it again would fail the reload.
+    listed = lake.objects()
+    monkeypatch.setattr(lake, "objects", lambda: listed)
+    Path(lake.root, SLEEP_KEY).unlink()
+    lake_load.reload_landing(lake, warehouse, [SLEEP], incremental=True)
+    assert rows_of(warehouse[SLEEP.table].read(), "source_file") == [(SLEEP_KEY,)]
