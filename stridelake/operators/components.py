@@ -17,7 +17,7 @@ def smallest_connected(links: DataFrame) -> DataFrame:
 
     `links` has two columns of one type. The smallest node of a component gets no row itself.
     """
-    edges = pin(_contract_batches(_oriented(links)).distinct())
+    edges = pin(_collapse_batches(_oriented(links)).distinct())
     while not _is_forest_of_stars(edges):
         edges = pin(_small_star(_large_star(edges)))
     return edges
@@ -29,10 +29,10 @@ def _oriented(links: DataFrame) -> DataFrame:
     return pairs.where("node != parent")
 
 
-def _contract_batches(edges: DataFrame) -> DataFrame:
+def _collapse_batches(edges: DataFrame) -> DataFrame:
     """Collapse the chains inside each Arrow batch, which saves whole passes over the cluster."""
 
-    def contract(batches):
+    def collapse(batches):
         for batch in batches:
             parents = {}
 
@@ -49,7 +49,7 @@ def _contract_batches(edges: DataFrame) -> DataFrame:
             nodes = list(parents)
             yield batch.from_pydict({"node": nodes, "parent": [*map(root, nodes)]}, batch.schema)
 
-    return edges.hint("rebalance").sortWithinPartitions("parent").mapInArrow(contract, edges.schema)
+    return edges.hint("rebalance").sortWithinPartitions("parent").mapInArrow(collapse, edges.schema)
 
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:

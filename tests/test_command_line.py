@@ -6,6 +6,7 @@ import pytest
 
 from stridelake.cli import main
 from stridelake.jobs import all_jobs
+from stridelake.sources.snapshot import STATE_SETTING
 from tests.comparing import rows_of
 from tests.samples import activity_csv, march, sleep_csv, write_files
 
@@ -40,6 +41,28 @@ def test_a_run_passes_until_a_day_is_sent_twice(folders, lake, warehouse, tmp_pa
     ]
 
 
+def test_a_scheduler_can_run_the_steps_one_by_one(folders, lake, warehouse, capsys):
+    stored = ["--warehouse", warehouse.root]
+    assert main(["upload", *folders, "--lake", lake.root]) == 0
+    assert main(["load", *stored, "--lake", lake.root, "--incremental", "--no-manifest"]) == 0
+    assert [main([step, *stored]) for step in ("build", "check", "kpi")] == [0, 0, 0]
+    assert "|2025-03-12|1|0.0|" in capsys.readouterr().out.replace(" ", "")
+    assert not warehouse["ingest_manifest"].exists()
+
+    assert main(["compact", "upload_manifest", *stored]) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 1
+    assert warehouse["upload_manifest"].read().count() == 2
+
+
+def test_a_job_with_a_state_folder_carries_on(spark, odd_snapshot, configure, tmp_path):
+    configure(STATE_SETTING, "")
+    command = ["job", "run_ledger_merge", "--data", odd_snapshot, "--state", str(tmp_path)]
+    for output, changes in (("first", {"inserted", "closed", "kept"}), ("second", {"kept"})):
+        assert main([*command, "--output", str(tmp_path / output)]) == 0
+        written = spark.read.parquet(str(tmp_path / output))
+        assert {row.change for row in written.collect()} == changes
+
+
 def test_a_direct_run_is_tracked_and_its_marts_can_be_queried(
     spark, folders, warehouse, tmp_path, capsys
 ):

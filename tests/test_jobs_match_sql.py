@@ -18,6 +18,14 @@ def test_job_returns_what_its_statement_does(spark, snapshot, name):
     assert_same_rows(all_jobs()[name](spark, snapshot), expected(name, snapshot))
 
 
+@pytest.mark.parametrize(
+    "name", ["late_arrival_profile", "step_duration_stats", "stream_quality_windows"]
+)
+def test_days_and_hours_are_utc_in_any_session(spark, odd_snapshot, configure, name):
+    configure("spark.sql.session.timeZone", "Asia/Kathmandu")
+    assert_same_rows(all_jobs()[name](spark, odd_snapshot), expected(name, odd_snapshot))
+
+
 @pytest.mark.parametrize(
     "job, time_column, statement",
     [
