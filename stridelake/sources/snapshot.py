@@ -63,13 +63,14 @@ class Snapshot:
     def warehouse(self, *inherit: str) -> Warehouse:
         """A warehouse that starts out with those of the named tables that the snapshot has."""
         inherited = {LANDING_TABLES.get(name, name): self[name] for name in inherit if name in self}
-        return Warehouse(self.spark, self._state("warehouse"), inherited)
+        return Warehouse(self.spark, self.state_folder("warehouse"), inherited)
 
     def lake(self) -> Lake:
         """A lake that starts out with the snapshot's objects."""
-        return Lake(self.spark, self._state("lake"), archive=self["lake_objects"])
+        return Lake(self.spark, self.state_folder("lake"), archive=self["lake_objects"])
 
-    def _state(self, name: str) -> str:
+    def state_folder(self, name: str) -> str:
+        """Where a job keeps what it stores under `name`."""
         folder = self.spark.conf.get(STATE_SETTING, None)
         return f"{folder.rstrip('/')}/{name}" if folder else new_folder(self.spark, name)
 
