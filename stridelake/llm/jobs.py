@@ -24,6 +24,25 @@ BPE_FILE = "word_bpe_49k.json"
 WORD_PIECE_FILE = "piece_bpe_32k.model"
 FOLDS = 5
 
+# What `warc_round_trip` must read back, in DuckDB's dialect.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id,
+           strlen(coalesce(html, '')) AS payload_bytes,
+           sha256(coalesce(html, '')) AS payload_digest
+    FROM pages
+),
+judged AS (
+    SELECT *, min(page_id) OVER (PARTITION BY payload_digest) AS first_id,
+           payload_bytes >= 100 AND page_id > first_id AS is_revisit
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest,
+       if(is_revisit, 'revisit', 'response') AS record_type,
+       if(is_revisit, first_id, NULL) AS refers_to
+FROM judged
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     tune(spark)
