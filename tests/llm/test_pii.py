@@ -88,7 +88,7 @@ def terms_by_hand(texts: list[str]) -> dict[str, list[tuple]]:
 
 def test_the_patterns_match_as_their_plain_forms_do(spark):
     chance = random.Random(1)
-    parts = [*"@.+- ()é😀a7", "a@b.c", "1.2", "255.", "256", "0000000000001", "4111 1111", "11111111"]
+    parts = [*"@.+- ()é😀a7", "a@b.c", "1.2", "255.", "256", "0000000000001", "4111 1111", "1" * 8]
     texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(3000)]
     found = documents(spark, texts).select("doc_id", spans.as_text(entity_spans(F.col("text"))))
     wanted = [mentions_by_hand(text) for text in texts]
