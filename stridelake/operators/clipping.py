@@ -2,118 +2,77 @@
 
 A round removes every value that lies strictly more than `sigmas` population standard deviations
 from the mean; rounds repeat until one removes nothing. Floating point would misjudge values that
-sit exactly on the limit, so the limits are worked out in integers.
+sit exactly on the limit, so it only proposes limits, and whole numbers decide.
 """
 
-from bisect import bisect_left, bisect_right
-from collections.abc import Callable
-from itertools import accumulate, count
-from math import isqrt
+from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.operators.joins import look_up, union_all, without
+from stridelake.operators.joins import look_up, union_all
 from stridelake.session import pin
 
-# A key with more distinct values than this is clipped by cluster-wide passes, not in one task.
-MAX_VALUES_IN_TASK = 200_000
 
-RESULT = "kept_rows bigint, removed_rows bigint, rounds int, mean double, maximum bigint"
+def sigma_clip(rows: DataFrame, key: str, value: str, sigmas: int = 3) -> DataFrame:
+    """Per key: `kept_rows`, `removed_rows`, `rounds`, and the `mean` and `maximum` of the kept.
 
-Limits = Callable[[int, int, int], tuple[int, int]]
-
-
-def sigma_clip(
-    rows: DataFrame,
-    key: str,
-    value: str,
-    sigmas: int = 3,
-    max_values_in_task: int = MAX_VALUES_IN_TASK,
-) -> DataFrame:
-    """Per key: `kept_rows`, `removed_rows`, `rounds`, and the `mean` and `maximum` of the kept."""
-
-    def limits(n: int, total: int, squares: int) -> tuple[int, int]:
-        """The least and greatest whole number that a round keeps."""
-        reach = isqrt(sigmas * sigmas * (n * squares - total * total))
-        return -((reach - total) // n), (total + reach) // n
-
-    usable = rows.where(F.isnotnull(key) & F.isnotnull(value))
-    counts = pin(usable.groupBy(key, F.col(value).alias("value")).agg(F.count("*").alias("n")))
-    crowded = (
-        counts.groupBy(key)
-        .agg(F.count("*").alias("distinct_values"), F.sum("n").alias("all_rows"))
-        .where(F.col("distinct_values") > max_values_in_task)
-    )
-    if crowded.isEmpty():
-        return _clip_in_tasks(counts, key, limits)
-    crowded = pin(crowded)
-    return _clip_in_tasks(without(counts, crowded, [key]), key, limits).unionByName(
-        _clip_in_passes(look_up(counts, crowded, [key], "inner"), key, limits)
-    )
-
-
-def _clip_in_tasks(counts: DataFrame, key: str, limits: Limits) -> DataFrame:
-    """All rounds of a key at once, from prefix sums over its sorted histogram."""
-
-    def clip(values: list[int], weights: list[int]) -> tuple:
-        moments = [
-            [0, *accumulate(weight * value**power for value, weight in zip(values, weights))]
-            for power in range(3)
-        ]
-        start, end = 0, len(values)
-        for rounds in count():
-            n, total, squares = (prefix[end] - prefix[start] for prefix in moments)
-            low, high = limits(n, total, squares)
-            if low <= values[start] and values[end - 1] <= high:
-                return n, moments[0][-1] - n, rounds, total / n, values[end - 1]
-            start = bisect_left(values, low, start, end)
-            end = bisect_right(values, high, start, end)
-
-    @F.pandas_udf(RESULT)
-    def clipped(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
-        results = [clip(each.tolist(), weight.tolist()) for each, weight in zip(values, weights)]
-        return pd.DataFrame(results)
-
-    histograms = counts.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct("value", "n"))).alias("histogram")
-    )
-    result = clipped("histogram.value", "histogram.n")
-    return histograms.select(key, result.alias("result")).select(key, "result.*")
-
-
-def _clip_in_passes(counts: DataFrame, key: str, limits: Limits) -> DataFrame:
-    """One aggregation per round, over the keys that are still losing values."""
-
-    @F.pandas_udf("low bigint, high bigint")
-    def kept_range(n: pd.Series, total: pd.Series, squares: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([limits(*map(int, moments)) for moments in zip(n, total, squares)])
-
-    weight = F.col("n").cast("decimal(19,0)")
-    settled = []
+    Each round is one aggregation of partial sums, over only the keys that are still losing values.
+    So no task ever holds the values of a key, however many it has.
+    """
+    values = rows.select(key, F.col(value).cast("bigint").alias("value")).dropna()
+    settled, all_rows = [], F.count("*")
     for rounds in count():
-        moments = counts.groupBy(key, "all_rows").agg(
-            F.sum("n").alias("kept_rows"),
-            F.sum(weight * F.col("value")).alias("total"),
-            F.sum(weight * F.col("value") * F.col("value")).alias("squares"),
-            F.min("value").alias("minimum"),
-            F.max("value").cast("bigint").alias("maximum"),
+        moments = values.groupBy(key).agg(
+            all_rows.alias("all_rows"),
+            F.expr("count(*) AS n"),
+            F.expr("sum(CAST(value AS DECIMAL(18))) AS total"),
+            F.expr("sum(CAST(value * value AS DECIMAL(28))) AS squares"),
+            F.expr("min(value) AS minimum"),
+            F.expr("max(value) AS maximum"),
         )
-        state = pin(moments.withColumn("keep", kept_range("kept_rows", "total", "squares")))
-        is_settled = F.expr("keep.low <= minimum AND maximum <= keep.high")
+        state = pin(_with_limits(moments, sigmas))
+        is_settled = F.expr("low <= minimum AND maximum <= high")
         settled.append(
             state.where(is_settled).selectExpr(
                 key,
-                "kept_rows",
-                "all_rows - kept_rows AS removed_rows",
+                "n AS kept_rows",
+                "all_rows - n AS removed_rows",
                 f"{rounds} AS rounds",
-                "CAST(total AS DOUBLE) / kept_rows AS mean",
+                "CAST(total AS DOUBLE) / n AS mean",
                 "maximum",
             )
         )
-        unsettled = state.where(~is_settled).select(key, "keep")
+        unsettled = state.where(~is_settled).select(key, "all_rows", "low", "high")
         if unsettled.isEmpty():
             return union_all(settled)
-        narrowed = look_up(counts, unsettled, [key], "inner")
-        counts = pin(narrowed.where("value BETWEEN keep.low AND keep.high").drop("keep"))
+        limited = look_up(values.drop("all_rows"), unsettled, [key], "inner")
+        values = pin(limited.where("value BETWEEN low AND high").drop("low", "high"))
+        all_rows = F.max("all_rows")
+
+
+def _with_limits(moments: DataFrame, sigmas: int) -> DataFrame:
+    """Add `low` and `high`, the least and the greatest whole number that a round keeps.
+
+    With the mean written as `whole + rest / n`, and `spread` the sum of squared distances from
+    `whole`, a value at distance d from it stays if (n d - rest)^2 <= sigmas^2 (n spread - rest^2).
+    Dividing that by n keeps every term within 38 digits.
+    """
+    centred = (
+        moments.withColumn("whole", F.expr("total DIV n"))
+        .withColumn("rest", F.expr("total % n"))
+        .withColumn("spread", F.expr("squares - whole * (total + rest)"))
+    )
+    slack = f"({sigmas**2 + 1} * rest * rest + n - 1) DIV n"
+    stays = f"CAST(n AS DECIMAL(19)) * d * d - 2 * d * rest + {slack} <= {sigmas**2} * spread"
+    reach = f"{sigmas} * sqrt(greatest(DOUBLE(spread) / n - pow(DOUBLE(rest) / n, 2), 0))"
+
+    def staying_near(sign: str) -> str:
+        proposed = f"BIGINT(rint(DOUBLE(rest) / n {sign} {reach}))"
+        return f"filter(sequence({proposed} - 1, {proposed} + 1), d -> {stays})"
+
+    return centred.selectExpr(
+        *moments.columns,
+        f"whole + array_min({staying_near('-')}) AS low",
+        f"whole + array_max({staying_near('+')}) AS high",
+    )

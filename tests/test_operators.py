@@ -77,16 +77,19 @@ def clip_by_hand(values: list[int]) -> tuple:
         kept, rounds = near, rounds + 1
 
 
-@pytest.mark.parametrize("max_values_in_task", [1000, 3], ids=["in tasks", "in passes"])
-def test_sigma_clipping_equals_exact_arithmetic(spark, max_values_in_task):
+def test_sigma_clipping_equals_exact_arithmetic(spark):
     chance = random.Random(6)
     samples = {1: [7] * 30}
     # The last value lies exactly three deviations out, and only with one more row beyond them.
     samples[2], samples[3] = [1] * 9 + [2**31 - 1], [1] * 10 + [2**31 - 1]
     samples[4] = [chance.randrange(9000, 9100) for _ in range(60)] + [1, 10**5, 10**7]
+    samples[6], samples[7] = [2**31 - 1] * 9 + [-(2**31)], [-5] * 10 + [-6]
+    for key in range(8, 60):
+        samples[key] = [int(chance.paretovariate(2)) - key for _ in range(chance.randint(9, 40))]
     rows = [(key, value) for key, values in samples.items() for value in values]
     values = literal_rows(spark, [*rows, (None, 1), (5, None)], "k bigint, v int")
-    found = sigma_clip(values, "k", "v", max_values_in_task=max_values_in_task)
+    found = sigma_clip(values, "k", "v")
+    assert "Python" not in final_plan(found)
     assert rows_of(found) == [(key, *clip_by_hand(values)) for key, values in samples.items()]
 
 
