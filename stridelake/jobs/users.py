@@ -55,9 +55,14 @@ def next_day_steps_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_steps(staged_activity(spark, data_dir), CUTOFF_DAY)
 
 
-def dropoff_risk_model(spark: SparkSession, data_dir: str, as_of: date = RISK_DAY) -> DataFrame:
+def dropoff_risk_model(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = RISK_DAY,
+    training_weeks: int = dropoff.TRAINING_WEEKS,
+) -> DataFrame:
     """Score each recently active user's risk of going silent for the next four weeks."""
-    return dropoff.dropoff_risk(staged_activity(spark, data_dir), as_of)
+    return dropoff.dropoff_risk(staged_activity(spark, data_dir), as_of, training_weeks)
 
 
 def activity_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,14 +16,17 @@ TRAINING_WEEKS = 12
 FEATURES = ("recent_active_days", "last_week_days", "earlier_days", "days_since_active")
 
 
-def dropoff_risk(activity: DataFrame, as_of: date) -> DataFrame:
+def dropoff_risk(
+    activity: DataFrame, as_of: date, training_weeks: int = TRAINING_WEEKS
+) -> DataFrame:
     """Score each user who was active in the 14 days up to `as_of` for the 28 days after it.
 
-    The model learns from the same question asked on earlier dates, a week apart, whose answers
-    were all known by `as_of`. `dropped` is the actual outcome, for judging the scores; it never
-    bears on them. Without both outcomes to learn from, fewer recent days mean more risk.
+    The model learns from the same question asked of all users on the last `training_weeks` dates,
+    a week apart, whose answers were known by `as_of`. Older history is left out, as habits drift.
+    `dropped` is the actual outcome, for judging the scores; it never bears on them. Without both
+    outcomes to learn from, fewer recent days mean more risk.
     """
-    setbacks = [0, *range(SILENT_DAYS, SILENT_DAYS + 7 * TRAINING_WEEKS, 7)]
+    setbacks = [0, *range(SILENT_DAYS, SILENT_DAYS + 7 * training_weeks, 7)]
     examples = pin(_examples(activity, as_of, setbacks))
     risk = fit_logistic(examples.where("setback > 0"), FEATURES, "dropped")
     if risk is None:

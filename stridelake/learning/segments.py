@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from stridelake.session import pin
 
 SEGMENTS = 4
-MAX_STEPS = 100
 # The centres have settled once fewer than this share of the users change segment in a step.
 SETTLED_SHARE = 0.005
 
@@ -62,20 +61,24 @@ def _best_quartile_split(users: DataFrame) -> Centres:
 
 
 def _refine(users: DataFrame, centres: Centres) -> Centres:
-    """Move each centre to the mean of its users until few of them would change segment."""
+    """Move each centre to the mean of its users until few of them would change segment.
+
+    Every step that moves a user improves the fit, so the steps come to an end.
+    """
     earlier = None
-    for _ in range(MAX_STEPS):
+    while True:
         segments = sorted(_describe_segments(users, centres, earlier).collect())
         moved_share = sum(each.moved for each in segments) / sum(each.users for each in segments)
         updated = [each.centre for each in segments]
         outlier = max(each.farthest for each in segments)
         if len(updated) < SEGMENTS and outlier.distance > 1e-12:
-            # A segment is unused, so it restarts at the user who is served worst.
-            updated.append(outlier.profile)
+            # A segment is unused, so it restarts at the user who is served worst. These centres
+            # are forgotten, so that they can never be taken for settled ones.
+            earlier, centres = None, [*updated, outlier.profile]
         elif moved_share <= SETTLED_SHARE:
             return earlier
-        earlier, centres = centres, updated
-    return centres
+        else:
+            earlier, centres = centres, updated
 
 
 def _describe_segments(users: DataFrame, centres: Centres, earlier: Centres | None) -> DataFrame:

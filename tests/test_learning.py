@@ -13,6 +13,7 @@ from stridelake.jobs.inputs import CUTOFF_DAY
 from stridelake.jobs.users import RISK_DAY
 from stridelake.learning import calories, dropoff, faults, forecast, segments
 from stridelake.models.daily import user_day_totals
+from stridelake.session import literal_rows
 from tests.comparing import frame, rows_of
 from tests.samples import activity, march, night, staged_activity, staged_sleep
 from tests.test_operators import clip_by_hand
@@ -138,6 +139,16 @@ def test_segments_are_settled_and_tighter_than_any_quartile_split(spark, medium_
         assert scatter(segment) <= scatter(pd.qcut(means[name], 4, labels=False))
 
 
+def test_three_groups_and_an_outlier_use_all_four_segments(spark):
+    # The outlier's segment is empty at first and gains no one else, so hardly any user moves.
+    profiles = [[float(group), 0.0, 0.0, n / 1e4] for group in (0, 5, 10) for n in range(300)]
+    rows = [(profile,) for profile in (*profiles, [5.0, 30.0, 0.0, 0.0])]
+    placed = literal_rows(spark, rows, "profile array<double>")
+    centres = segments._refine(placed, [[float(first), 0.0, 0.0, 0.0] for first in (0, 5, 10, 99)])
+    sizes = placed.groupBy(segments._nearest(centres)).count()
+    assert rows_of(sizes, "count") == [(1,), (300,), (300,), (300,)]
+
+
 def test_segments_of_fewer_profiles_than_segments(spark):
     rows = [activity(user, None, 1, minutes=(user // 3, 0, 0, 0)) for user in range(5)]
     found = segments.segment_users(staged_activity(spark, rows))
