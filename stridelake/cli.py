@@ -12,20 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.analytics import cohort
 from stridelake.functions.file_names import LAKE_PREFIX
-from stridelake.ingest import detection, direct, lake_load, upload
+from stridelake.ingest import detection, direct, erasure, lake_load, restore, upload
 from stridelake.ingest.landing import read_landed
 from stridelake.jobs import all_jobs
-from stridelake.models import adhoc
+from stridelake.models import adhoc, catalog
 from stridelake.models.build import build_models, describe_models, stored_models
 from stridelake.plans.direct import run_direct
 from stridelake.plans.scheduled import run_scheduled
 from stridelake.quality.suite import run_suite
-from stridelake.session import build_session
-from stridelake.sources.folders import read_drop_folder, stream_drop_folder
+from stridelake.session import build_session, literal_rows
+from stridelake.sources.folders import read_drop_folder
 from stridelake.sources.lake import Lake
 from stridelake.sources.snapshot import STATE_SETTING
 from stridelake.sources.warehouse import Warehouse
-from stridelake.streaming.operations import land_drops
+from stridelake.streaming.operations import watch_folder
 
 SHOWN_ROWS = 200
 
@@ -35,6 +35,11 @@ OPTIONS = {
     "--prefix": dict(default=LAKE_PREFIX, help="the lake's key prefix (default: %(default)s)"),
     "--warehouse": dict(required=True, help="the warehouse's root folder"),
     "--names": dict(help="a new folder for a JSON line per candidate"),
+    "--targets": dict(
+        nargs="+", choices=detection.TARGETS, default=detection.TARGETS, help="what to detect for"
+    ),
+    "--database": dict(default="stridelake", help="a catalog database (default: %(default)s)"),
+    "user_ids": dict(nargs="+", type=int, help="the ids of the users"),
     "--mode": dict(choices=direct.MODES, default="replace", help="what to do with existing tables"),
     "--use-manifest": dict(action="store_true", help="skip files whose checksum is recorded"),
     "--no-manifest": dict(action="store_true", help="do not record the reload in the manifest"),
@@ -106,11 +111,13 @@ class Commands:
         outcome = run_direct(lambda: self.files, self.warehouse, self.arguments.use_manifest)
         return outcome.run.exit_code
 
-    @command("--drops", "--lake", "--prefix", "--warehouse", "--names")
+    @command("--drops", "--lake", "--prefix", "--warehouse", "--names", "--targets")
     def detect(self) -> int:
         """Print what waits for upload or reload as JSON. Exits with 1 if a file is unusable."""
-        found = detection.detect(self.files, self.lake, self.warehouse)
-        upload.record_repairs(found, self.lake, self.warehouse)
+        targets = self.arguments.targets
+        found = detection.detect(self.files, self.lake, self.warehouse, targets=targets)
+        if detection.UPLOAD in targets:
+            upload.record_repairs(found, self.lake, self.warehouse)
         if self.arguments.names:
             detection.write_names(found, self.arguments.names)
         summary = detection.summarize(found).first()
@@ -149,15 +156,35 @@ class Commands:
 
     @command("--drops", "--warehouse", "--every")
     def watch(self) -> None:
-        """Append files to the landing tables as they arrive."""
-        arriving = stream_drop_folder(self.spark, self.arguments.drops)
-        land_drops(arriving, self.warehouse, self.arguments.every).awaitTermination()
+        """Append files to the landing tables as they arrive or change."""
+        watch_folder(self.arguments.drops, self.warehouse, self.arguments.every).awaitTermination()
+
+    @command("--drops", "--lake", "--prefix", "--warehouse")
+    def restore(self) -> int:
+        """Put lost and damaged lake objects back from the drops. Exits with 1 if any are left."""
+        faults = restore.restore(self.files, self.lake, self.warehouse["upload_manifest"].read())
+        self._show(faults.groupBy("fault", "restored").count())
+        return int(not faults.where("NOT restored").isEmpty())
+
+    @command("user_ids", "--lake", "--prefix", "--warehouse")
+    def erase(self) -> int:
+        """Erase users from the lake, landing and marts. Exits with 1 if an object has no ids."""
+        ids = [(user_id,) for user_id in self.arguments.user_ids]
+        users = literal_rows(self.spark, ids, "user_id bigint")
+        report = erasure.erase_users(users, self.lake, self.warehouse)
+        self._show(report.groupBy("state").count())
+        return int(not report.where("state = 'unchecked'").isEmpty())
 
     @command("--warehouse")
     def build(self) -> None:
         """Build the staging views and marts from the landing tables."""
         self._show(describe_models(build_models(self.warehouse)))
 
+    @command("--warehouse", "--database")
+    def publish(self) -> None:
+        """Make the landing tables and marts readable by name in Spark's catalog."""
+        catalog.publish(self.warehouse, self.arguments.database)
+
     @command("--warehouse")
     def check(self) -> int:
         """Run all checks on the last build. Exits with 1 if one fails."""
@@ -199,6 +226,12 @@ class Commands:
         table.compact()
         print(*table.unused_folders(), sep="\n")
 
+    @command("--warehouse")
+    def unused(self) -> None:
+        """List the folders that no table needs any more, for a retention policy to remove."""
+        for folder in self.warehouse.unused_folders():
+            print(folder)
+
     @command()
     def jobs(self) -> None:
         """List the jobs that run on a snapshot folder."""

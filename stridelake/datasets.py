@@ -109,3 +109,42 @@ SCHEMAS = {
     ),
     "step_log": "log_id bigint, logged_at timestamp, message string",
 }
+
+_STAGED_ACTIVITY = ", ".join(f"{field.name} {field.type}" for field in ACTIVITY.fields)
+_SUMS = ", ".join(
+    f"{field.name} {'bigint' if field.type == 'int' else 'decimal(20,2)'}"
+    for field in (*ACTIVITY.measures, *SLEEP.measures)
+)
+
+# The tables that are filled as data arrives, and are empty rather than missing until it does.
+STREAMED_SCHEMAS = {
+    "other_files": (
+        "table_name string, source_file string, extra_columns map<string,string>, "
+        "header array<string>"
+    ),
+    "distinct_activity": _STAGED_ACTIVITY,
+    "user_day_totals": (
+        f"user_id bigint, activity_date date, {_SUMS}, activity_rows bigint, sleep_rows bigint"
+    ),
+    "baseline_state": (
+        "user_id bigint, baseline_start_date date, baseline_end_date date, "
+        "baseline_active_days bigint, baseline_steps double, "
+        "window_rows array<struct<activity_date:date,total_steps:int>>"
+    ),
+    "mart_data_volume_anomaly": (
+        "metric_date date, row_count bigint, trailing_avg_row_count double, "
+        "row_count_anomaly_flag boolean"
+    ),
+    "deviation_alerts": (
+        "user_id bigint, activity_date date, total_steps int, baseline_steps double, "
+        "steps_pct_of_baseline double"
+    ),
+    "hourly_quality": (
+        "window_start timestamp, row_count bigint, null_users bigint, null_dates bigint, "
+        "steps_out_of_range bigint, bad_rows bigint"
+    ),
+    "run_status": (
+        "run_id string, first_seen timestamp, last_seen timestamp, status string, "
+        "failed_step string, total_duration_ms bigint"
+    ),
+}

@@ -1,64 +1,112 @@
 """Change detection: which drops still have to reach the lake or the landing tables.
 
-Content decides, never the modification time. Only names and checksums go through the joins, and
-no lake object's body is read.
+Content decides, never the modification time. Only names and checksums go through the joins. The
+lake is not listed: it is asked about the keys that the upload manifest does not settle.
 """
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.file_names import lower_hex
-from stridelake.ingest.drops import candidates, locate
+from stridelake.functions.file_names import checksum, lower_hex
+from stridelake.ingest.drops import candidates, locate, unreadable
 from stridelake.operators.joins import look_up
+from stridelake.session import pin
 from stridelake.sources.lake import Lake
 from stridelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+UPLOAD, RELOAD = TARGETS = ("upload", "reload")
+
 
 def detect(
-    files: DataFrame, lake: Lake, warehouse: Warehouse | None, use_ingest_manifest: bool = True
+    files: DataFrame,
+    lake: Lake | None,
+    warehouse: Warehouse | None,
+    use_ingest_manifest: bool = True,
+    targets: Collection[str] = TARGETS,
 ) -> DataFrame:
-    """Judge every candidate against both manifests and the lake's own checksums.
+    """Judge every candidate for the `targets`, and store the outcome as `detection`.
+
+    For 'upload', `upload_state` is 'error' without a lake key; 'unchanged' if the upload manifest
+    holds the checksum; 'repair' if only the object does; else 'pending', also if asking the lake
+    fails. For 'reload', `reload_pending` says that the ingest manifest does not hold it, or is not
+    used. A file that cannot be read or placed has an `error`, and the pass goes on.
 
-    `upload_state` is 'error' without a lake key; 'unchanged' if the upload manifest holds the
-    checksum; 'repair' if only the object does; else 'pending'. `reload_pending` says that the
-    ingest manifest does not hold it, or is not used. The outcome is stored as `detection`.
+    Nothing of a target that is left out is consulted, and its column is null. A pass for 'reload'
+    alone needs no lake, and does not mind a file without dates.
 
     Without a warehouse there are no manifests and no file is opened: every candidate then waits
     for upload, and none for a reload.
     """
+    if not targets or not set(targets) <= set(TARGETS):
+        raise ValueError(f"targets must be among {TARGETS}, not {targets!r}")
     if warehouse is None:
         return candidates(files).selectExpr(
             "file_name",
             "table_name",
             "STRING(NULL) AS error",
-            "'pending' AS upload_state",
-            "false AS reload_pending",
+            f"IF({UPLOAD in targets}, 'pending', NULL) AS upload_state",
+            f"IF({RELOAD in targets}, false, NULL) AS reload_pending",
+        )
+    if UPLOAD in targets:
+        judged = _for_upload(locate(files, lake.prefix), lake, warehouse["upload_manifest"].read())
+    else:
+        judged = candidates(files).select(
+            "file_name",
+            "table_name",
+            checksum().alias("checksum"),
+            unreadable(files).alias("error"),
+            F.expr("STRING(NULL) AS upload_state"),
         )
-    located = locate(files, lake.prefix)
-    ingests = warehouse["ingest_manifest"].read().where(F.lit(use_ingest_manifest))
-    judged = _judge(located, lake.objects(), warehouse["upload_manifest"].read(), ingests)
+    if RELOAD in targets:
+        ingests = warehouse["ingest_manifest"].read().where(F.lit(use_ingest_manifest))
+        judged = _for_reload(judged, ingests)
+    else:
+        judged = judged.withColumn("reload_pending", F.expr("BOOLEAN(NULL)"))
     return warehouse["detection"].replace(judged)
 
 
-def _judge(
-    located: DataFrame, objects: DataFrame, uploads: DataFrame, ingests: DataFrame
-) -> DataFrame:
+def _for_upload(located: DataFrame, lake: Lake, uploads: DataFrame) -> DataFrame:
     uploaded = uploads.selectExpr("object_key", "checksum AS uploaded_checksum")
+    known = pin(look_up(located, uploaded, ["object_key"]))
+    unsettled = known.where("object_key IS NOT NULL AND NOT (uploaded_checksum <=> checksum)")
+    answers = lake.ask(unsettled)
+    state = F.expr("""
+        CASE WHEN object_key IS NULL THEN 'error'
+             WHEN uploaded_checksum = checksum THEN 'unchanged'
+             WHEN sha256_meta = checksum THEN 'repair'
+             ELSE 'pending'
+        END""")
+    return (
+        look_up(known, answers.withColumn("sha256_meta", lower_hex("sha256_meta")), ["object_key"])
+        .withColumn("upload_state", state)
+        .drop("uploaded_checksum", "sha256_meta")
+    )
+
+
+def _for_reload(files: DataFrame, ingests: DataFrame) -> DataFrame:
     ingested = ingests.selectExpr("source_filename AS file_name", "checksum AS ingested_checksum")
-    stored = objects.select("object_key", lower_hex("sha256_meta").alias("object_checksum"))
-    known = look_up(look_up(located, uploaded, ["object_key"]), stored, ["object_key"])
-    return look_up(known, ingested, ["file_name"]).selectExpr(
-        *located.columns,
-        """CASE WHEN object_key IS NULL THEN 'error'
-                WHEN uploaded_checksum = checksum THEN 'unchanged'
-                WHEN object_checksum = checksum THEN 'repair'
-                ELSE 'pending'
-           END AS upload_state""",
-        "object_key IS NOT NULL AND NOT (ingested_checksum <=> checksum) AS reload_pending",
+    return look_up(files, ingested, ["file_name"]).selectExpr(
+        *files.columns, "error IS NULL AND NOT (ingested_checksum <=> checksum) AS reload_pending"
+    )
+
+
+def states(detection: DataFrame, target: str) -> DataFrame:
+    """Each candidate's `checksum` and `state` in a pass that was made for one target."""
+    state = "upload_state" if target == UPLOAD else "IF(reload_pending, 'pending', 'unchanged')"
+    return detection.select(
+        F.lit(target).alias("target"),
+        "file_name",
+        "checksum",
+        F.expr(f"""
+            CASE WHEN checksum IS NULL THEN 'unreadable'
+                 WHEN error IS NOT NULL THEN 'no_date'
+                 ELSE {state}
+            END AS state"""),
     )
 
 

@@ -1,6 +1,7 @@
 """The direct load: from the drop folder straight into the landing tables, bypassing the lake."""
 
 import logging
+import uuid
 from collections import Counter
 from functools import partial
 
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from stridelake.datasets import DATASETS
 from stridelake.functions import file_names
 from stridelake.ingest.landing import OTHER_FILES, land, land_other
-from stridelake.operators.joins import look_up, matching, union_all, without
+from stridelake.operators.joins import look_up, matching, union_all
 from stridelake.session import pin, side_by_side
 from stridelake.sources import csv_text
+from stridelake.sources.folders import read_error, with_bodies
 from stridelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,6 +25,7 @@ LOADED = "action IN ('new', 'changed')"
 ACCEPTED = "action IN ('new', 'changed', 'skipped')"
 
 DATASET_OF_TABLE = {dataset.table: dataset for dataset in DATASETS}
+TARGETS = (*DATASET_OF_TABLE, OTHER_FILES)
 
 
 class TableExistsError(RuntimeError):
@@ -54,27 +57,38 @@ def load_files(
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-    manifest = warehouse["ingest_manifest"]
+    manifest, reports = warehouse["ingest_manifest"], warehouse["ingest_report"]
+    _record_appends(warehouse)
     named = _with_targets(files, datasets_only)
     plan = _plan(named, manifest.read() if use_manifest else None, last_file_wins)
-    report = warehouse["ingest_report"].replace(plan)
+    load = uuid.uuid4().hex if mode == "append" and use_manifest else None
+    report = reports.replace(plan, load=load)
     targets = _targets_to_write(report)
     if mode == "fail":
         _refuse_existing(warehouse, report, targets)
 
-    # Rejected files have no rows, so in all other loads the bodies need no join with the report.
-    if mode == "append" and use_manifest:
-        named = matching(named, report.where(LOADED), ["file_name"])
-    elif last_file_wins:
-        named = matching(named, report.where(ACCEPTED), ["file_name"])
-
-    # Until the manifest has recorded this load, a retry gets the same name and takes its place.
-    load = f"after_manifest_{manifest.version()}" if use_manifest else None
-    write = partial(_append, load=load) if mode == "append" else partial(_replace, report=report)
-    side_by_side(warehouse.spark, *(partial(write, warehouse, named, target) for target in targets))
-
+    def write(target: str) -> None:
+        table, of_target = warehouse[target], F.col("target") == target
+        chosen = report.where(of_target).where(LOADED if mode == "append" else ACCEPTED)
+        if target == OTHER_FILES and mode != "append":
+            # Many tables share this target. Those without a new or changed file are left alone.
+            chosen = matching(chosen, report.where(LOADED), ["table_name"])
+        if target == OTHER_FILES or load or last_file_wins:
+            bodies = with_bodies(chosen.select("file_name", "table_name"), files)
+        else:
+            # Rejected files have no rows, so here the bodies need no join with the report.
+            bodies = named.where(of_target)
+        rows = _rows_of(bodies, target)
+        if mode == "append":
+            table.add(rows, load)
+        elif target == OTHER_FILES:
+            table.rewrite(rows)
+        else:
+            table.replace(rows)
+
+    side_by_side(warehouse.spark, *(partial(write, target) for target in targets))
     if use_manifest and targets:
-        manifest.add(manifest_rows(report))
+        manifest.add(manifest_rows(report), load)
     return report
 
 
@@ -97,13 +111,12 @@ def describe_tables(warehouse: Warehouse, report: DataFrame) -> DataFrame:
         F.expr("count_if(pos = 0) AS file_count"), F.expr("count(DISTINCT col) AS column_count")
     )
     stored = [
-        warehouse[name].read().selectExpr(
-            "table_name" if name == OTHER_FILES else f"'{name}' AS table_name"
-        )
-        for name in (*DATASET_OF_TABLE, OTHER_FILES)
+        warehouse[name].read().selectExpr(f"'{name}' AS table_name")
+        for name in DATASET_OF_TABLE
         if warehouse[name].exists()
     ]
-    row_counts = union_all([accepted.select("table_name").limit(0), *stored]).groupBy("table_name")
+    others = warehouse[OTHER_FILES].read().where("header IS NULL").select("table_name")
+    row_counts = union_all([others, *stored]).groupBy("table_name")
     return described.join(row_counts.count(), "table_name", "left").selectExpr(
         "table_name", "file_count", "coalesce(count, 0) AS row_count", "column_count"
     )
@@ -120,10 +133,13 @@ def describe_last_files(report: DataFrame) -> DataFrame:
 
 
 def _with_targets(files: DataFrame, datasets_only: bool) -> DataFrame:
-    """The CSV files with their `table_name` and the stored table, or `target`, that holds it."""
+    """The CSV files with their `table_name` and the stored table, or `target`, that holds it.
+
+    A file that cannot be read fails the load, as its table would otherwise lose its rows.
+    """
     named = files.where(file_names.is_csv_drop()).select(
         "file_name",
-        "body",
+        F.coalesce("body", F.raise_error(read_error(files))).alias("body"),
         file_names.landing_table().alias("table_name"),
         F.coalesce(file_names.dataset_table(), F.lit(OTHER_FILES)).alias("target"),
     )
@@ -165,36 +181,28 @@ def _targets_to_write(report: DataFrame) -> list[str]:
     return sorted({row.target for row in tallies if row.action in ("new", "changed")})
 
 
-def _refuse_existing(warehouse: Warehouse, report: DataFrame, targets: list[str]) -> None:
-    for target in targets:
-        if not warehouse[target].exists():
-            continue
-        if target != OTHER_FILES:
-            raise TableExistsError(f"Landing table {target} already exists")
-        clash = matching(warehouse[target].read(), report.where(LOADED), ["table_name"]).first()
-        if clash:
-            raise TableExistsError(f"Landing table {clash.table_name} already exists")
-
+def _record_appends(warehouse: Warehouse) -> None:
+    """Finish a load that stopped after appending rows but before the manifest recorded its files.
 
-def _append(warehouse: Warehouse, files: DataFrame, target: str, load: str | None) -> None:
-    warehouse[target].add(_rows_of(files, target), load)
+    Its report, its rows and its manifest rows share one name, which nothing else can change.
+    """
+    manifest, reports = warehouse["ingest_manifest"], warehouse["ingest_report"]
+    load = reports.last_load()
+    if load is None or manifest.has_load(load):
+        return
+    if appended := [name for name in TARGETS if warehouse[name].has_load(load)]:
+        manifest.add(manifest_rows(reports.read().where(F.col("target").isin(appended))), load)
 
 
-def _replace(warehouse: Warehouse, files: DataFrame, target: str, report: DataFrame) -> None:
-    table = warehouse[target]
-    if target != OTHER_FILES:
-        table.replace(_rows_of(files, target))
-        return
-    # Many tables share this target. Those without a new or changed file keep their rows.
-    replaced = report.where(LOADED).select("table_name").distinct()
-    rows = _rows_of(matching(files, replaced, ["table_name"]), target)
-    if table.exists():
-        rows = rows.unionByName(without(table.read(), replaced, ["table_name"]))
-    table.replace(rows)
+def _refuse_existing(warehouse: Warehouse, report: DataFrame, targets: list[str]) -> None:
+    others = warehouse[OTHER_FILES]
+    existing = {name for name in targets if name != OTHER_FILES and warehouse[name].exists()}
+    existing |= others.slices_of(report.where(LOADED)).intersection(others.slices())
+    if existing:
+        raise TableExistsError(f"Landing table {min(existing)} already exists")
 
 
 def _rows_of(files: DataFrame, target: str) -> DataFrame:
-    wanted = files.where(F.col("target") == target)
     if target == OTHER_FILES:
-        return land_other(wanted.where("table_name IS NOT NULL"))
-    return land(wanted, "file_name", DATASET_OF_TABLE[target])
+        return land_other(files)
+    return land(files, "file_name", DATASET_OF_TABLE[target])

@@ -13,6 +13,7 @@ from stridelake.functions.parsing import read_date
 from stridelake.operators.joins import look_up
 from stridelake.session import pin
 from stridelake.sources import csv_text
+from stridelake.sources.folders import read_error
 
 
 def candidates(files: DataFrame, dataset: Dataset | None = None) -> DataFrame:
@@ -21,6 +22,11 @@ def candidates(files: DataFrame, dataset: Dataset | None = None) -> DataFrame:
     return named.where(f"table_name = '{dataset.table}'" if dataset else "table_name IS NOT NULL")
 
 
+def unreadable(files: DataFrame) -> Column:
+    """The error of a file that was listed but could not be read; null for any other."""
+    return F.concat(F.lit("unreadable: "), read_error(files))
+
+
 def classify(files: DataFrame) -> DataFrame:
     """Where each file would go on the lake path and on the direct path. No body is read."""
     return files.select(
@@ -52,27 +58,30 @@ def fingerprints(files: DataFrame) -> DataFrame:
 def locate(files: DataFrame, prefix: str = file_names.LAKE_PREFIX) -> DataFrame:
     """Each candidate's checksum, size, date span and lake key.
 
-    A file is filed under its earliest readable date. One that has no such date gets an `error`
-    instead of a key, and does not hold up the others.
+    A file is filed under its earliest readable date. One that has no such date, or cannot be read,
+    gets an `error` instead of a key, and does not hold up the others. Each file is reduced to its
+    two dates in the task that reads it, so no text is shuffled.
     """
     described = candidates(files).select(
         "file_name",
         "table_name",
         file_names.checksum().alias("checksum"),
         file_names.byte_size().alias("byte_size"),
+        unreadable(files).alias("error"),
         "body",
     )
     date_at = _by_dataset(lambda dataset: csv_text.position_of(f"'{dataset.date.header}'"))
-    lines = csv_text.split_lines(described, {"date_at": date_at})
+    lines = csv_text.split_lines(described, {"date_at": date_at}, spread=False)
     date = _by_dataset(lambda dataset: read_date("date_text", dataset.date_has_time))
     spans = (
         lines.withColumn("date_text", csv_text.field_at("date_at"))
         .withColumn("date", date)
-        .groupBy("file_name", "table_name", "checksum", "byte_size", "date_at")
+        .groupBy("file_name", "table_name", "checksum", "byte_size", "error", "date_at")
         .agg(F.min("date").alias("partition_date"), F.max("date").alias("last_date"))
     )
     error = F.expr("""
-        CASE WHEN date_at IS NULL THEN 'no_header'
+        CASE WHEN error IS NOT NULL THEN error
+             WHEN date_at IS NULL THEN 'no_header'
              WHEN date_at < 0 THEN 'missing_date_column'
              WHEN partition_date IS NULL THEN 'no_readable_date'
         END""")

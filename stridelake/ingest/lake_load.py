@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stridelake.datasets import DATASETS, Dataset
 from stridelake.functions.calendar import within
 from stridelake.functions.file_names import LAKE_PREFIX, base_name, dataset_prefix, is_csv_under
-from stridelake.ingest.landing import dataset_rows, land, staged_rows
+from stridelake.ingest.landing import land, staged_rows
 from stridelake.operators.joins import look_up, union_all, without
 from stridelake.session import literal_rows, pin, side_by_side
 from stridelake.sources.lake import Lake
@@ -48,7 +48,7 @@ def reload_landing(
     """Replace landing tables with all rows of their lake CSVs; drop a table that has none.
 
     Returns one signature per reloaded table, beside the row count of its previous reload. An
-    `incremental` reload gives the same tables, but opens only the objects that it has not seen.
+    `incremental` reload gives the same tables, but reads and writes only what has changed.
     """
     spark, manifest = warehouse.spark, warehouse["ingest_manifest"]
     previous = manifest.read().where(F.startswith("source_filename", F.lit(BULK_PREFIX)))
@@ -57,10 +57,10 @@ def reload_landing(
     def reload(dataset: Dataset) -> tuple | None:
         csvs = lake_csvs(objects, dataset, lake.prefix)
         if incremental:
-            rows = _parse_unseen(lake, csvs, warehouse, dataset)
+            _load_changes(lake, csvs, warehouse, dataset)
         else:
-            rows = land(csvs, "object_key", dataset)
-        return _replace_table(warehouse, dataset, rows, csvs.select("object_key"))
+            warehouse[dataset.table].replace(land(csvs, "object_key", dataset))
+        return _sign_table(warehouse, dataset, csvs.select("object_key"))
 
     reloads = (partial(reload, dataset) for dataset in datasets)
     signed = literal_rows(spark, [*filter(None, side_by_side(spark, *reloads))], SIGNATURE)
@@ -79,12 +79,10 @@ def reload_landing(
     return signed.join(counts, "source_filename", "left")
 
 
-def _replace_table(
-    warehouse: Warehouse, dataset: Dataset, rows: DataFrame, keys: DataFrame
-) -> tuple | None:
-    """Store the rows of the objects with these keys; return their `SIGNATURE`, if there are any."""
+def _sign_table(warehouse: Warehouse, dataset: Dataset, keys: DataFrame) -> tuple | None:
+    """The `SIGNATURE` of a table loaded from the objects with these keys. Without any, drop it."""
     table = warehouse[dataset.table]
-    row_count = table.replace(rows).count()
+    row_count = table.read().count()
     signature = _sign(keys, row_count).where("object_count > 0").first()
     if signature is None:
         log.warning("The lake holds no CSV for %s; dropping its landing table", dataset.table)
@@ -93,22 +91,22 @@ def _replace_table(
     return BULK_PREFIX + dataset.table, signature.object_count, row_count, signature.checksum
 
 
-def _parse_unseen(lake: Lake, csvs: DataFrame, warehouse: Warehouse, dataset: Dataset) -> DataFrame:
-    """The landing rows of `csvs`, of which each version is only ever fetched and parsed once.
+def _load_changes(lake: Lake, csvs: DataFrame, warehouse: Warehouse, dataset: Dataset) -> None:
+    """Append the rows of new versions to landing, and retire those of replaced or removed ones.
 
-    The rows of all versions gather in `parsed_<table>`, and `seen_<table>` lists those versions.
-    The ones that were replaced or removed since are left out of the result.
+    `seen_<table>` lists the versions in landing, under the name of the write that it describes.
+    After any other write to landing, or a stop between the two, everything is loaded afresh.
     """
-    parsed, seen = warehouse[f"parsed_{dataset.table}"], warehouse[f"seen_{dataset.table}"]
-    unseen = lake.only(without(csvs, seen.read(), VERSION)) if seen.exists() else csvs
-    rows = dataset_rows(unseen.select(*VERSION, "body"), dataset).drop("line")
-    # Until the versions are recorded, a retry gets the same name and takes this load's place.
-    parsed.add(rows, load=f"after_{seen.version()}")
-    seen.add(unseen.select(*VERSION))
-
-    retired = pin(without(seen.read(), csvs, VERSION))
-    current = without(parsed.read(), retired, VERSION)
-    return current.drop("last_modified").withColumnRenamed("object_key", "source_file")
+    table, seen = warehouse[dataset.table], warehouse[f"seen_{dataset.table}"]
+    if seen.last_load() == f"landing_{table.version()}":
+        gone = pin(without(seen.read(), csvs, VERSION).selectExpr("object_key AS source_file"))
+        unseen = lake.only(without(csvs, seen.read(), VERSION))
+        if gone.isEmpty() and unseen.select("object_key").isEmpty():
+            return
+        table.add(land(unseen, "object_key", dataset), retiring=None if gone.isEmpty() else gone)
+    else:
+        table.replace(land(csvs, "object_key", dataset))
+    seen.replace(csvs.select(*VERSION), load=f"landing_{table.version()}")
 
 
 def _sign(keys: DataFrame, row_count: int) -> DataFrame:

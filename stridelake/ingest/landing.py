@@ -10,12 +10,9 @@ from stridelake.sources import csv_text
 from stridelake.sources.tables import MissingTableError
 from stridelake.sources.warehouse import Warehouse
 
-# Files of no known dataset share one stored table, so that any number of them take one write.
+# Each table of no known dataset is a slice of this one, so that any number of them take one write.
 OTHER_FILES = "other_files"
 
-# A table of no known dataset is only given real columns up to this width.
-MAX_COLUMNS = 2_000
-
 
 def dataset_rows(files: DataFrame, dataset: Dataset) -> DataFrame:
     """The data rows of `files` under the dataset's landed column names."""
@@ -34,23 +31,50 @@ def land(files: DataFrame, name: str, dataset: Dataset) -> DataFrame:
 
 
 def land_other(files: DataFrame) -> DataFrame:
-    """Landing rows for files of no known dataset: all their fields are extra columns."""
+    """Landing rows for files of no known dataset: all their fields are extra columns.
+
+    Each file also gets one row with its distinct `header` names and no fields. So a table has its
+    columns even without data, and they are stored in the same write as its rows.
+    """
     named = files.selectExpr("table_name", "file_name AS source_file", "body")
-    return csv_text.read_rows(named, {}).drop("line")
+    headers = csv_text.with_header(named).where("header IS NOT NULL")
+    return csv_text.read_rows(named, {}).drop("line").unionByName(
+        headers.selectExpr("table_name", "source_file", "array_distinct(header) AS header"),
+        allowMissingColumns=True,
+    )
 
 
 def read_landed(warehouse: Warehouse, table_name: str) -> DataFrame:
-    """Any landing table by name. One of no known dataset gets a column per header name."""
+    """Any landing table by name. One of no known dataset has the columns of its files' headers."""
     if table_name in {dataset.table for dataset in DATASETS}:
         return warehouse[table_name].read()
-    rows = warehouse[OTHER_FILES].read().where(F.col("table_name") == table_name)
-    names = rows.select(F.explode(F.map_keys("extra_columns"))).distinct().take(MAX_COLUMNS + 1)
-    if not names:
-        raise MissingTableError(f"No rows were landed in {table_name}")
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"{table_name} is too wide; query the map in {OTHER_FILES} instead")
-    fields = (F.col("extra_columns")[name].alias(name) for (name,) in sorted(names))
-    return rows.select("source_file", *fields)
+    if table_name not in warehouse[OTHER_FILES].slices():
+        raise MissingTableError(f"No file was landed in {table_name}")
+    rows = warehouse[OTHER_FILES].read([table_name])
+    headers = rows.select("source_file", F.posexplode("header"))
+    names = headers.groupBy("col").agg(F.expr("min(struct(source_file, pos)) AS first")).collect()
+    in_order = [name for name, _ in sorted(names, key=lambda row: row.first)]
+    fields = (F.col("extra_columns")[name].alias(name) for name in in_order)
+    return rows.where("header IS NULL").select(*fields)
+
+
+def count_other_values(warehouse: Warehouse) -> DataFrame:
+    """Per table of no known dataset, file, column and distinct value, the rows that hold it.
+
+    A column without rows is listed once, with a null value and a count of zero.
+    """
+    rows = warehouse[OTHER_FILES].read().withColumnRenamed("source_file", "file_name")
+    file = ["table_name", "file_name"]
+    columns = rows.select(*file, F.posexplode("header").alias("position", "column_name"))
+    fields = rows.select(*file, F.explode("extra_columns").alias("column_name", "field_value"))
+    counts = fields.groupBy(*fields.columns).count()
+    return columns.join(counts, [*file, "column_name"], "left").selectExpr(
+        *file,
+        "position + 1 AS column_no",
+        "column_name",
+        "field_value",
+        "coalesce(count, 0) AS row_count",
+    )
 
 
 def describe_files(warehouse: Warehouse) -> DataFrame:

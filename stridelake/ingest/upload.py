@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.operators.joins import look_up
+from stridelake.sources.folders import with_bodies
 from stridelake.sources.lake import Lake
 from stridelake.sources.warehouse import Warehouse
 
@@ -28,9 +29,8 @@ def upload(files: DataFrame, detection: DataFrame, lake: Lake, warehouse: Wareho
 def store_pending(files: DataFrame, detection: DataFrame, lake: Lake) -> DataFrame:
     """Write the files that the lake lacks, without recording them, and return the receipts."""
     pending = _key_owners(detection).where("upload_state = 'pending'")
-    keys = pending.select("source_filename", "object_key")
-    bodies = files.selectExpr("file_name AS source_filename", "body")
-    return lake.store(bodies.join(keys, "source_filename"))
+    chosen = with_bodies(pending.selectExpr("source_filename AS file_name", "object_key"), files)
+    return lake.store(chosen.withColumnRenamed("file_name", "source_filename"))
 
 
 def record_repairs(detection: DataFrame, lake: Lake, warehouse: Warehouse) -> DataFrame:
@@ -56,7 +56,8 @@ def actions(detection: DataFrame) -> DataFrame:
 
 def _key_owners(detection: DataFrame) -> DataFrame:
     """One file per lake key. Of names that differ only in unsafe characters the greatest wins."""
-    owner = F.expr("max(struct(file_name AS source_filename, checksum, upload_state)) AS owner")
+    facts = "file_name AS source_filename, checksum, upload_state, etag, object_size"
+    owner = F.expr(f"max(struct({facts})) AS owner")
     keyed = detection.where("object_key IS NOT NULL")
     return keyed.groupBy("object_key").agg(owner).select("object_key", "owner.*")
 
@@ -64,9 +65,7 @@ def _key_owners(detection: DataFrame) -> DataFrame:
 def _repairs(detection: DataFrame, lake: Lake) -> DataFrame:
     """Receipts for the files that are already stored, with the tag and size of their objects."""
     owners = _key_owners(detection).where("upload_state = 'repair'").drop("upload_state")
-    repaired = detection.where("upload_state = 'repair'")
-    stored = lake.only(lake.objects().join(repaired, "object_key", "left_semi"))
-    return owners.join(stored.select("object_key", "etag", "byte_size"), "object_key")
+    return lake.with_sizes(owners).withColumnRenamed("object_size", "byte_size")
 
 
 def _record(warehouse: Warehouse, receipts: DataFrame) -> DataFrame:

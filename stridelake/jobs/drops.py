@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.datasets import ACTIVITY, SLEEP
-from stridelake.ingest import audits, direct, drops, layouts, validation
+from stridelake.functions.file_names import dataset_table
+from stridelake.ingest import audits, direct, drops, landing, layouts, validation
 from stridelake.operators.joins import label_changes
 from stridelake.sources.snapshot import Snapshot
 
@@ -77,6 +78,15 @@ def direct_ingest_last_file_wins(spark: SparkSession, data_dir: str) -> DataFram
     return direct.describe_last_files(report)
 
 
+def unclassed_file_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each CSV drop of no known dataset a table of its own, and count the values in each."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.warehouse()
+    unclassed = snapshot["drop_files"].where(F.isnull(dataset_table()))
+    direct.load_files(unclassed, warehouse, last_file_wins=True)
+    return landing.count_other_values(warehouse)
+
+
 def ingest_manifest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the drops, and return the ingest manifest with what the load did to each row."""
     snapshot = Snapshot(spark, data_dir)

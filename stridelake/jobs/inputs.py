@@ -3,7 +3,6 @@
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stridelake.datasets import ACTIVITY, SLEEP
 from stridelake.models.baselines import deviations, user_baselines
@@ -43,9 +42,3 @@ def deviation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deviation mart as a query. Only the baselines are stored, so their size is known."""
     activity = keyed_activity(staged_activity(spark, data_dir))
     return deviations(activity, pin(user_baselines(activity)))
-
-
-def split_at_cutoff(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that landed before the cutoff, and all the others."""
-    is_history = F.col("landed_at") < CUTOFF
-    return rows.where(is_history), rows.where(~is_history)

@@ -1,21 +1,26 @@
 """Jobs that fill, read and audit the lake."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.datasets import ACTIVITY, SLEEP, Dataset
 from stridelake.functions.file_names import checksum
-from stridelake.ingest import audits, detection, drops, lake_load, upload
+from stridelake.ingest import audits, detection, drops, erasure, lake_load, restore, upload
 from stridelake.jobs.inputs import RANGE_END, RANGE_START
 from stridelake.models.staging import landed_or_empty
 from stridelake.operators.joins import label_changes
 from stridelake.plans.drills import resume_upload
+from stridelake.session import literal_rows
 from stridelake.sources.snapshot import Snapshot
 from stridelake.sources.warehouse import Warehouse
 
 MANIFESTS = ("upload_manifest", "ingest_manifest")
 
+# The id under which devices report before they are paired with an account.
+UNPAIRED_DEVICES = 9_999_999_999
+
 
 def lake_object_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each drop's partition date from its rows and build its lake key, or say why not."""
@@ -39,7 +44,8 @@ def detect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = snapshot.warehouse(*MANIFESTS)
     manifests = warehouse if warehouse.names() else None
     found = detection.detect(snapshot["drop_files"], snapshot.lake(), manifests)
-    detection.write_names(found, f"{warehouse.root}/detected_files")
+    this_pass = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    detection.write_names(found, f"{warehouse.root}/detected_files/{this_pass}")
     return detection.summarize(found)
 
 
@@ -136,6 +142,21 @@ def lake_manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def lake_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put lost and damaged lake objects back from the drop folder, and report each fault."""
+    snapshot = Snapshot(spark, data_dir)
+    return restore.restore(snapshot["drop_files"], snapshot.lake(), snapshot["upload_manifest"])
+
+
+def user_erasure(
+    spark: SparkSession, data_dir: str, user_ids: Sequence[int] = (UNPAIRED_DEVICES,)
+) -> DataFrame:
+    """Erase users from the lake's CSVs, rebuild landing and the marts, and report each object."""
+    snapshot = Snapshot(spark, data_dir)
+    users = literal_rows(spark, [(user_id,) for user_id in user_ids], "user_id bigint")
+    return erasure.erase_users(users, snapshot.lake(), snapshot.warehouse())
+
+
 def changed_file_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which user-days a changed drop adds, removes or revises against its lake object."""
     snapshot = Snapshot(spark, data_dir)

@@ -1,17 +1,21 @@
 """Jobs that build the staging views and marts, in full or incrementally."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.datasets import ACTIVITY, SLEEP
 from stridelake.jobs.inputs import (
+    CUTOFF,
     deviation_rows,
     health_rows,
-    split_at_cutoff,
     staged_activity,
     staged_sleep,
 )
-from stridelake.models import baselines, daily, incremental, staging, volume
+from stridelake.models import baselines, catalog, daily, incremental, staging, volume
 from stridelake.models.build import build_models, describe_models
+from stridelake.models.loads import new_batches
+from stridelake.session import literal_rows
 from stridelake.sources.snapshot import Snapshot
 
 
@@ -85,12 +89,16 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily summary as of the cutoff, merge in all later rows, and mark what changed."""
     warehouse = Snapshot(spark, data_dir).warehouse()
-    old_activity, new_activity = split_at_cutoff(staged_activity(spark, data_dir, "landed_at"))
-    old_sleep, new_sleep = split_at_cutoff(staged_sleep(spark, data_dir, "landed_at"))
-    history = daily.stacked_records(old_activity, old_sleep)
-    later = daily.stacked_records(new_activity, new_sleep)
-    incremental.merge_totals(warehouse, history, "history")
-    added = incremental.merge_totals(warehouse, later, "later")
+    activity = staged_activity(spark, data_dir, "landed_at")
+    sleep = staged_sleep(spark, data_dir, "landed_at")
+    records = daily.stacked_records(activity, sleep, "landed_at")
+
+    def merge(before: datetime | None = None) -> list[DataFrame]:
+        batches = new_batches(warehouse, "user_day_totals", records, before, per=["sleep_rows"])
+        return [incremental.merge_totals(warehouse, *batch) for batch in batches]
+
+    merge(before=CUTOFF)
+    added = merge()
     return incremental.summary_changes(warehouse["user_day_totals"].read(), added)
 
 
@@ -98,21 +106,58 @@ def baseline_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFram
     """Store baselines as of the cutoff, refresh them with later rows, and list those that moved."""
     warehouse = Snapshot(spark, data_dir).warehouse()
     activity = staged_activity(spark, data_dir, "landed_at").where("user_id IS NOT NULL")
-    history, later = split_at_cutoff(activity)
-    incremental.refresh_baselines(warehouse, history, "history")
-    before = incremental.current_baselines(warehouse)
-    incremental.refresh_baselines(warehouse, later, "later")
-    return incremental.baseline_changes(before, incremental.current_baselines(warehouse))
+
+    def refresh(before: datetime | None = None) -> DataFrame:
+        for batch in new_batches(warehouse, "baseline_state", activity, before):
+            incremental.refresh_baselines(warehouse, *batch)
+        return incremental.current_baselines(warehouse)
+
+    earlier = refresh(before=CUTOFF)
+    return incremental.baseline_changes(earlier, refresh())
+
+
+def deviation_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the deviation mart as of the cutoff, then write only what later rows add or move."""
+    warehouse = Snapshot(spark, data_dir).warehouse()
+    activity = staged_activity(spark, data_dir, "landed_at")
+
+    def refresh(before: datetime | None = None) -> list[str]:
+        loads = []
+        for batch, load in new_batches(warehouse, "baseline_state", activity, before):
+            incremental.refresh_deviations(warehouse, batch, load)
+            loads.append(load)
+        return loads
+
+    refresh(before=CUTOFF)
+    return incremental.deviation_changes(warehouse, refresh())
 
 
 def activity_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert successive loads into a table that keeps the latest row of each user-day."""
     warehouse = Snapshot(spark, data_dir).warehouse()
-    history, later = split_at_cutoff(staged_activity(spark, data_dir, "landed_at"))
-    incremental.upsert_latest(warehouse, history, "history")
-    incremental.upsert_latest(warehouse, later, "later")
+    activity = staged_activity(spark, data_dir, "landed_at")
+    for before in (CUTOFF, None):
+        for batch in new_batches(warehouse, "latest_activity", activity, before):
+            incremental.upsert_latest(warehouse, *batch)
     return warehouse["latest_activity"].read()
 
 
+def warehouse_republish(
+    spark: SparkSession, data_dir: str, database: str = "stridelake"
+) -> DataFrame:
+    """Publish the tables as of the cutoff and then in full, and say what another session sees."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse, reader = snapshot.warehouse(), spark.newSession()
+    everything = {ACTIVITY: snapshot["raw_activity"], SLEEP: snapshot["raw_sleep"]}
+    history = {dataset: rows.where(rows.landed_at < CUTOFF) for dataset, rows in everything.items()}
+    seen = []
+    for number, landed in enumerate((history, everything), start=1):
+        catalog.republish(landed, warehouse, database)
+        # One row per table, taken before the next publication frees what they describe.
+        described = catalog.describe_published(reader, warehouse, database)
+        seen += [(number, *row) for row in described.collect()]
+    return literal_rows(spark, seen, f"publication int, {described.schema.toDDL()}")
+
+
 def _store(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -> DataFrame:
     return Snapshot(spark, data_dir).warehouse()[name].replace(rows)

@@ -1,14 +1,25 @@
 """Plain SQL over a warehouse, for dashboards and one-off questions."""
 
+import re
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from stridelake.datasets import DATASETS
+from stridelake.ingest.landing import OTHER_FILES, read_landed
 from stridelake.models.staging import define_view, landed_or_empty
 from stridelake.sources.warehouse import Warehouse
 
 
-def expose(warehouse: Warehouse) -> None:
-    """Make every table, as of now, and both staging views known to `spark.sql` by name."""
+def expose(warehouse: Warehouse, wanted: Collection[str] | None = None) -> None:
+    """Make every table, as of now, and both staging views known to `spark.sql` by name.
+
+    There can be very many tables that are named after their files, so those can be narrowed to the
+    `wanted` names. Where one has the name of another table, the other one is meant.
+    """
+    for name in warehouse[OTHER_FILES].slices():
+        if wanted is None or name in wanted:
+            read_landed(warehouse, name).createOrReplaceTempView(f"`{name}`")
     for name in warehouse.names():
         warehouse[name].read().createOrReplaceTempView(name)
     for dataset in DATASETS:
@@ -17,5 +28,5 @@ def expose(warehouse: Warehouse) -> None:
 
 def query(warehouse: Warehouse, sql: str, /, **parameters: object) -> DataFrame:
     """Run SQL on the warehouse. Each `:name` in it is bound to the parameter of that name."""
-    expose(warehouse)
+    expose(warehouse, set(re.findall(r"\w+", sql.lower())))
     return warehouse.spark.sql(sql, args=parameters)

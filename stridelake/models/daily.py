@@ -16,14 +16,14 @@ def keyed_activity(activity: DataFrame) -> DataFrame:
     return activity.withColumn("user_day_id", user_day_id())
 
 
-def stacked_records(activity: DataFrame, sleep: DataFrame) -> DataFrame:
+def stacked_records(activity: DataFrame, sleep: DataFrame, *carried: str) -> DataFrame:
     """The rows of both datasets in one layout, ready to be summed. Works on streams as well.
 
     Sleep without a user or a date is left out, as it can never match a day of activity.
     """
-    days = activity.selectExpr(*USER_DAY, *ACTIVITY.measure_names, "1L AS activity_rows")
+    days = activity.selectExpr(*USER_DAY, *ACTIVITY.measure_names, "1L AS activity_rows", *carried)
     nights = sleep.selectExpr(
-        "user_id", "sleep_date AS activity_date", *SLEEP.measure_names, "1L AS sleep_rows"
+        "user_id", "sleep_date AS activity_date", *SLEEP.measure_names, "1L AS sleep_rows", *carried
     )
     return days.unionByName(nights.where(KNOWN_USER_DAY), allowMissingColumns=True)
 

@@ -1,42 +1,28 @@
 """Marts that absorb new and late rows without a rebuild.
 
-Each function takes one load of staged rows and a name for it. It writes only the keys that the
-load touches, and it ignores a load whose name the table already holds, so retries are safe.
+Each function takes one load of staged rows and a name for it. It touches only the dates or the
+users of that load, and it ignores a load whose name the table already holds, so retries are safe.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.datasets import ACTIVITY, USER_DAY
-from stridelake.models.baselines import BASELINE_COLUMNS, baseline_aggregates, baseline_window
-from stridelake.models.daily import KNOWN_USER_DAY, add_up_totals, summary_of
-from stridelake.operators.joins import join_on_values, matching, without
-from stridelake.session import pin, side_by_side
+from stridelake.models.baselines import (
+    BASELINE_COLUMNS,
+    baseline_aggregates,
+    baseline_window,
+    deviations,
+)
+from stridelake.models.daily import KNOWN_USER_DAY, add_up_totals, keyed_activity, summary_of
+from stridelake.operators.joins import join_on_values, matching, union_all, without
+from stridelake.session import pin
+from stridelake.sources.sliced_tables import SlicedTable
 from stridelake.sources.tables import Table
 from stridelake.sources.warehouse import Warehouse
 
-# A load with more dates than this is compared with the whole table instead of with those dates.
-MAX_PRUNING_DATES = 100
-
-
-def on_dates_of(load: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored rows that a load could collide with, and perhaps others.
-
-    A usual load covers few dates. As literals they reach the Parquet scan, which then skips the
-    row groups of all other days.
-    """
-    # Dates travel as day numbers, since Java's date class misreads those of a badly reset clock.
-    found = load.select(F.unix_date("activity_date")).distinct().take(MAX_PRUNING_DATES + 1)
-    if len(found) > MAX_PRUNING_DATES:
-        return stored
-    dates = [F.date_from_unix_date(F.lit(day)) for (day,) in found if day is not None]
-    wanted = F.col("activity_date").isin(dates)
-    if len(dates) < len(found):
-        wanted |= F.isnull("activity_date")
-    return stored.where(wanted)
-
 
 def merge_totals(warehouse: Warehouse, records: DataFrame, load: str) -> DataFrame:
     """Add a load of `stacked_records` to the stored user-day totals behind the daily summary.
@@ -46,9 +32,10 @@ def merge_totals(warehouse: Warehouse, records: DataFrame, load: str) -> DataFra
     return _accumulate(warehouse["user_day_totals"], records, add_up_totals, load)
 
 
-def summary_changes(totals: DataFrame, added: DataFrame) -> DataFrame:
+def summary_changes(totals: DataFrame, added: Sequence[DataFrame]) -> DataFrame:
     """The daily summary, with the `change` that the last `added` totals made to each row."""
-    touched = added.selectExpr(*USER_DAY, "coalesce(activity_rows, 0) AS added_rows")
+    touched = union_all([totals.where("false"), *added]).groupBy(*USER_DAY)
+    touched = touched.agg(F.expr("coalesce(sum(activity_rows), 0) AS added_rows"))
     change = F.expr("""
         CASE WHEN added_rows IS NULL THEN 'kept'
              WHEN added_rows = activity_rows THEN 'inserted'
@@ -65,17 +52,39 @@ def refresh_baselines(warehouse: Warehouse, activity: DataFrame, load: str) -> N
     fell outside the window can never enter it again.
     """
     table = warehouse["baseline_state"]
+    if not table.has_load(load):
+        table.add(_revised_baselines(table, activity), load)
+
+
+def refresh_deviations(warehouse: Warehouse, activity: DataFrame, load: str) -> None:
+    """Add a load to `deviation_state`, restating only the rows of users whose baseline it moves.
+
+    Each row keeps the `change` that its last write made, and the `load` of that write. The
+    baselines are stored last, so that a retry still finds which of them move.
+    """
+    mart, table = warehouse["deviation_state"], warehouse["baseline_state"]
     if table.has_load(load):
         return
-    candidates = baseline_window(activity).drop("active_day_rank")
-    if not table.exists():
-        table.add(_baseline_state(candidates), load)
-        return
-    candidates = pin(candidates)
-    stored = matching(table.read(), candidates, table.key)
-    stored_rows = stored.select("user_id", F.inline("window_rows"))
-    revised = _baseline_state(baseline_window(stored_rows.unionByName(candidates)))
-    table.add(without(revised, stored, ["user_id", "window_rows"]), load)
+    rows = keyed_activity(activity.select(*(field.name for field in ACTIVITY.fields)))
+    revised = pin(_revised_baselines(table, rows.where("user_id IS NOT NULL")))
+    if not mart.has_load(load):
+        before = current_baselines(warehouse)
+        moved = pin(without(revised.select(*before.columns), before, before.columns))
+        after = without(before, moved, ["user_id"]).unionByName(moved)
+        written = rows.withColumn("change", F.lit("inserted"))
+        if mart.exists():
+            restated = matching(mart.read(), moved, ["user_id"]).select(*rows.columns)
+            written = written.unionByName(restated.withColumn("change", F.lit("updated")))
+        written = deviations(written, after).withColumn("load", F.lit(load))
+        mart.add(written, load, retiring=moved.select("user_id"))
+    table.add(revised, load)
+
+
+def deviation_changes(warehouse: Warehouse, loads: Sequence[str]) -> DataFrame:
+    """The deviation mart, with the `change` that the named loads made to each row."""
+    rows = warehouse["deviation_state"].read()
+    change = F.when(F.col("load").isin(*loads), F.col("change")).otherwise("kept")
+    return rows.select(*rows.drop("change", "load").columns, change.alias("change"))
 
 
 def current_baselines(warehouse: Warehouse) -> DataFrame:
@@ -98,11 +107,8 @@ def upsert_latest(warehouse: Warehouse, activity: DataFrame, load: str) -> None:
     """Keep the latest delivered row of each user-day; quarantine rows that lack that key."""
     keyed = activity.where(KNOWN_USER_DAY).withColumn("versions", F.lit(1))
     keyless = activity.where(f"NOT ({KNOWN_USER_DAY})")
-    side_by_side(
-        warehouse.spark,
-        lambda: _accumulate(warehouse["latest_activity"], keyed, latest_rows, load),
-        lambda: warehouse["keyless_activity"].add(keyless, load),
-    )
+    warehouse["keyless_activity"].add(keyless, load)
+    _accumulate(warehouse["latest_activity"], keyed, latest_rows, load)
 
 
 def latest_rows(activity: DataFrame) -> DataFrame:
@@ -116,20 +122,31 @@ def latest_rows(activity: DataFrame) -> DataFrame:
     return per_day.select(*USER_DAY, *values, "versions")
 
 
+def _revised_baselines(table: Table, activity: DataFrame) -> DataFrame:
+    """The new state of the users whose window rows a load changes."""
+    candidates = baseline_window(activity).drop("active_day_rank")
+    if not table.exists():
+        return _baseline_state(candidates)
+    candidates = pin(candidates)
+    stored = matching(table.read(), candidates, table.key)
+    stored_rows = stored.select("user_id", F.inline("window_rows"))
+    revised = _baseline_state(baseline_window(stored_rows.unionByName(candidates)))
+    return without(revised, stored, ["user_id", "window_rows"])
+
+
 def _baseline_state(window_rows: DataFrame) -> DataFrame:
     kept = F.expr("sort_array(collect_list(struct(activity_date, total_steps))) AS window_rows")
     return window_rows.groupBy("user_id").agg(*baseline_aggregates(), kept)
 
 
 def _accumulate(
-    table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: str
+    table: SlicedTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: str
 ) -> DataFrame:
     """Combine `rows` per user-day, fold these increments into the table, and return them."""
     if table.has_load(load):
         return combine(rows.where("false"))
     if not table.exists():
-        return table.add(combine(rows), load)
+        return table.rewrite(combine(rows), load)
     increments = pin(combine(rows))
-    stored = matching(on_dates_of(increments, table.read()), increments, table.key)
-    table.add(combine(stored.unionByName(increments)), load)
+    table.rewrite(combine(table.beside(increments).unionByName(increments)), load)
     return increments

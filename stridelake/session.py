@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stridelake.sources.paths import StoragePath
+from stridelake.sources.paths import StoragePath, own_folder, remove_own
 
 Result = TypeVar("Result")
 
@@ -21,6 +23,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # This process's own folder for intermediate results. No other run can know its name.
 PINNED_FOLDER = f"pinned-{uuid.uuid4().hex}"
 
+# The folders pinned within the innermost `short_lived_pins`, if there is one.
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 # These only affect speed. No result depends on a setting, not even on the time zone.
 TUNING = {
     # Split a hot key's join partition even when that costs the next step a shuffle.
@@ -31,6 +36,8 @@ TUNING = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Let equal stages, such as one check on several marts, share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
+    # List the date folders of a table in a few tasks, not in one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 DEFAULT_SETTINGS = {
@@ -84,20 +91,35 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back.
 
     Later steps then prune its columns, know its true size and survive the loss of executors.
-    The rows are kept until the application ends.
+    The rows are kept until the application ends, or the enclosing `short_lived_pins` does.
     """
     spark = rows.sparkSession
-    own_folder = f"{shared_folder(spark)}/stridelake/{PINNED_FOLDER}"
-    path = f"{own_folder}/{uuid.uuid4().hex}"
+    all_pins = f"{shared_folder(spark)}/stridelake/{PINNED_FOLDER}"
+    path = own_folder(all_pins, "rows")
+    _short_lived.get([]).append(path)
     rows.write.parquet(path)
-    StoragePath(spark, own_folder).remove_at_exit()
+    StoragePath(spark, all_pins).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_pins(spark: SparkSession) -> Iterator[None]:
+    """Remove all that is pinned within the block when it ends, as each batch of a stream must."""
+    paths: list[str] = []
+    outer = _short_lived.set(paths)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for path in paths:
+            remove_own(spark, path)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at the same time, so that none waits on another's tail."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        started = [pool.submit(copy_context().run, step) for step in inheriting]
         return [future.result() for future in started]
 
 

@@ -47,20 +47,22 @@ def data_row_count() -> Column:
     return F.regexp_count("data", F.lit(FILLED_LINE)).cast("bigint")
 
 
-def split_lines(files: DataFrame, per_file: Mapping[str, Column] | None = None) -> DataFrame:
+def split_lines(
+    files: DataFrame, per_file: Mapping[str, Column] | None = None, spread: bool = True
+) -> DataFrame:
     """One row per `line`, with its `fields`, the file's `header` and the file's other columns.
 
     Every file keeps at least one row: `line` is null on the rows that stand for no data. The
     `per_file` columns may use the header and are not worked out again for each line. Files are
     cut into blocks that are spread over the cluster, so a huge file does not make a slow task.
+    A caller that keeps little of each line does better without that `spread`.
     """
     blocks = (
         with_header(files)
         .withColumn("_block", F.explode_outer(F.regexp_extract_all("data", F.lit(BLOCK), 0)))
         .drop("body", "data")
-        .hint("rebalance")
-        .withColumns(dict(per_file or {}))
     )
+    blocks = (blocks.hint("rebalance") if spread else blocks).withColumns(dict(per_file or {}))
     lines = blocks.withColumn("line", F.explode_outer(F.split("_block", "\n"))).drop("_block")
     filled = lines.withColumn("line", F.expr("IF(trim(line) = '', NULL, line)"))
     return filled.withColumn("fields", split_fields("line"))

@@ -8,6 +8,7 @@ go through Arrow's file systems (local, HDFS, S3, GCS, Azure).
 import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 import pandas as pd
 import pyarrow as pa
@@ -19,6 +20,7 @@ from stridelake.session import literal_rows, pin
 from stridelake.sources.paths import StoragePath
 
 FETCHED_BYTES_PER_BATCH = 32 * 2**20
+LISTED_FILES_PER_BATCH = 10_000
 
 # Exports are small, so a task that asked for one at a time would mostly wait for the store.
 REQUESTS_PER_TASK = 8
@@ -42,14 +44,15 @@ def list_files(spark: SparkSession, folder: str, fan_out_depth: int | None = Non
         for batch in batches:
             for place in batch.to_pylist():
                 selector = fs.FileSelector(place["folder"], recursive=place["recursive"])
-                found = [entry for entry in files.get_file_info(selector) if entry.is_file]
-                yield pa.record_batch(
-                    {
-                        "path": pa.array([each.path[len(root) + 1 :] for each in found], "string"),
-                        "byte_size": pa.array([each.size for each in found], "int64"),
-                        "micros": pa.array([each.mtime_ns // 1000 for each in found], "int64"),
-                    }
-                )
+                entries = (entry for entry in files.get_file_info(selector) if entry.is_file)
+                while found := list(islice(entries, LISTED_FILES_PER_BATCH)):
+                    yield pa.record_batch(
+                        {
+                            "path": [each.path[len(root) + 1 :] for each in found],
+                            "byte_size": [each.size for each in found],
+                            "micros": [each.mtime_ns // 1000 for each in found],
+                        }
+                    )
 
     places = literal_rows(spark, _places(uri, fan_out_depth), "folder string, recursive boolean")
     listing = places.mapInArrow(list_folders, "path string, byte_size bigint, micros bigint")
@@ -78,69 +81,81 @@ def _places(uri: str, depth: int | None) -> list[tuple[str, bool]]:
     return places + [(folder, depth is not None) for folder in level]
 
 
-def file_text(spark: SparkSession, folder: str, path: str, missing_ok: bool = False) -> Column:
-    """The bytes of the file at each relative `path`, as a string.
+def fetched(spark: SparkSession, folder: str, path: str) -> Column:
+    """The `content` of the file at each relative `path`, or the `error` that reading it gave.
 
     A file is only opened for rows that pass the query's filters, and only if the column is used.
-    A later join does not spare the files of the rows that it drops.
+    A later join does not spare the files of the rows that it drops; see `with_bodies`.
     """
     uri = arrow_uri(spark, folder)
 
-    @F.pandas_udf("binary")
-    def fetch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("content binary, error string")
+    def fetch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         files, root = fs.FileSystem.from_uri(uri)
 
-        def read(relative: str) -> bytes | None:
+        def read(relative: str) -> tuple[bytes | None, str | None]:
             try:
                 with files.open_input_stream(f"{root}/{relative}", compression=None) as stream:
-                    return stream.read()
-            except FileNotFoundError:
-                if missing_ok:
-                    return None
-                raise
+                    return stream.read(), None
+            except (OSError, pa.ArrowInvalid) as error:
+                return None, str(error)
 
         with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
             for paths in map(list, batches):
-                contents, size = [], 0
+                results, size = [], 0
                 for first in range(0, len(paths), REQUESTS_PER_TASK):
                     if size > FETCHED_BYTES_PER_BATCH:
-                        yield pd.Series(contents, dtype=object)
-                        contents, size = [], 0
-                    for content in pool.map(read, paths[first : first + REQUESTS_PER_TASK]):
-                        contents.append(content)
+                        yield pd.DataFrame(results, columns=["content", "error"], dtype=object)
+                        results, size = [], 0
+                    for content, error in pool.map(read, paths[first : first + REQUESTS_PER_TASK]):
+                        results.append((content, error))
                         size += len(content or b"")
-                yield pd.Series(contents, dtype=object)
+                yield pd.DataFrame(results, columns=["content", "error"], dtype=object)
 
-    return fetch(path).cast("string")
+    return fetch(path)
 
 
-def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of a flat drop folder: `file_name`, `body` and `modified_at`."""
-    _require(spark, folder)
-    body = file_text(spark, folder, "path")
-    return list_files(spark, folder).select(
-        F.col("path").alias("file_name"), body.alias("body"), "modified_at"
-    )
-
-
-def stream_drop_folder(
-    spark: SparkSession, folder: str, files_per_batch: int = 100_000
-) -> DataFrame:
-    """The files of a drop folder as they appear. Spark offers each non-empty file name once."""
-    _require(spark, folder)
-    return (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(folder)
-        .selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-            "CAST(content AS STRING) AS body",
-            "modificationTime AS modified_at",
-        )
-    )
-
-
-def _require(spark: SparkSession, folder: str) -> None:
+def file_text(spark: SparkSession, folder: str, path: str) -> Column:
+    """The bytes of the file at each relative `path`, as a string. Any error is raised."""
+    file = fetched(spark, folder, path)
+    return F.coalesce(file["content"].cast("string"), F.raise_error(file["error"]))
+
+
+def require_drop_folder(spark: SparkSession, folder: str) -> None:
     if not StoragePath(spark, folder).exists():
         raise FileNotFoundError(f"Drop folder not found: {folder}")
+
+
+def list_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_name`, `byte_size` and `modified_at` of each file of a flat drop folder."""
+    require_drop_folder(spark, folder)
+    return list_files(spark, folder).withColumnRenamed("path", "file_name")
+
+
+def open_drops(listing: DataFrame, folder: str) -> DataFrame:
+    """The listed files as `file_name`, `body`, `modified_at` and, for a null body, `read_error`."""
+    file = fetched(listing.sparkSession, folder, "file_name")
+    body = file["content"].cast("string").alias("body", metadata={"folder": folder})
+    return listing.select("file_name", body, "modified_at", file["error"].alias("read_error"))
+
+
+def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file of a flat drop folder, as `open_drops` gives it."""
+    return open_drops(list_drop_folder(spark, folder), folder)
+
+
+def read_error(files: DataFrame) -> Column:
+    """Why a file has no body. Files that are rows of a table always have one."""
+    return F.col("read_error") if "read_error" in files.columns else F.lit(None).cast("string")
+
+
+def with_bodies(chosen: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the `body` of each chosen `file_name`.
+
+    If `files` lie in a real folder, only the chosen ones are opened, and no body is shuffled.
+    """
+    folder = files.schema["body"].metadata.get("folder")
+    if folder is None:
+        return files.select("file_name", "body").join(chosen, "file_name")
+    body = file_text(files.sparkSession, folder, "file_name")
+    return spread_listing(chosen, "file_name").withColumn("body", body)

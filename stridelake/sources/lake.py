@@ -6,17 +6,20 @@ import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.datasets import SCHEMAS
 from stridelake.functions.file_names import LAKE_PREFIX, byte_size
+from stridelake.operators.joins import look_up
 from stridelake.session import literal_rows, pin
 from stridelake.sources.folders import (
     REQUESTS_PER_TASK,
     arrow_uri,
+    fetched,
     file_text,
     list_files,
     spread_listing,
@@ -33,6 +36,8 @@ RECEIPT = (
     "object_key string, source_filename string, checksum string, etag string, byte_size bigint"
 )
 
+ANSWER = "sha256_meta string, etag string, object_size bigint, lookup_error string"
+
 
 class Lake:
     """Objects stored as files under `root`, each with its checksum at the same key in `_tags`.
@@ -74,8 +79,36 @@ class Lake:
         archived = self._archive.join(chosen.where("archived"), "object_key", "left_semi")
         if not StoragePath(self.spark, self.root).exists():
             return archived
-        stored = self._opened(spread_listing(chosen.where("NOT archived"), "object_key"))
-        return archived.unionByName(stored.withColumn("byte_size", byte_size()))
+        return archived.unionByName(self.read_back(chosen.where("NOT archived")))
+
+    def read_back(self, keys: DataFrame) -> DataFrame:
+        """Add the body, size and tags of each `object_key`, which must be stored as a file."""
+        return self._opened(spread_listing(keys, "object_key")).withColumn("byte_size", byte_size())
+
+    def ask(self, keys: DataFrame) -> DataFrame:
+        """The `sha256_meta`, `etag` and `object_size` of each `object_key`; null if it is unused.
+
+        Only these keys are asked for, and no file's body is read. A request that fails gives its
+        `lookup_error` instead of an answer. An archived object's size is left to `with_sizes`.
+        """
+        keys = keys.select("object_key").distinct()
+        if StoragePath(self.spark, self.root).exists():
+            keys = spread_listing(keys, "object_key").withColumn("file", self._ask_files())
+        else:
+            keys = keys.withColumn("file", F.lit(None).cast(f"struct<{ANSWER}>"))
+        older = f"CAST(struct(sha256_meta, etag, NULL, NULL) AS struct<{ANSWER}>) AS older"
+        archived = self._archive.selectExpr("object_key", older)
+        answer = "IF(file.object_size IS NULL AND file.lookup_error IS NULL, older, file) AS answer"
+        answered = look_up(keys, archived, ["object_key"]).selectExpr("object_key", answer)
+        return answered.select("object_key", "answer.*")
+
+    def with_sizes(self, answers: DataFrame) -> DataFrame:
+        """Fill in the `object_size` of archived objects, which only their bodies can tell."""
+        sizes = self._archive.selectExpr("object_key", "byte_size AS archived_size")
+        sized = look_up(answers, sizes, ["object_key"])
+        return sized.withColumn("object_size", F.coalesce("object_size", "archived_size")).drop(
+            "archived_size"
+        )
 
     def store(self, files: DataFrame) -> DataFrame:
         """Write each `body` under its `object_key`, and return a receipt per `source_filename`.
@@ -97,6 +130,8 @@ class Lake:
 
             def store_file(file: dict) -> dict:
                 key, content = file["object_key"], file.pop("content")
+                if ".." in key.split("/"):
+                    raise ValueError(f"This key would lead out of its folder: {key}")
                 sha256 = hashlib.sha256(content).hexdigest()
                 etag = hashlib.md5(content, usedforsecurity=False).hexdigest()
                 put(key, content)
@@ -111,8 +146,38 @@ class Lake:
         contents = files.selectExpr("object_key", "source_filename", "binary(body) AS content")
         return pin(contents.mapInArrow(write, RECEIPT))
 
+    def _ask_files(self) -> Column:
+        uri = arrow_uri(self.spark, self.root)
+
+        @F.pandas_udf(ANSWER)
+        def ask_store(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            store, root = fs.FileSystem.from_uri(uri)
+
+            def tags_of(key: str) -> dict:
+                try:
+                    with store.open_input_stream(f"{root}/{TAGS_FOLDER}/{key}", None) as stream:
+                        return json.loads(stream.read())
+                except FileNotFoundError:
+                    return {}
+
+            def answer(key: str) -> tuple:
+                try:
+                    tags, file = tags_of(key), store.get_file_info(f"{root}/{key}")
+                except (OSError, ValueError) as error:
+                    return None, None, None, str(error)
+                if not file.is_file:
+                    return None, None, None, None
+                return tags.get("sha256"), tags.get("etag"), file.size, None
+
+            with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
+                for keys in batches:
+                    yield pd.DataFrame(list(pool.map(answer, keys)), dtype=object)
+
+        return ask_store("object_key")
+
     def _opened(self, keys: DataFrame) -> DataFrame:
-        tags = file_text(self.spark, f"{self.root}/{TAGS_FOLDER}", "object_key", missing_ok=True)
+        tag_file = fetched(self.spark, f"{self.root}/{TAGS_FOLDER}", "object_key")
+        tags = tag_file["content"].cast("string")
         return keys.withColumns(
             {
                 "body": file_text(self.spark, self.root, "object_key"),

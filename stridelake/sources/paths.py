@@ -1,30 +1,52 @@
 """Paths on whatever file system the session is set up for: local, HDFS or an object store."""
 
-from collections.abc import Iterator
+import uuid
 
 from pyspark.sql import SparkSession
 
+# The folders that this process named and filled itself. No other folder is ever removed.
+_own_folders: set[str] = set()
+
+
+def own_folder(parent: str, label: str) -> str:
+    """A new path in `parent` that no other run can know, and that this one may remove again."""
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    _own_folders.add(path)
+    return path
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder that is an `own_folder` or lies directly in one. Any other is left alone."""
+    if _own_folders.isdisjoint({path, path.rpartition("/")[0]}):
+        return False
+    target = StoragePath(spark, path)
+    target._files.delete(target._path, True)
+    _own_folders.discard(path)
+    return True
+
 
 class StoragePath:
     """The few file system calls that Spark's readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
         """The absolute, escaped form, with its scheme."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def absolute(self) -> str:
+        """The absolute form that Spark's readers take, with its scheme."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def file_sizes(self) -> Iterator[int]:
-        """The bytes of a file, or of each file below a folder, listed only as far as needed."""
-        files = self._files.listFiles(self._path, True)
-        while files.hasNext():
-            yield files.next().getLen()
+    def byte_size(self) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def child_names(self) -> list[str]:
         """The names in a folder; none if it does not exist."""
@@ -32,9 +54,23 @@ class StoragePath:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
-    def touch(self) -> None:
-        """Create an empty file, which appears either whole or not at all."""
-        self._files.create(self._path, False).close()
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str = "") -> None:
+        """Create a small file, which appears either whole or not at all."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._files.rename(draft, self._path):
+            raise FileExistsError(self.absolute())
 
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends."""

@@ -1,7 +1,5 @@
 """A snapshot: a read-only folder with one `<table>.parquet` file or directory per input table."""
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.datasets import ACTIVITY, SCHEMAS, SLEEP
@@ -16,18 +14,6 @@ STATE_SETTING = "spark.stridelake.stateDir"
 # The snapshot tables that a warehouse knows under another name.
 LANDING_TABLES = {"raw_activity": ACTIVITY.table, "raw_sleep": SLEEP.table}
 
-# The tables whose rows take work to parse, and the columns that spread those rows evenly.
-SPREAD_BY = {
-    "raw_activity": ("id", "activitydate"),
-    "raw_sleep": ("id", "sleepday"),
-    "drop_files": ("file_name",),
-    "lake_objects": ("object_key",),
-    "step_log": ("log_id",),
-}
-
-# Spark never cuts a file into splits smaller than this, however many cores are idle.
-SMALLEST_SPLIT_BYTES = 4 * 2**20
-
 STREAMED_BYTES_PER_BATCH = 64 * 2**30
 
 
@@ -47,18 +33,16 @@ class Snapshot:
         return StoragePath(self.spark, self._path(name)).exists()
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-        return self._on_all_cores(name, rows)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files."""
         # A file stream wants a directory or a pattern; the braces make any path a pattern.
-        rows = (
+        return (
             self.spark.readStream.schema(SCHEMAS[name])
             .option("maxBytesPerTrigger", STREAMED_BYTES_PER_BATCH)
             .parquet(f"{self.data_dir}/{{{name}.parquet}}")
         )
-        return self._on_all_cores(name, rows)
 
     def warehouse(self, *inherit: str) -> Warehouse:
         """A warehouse that starts out with those of the named tables that the snapshot has."""
@@ -76,14 +60,3 @@ class Snapshot:
 
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
-
-    def _on_all_cores(self, name: str, rows: DataFrame) -> DataFrame:
-        """Shuffle a table whose scan would leave most cores idle. Any other stays as scanned."""
-        if name not in SPREAD_BY:
-            return rows
-        cores = self.spark.sparkContext.defaultParallelism
-        sizes = StoragePath(self.spark, self._path(name)).file_sizes()
-        splits = accumulate(1 + size // SMALLEST_SPLIT_BYTES for size in sizes)
-        if any(2 * so_far >= cores for so_far in splits):
-            return rows
-        return rows.repartition(cores, *SPREAD_BY[name])

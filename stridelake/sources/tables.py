@@ -1,44 +1,50 @@
 """Parquet tables that can be replaced, appended to and upserted without showing half a write.
 
 Plain Parquet has no MERGE, and its overwrite deletes the old rows before the new ones exist. So
-every write goes to a new folder and only counts once an empty marker of the same name appears
-under `_commits`. Nothing is ever deleted: a DataFrame that was read stays valid, and a job that
-dies leaves the table as it was. A table has one writer at a time.
+every write goes to a new folder, and only counts once a numbered marker under `_commits` lists it.
+The last marker describes the whole table. A job that dies leaves the table as it was, and rows
+that were read stay valid until `free_replaced` is called. A table has one writer at a time.
 """
 
-import uuid
+import json
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stridelake.operators.joins import without
+from stridelake.operators.joins import union_all, without
 from stridelake.session import literal_rows
-from stridelake.sources.paths import StoragePath
+from stridelake.sources.paths import StoragePath, own_folder, remove_own
+
+# A write folds the newest parts together rather than exceed these numbers. Parts that override
+# rows of earlier ones cost each read a join; those that only append cost it a folder.
+MAX_MERGED_PARTS = 4
+MAX_APPENDED_PARTS = 32
 
 
 class MissingTableError(LookupError):
     """The table was never written, or it was dropped."""
 
 
-class Commit(NamedTuple):
-    """One finished write. `kind` is 'replace', 'add' or 'drop'; `load` names what was added."""
+class Part(NamedTuple):
+    """A folder of rows. Any `retires` are columns whose values in `_retired` end earlier rows."""
 
-    number: int
-    kind: str
-    attempt: str
-    load: str
+    folder: str
+    load: str | None = None
+    retires: Sequence[str] = ()
 
-    @property
-    def folder(self) -> str:
-        return f"{self.number:08d}-{self.kind}-{self.attempt}-{self.load}"
 
-    @classmethod
-    def of_folder(cls, folder: str) -> "Commit":
-        number, *rest = folder.split("-", 3)
-        return cls(int(number), *rest)
+class Commit(NamedTuple):
+    """The table after one write: its parts, oldest first, and whether inherited rows count."""
+
+    number: int = 0
+    load: str | None = None
+    parts: Sequence[Part] = ()
+    inherits: bool = True
+    schema: dict | None = None
+    partition_by: Sequence[str] = ()
 
 
 class Table:
@@ -60,118 +66,185 @@ class Table:
         self.key = list(key)
         self._declared = schema
         self._inherited = inherited
-        self._schema = StructType.fromDDL(schema) if schema else None
+        self._known = Commit()
 
     def exists(self) -> bool:
-        base, added = self._current_commits()
-        return bool(added) or (base.kind == "replace" if base else self._inherited is not None)
+        commit = self._current()
+        return commit.schema is not None or (commit.inherits and self._inherited is not None)
 
     def version(self) -> int:
         """A number that grows with every write."""
-        return max((commit.number for commit in self._commits()), default=0)
+        return self._current().number
+
+    def last_load(self) -> str | None:
+        """The name of the last write, if it had one. Compacting does not change it."""
+        return self._current().load
 
     def has_load(self, load: str) -> bool:
-        return any(commit.load == load for commit in self._commits())
+        """Whether a write under this name ever finished."""
+        return self.last_load() == load or self._at(f"_commits/load-{load}").exists()
 
     def read(self) -> DataFrame:
         """The rows as of now. A table with a declared schema is empty until it is written."""
-        base, added = self._current_commits()
-        rows = self._inherited if base is None else None
-        if base and base.kind == "replace":
-            rows = self._scan([base])
-        if rows is None and added:
-            # The first load usually holds most rows, so it is kept out of the merge of the others.
-            rows, added = self._scan(added[:1]), added[1:]
-        if added:
-            latest = self._latest_rows(added)
-            if rows is not None and self.key:
-                rows = without(rows, latest, self.key)
-            return latest if rows is None else rows.unionByName(latest, allowMissingColumns=True)
-        if rows is not None:
-            return rows
-        if self._declared:
-            return literal_rows(self.spark, [], self._declared)
-        raise MissingTableError(f"No table at {self.path}")
+        commit = self._current()
+        rows = self._merged(commit, commit.parts, self._inherited if commit.inherits else None)
+        return self._no_rows(commit) if rows is None else rows
 
     def replace(
         self,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         audit: Callable[[DataFrame], None] | None = None,
+        load: str | None = None,
     ) -> DataFrame:
         """Make `rows` the whole table and return them as stored.
 
         `audit` sees the stored rows before anyone else does; if it raises, the old rows stay.
         """
-        commit = self._next_commit("replace")
-        self._schema = rows.schema
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{commit.folder}")
-        stored = self._scan([commit]).select(*rows.columns)
+        parts = self._write(rows, partition_by)
+        commit = self._next(load, parts=parts, inherits=False, partition_by=partition_by)
+        commit = commit._replace(schema=rows.schema.jsonValue())
+        stored = self._scan(commit, parts)
         if audit:
             audit(stored)
         self._publish(commit)
         return stored
 
-    def add(self, rows: DataFrame, load: str | None = None) -> DataFrame:
+    def add(
+        self, rows: DataFrame, load: str | None = None, retiring: DataFrame | None = None
+    ) -> DataFrame:
         """Append `rows`, or upsert them if the table has a key, and return them as stored.
 
-        Only these rows are written, and they must not repeat a key. Adding under the name of an
-        earlier `load` takes that load's place, so a retry does not double it.
+        Only these rows are written, and they must not repeat a key. Earlier rows that match a row
+        of `retiring` in all its columns are gone afterwards. Adding under the name of an earlier
+        `load` takes that load's place, or does nothing if it has since been folded in with others,
+        so a retry never doubles it.
         """
-        commit = self._next_commit("add", load)
-        self._schema = rows.schema
-        numbered = rows.withColumn("_commit", F.lit(commit.number)) if self.key else rows
-        numbered.write.parquet(f"{self.path}/{commit.folder}")
+        current = self._current()
+        others = [part for part in current.parts if not load or part.load != load]
+        if load and len(others) == len(current.parts) and self.has_load(load):
+            return rows
+        part = self._write_part(current, rows, retiring)._replace(load=load)
+        is_merged = self.key or any(each.retires for each in (*others, part))
+        limit = MAX_MERGED_PARTS if is_merged else MAX_APPENDED_PARTS
+        parts = [*self._folded(current, others, limit), part]
+        commit = self._next(load, parts=parts, schema=rows.schema.jsonValue())
         self._publish(commit)
-        return self._scan([commit])
+        return self._scan(commit, [part])
 
     def drop(self) -> None:
-        self._publish(self._next_commit("drop"))
+        self._publish(Commit(self.version() + 1, inherits=False))
 
     def compact(self) -> DataFrame:
-        """Fold all added rows into one write, so that reads no longer have to merge them."""
-        return self.replace(self.read())
+        """Fold all rows into one write, partitioned as before, so that reads merge nothing."""
+        return self.replace(self.read(), self._current().partition_by, load=self.last_load())
+
+    def single_folder(self) -> str:
+        """A plain Parquet folder that holds the whole table, which is compacted if need be."""
+        commit = self._current()
+        if len(commit.parts) != 1 or (commit.inherits and self._inherited is not None):
+            self.compact()
+        (part,) = self._current().parts
+        return self._at(part.folder).absolute()
+
+    def stored_folders(self) -> list[str]:
+        """The folders of rows of every version that is still there, the current one included."""
+        names = StoragePath(self.spark, self.path).child_names()
+        return [f"{self.path}/{name}" for name in sorted(names) if name != "_commits"]
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced versions and failed writes, which new reads no longer need."""
-        base, added = self._current_commits()
-        needed = {commit.folder for commit in (base, *added) if commit} | {"_commits"}
-        folders = set(StoragePath(self.spark, self.path).child_names())
-        return [f"{self.path}/{folder}" for folder in sorted(folders - needed)]
-
-    def _commits(self) -> list[Commit]:
-        names = StoragePath(self.spark, f"{self.path}/_commits").child_names()
-        return sorted(map(Commit.of_folder, names))
-
-    def _current_commits(self) -> tuple[Commit | None, list[Commit]]:
-        """The last commit that reset the table, and the last attempt of each load since then."""
-        commits = self._commits()
-        base = max((commit for commit in commits if commit.kind != "add"), default=None)
-        since = base.number if base else 0
-        added = {each.load: each for each in commits if each.kind == "add" and each.number >= since}
-        return base, sorted(added.values())
-
-    def _latest_rows(self, added: list[Commit]) -> DataFrame:
-        if not self.key or len(added) == 1:
-            return self._scan(added)
-        # A key occurs at most once per commit, so no partition of this window is hot.
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_commit"))
-        ranked = self._scan(added, numbered=True).withColumn(
-            "_age", F.row_number().over(newest_first)
-        )
-        return ranked.where("_age = 1").drop("_age", "_commit")
-
-    def _scan(self, commits: list[Commit], numbered: bool = False) -> DataFrame:
-        reader = self.spark.read
-        if self._schema:
-            schema = StructType(list(self._schema.fields))
-            reader = reader.schema(schema.add("_commit", "integer") if numbered else schema)
-        rows = reader.parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
-        return rows if numbered else rows.drop("_commit")
-
-    def _next_commit(self, kind: str, load: str | None = None) -> Commit:
-        attempt = uuid.uuid4().hex[:12]
-        return Commit(self.version() + 1, kind, attempt, load or attempt)
+        needed = {f"{self.path}/{part.folder}" for part in self._current().parts}
+        return [folder for folder in self.stored_folders() if folder not in needed]
+
+    def free_replaced(self) -> list[str]:
+        """Remove the unused folders that this run wrote, and return those left by earlier runs."""
+        return [folder for folder in self.unused_folders() if not remove_own(self.spark, folder)]
+
+    def _at(self, relative: str) -> StoragePath:
+        return StoragePath(self.spark, f"{self.path}/{relative}")
+
+    def _marker(self, number: int) -> StoragePath:
+        return self._at(f"_commits/{number:08d}")
+
+    def _current(self) -> Commit:
+        """The last commit. Markers are numbered without gaps, so a few probes find it."""
+        known, ahead = self._known.number, 1
+        while self._marker(known + ahead).exists():
+            ahead *= 2
+        if ahead > 1:
+            numbers = range(known + ahead // 2, known + ahead)
+            first_free = bisect_left(numbers, True, 1, key=lambda n: not self._marker(n).exists())
+            commit = Commit(**json.loads(self._marker(numbers[first_free - 1]).read_text()))
+            self._known = commit._replace(parts=[Part(*part) for part in commit.parts])
+        return self._known
+
+    def _next(self, load: str | None, **changes) -> Commit:
+        current = self._current()
+        return current._replace(number=current.number + 1, load=load, **changes)
 
     def _publish(self, commit: Commit) -> None:
-        StoragePath(self.spark, f"{self.path}/_commits/{commit.folder}").touch()
+        # Only the last marker is read, so the name of its load is noted before it is outdated.
+        previous = self._known.load
+        if previous and not (note := self._at(f"_commits/load-{previous}")).exists():
+            note.write_text()
+        self._marker(commit.number).write_text(json.dumps(commit._asdict()))
+        self._known = commit
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> list[Part]:
+        path = own_folder(self.path, f"{self.version() + 1:08d}")
+        rows.write.partitionBy(*partition_by).parquet(path)
+        return [Part(path.rpartition("/")[2])]
+
+    def _write_part(self, commit: Commit, rows: DataFrame, retiring: DataFrame | None) -> Part:
+        (part,) = self._write(rows, commit.partition_by)
+        if retiring is None:
+            return part
+        retiring.write.parquet(f"{self.path}/{part.folder}/_retired/keys")
+        return part._replace(retires=retiring.columns)
+
+    def _folded(self, commit: Commit, parts: list[Part], limit: int) -> list[Part]:
+        """Fewer parts than `limit`. One is rewritten only once the newer ones are half its size."""
+        if len(parts) < limit:
+            return parts
+        sizes = [self._at(part.folder).byte_size() for part in parts]
+        first = limit - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        retired = [self._retired(part) for part in parts[first:] if part.retires]
+        retiring = union_all(retired).distinct() if retired else None
+        folded = self._write_part(commit, self._merged(commit, parts[first:]), retiring)
+        return [*parts[:first], folded]
+
+    def _merged(
+        self, commit: Commit, parts: Sequence[Part], rows: DataFrame | None = None
+    ) -> DataFrame | None:
+        """`rows` with each of the parts applied in turn."""
+        for part in parts:
+            added = self._scan(commit, [part])
+            if rows is None:
+                rows = added
+                continue
+            if part.retires:
+                rows = without(rows, self._retired(part), part.retires)
+            if self.key:
+                rows = without(rows, added, self.key)
+            rows = rows.unionByName(added, allowMissingColumns=True)
+        return rows
+
+    def _retired(self, part: Part) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/{part.folder}/_retired/keys")
+
+    def _scan(self, commit: Commit, parts: Sequence[Part]) -> DataFrame:
+        if not parts:
+            return self._no_rows(commit)
+        schema = StructType.fromJson(commit.schema)
+        folders = (f"{self.path}/{part.folder}" for part in parts)
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        return rows.select(*schema.names) if commit.partition_by else rows
+
+    def _no_rows(self, commit: Commit) -> DataFrame:
+        schema = StructType.fromJson(commit.schema).toDDL() if commit.schema else self._declared
+        if schema is None:
+            raise MissingTableError(f"No table at {self.path}")
+        return literal_rows(self.spark, [], schema)

@@ -4,8 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.datasets import SCHEMAS, USER_DAY
+from stridelake.datasets import SCHEMAS, STREAMED_SCHEMAS, USER_DAY
 from stridelake.sources.paths import StoragePath
+from stridelake.sources.sliced_tables import SlicedTable
 from stridelake.sources.tables import Table
 
 # The tables that are upserted, by key. All others are replaced or appended to.
@@ -20,6 +21,16 @@ KEYS = {
     "deviation_alerts": USER_DAY,
     "baseline_state": ("user_id",),
     "hourly_quality": ("window_start",),
+    "watched_drops": ("file_name",),
+}
+
+# The tables of which a write touches only some slices, and the column that names those.
+SLICED_BY = {
+    "user_day_totals": "activity_date",
+    "latest_activity": "activity_date",
+    "distinct_activity": "activity_date",
+    "deviation_alerts": "activity_date",
+    "other_files": "table_name",
 }
 
 
@@ -40,13 +51,12 @@ class Warehouse:
 
     def __getitem__(self, name: str) -> Table:
         if name not in self._tables:
-            self._tables[name] = Table(
-                self.spark,
-                f"{self.root}/{name}",
-                KEYS.get(name, ()),
-                SCHEMAS.get(name),
-                self._inherited.get(name),
-            )
+            path, key = f"{self.root}/{name}", KEYS.get(name, ())
+            schema = SCHEMAS.get(name) or STREAMED_SCHEMAS.get(name)
+            if name in SLICED_BY:
+                self._tables[name] = SlicedTable(self.spark, path, SLICED_BY[name], key, schema)
+            else:
+                self._tables[name] = Table(self.spark, path, key, schema, self._inherited.get(name))
         return self._tables[name]
 
     def names(self) -> list[str]:
@@ -54,6 +64,18 @@ class Warehouse:
         folders = StoragePath(self.spark, self.root).child_names()
         return sorted(name for name in {*folders, *self._inherited} if self[name].exists())
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and dropped versions of all tables."""
+        tables = map(self.__getitem__, sorted(StoragePath(self.spark, self.root).child_names()))
+        return [folder for table in tables if table.version() for folder in table.unused_folders()]
+
+    def free_replaced(self, *names: str) -> list[str]:
+        """Remove the replaced versions that this run wrote of the named tables.
+
+        Returns the unused folders that earlier runs left, which are never removed from here.
+        """
+        return [folder for name in names for folder in self[name].free_replaced()]
+
     def reopened(self) -> "Warehouse":
         """The warehouse as a new process would find it, knowing only what is stored."""
         return Warehouse(self.spark, self.root, self._inherited)

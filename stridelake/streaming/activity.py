@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stridelake.analytics.cohort import IS_LOW, MIN_BASELINE_DAYS, RATIO
 from stridelake.datasets import USER_DAY
 from stridelake.models.daily import stacked_records
-from stridelake.models.incremental import merge_totals, on_dates_of, refresh_baselines
+from stridelake.models.incremental import merge_totals, refresh_baselines
 from stridelake.models.volume import daily_row_counts, volume_anomalies
 from stridelake.operators.joins import without
 from stridelake.quality.diagnostics import ROW_FAULTS, fault_counts
@@ -26,7 +26,8 @@ def maintain_totals(
     every user-day for ever, since no watermark may let one go.
     """
     records = stacked_records(activity, sleep)
-    return start(records, warehouse, "totals", partial(merge_totals, warehouse), every=every)
+    merge = partial(merge_totals, warehouse)
+    return start(records, warehouse, "totals", ["user_day_totals"], merge, every=every)
 
 
 def maintain_baselines(
@@ -34,7 +35,8 @@ def maintain_baselines(
 ) -> StreamingQuery:
     """Keep `baseline_state` current, revising a baseline when an earlier day arrives late."""
     steps = activity.select(*USER_DAY, "total_steps")
-    return start(steps, warehouse, "baselines", partial(refresh_baselines, warehouse), every=every)
+    refresh = partial(refresh_baselines, warehouse)
+    return start(steps, warehouse, "baselines", ["baseline_state"], refresh, every=every)
 
 
 def maintain_volume(
@@ -47,7 +49,8 @@ def maintain_volume(
 
     # Complete mode hands over one row per calendar day.
     counts = daily_row_counts(activity, "activity_date")
-    return start(counts, warehouse, "volume", reflag, "complete", every)
+    writes = ["mart_data_volume_anomaly"]
+    return start(counts, warehouse, "volume", writes, reflag, "complete", every)
 
 
 def maintain_hourly_quality(
@@ -58,7 +61,8 @@ def maintain_hourly_quality(
     hours = activity.groupBy(F.window("landed_at", "1 hour").start.alias("window_start")).agg(
         *fault_counts(), F.expr(f"count_if({any_fault}) AS bad_rows")
     )
-    return start(hours, warehouse, "quality", warehouse["hourly_quality"].add, "update", every)
+    upsert = warehouse["hourly_quality"].add
+    return start(hours, warehouse, "quality", ["hourly_quality"], upsert, "update", every)
 
 
 def drop_resent_rows(
@@ -74,10 +78,10 @@ def drop_resent_rows(
     def append_new(batch: DataFrame, _: str) -> None:
         rows = batch.distinct()
         if table.exists():
-            rows = without(rows, on_dates_of(batch, table.read()), rows.columns)
+            rows = without(rows, table.beside(batch), rows.columns)
         table.add(rows)
 
-    return start(activity, warehouse, "distinct", append_new, every=every)
+    return start(activity, warehouse, "distinct", ["distinct_activity"], append_new, every=every)
 
 
 def raise_alerts(
@@ -101,10 +105,10 @@ def raise_alerts(
             .select(*USER_DAY, "total_steps", "baseline_steps", RATIO)
         )
         if alerts.exists():
-            known = on_dates_of(batch, alerts.read()).selectExpr(*USER_DAY, "total_steps AS known")
+            known = alerts.beside(batch).selectExpr(*USER_DAY, "total_steps AS known")
             compared = raised.join(known, list(USER_DAY), "left")
             raised = compared.where("known IS NULL OR total_steps < known").drop("known")
         alerts.add(raised)
 
     steps = activity.select(*USER_DAY, "total_steps")
-    return start(steps, warehouse, "alerts", alert, every=every)
+    return start(steps, warehouse, "alerts", ["deviation_alerts"], alert, every=every)

@@ -1,26 +1,60 @@
 """Streams over the system's own traffic: arriving files and the step log."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from stridelake.datasets import DATASETS
 from stridelake.ingest.direct import load_files
-from stridelake.operators.joins import matching
+from stridelake.operators.joins import matching, without
 from stridelake.runs.step_log import run_states, step_events, step_states
+from stridelake.session import pin
+from stridelake.sources.folders import (
+    list_drop_folder,
+    open_drops,
+    require_drop_folder,
+    spread_listing,
+)
 from stridelake.sources.warehouse import Warehouse
 from stridelake.streaming.sink import start
 
+LANDED = (*(dataset.table for dataset in DATASETS), "ingest_report", "ingest_manifest")
+
 
 def land_drops(files: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each arriving activity or sleep file to landing, unless the manifest holds it.
 
-    A replayed batch either finds its files recorded and skips them, or takes the place of the
-    rows that it had stored without recording them.
+    A replayed batch first records the files whose rows it had stored, and then skips them.
     """
 
     def load(batch: DataFrame, _: str) -> None:
-        load_files(batch, warehouse, mode="append", use_manifest=True, datasets_only=True)
+        _append_unrecorded(batch, warehouse)
+
+    return start(files, warehouse, "drops", LANDED, load, every=every)
+
+
+def watch_folder(folder: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Land the files of a real drop folder as `land_drops` does, whenever they appear or change.
 
-    return start(files, warehouse, "drops", load, every=every)
+    Spark's file stream hides names that start with `_` or `.`, and never offers an edited file
+    again. So each trigger lists the folder, and opens the files whose size or time is new.
+    """
+    spark, watched = warehouse.spark, warehouse["watched_drops"]
+    require_drop_folder(spark, folder)
+
+    def poll(*_) -> None:
+        listing = list_drop_folder(spark, folder)
+        if watched.exists():
+            listing = pin(without(listing, watched.read(), listing.columns))
+        if not listing.isEmpty():
+            _append_unrecorded(open_drops(spread_listing(listing, "file_name"), folder), warehouse)
+            watched.add(listing)
+
+    # The stream is only a clock and has nothing to resume, so each start is a new one.
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    name, writes = f"watch_{uuid.uuid4().hex}", [*LANDED, "watched_drops"]
+    return start(ticks, warehouse, name, writes, poll, every=every)
 
 
 def follow_runs(log: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -32,4 +66,9 @@ def follow_runs(log: DataFrame, warehouse: Warehouse, every: str | None = None)
         of_those_runs = matching(steps.read(), touched, ["run_id"])
         warehouse["run_status"].add(run_states(of_those_runs), load)
 
-    return start(step_states(step_events(log)), warehouse, "runs", update, "update", every)
+    states = step_states(step_events(log))
+    return start(states, warehouse, "runs", ["run_steps", "run_status"], update, "update", every)
+
+
+def _append_unrecorded(files: DataFrame, warehouse: Warehouse) -> None:
+    load_files(files, warehouse, mode="append", use_manifest=True, datasets_only=True)

@@ -5,11 +5,12 @@ writes in a way that makes such a replay harmless. No stream has a watermark, be
 sync months late and no row may be dropped for it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from stridelake.session import short_lived_pins
 from stridelake.sources.warehouse import Warehouse
 
 
@@ -17,6 +18,7 @@ def start(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
+    writes: Sequence[str],
     handle: Callable[[DataFrame, str], object],
     output_mode: str = "append",
     every: str | None = None,
@@ -24,11 +26,14 @@ def start(
     """Call `handle` with each batch and a load name that is stable across restarts.
 
     With `every`, such as '1 minute', the query runs until it is stopped. Otherwise it takes what
-    has arrived so far and ends, which suits a scheduler.
+    has arrived so far and ends, which suits a scheduler. After each batch its intermediate results
+    are removed, and so are the versions that this run has replaced of the tables that it `writes`.
     """
 
     def handle_batch(batch: DataFrame, number: int) -> None:
-        handle(batch, f"{name}_{number}")
+        with short_lived_pins(warehouse.spark):
+            handle(batch, f"{name}_{number}")
+        warehouse.free_replaced(*writes)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -64,13 +64,20 @@ def lake(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def small_snapshot():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_snapshot():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def small_snapshot(data_folder):
+    return str(data_folder / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_snapshot(data_folder):
+    return str(data_folder / "sf0.01")
 
 
 @pytest.fixture(scope="session")

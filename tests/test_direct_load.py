@@ -4,6 +4,7 @@ import pytest
 
 from stridelake.ingest import direct
 from stridelake.ingest.landing import read_landed
+from stridelake.models import adhoc
 from tests.comparing import rows_of
 from tests.samples import drop_files, march, sleep_csv
 
@@ -35,7 +36,10 @@ def test_a_replacement_keeps_the_rows_of_skipped_files(load):
     assert load({"a": 1, "b": 3}, use_manifest=True) == [1, 3]
 
 
-def test_a_stop_before_the_manifest_is_written_doubles_nothing(load, monkeypatch, warehouse):
+@pytest.mark.parametrize("compacted", [(), ("ingest_manifest", "ingest_report", "sleep")])
+def test_a_stop_before_the_manifest_is_written_doubles_nothing(
+    load, monkeypatch, warehouse, compacted
+):
     def stop(report):
         raise InterruptedError
 
@@ -45,6 +49,8 @@ def test_a_stop_before_the_manifest_is_written_doubles_nothing(load, monkeypatch
         patch.setattr(direct, "manifest_rows", stop)
         load({"a": 1, "b": 2}, **options)
     assert rows_of(warehouse["ingest_manifest"].read(), "source_filename") == [("sleep_a.csv",)]
+    for name in compacted:
+        warehouse[name].compact()
     assert load({"a": 1, "b": 2}, **options) == [1, 2]
     assert load({"a": 1, "b": 2}, **options) == [1, 2]
 
@@ -60,6 +66,22 @@ def test_other_files_land_in_tables_named_after_them(spark, warehouse):
         direct.ingest(drop_files(spark, {"Weight.csv": "Kg\n72\n"}), warehouse, mode="fail")
 
 
+def test_each_other_table_answers_sql_and_is_replaced_on_its_own(spark, warehouse):
+    bodies = {"Heart Rate.csv": "Id,Value,Id\n1,60,2\n", "weight.csv": "Kg,Day\n"}
+    direct.ingest(drop_files(spark, bodies), warehouse)
+    rates, weights = (adhoc.query(warehouse, f"FROM {name}") for name in ("heart_rate", "WEIGHT"))
+    assert (rates.columns, rows_of(rates)) == (["Id", "Value"], [("1", "60")])
+    assert (weights.columns, rows_of(weights)) == (["Kg", "Day"], [])
+
+    later = drop_files(spark, {"weight.csv": "Kg\n72\n"})
+    with pytest.raises(direct.TableExistsError, match="weight"):
+        direct.ingest(later, warehouse, mode="fail")
+    for mode in ("replace", "append"):
+        direct.ingest(later, warehouse, mode=mode)
+    assert rows_of(read_landed(warehouse, "weight")) == [("72",), ("72",)]
+    assert read_landed(warehouse, "heart_rate").inputFiles() == rates.inputFiles()
+
+
 def test_a_folder_without_csv_files_is_an_error(spark, warehouse):
     with pytest.raises(FileNotFoundError):
         direct.ingest(drop_files(spark, {"sleep.CSV": "Id\n1\n"}), warehouse)

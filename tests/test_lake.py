@@ -4,12 +4,16 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from stridelake.datasets import ACTIVITY, SLEEP
-from stridelake.ingest import audits, lake_load, upload
-from stridelake.ingest.detection import detect, summarize, write_names
+from stridelake.ingest import audits, direct, lake_load, upload
+from stridelake.ingest.detection import detect, states, summarize, write_names
+from stridelake.ingest.erasure import erase_from_lake, erase_users
+from stridelake.ingest.restore import restore
 from stridelake.jobs.lake import detect_summary, upload_manifest_upsert
 from stridelake.plans.drills import resume_upload
+from stridelake.session import literal_rows
 from stridelake.sources.folders import read_drop_folder
 from stridelake.sources.lake import Lake
 from tests.comparing import rows_of
@@ -170,3 +174,79 @@ def test_an_incremental_reload_fetches_no_file_twice(drop, lake, warehouse, monk
     Path(lake.root, SLEEP_KEY).unlink()
     lake_load.reload_landing(lake, warehouse, [SLEEP], incremental=True)
     assert rows_of(warehouse[SLEEP.table].read(), "source_file") == [(SLEEP_KEY,)]
+
+
+def test_an_incremental_reload_writes_only_the_rows_of_what_changed(drop, lake, warehouse):
+    def reload(bodies: dict[str, str]) -> set[str]:
+        run_upload(drop(bodies), lake, warehouse)
+        lake_load.reload_landing(lake, warehouse, [SLEEP], incremental=True)
+        return set(warehouse[SLEEP.table].stored_folders())
+
+    before = reload({"sleep_1.csv": SLEEP_FILE, "sleep_2.csv": SLEEP_FILE})
+    after = reload({"sleep_2.csv": SLEEP_FILE.replace("420", "421")})
+    written = warehouse.spark.read.parquet(*after - before)
+    assert rows_of(written, "totalminutesasleep") == [("421",)] and reload({}) == after
+    assert rows_of(warehouse[SLEEP.table].read(), "totalminutesasleep") == [("420",), ("421",)]
+
+
+def test_an_upload_asks_and_fetches_only_for_new_files(drop, lake, warehouse, tmp_path):
+    run_upload(drop(DROPS), lake, warehouse)
+    # This tag is broken on purpose, so that asking for it would show as an error.
+    Path(lake.root, "_tags", SLEEP_KEY).write_text("{")
+    files = drop({"sleep_new.csv": SLEEP_FILE})
+    found = detect(files, lake, warehouse)
+    assert found.where("lookup_error IS NOT NULL").isEmpty()
+
+    # The file is still listed, so an attempt to open it again would fail the upload.
+    (tmp_path / "my drops" / "_sleep.csv").unlink()
+    stored = upload.upload(files, found, lake, warehouse)
+    assert rows_of(stored, "source_filename") == [("sleep_new.csv",)]
+
+
+def test_detection_goes_on_past_an_unreadable_drop_and_a_failed_request(
+    drop, lake, warehouse, tmp_path
+):
+    files = drop(DROPS)
+    upload.store_pending(files, detect(files, lake, warehouse), lake)
+    # This tag is broken on purpose.
+    Path(lake.root, "_tags", ACTIVITY_KEY).write_text("{")
+    (tmp_path / "my drops" / "_sleep.csv").unlink()
+
+    def states_for(target: str, lake: Lake | None) -> list[str]:
+        found = states(detect(files, lake, warehouse, targets=[target]), target)
+        return [state for _, state in rows_of(found, "file_name", "state")]
+
+    assert states_for("reload", None) == ["pending", "unreadable", "pending"]
+    assert states_for("upload", lake) == ["pending", "unreadable", "no_date"]
+    recorded = warehouse["detection"].read()
+    failed, vanished, _ = rows_of(recorded, "file_name", "error", "lookup_error")
+    assert failed[2] and vanished[1].startswith("unreadable: ")
+    with pytest.raises(SparkRuntimeException, match="_sleep.csv"):
+        direct.ingest(files, warehouse)
+
+
+def test_lost_and_damaged_objects_are_restored_once(drop, lake, warehouse):
+    files = drop(DROPS)
+    run_upload(files, lake, warehouse)
+    Path(lake.root, ACTIVITY_KEY).unlink()
+    Path(lake.root, SLEEP_KEY).write_text(SLEEP_FILE[:20])
+    manifest = warehouse["upload_manifest"].read()
+    faults = rows_of(restore(files, lake, manifest), "object_key", "fault", "restored")
+    assert faults == [(ACTIVITY_KEY, "lost", True), (SLEEP_KEY, "damaged", True)]
+    assert Path(lake.root, ACTIVITY_KEY).read_bytes() == ACTIVITY_FILE.encode()
+    assert restore(files, lake, manifest).isEmpty()
+
+
+def test_an_erasure_removes_only_the_users_lines_and_leaves_no_copy(spark, drop, lake, warehouse):
+    kept = '\ufeff \r\nActivityDate,"Id"\r\n\n3/4/2025,70\r\n3/4/2025,\n'
+    body = kept.replace("\n\n", '\n3/4/2025," 7 "\r\n\n') + "3/5/2025,8\n3/6/2025,+07.4"
+    run_upload(drop({"daily_activity.csv": body}), lake, warehouse)
+    lake_load.reload_landing(lake, warehouse)
+    users = literal_rows(spark, [(7,), (8,), (8,), (None,)], "user_id bigint")
+
+    report = erase_users(users, lake, warehouse).drop("object_key")
+    assert rows_of(report) == [("rewritten", 3, 2, sha256(kept), len(kept.encode()))]
+    assert rows_of(lake.objects(), "body", "sha256_meta") == [(kept, sha256(kept))]
+    assert rows_of(warehouse["user_daily_activity"].read(), "user_id") == [(None,), (70,)]
+    assert warehouse[ACTIVITY.table].unused_folders() == []
+    assert rows_of(erase_from_lake(users, lake), "state") == [("clean",)]

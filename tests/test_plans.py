@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from stridelake.analytics.cohort import latest_kpi
 from stridelake.ingest.detection import detect
-from stridelake.jobs import cohorts, drops, inputs, marts, users
+from stridelake.jobs import cohorts, drops, inputs, lake, marts, users
 from stridelake.operators.quantiles import exact_quantiles
 from stridelake.sources.lake import Lake
 from stridelake.sources.snapshot import Snapshot
@@ -63,3 +63,15 @@ def test_detection_reads_no_lake_body(spark, odd_snapshot, warehouse, tmp_path):
     trapped = tables["lake_objects"].withColumn("body", F.expr("STRING(raise_error(object_key))"))
     found = detect(tables["drop_files"], Lake(spark, str(tmp_path / "lake"), trapped), warehouse)
     assert not found.where("upload_state = 'repair'").isEmpty()
+
+
+def test_locating_files_shuffles_no_text(spark, odd_snapshot):
+    plan = final_plan(lake.lake_object_keys(spark, odd_snapshot))
+    _, below_shuffle = plan.split("Exchange ")
+    assert "partial_min" in below_shuffle
+
+
+def test_the_latest_figures_store_nothing_but_the_baselines(spark, odd_snapshot):
+    files = cohorts.cohort_latest_kpi(spark, odd_snapshot).inputFiles()
+    (stored,) = {name.rpartition("/")[0] for name in files if "raw_activity" not in name}
+    assert "activity_date" not in spark.read.parquet(stored).columns

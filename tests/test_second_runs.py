@@ -30,7 +30,16 @@ def test_a_second_merge_keeps_every_row(twice, job):
 
 
 @pytest.mark.parametrize(
-    "job", [drops.direct_ingest_reload, lake.lake_compaction, marts.activity_upsert_latest]
+    "job",
+    [
+        drops.direct_ingest_reload,
+        drops.unclassed_file_tables,
+        lake.detect_summary,
+        lake.lake_compaction,
+        lake.lake_load_incremental,
+        marts.activity_upsert_latest,
+        marts.warehouse_republish,
+    ],
 )
 def test_a_second_load_leaves_the_same_tables(twice, job):
     assert_same_rows(*twice(job))

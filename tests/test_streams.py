@@ -1,13 +1,16 @@
 """Streams give the batch result whatever the batches, their order, or a crash in between."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stridelake.datasets import SCHEMAS
 from stridelake.jobs import all_jobs
-from stridelake.sources.folders import stream_drop_folder
+from stridelake.session import PINNED_FOLDER, shared_folder
 from stridelake.sources.snapshot import STATE_SETTING
 from stridelake.sources.tables import Table
-from stridelake.streaming.operations import land_drops
+from stridelake.streaming.operations import watch_folder
 from tests.comparing import assert_same_rows, expected, rows_of
 from tests.samples import march, sleep_csv, write_files
 
@@ -45,9 +48,34 @@ def test_a_replayed_batch_loses_and_doubles_nothing(
     assert_same_rows(job(spark, odd_snapshot), expected(name, odd_snapshot))
 
 
-def test_files_that_appear_in_a_real_folder_land_once(spark, warehouse, tmp_path):
-    names = ["sleep 1+1 é 5%.csv", "sleep_2.csv"]
-    for name in names:
-        folder = write_files(tmp_path / "drops", {name: sleep_csv((1, march(1), 420))})
-        land_drops(stream_drop_folder(spark, folder), warehouse.reopened()).awaitTermination()
-    assert rows_of(warehouse["sleep"].read(), "source_file") == [(name,) for name in names]
+@pytest.mark.parametrize("name", CRASH_AFTER)
+def test_a_stream_has_no_rows_until_something_arrives(spark, empty_snapshot, tmp_path, name):
+    for table in SCHEMAS:
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert_same_rows(all_jobs()[name](spark, str(tmp_path)), expected(name, empty_snapshot))
+
+
+def test_a_stream_frees_what_each_batch_leaves_behind(
+    spark, odd_snapshot, warehouse, tmp_path, configure, monkeypatch
+):
+    pins = Path(shared_folder(spark).removeprefix("file:"), "stridelake", PINNED_FOLDER)
+    before = set(pins.glob("*"))
+    configure(STATE_SETTING, tmp_path)
+    monkeypatch.setattr("stridelake.sources.snapshot.STREAMED_BYTES_PER_BATCH", 1)
+    all_jobs()["stream_daily_user_summary"](spark, odd_snapshot)
+    assert warehouse["user_day_totals"].version() > 1
+    assert set(pins.glob("*")) == before and warehouse.unused_folders() == []
+
+
+def test_files_that_appear_or_change_in_a_real_folder_land_once(warehouse, tmp_path):
+    def watch(minutes: dict[str, int]) -> list[tuple]:
+        bodies = {name: sleep_csv((1, march(1), value)) for name, value in minutes.items()}
+        folder = write_files(tmp_path / "drops", bodies)
+        watch_folder(folder, warehouse.reopened()).awaitTermination()
+        landed = warehouse["sleep"].read()
+        return rows_of(landed.selectExpr("INT(totalminutesasleep)", "source_file"))
+
+    names = ["sleep 1+1 é 5%.csv", "_sleep.csv", ".sleep.csv"]
+    assert watch({names[0]: 0}) == [(0, names[0])]
+    assert watch({name: number for number, name in enumerate(names)}) == list(enumerate(names))
+    assert watch({"_sleep.csv": 3}) == watch({}) == [*enumerate(names), (3, "_sleep.csv")]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from stridelake.session import literal_rows, pin, shared_folder
-from stridelake.sources.tables import MissingTableError, Table
+from stridelake.sources.tables import MAX_MERGED_PARTS, MissingTableError, Table
 from tests.comparing import rows_of
 
 
@@ -70,6 +70,42 @@ def test_a_retried_load_takes_the_place_of_its_first_attempt(open_table, pairs):
     assert open_table().has_load("2025-03-04") and not open_table().has_load("tuesday")
 
 
+def test_a_read_merges_no_more_parts_after_many_upserts_than_after_a_few(open_table, pairs):
+    wanted = {}
+    for number in range(20):
+        wanted |= (latest := {number % 7: str(number), 100 + number: "new"})
+        open_table(key=["k"]).add(pairs(*latest.items()), f"load{number}")
+        folders = {Path(name).parent for name in open_table(key=["k"]).read().inputFiles()}
+        assert len(folders) <= MAX_MERGED_PARTS
+    open_table(key=["k"]).add(pairs((0, "a very late retry")), "load0")
+    assert dict(rows_of(open_table(key=["k"]).read())) == wanted
+
+
+def test_retired_rows_stay_gone_when_parts_are_folded(open_table, pairs):
+    options = {"inherited": pairs(*((number, "old") for number in range(8)), (0, "old"))}
+    for number in range(6):
+        retiring = pairs((number, None), (number - 2, None)).select("k")
+        open_table(**options).add(pairs((number, "new")), retiring=retiring)
+    assert rows_of(open_table(**options).read()) == [(4, "new"), (5, "new"), (6, "old"), (7, "old")]
+
+
+def test_compaction_keeps_the_partitioning(open_table, pairs):
+    open_table().replace(pairs((1, "a")), partition_by=["k"])
+    open_table().add(pairs((2, "b")))
+    compacted = open_table().compact()
+    assert rows_of(compacted) == [(1, "a"), (2, "b")]
+    assert {Path(name).parent.name for name in compacted.inputFiles()} == {"k=1", "k=2"}
+
+
+def test_only_unused_folders_of_this_run_are_freed(open_table, pairs, tmp_path):
+    of_another_run = tmp_path / "table" / "00000000-earlier"
+    of_another_run.mkdir(parents=True)
+    for value in "ab":
+        open_table().replace(pairs((1, value)))
+    assert open_table().free_replaced() == open_table().unused_folders() == [str(of_another_run)]
+    assert rows_of(open_table().read()) == [(1, "b")]
+
+
 def test_pinned_rows_lie_in_the_shared_folder(spark, pairs):
     files = [Path(name.removeprefix("file://")) for name in pin(pairs((1, "a"))).inputFiles()]
     folder = Path(shared_folder(spark).removeprefix("file:"))
