@@ -6,8 +6,10 @@ its 4,096 codewords. Decoding a word and its 23 neighbours gives one index or si
 - words one bit apart share an index even if the one of even weight uses only its own;
 - words two bits apart share the index of a word that lies between them.
 
-A fingerprint is cut into three segments, and a key joins the indices of two adjacent segments,
-the last being adjacent to the first. By the pigeonhole principle, some two have few enough errors.
+A fingerprint is cut into three segments, over which a few errors can only fall in a few ways. For
+each way there is a table whose keys join what is left in common: the bits of a segment without
+errors, and an index of one with at most two. For four errors that makes some 185 keys of 33 bits or
+more, and chance puts only a few hundred fingerprints under one even among tens of billions.
 """
 
 from itertools import combinations
@@ -22,15 +24,16 @@ GENERATOR = 0b1100_0111_0101
 # The lowest bit and the width of each segment.
 SEGMENTS = ((0, 21), (21, 21), (42, 22))
 
-# Per distance, the errors that keys must tolerate in a segment and in the next. For example, four
-# errors leave two segments with at most one each, unless they fall as none, two and two.
+# Per distance, the errors that a table tolerates in each segment; None leaves a segment out. Each
+# entry stands for its rotations too. For example, four errors either fall as one, one and two, or
+# spare a segment, and then the next has at most two or the one before it at most one.
 TOLERANCES = {
-    0: [(0, 0)],
-    1: [(0, 0)],
-    2: [(0, 1)],
-    3: [(1, 1)],
-    4: [(1, 1), (0, 2)],
-    5: [(2, 2)],
+    0: [(0, 0, None)],
+    1: [(0, 0, None)],
+    2: [(0, 1, None)],
+    3: [(1, 1, 1), (0, 1, None), (1, 0, None)],
+    4: [(1, 1, 2), (0, 2, None), (1, 0, None)],
+    5: [(1, 2, 2), (0, 2, None), (2, 0, None), (1, 1, None)],
 }
 
 NONE = -1
@@ -42,7 +45,8 @@ class GolayKeys:
     def __init__(self, max_distance: int):
         if max_distance not in TOLERANCES:
             raise ValueError(f"The distance must be from 0 to {max(TOLERANCES)} bits")
-        self._tolerances = TOLERANCES[max_distance]
+        rotations = (each[n:] + each[:n] for each in TOLERANCES[max_distance] for n in range(3))
+        self._tables = list(dict.fromkeys(rotations))
         self._corrections = _corrections()
 
     def indices(self, words: np.ndarray, tolerance: int) -> np.ndarray:
@@ -62,13 +66,16 @@ class GolayKeys:
         """All keys of the 64-bit fingerprints, and beside each key its fingerprint."""
         segments = [(fingerprints >> low) & (2**width - 1) for low, width in SEGMENTS]
         keys, owners = [], []
-        for first_tolerance, second_tolerance in self._tolerances:
-            for first, second in zip(segments, segments[1:] + segments[:1]):
-                high = self.indices(first, first_tolerance)
-                low = self.indices(second, second_tolerance)
-                row, i, j = np.nonzero((high != NONE)[:, :, None] & (low != NONE)[:, None, :])
-                keys.append((len(keys) << WORD_BITS | high[row, i]) << WORD_BITS | low[row, j])
-                owners.append(fingerprints[row])
+        for table, tolerances in enumerate(self._tables):
+            rows, joined = np.arange(len(fingerprints)), np.zeros_like(fingerprints)
+            for segment, tolerance in zip(segments, tolerances):
+                if tolerance is not None:
+                    indices = self.indices(segment, tolerance)[rows]
+                    at, which = np.nonzero(indices != NONE)
+                    width = WORD_BITS - CHECK_BITS if tolerance else WORD_BITS
+                    rows, joined = rows[at], joined[at] << width | indices[at, which]
+            keys.append(table << 2 * WORD_BITS | joined)
+            owners.append(fingerprints[rows])
         return np.concatenate(keys), np.concatenate(owners)
 
 

@@ -32,6 +32,7 @@ PART_SIZE = 2048
 # Crowded keys are found in a sample that holds about this many fingerprints of each part.
 SAMPLED_PER_PART = 32
 
+KEYED_ROWS_AT_ONCE = 2**10
 COMPARED_ROWS_AT_ONCE = 2**16
 
 
@@ -102,7 +103,9 @@ def spanning_links(
 
     def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch(list(golay.keys(batch[0].to_numpy())), ["key", "fingerprint"])
+            for first in range(0, len(batch), KEYED_ROWS_AT_ONCE):
+                prints = batch[0].slice(first, KEYED_ROWS_AT_ONCE).to_numpy()
+                yield pa.record_batch(list(golay.keys(prints)), ["key", "fingerprint"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for buckets, prints in _whole_buckets(batches):
@@ -112,7 +115,7 @@ def spanning_links(
     def keyed(rows: DataFrame) -> DataFrame:
         return rows.mapInArrow(add_keys, "key bigint, fingerprint bigint")
 
-    # Each fingerprint makes dozens of keys, so their few bytes must not set the number of tasks.
+    # Each fingerprint makes many keys, so their few bytes must not set the number of tasks.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct = fingerprints.select("fingerprint").distinct()
     spread = distinct.repartition(tasks, F.xxhash64("fingerprint"))

@@ -1,8 +1,9 @@
 """SimHash fingerprints and groups against their definition, compared pair by pair."""
 
+import math
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product, starmap
 
 import numpy as np
 import pytest
@@ -47,6 +48,23 @@ def test_a_word_has_the_indices_of_itself_and_of_its_neighbours():
         assert own == set(indices[:, 0]) and len(own) in (1, 6) and max(own) < 4096
 
 
+@pytest.mark.parametrize("distance", TOLERANCES)
+def test_some_table_tolerates_every_way_that_the_errors_can_fall(distance):
+    def tolerates(table: tuple, errors: tuple) -> bool:
+        return all(most is None or own <= most for own, most in zip(errors, table))
+
+    for errors in product(range(distance + 1), repeat=3):
+        rotations = [errors[n:] + errors[:n] for n in range(3)]
+        covered = any(starmap(tolerates, product(TOLERANCES[distance], rotations)))
+        assert covered or sum(errors) > distance
+
+
+def test_unrelated_fingerprints_hardly_ever_share_a_key():
+    keys, _ = GolayKeys(4).keys(np.random.default_rng(1).integers(-(2**63), 2**63, 20_000))
+    meetings = np.count_nonzero(np.diff(np.sort(keys)) == 0)
+    assert meetings / math.comb(20_000, 2) < 2.5e-6
+
+
 @pytest.mark.parametrize("distance", TOLERANCES)
 def test_fingerprints_within_the_distance_always_share_a_key(distance):
     chance, golay = random.Random(distance), GolayKeys(distance)
