@@ -16,7 +16,7 @@ SLICE_COLUMN = "by"
 class SlicedTable(Table):
     """A table with one slice for each value of the column `sliced_by`, which a `key` must include.
 
-    The driver holds the names of the slices, so they should be calendar days or names of tables.
+    Each marker lists all slices, so they should be calendar days or names of tables.
     """
 
     def __init__(
