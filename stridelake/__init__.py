@@ -1,3 +1,3 @@
 """Activity and sleep analytics on Spark, from CSV drops to checked marts and cohort trends."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -14,7 +14,7 @@ from stridelake.ingest.landing import OTHER_FILES, land, land_other
 from stridelake.operators.joins import look_up, matching, union_all
 from stridelake.session import pin, side_by_side
 from stridelake.sources import csv_text
-from stridelake.sources.folders import read_error, with_bodies
+from stridelake.sources.folders import read_error, unless_failed, with_bodies
 from stridelake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -139,7 +139,7 @@ def _with_targets(files: DataFrame, datasets_only: bool) -> DataFrame:
     """
     named = files.where(file_names.is_csv_drop()).select(
         "file_name",
-        F.coalesce("body", F.raise_error(read_error(files))).alias("body"),
+        unless_failed(F.col("body"), read_error(files)).alias("body"),
         file_names.landing_table().alias("table_name"),
         F.coalesce(file_names.dataset_table(), F.lit(OTHER_FILES)).alias("target"),
     )

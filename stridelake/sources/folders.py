@@ -81,7 +81,7 @@ def _places(uri: str, depth: int | None) -> list[tuple[str, bool]]:
     return places + [(folder, depth is not None) for folder in level]
 
 
-def fetched(spark: SparkSession, folder: str, path: str) -> Column:
+def fetched(spark: SparkSession, folder: str, path: str, missing_ok: bool = False) -> Column:
     """The `content` of the file at each relative `path`, or the `error` that reading it gave.
 
     A file is only opened for rows that pass the query's filters, and only if the column is used.
@@ -98,7 +98,8 @@ def fetched(spark: SparkSession, folder: str, path: str) -> Column:
                 with files.open_input_stream(f"{root}/{relative}", compression=None) as stream:
                     return stream.read(), None
             except (OSError, pa.ArrowInvalid) as error:
-                return None, str(error)
+                is_expected = missing_ok and isinstance(error, FileNotFoundError)
+                return None, None if is_expected else str(error)
 
         with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
             for paths in map(list, batches):
@@ -115,10 +116,14 @@ def fetched(spark: SparkSession, folder: str, path: str) -> Column:
     return fetch(path)
 
 
-def file_text(spark: SparkSession, folder: str, path: str) -> Column:
+def file_text(spark: SparkSession, folder: str, path: str, missing_ok: bool = False) -> Column:
     """The bytes of the file at each relative `path`, as a string. Any error is raised."""
-    file = fetched(spark, folder, path)
-    return F.coalesce(file["content"].cast("string"), F.raise_error(file["error"]))
+    file = fetched(spark, folder, path, missing_ok)
+    return unless_failed(file["content"].cast("string"), file["error"])
+
+
+def unless_failed(body: Column, error: Column) -> Column:
+    return F.when(error.isNull(), body).otherwise(F.raise_error(error))
 
 
 def require_drop_folder(spark: SparkSession, folder: str) -> None:
