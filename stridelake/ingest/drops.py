@@ -67,7 +67,7 @@ def locate(files: DataFrame, prefix: str = file_names.LAKE_PREFIX) -> DataFrame:
         "table_name",
         file_names.checksum().alias("checksum"),
         file_names.byte_size().alias("byte_size"),
-        unreadable(files).alias("error"),
+        unreadable(files).alias("fault"),
         "body",
     )
     date_at = _by_dataset(lambda dataset: csv_text.position_of(f"'{dataset.date.header}'"))
@@ -76,17 +76,17 @@ def locate(files: DataFrame, prefix: str = file_names.LAKE_PREFIX) -> DataFrame:
     spans = (
         lines.withColumn("date_text", csv_text.field_at("date_at"))
         .withColumn("date", date)
-        .groupBy("file_name", "table_name", "checksum", "byte_size", "error", "date_at")
+        .groupBy("file_name", "table_name", "checksum", "byte_size", "fault", "date_at")
         .agg(F.min("date").alias("partition_date"), F.max("date").alias("last_date"))
     )
     error = F.expr("""
-        CASE WHEN error IS NOT NULL THEN error
+        CASE WHEN fault IS NOT NULL THEN fault
              WHEN date_at IS NULL THEN 'no_header'
              WHEN date_at < 0 THEN 'missing_date_column'
              WHEN partition_date IS NULL THEN 'no_readable_date'
         END""")
     key = file_names.lake_key("file_name", "table_name", "partition_date", prefix)
-    return spans.withColumns({"object_key": key, "error": error}).drop("date_at")
+    return spans.withColumns({"object_key": key, "error": error}).drop("fault", "date_at")
 
 
 def _by_dataset(value_for) -> Column:
