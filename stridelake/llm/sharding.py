@@ -55,7 +55,7 @@ def write_shards(
     # One row per shard. Ranges that follow from it need no sampling pass over the texts.
     lengths = manifest.groupBy("shard").agg(F.sum("size").alias("shard_bytes"))
     shards = (lengths.agg(F.max("shard")).first()[0] or 0) + 1
-    parts = -(-int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // shards)
+    parts = -(-_tasks(docs) // shards)
     part = F.expr(f"shard * {parts} + INT(offset / shard_bytes * {parts})")
     (
         join_on_values(manifest.join(F.broadcast(lengths), "shard"), texts, IDENTITY)
@@ -67,6 +67,10 @@ def write_shards(
     )
 
 
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _measured(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     content = bytes_of(text_column)
     return docs.select(
@@ -92,7 +96,9 @@ def _with_prefix_sums(measured: DataFrame) -> DataFrame:
         "sum(bytes) OVER () AS all_bytes",
     )
     so_far = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.join(F.broadcast(offsets), "part").withColumns(
+    # Hashing the numbers of the ranges would give some tasks several and others none.
+    one_each = ranged.repartitionById(_tasks(ranged), "part")
+    return one_each.join(F.broadcast(offsets), "part").withColumns(
         {
             "rows_before": F.col("part_row") + F.count("*").over(so_far) - 1,
             "bytes_before": F.col("part_byte") + F.sum("size").over(so_far) - F.col("size"),
