@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.llm.pretokenizer import Pretokenizer, byte_characters
-from stridelake.llm.texts import WordCache, per_text
+from stridelake.llm.texts import WordCache, per_text, with_fields
 
 # Stands in the symbol list for a symbol that was merged away, and beyond both ends of the word.
 NO_SYMBOL = -1
@@ -143,3 +143,15 @@ def decode(rows: DataFrame, codec: BytePairCodec, ids_column: str = "token_ids")
                 yield codec.decode_lists(lists.slice(first, DECODED_ROWS_PER_SLICE))
 
     return rows.withColumn("decoded_text", concatenate(F.col(ids_column).cast("array<int>")))
+
+
+def round_trip(docs: DataFrame, codec: BytePairCodec, text_column: str = "text") -> DataFrame:
+    """The same as `decode` after `encode`, but with one Python process per task instead of two."""
+    cache, names = codec.word_cache(), ["token_ids", "decoded_text"]
+
+    def both_ways(texts: list[bytes]) -> pa.StructArray:
+        ids = codec.encode_texts(texts, cache)
+        return pa.StructArray.from_arrays([ids, codec.decode_lists(ids)], names)
+
+    both = per_text(both_ways, text_column, "token_ids array<int>, decoded_text string")
+    return with_fields(docs, both, names)

@@ -90,8 +90,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     codec = bpe.BytePairCodec.from_file(tokenizer_file(BPE_FILE))
-    coded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), codec), codec)
-    return coded.selectExpr(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), codec).selectExpr(
         "doc_id",
         "BIGINT(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.llm import gru
-from stridelake.llm.texts import per_text, text_of
+from stridelake.llm.texts import per_text, text_of, with_fields
 from stridelake.operators.joins import look_up
 from stridelake.session import pin
 
@@ -96,9 +96,7 @@ def identify_language(
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
     predicted = per_text(predict, text_column, "lang_pred string, score double")
-    return docs.withColumn("lang_pred", predicted).withColumns(
-        {name: F.col("lang_pred")[name] for name in ("lang_pred", "score")}
-    )
+    return with_fields(docs, predicted, ["lang_pred", "score"])
 
 
 def keep_languages(

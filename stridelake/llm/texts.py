@@ -1,6 +1,6 @@
 """Reading text columns the same way in every operator, and handing them to Python in slices."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import AnyStr
 
@@ -55,6 +55,12 @@ def per_text(compute: Callable[[list[bytes]], pa.Array], column: str, result_typ
     return on_slices.asNondeterministic()(bytes_of(column))
 
 
+def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
+    """Add the named fields of a struct as columns, computing it once and under no other name."""
+    fields = {name: F.col(names[0])[name] for name in names}
+    return rows.withColumn(names[0], struct).withColumns(fields)
+
+
 class WordCache(dict):
     """Remembers what `compute` makes of each short word, and starts afresh when it is full."""
 

@@ -14,9 +14,8 @@ import pyarrow as pa
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stridelake.llm.texts import WordCache, per_text
+from stridelake.llm.texts import WordCache, per_text, with_fields
 
 COUNTS = ("n_words", "n_tokens", "n_unknown")
 
@@ -133,5 +132,4 @@ def count_tokens(
         return pa.StructArray.from_arrays(list(totals), COUNTS)
 
     result_type = ", ".join(f"{name} bigint" for name in COUNTS)
-    counted = docs.withColumn("n_tokens", per_text(count_texts, text_column, result_type))
-    return counted.withColumns({name: F.col("n_tokens")[name] for name in COUNTS})
+    return with_fields(docs, per_text(count_texts, text_column, result_type), COUNTS)

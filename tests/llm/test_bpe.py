@@ -66,13 +66,18 @@ def test_the_job_gives_the_digests_of_the_library(spark, small_snapshot):
     assert rows_of(jobs.bpe_round_trip(spark, small_snapshot)) == wanted
 
 
-def test_odd_rows_make_the_round_trip_and_keep_their_columns(spark, lossless):
+def in_two_steps(docs, codec):
+    return bpe.decode(bpe.encode(docs, codec), codec)
+
+
+@pytest.mark.parametrize("round_trip", [bpe.round_trip, in_two_steps])
+def test_odd_rows_make_the_round_trip_and_keep_their_columns(spark, lossless, round_trip):
     rows = [(None, " x\n\ny "), (1, ""), (2, None), (3, "é😀"), (3, "é😀"), (4, prose(3, 300_000))]
     docs = with_clashing_columns(documents(spark, rows))
-    coded = bpe.decode(bpe.encode(docs, lossless), lossless)
+    coded = round_trip(docs, lossless)
     assert coded.columns == [*docs.columns, "decoded_text"]
     assert rows_of(coded, "doc_id", "decoded_text") == [(key, text or "") for key, text in rows]
-    assert bpe.decode(bpe.encode(docs.limit(0), lossless), lossless).collect() == []
+    assert round_trip(docs.limit(0), lossless).collect() == []
 
 
 def test_null_and_unknown_ids_are_skipped_and_broken_characters_marked(spark, lossless):
