@@ -45,7 +45,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with a digest of the text they decode to. A null text has no tokens."""
     codec = bpe.BytePairCodec.from_file(jobs.tokenizer_file(jobs.BPE_FILE))
-    return bpe.decode(bpe.encode(docs, codec), codec).selectExpr(
+    return bpe.round_trip(docs, codec).selectExpr(
         "doc_id",
         "lang",
         "source",
