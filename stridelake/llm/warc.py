@@ -143,18 +143,20 @@ def read_indexed(index: DataFrame, folder: str) -> DataFrame:
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
     """Give each revisit the `columns` of its response, and that response's id as `refers_to`.
 
-    All of these are null for a revisit whose response is not among the records.
+    All of these are null for a revisit whose response is not among the records. The records are
+    read more than once, so store them first if they are costly to get.
     """
-    is_revisit = F.col("record_type") == "revisit"
-    responses = records.where(~is_revisit).select(
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    responses, revisits = records.where(~is_revisit), records.where(is_revisit)
+    originals = responses.select(
         F.col("record_id").alias("refers_to_record"),
         F.struct("page_id", *columns).alias("refers_to"),
-    )
-    originals = responses.dropDuplicates(["refers_to_record"])
+    ).dropDuplicates(["refers_to_record"])
     original = F.col("refers_to")
-    filled = {name: F.when(is_revisit, original[name]).otherwise(F.col(name)) for name in columns}
-    resolved = look_up(records.drop("refers_to"), originals, ["refers_to_record"])
-    return resolved.withColumns({**filled, "refers_to": original["page_id"]})
+    resolved = look_up(revisits.drop("refers_to"), originals, ["refers_to_record"]).withColumns(
+        {**{name: original[name] for name in columns}, "refers_to": original["page_id"]}
+    )
+    return resolved.unionByName(responses.drop("refers_to"), allowMissingColumns=True)
 
 
 def _with_originals(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
