@@ -6,11 +6,12 @@
 3. Seeds join distinct passages to items, and each pair is scored by Smith-Waterman alignment.
 
 Rarity is not judged by how often an n-gram itself occurs, for then the items that leaked most
-would lose their seeds.
+would lose their seeds. Some seeds step over a word, as the spaced seeds of Ma et al.,
+"PatternHunter" (2002) do, and so survive edits that leave no unbroken n-gram.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,14 +32,16 @@ PASSAGES = (
     "seeds:array<bigint>,at:array<int>>>"
 )
 
+Shapes = Mapping[str, Sequence[int]]
+
 
 @dataclass(frozen=True)
 class Sensitivity:
     """What counts as a seed, and what as a copy.
 
-    An n-gram of `seed_words` is a seed if the product of its words' frequencies is at most
-    `max_chance`, or if the whole corpus would not be expected to hold it once. So is the rarest
-    n-gram within any `sure_words` words of an item, so that so many words in a row are always seen.
+    An n-gram of any of the `shapes` is a seed if the product of its words' frequencies is at most
+    `max_chance`, or if the whole corpus would not be expected to hold it once. So is the rarest run
+    of `seed_words` within any `sure_words` of an item, so that so many in a row are always seen.
 
     An alignment is a copy if it scores as much as `min_similarity` of the item would word for word.
     But it always takes `min_words` words' worth, or the whole item, and never over `enough_words`.
@@ -55,6 +58,16 @@ class Sensitivity:
         if not 1 <= self.seed_words <= self.sure_words:
             raise ValueError("A seed must have from one word to `sure_words`")
 
+    @property
+    def shapes(self) -> Shapes:
+        """A `run` of `seed_words`, and two runs of a word less that are `joined` or a word `apart`.
+
+        The last two hash alike, so they meet across a word that was replaced, added or left out.
+        """
+        n = self.seed_words
+        pairs = {"joined": range(2 * n - 2), "apart": [*range(n - 1), *range(n, 2 * n - 1)]}
+        return {"run": range(n), **(pairs if n > 1 else {})}
+
     def least_score(self, item_words: Column) -> Column:
         share = F.greatest(item_words * self.min_similarity, F.lit(self.min_words))
         return MATCH * F.least(share, item_words, F.lit(self.enough_words))
@@ -100,11 +113,11 @@ def _matches(
 ) -> DataFrame:
     reader = WordReader()
     corpus = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    named = pin(_read_items(items, reader, sensitivity.seed_words))
+    named = pin(_read_items(items, reader, sensitivity.shapes))
     distinct = named.drop("item_id").dropDuplicates(["item"])
     seeds = pin(_seeds(distinct, corpus, reader, sensitivity))
     longest = named.agg(F.max(F.size("item_words"))).first()[0] or 1
-    passages = pin(_passages(corpus, seeds, reader, sensitivity.seed_words, reach=2 * longest))
+    passages = pin(_passages(corpus, seeds, reader, sensitivity.shapes, reach=2 * longest))
     copies = pin(_aligned(passages, seeds, distinct, sensitivity))
 
     place = F.struct(
@@ -123,23 +136,22 @@ def _content_key(words: str) -> Column:
     return F.concat_ws(":", F.hex(F.xxhash64(words)), F.hex(F.hash(words)))
 
 
-def _read_items(items: DataFrame, reader: WordReader, n: int) -> DataFrame:
-    """Each `item_id` with its `item_words`, their `ngrams`, and `item`, a key of those words."""
+def _read_items(items: DataFrame, reader: WordReader, shapes: Shapes) -> DataFrame:
+    """Each `item_id` with its `item_words`, a key of them as `item`, and their n-grams by shape."""
+    names = ["item_words", *shapes]
 
     def read(texts: list[bytes]) -> pa.StructArray:
         words = reader.read(texts)
-        firsts, ngrams = words.ngrams(n)
-        lists = [
-            pa.ListArray.from_arrays(words.offsets, words.hashes),
-            pa.ListArray.from_arrays(np.searchsorted(firsts, words.offsets), ngrams),
-        ]
-        return pa.StructArray.from_arrays(lists, ["item_words", "ngrams"])
-
-    parsed = per_text(read, "text", "item_words array<bigint>, ngrams array<bigint>")
+        lists = [pa.ListArray.from_arrays(words.offsets, words.hashes)]
+        for firsts, ngrams in map(words.ngrams, shapes.values()):
+            lists.append(pa.ListArray.from_arrays(np.searchsorted(firsts, words.offsets), ngrams))
+        return pa.StructArray.from_arrays(lists, names)
+
+    parsed = per_text(read, "text", ", ".join(f"{name} array<bigint>" for name in names))
     return (
         items.select("item_id", parsed.alias("parsed"))
         .select("item_id", "parsed.*")
-        .where("size(ngrams) > 0")
+        .where("size(run) > 0")
         .withColumn("item", _content_key("item_words"))
         .dropDuplicates(["item_id", "item"])
     )
@@ -166,36 +178,42 @@ def _seeds(
     items: DataFrame, corpus: DataFrame, reader: WordReader, sensitivity: Sensitivity
 ) -> DataFrame:
     """Each distinct `seed` of each `item`."""
+    shapes = sensitivity.shapes
     positions = items.select(
         "item",
         F.size("item_words").alias("length"),
-        F.posexplode(F.arrays_zip("item_words", "ngrams")).alias("item_at", "own"),
-    ).selectExpr("item", "length", "item_at", "own.item_words AS word", "own.ngrams AS seed")
+        F.posexplode(F.arrays_zip("item_words", *shapes)).alias("item_at", "own"),
+    ).selectExpr("item", "length", "item_at", "own.item_words AS word", "own")
     counts = pin(_word_counts(corpus, HashFilter(positions, "word"), reader))
     all_words = counts.where("word IS NULL").agg(F.sum("occurrences")).first()[0] or 1
 
     # Logarithms of chances. Each window holds the words of a single item.
     along = Window.partitionBy("item").orderBy("item_at")
     frequency = F.log(F.coalesce("occurrences", F.lit(1)) / all_words)
-    chance = F.sum(frequency).over(along.rowsBetween(0, sensitivity.seed_words - 1))
+    chances = {
+        name: sum(F.lead("frequency", shift).over(along) for shift in shape)
+        for name, shape in shapes.items()
+    }
     spare = sensitivity.sure_words - sensitivity.seed_words
     starts_run = F.expr(f"item_at <= greatest(length - {sensitivity.sure_words:d}, 0)")
-    rarest_in_run = F.when(starts_run, F.min("chance").over(along.rowsBetween(0, spare)))
+    rarest_in_run = F.when(starts_run, F.min("run").over(along.rowsBetween(0, spare)))
     rare = math.log(max(sensitivity.max_chance, 1 / all_words))
     limit = F.greatest(F.max("rarest").over(along.rowsBetween(-spare, 0)), F.lit(rare))
+    limits = dict.fromkeys(shapes, F.lit(rare)) | {"run": F.col("limit")}
+    seeds = (F.when(F.col(name) <= limits[name], F.col("own")[name]) for name in shapes)
     return (
         look_up(positions, counts, ["word"])
-        .withColumn("chance", F.when(F.col("seed").isNotNull(), chance))
+        .withColumn("frequency", frequency)
+        .withColumns(chances)
         .withColumn("rarest", rarest_in_run)
         .withColumn("limit", limit)
-        .where(F.col("chance") <= F.col("limit"))
-        .select("seed", "item")
+        .select(F.explode(F.array_compact(F.array(*seeds))).alias("seed"), "item")
         .distinct()
     )
 
 
 def _passages(
-    corpus: DataFrame, seeds: DataFrame, reader: WordReader, n: int, reach: int
+    corpus: DataFrame, seeds: DataFrame, reader: WordReader, shapes: Shapes, reach: int
 ) -> DataFrame:
     """The `words` within `reach` of possible `seeds`, which stand `at` those positions in them.
 
@@ -204,10 +222,14 @@ def _passages(
     possible = HashFilter(seeds, "seed")
     result_type = to_arrow_type(DataType.fromDDL(PASSAGES))
 
+    def passing(firsts: np.ndarray, ngrams: np.ndarray) -> np.ndarray:
+        kept = possible.passing(ngrams)
+        return np.stack([firsts[kept], ngrams[kept]])
+
     def cut(texts: list[bytes]) -> pa.Array:
         words = reader.read(texts)
-        firsts, ngrams = words.ngrams(n)
-        hits = possible.passing(ngrams)
+        firsts, ngrams = np.hstack([passing(*words.ngrams(shape)) for shape in shapes.values()])
+        hits = np.argsort(firsts, kind="stable")
         per_row = np.split(hits, np.searchsorted(firsts[hits], words.offsets[1:-1]))
         passages = [[] for _ in texts]
         for row, own in enumerate(per_row):

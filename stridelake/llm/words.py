@@ -1,6 +1,7 @@
 """Words and word n-grams of many texts at once, as 64-bit hashes, and a filter for such hashes."""
 
 import sys
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -26,14 +27,17 @@ class Words(NamedTuple):
     hashes: np.ndarray
     offsets: np.ndarray
 
-    def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The position of the first word, and the hash, of every n-gram within one text."""
+    def ngrams(self, shape: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The position of the first word, and the hash, of every n-gram within one text.
+
+        `shape` lists how far each of its words is from the first. The hash is of the words alone.
+        """
         text_ends = np.repeat(self.offsets[1:], np.diff(self.offsets))
-        firsts = np.flatnonzero(np.arange(len(text_ends)) + n <= text_ends)
-        combined = np.zeros(len(firsts), np.uint64)
-        for shift in range(n):
-            combined = _mixed(combined + self.hashes[firsts + shift].view(np.uint64))
-        return firsts, combined.view(np.int64)
+        firsts = np.flatnonzero(np.arange(len(text_ends)) + shape[-1] < text_ends)
+        combined = np.zeros(max(len(text_ends) - shape[-1], 0), np.uint64)
+        for shift in shape:
+            combined = _mixed(combined + self.hashes[shift : shift + len(combined)].view(np.uint64))
+        return firsts, combined[firsts].view(np.int64)
 
 
 class WordReader:

@@ -49,7 +49,9 @@ def test_words_ignore_case_punctuation_and_their_place():
     words = reader.read(["Straße,  “don’t” 中文".encode(), b"", "x STRASSE don t 中 文".encode()])
     assert words.offsets.tolist() == [0, 5, 5, 11]
     assert words.hashes[:5].tolist() == words.hashes[6:].tolist()
-    assert len(set(words.hashes)) == 6 and words.ngrams(3)[0].tolist() == [0, 1, 2, 5, 6, 7, 8]
+    assert len(set(words.hashes)) == 6
+    assert words.ngrams(range(3))[0].tolist() == [0, 1, 2, 5, 6, 7, 8]
+    assert words.ngrams([0, 1, 3, 4])[0].tolist() == [0, 5, 6]
 
     # Places are taken from the text as written, so folding its case must never split a word.
     points = (point for point in range(sys.maxunicode) if not 0xD800 <= point < 0xE000)
@@ -84,6 +86,18 @@ def test_edited_copies_are_found_and_clean_texts_left_alone(spark):
     assert texts[0][found[0][4] : found[0][5]] == copies[0]
 
 
+def test_copies_without_three_words_in_a_row_are_found(spark):
+    copies = [
+        " ".join("other" if at % 3 == 2 else word for at, word in enumerate(WORDS)),
+        " ".join(word for at, word in enumerate(WORDS) if at % 3 != 2),
+        " ".join(word + " so" * (at % 2) for at, word in enumerate(WORDS)),
+    ]
+    texts = [f"{prose(n, 100)} x {copy} x {prose(-n, 100)}" for n, copy in enumerate(copies)]
+    found = find_contamination(documents(spark, texts), benchmark(spark, [(7, ITEM)]))
+    scores = [score_by_hand(WORDS, text.split()) for text in texts]
+    assert rows_of(found, "doc_id", "score") == list(enumerate(scores))
+
+
 def test_an_item_that_leaked_into_most_documents_is_found_in_all(spark):
     texts = [f"{prose(number, 3)} {ITEM}" for number in range(600)] + [prose("clean", 50)]
     kept = decontaminate(documents(spark, texts), benchmark(spark, [(0, ITEM)]))
