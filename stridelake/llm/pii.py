@@ -102,7 +102,7 @@ def sanitise(
     docs: DataFrame,
     patterns: Sequence[EntityPattern] = PERSONAL_DATA,
     max_disclosure: float = 0.9,
-    min_texts: int = 2,
+    min_texts: int = 1,
     context_length: int = 120,
     generalise: Expression = first_letters,
     id_column: str = "doc_id",
@@ -114,7 +114,8 @@ def sanitise(
     lies within `context_length` characters of a mention. It is disclosing if it does so in at least
     `min_texts` distinct texts and discloses more than `max_disclosure`. In those texts each of its
     occurrences becomes `generalise(term)`, or is removed if that is null or disclosing too. A text
-    that mentions no entity is never changed, and never shuffled.
+    that mentions no entity is never changed, and never shuffled. Most people turn up in one text
+    only, so a higher `min_texts` spares rare, harmless words at the price of leaving their names.
 
     A null or empty text has no spans and stays as it is; a very long one is searched whole.
     Overlapping spans are all reported and replaced as one. Every row stays and counts towards the

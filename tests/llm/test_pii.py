@@ -46,8 +46,8 @@ def listed(found: list[tuple]) -> str:
     return ",".join(":".join(map(str, span)) for span in found)
 
 
-def terms_by_hand(texts: list[str]) -> dict[str, list[tuple]]:
-    """The spans of the disclosing terms of each text, with the default settings."""
+def terms_by_hand(texts: list[str], min_texts: int = 1) -> dict[str, list[tuple]]:
+    """The spans of the disclosing terms of each text, with the default threshold and context."""
 
     def forms(terms) -> set[str]:
         return {*terms, *(f"{term[:2]}*" for term in terms if len(term) > 2)}
@@ -74,7 +74,7 @@ def terms_by_hand(texts: list[str]) -> dict[str, list[tuple]]:
     def discloses(entity, form) -> bool:
         prior = with_entity[entity] / len(texts)
         information = math.log(with_both[entity, form] / with_form[form] / prior)
-        return support[entity, form] >= 2 and information > 0.9 * -math.log(prior)
+        return support[entity, form] >= min_texts and information > 0.9 * -math.log(prior)
 
     found = {text: [] for text in texts}
     for text, word in ((text, word) for text in found for word in words[text] if near[text]):
@@ -96,13 +96,23 @@ def test_the_patterns_match_as_their_plain_forms_do(spark):
     assert rows_of(found) == list(enumerate(map(listed, wanted)))
 
 
-def test_the_job_equals_counting_by_hand(spark, medium_snapshot, tmp_path, python_steps):
+def test_asking_for_two_texts_equals_counting_by_hand(spark, medium_snapshot):
     texts = texts_by_id(medium_snapshot)
-    # Reposts put some entities into a second text, which a term needs to count as disclosing.
+    # Reposts put some entities into a second text.
     texts |= {-1 - number: f"Reposted: {text}" for number, text in texts.items() if number % 3 == 0}
-    documents(spark, list(texts.items())).write.parquet(str(tmp_path / "documents.parquet"))
+    terms = terms_by_hand(list(texts.values()), min_texts=2)
+    sanitised = sanitise(documents(spark, list(texts.items())), min_texts=2)
+    found = dict(sanitised.select("doc_id", spans.as_text(F.col("spans"))).collect())
+    assert any(terms.values()) and found == {
+        number: listed(sorted(mentions_by_hand(text) + terms[text], key=lambda span: span[1]))
+        for number, text in texts.items()
+    }
+
+
+def test_the_job_equals_counting_by_hand(spark, medium_snapshot, python_steps):
+    texts = texts_by_id(medium_snapshot)
     terms = terms_by_hand(list(texts.values()))
-    report = jobs.personal_data_spans(spark, str(tmp_path))
+    report = jobs.personal_data_spans(spark, medium_snapshot)
     found = {row.doc_id: row for row in report.collect()}
     assert found.keys() == texts.keys() and any(terms.values()) and not python_steps(report)
     for number, text in texts.items():
@@ -124,7 +134,8 @@ def letters(spark):
 
 
 def test_disclosing_terms_are_generalised_where_that_is_safe_and_else_removed(letters):
-    assert rows_of(sanitise(letters).where("doc_id IN (0, 1, 2, 5)"), "sanitised_text") == [
+    found = sanitise(letters, min_texts=2)
+    assert rows_of(found.where("doc_id IN (0, 1, 2, 5)"), "sanitised_text") == [
         ("Quorv is at [EMAIL]",),
         ("Write to [REMOVED], the ha*, at [EMAIL]. [REMOVED] says thanks.",),
         ("[EMAIL] is [REMOVED] the ha*",),
@@ -132,6 +143,14 @@ def test_disclosing_terms_are_generalised_where_that_is_safe_and_else_removed(le
     ]
 
 
+def test_a_name_that_only_one_text_links_to_an_entity_goes(spark):
+    others = [f"write to the office at number {number}" for number in range(40)]
+    found = sanitise(documents(spark, ["Write to Quorv at bob@example.com", *others]))
+    assert rows_of(found.where("size(spans) > 0"), "sanitised_text") == [
+        ("Write to [REMOVED] at [EMAIL]",)
+    ]
+
+
 def test_other_entities_and_a_taxonomy_can_be_given(letters):
     broader = F.create_map(*map(F.lit, ["harpist", "musician", "drummer", "musician"]))
     names = [EntityPattern("name", "(?i)zyxwa")]
@@ -147,7 +166,7 @@ def test_odd_rows_and_very_long_runs(spark):
     both = "call +3056 9309 0259 04 now"
     rows = [(None, "10.0.0.1"), (1, None), (2, ""), (3, both), (3, both)]
     docs = documents(spark, [*rows, (4, f"{runs} a@{'b.' * 50_000}c"), (5, crowded)])
-    found = sanitise(with_clashing_columns(docs))
+    found = sanitise(with_clashing_columns(docs), min_texts=2)
     assert rows_of(found.select("doc_id", F.size("spans"), "sanitised_text")) == [
         (None, 1, "[IP]"),
         (1, 0, None),
@@ -158,5 +177,16 @@ def test_odd_rows_and_very_long_runs(spark):
     ]
 
 
+def test_odd_rows_lose_their_disclosing_terms_too(spark):
+    rows = [(None, "Quorv 10.0.0.1"), (1, None), (2, ""), *[(3, "😀 Zyxwa 10.0.0.2")] * 2]
+    found = sanitise(with_clashing_columns(documents(spark, rows)))
+    assert rows_of(found, "doc_id", "sanitised_text") == [
+        (None, "[REMOVED] [IP]"),
+        (1, None),
+        (2, ""),
+        *[(3, "😀 [REMOVED] [IP]")] * 2,
+    ]
+
+
 def test_no_rows_give_no_rows(spark):
     assert sanitise(documents(spark, [])).collect() == []
