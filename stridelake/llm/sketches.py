@@ -5,6 +5,9 @@ not depend on the text around it. So the sketch of a part lies within the sketch
 however unequal the two are, and sketches merge by union. See Irber et al., "Lightweight
 compositional analysis of metagenomes with FracMinHash and minimum metagenome covers" (2022).
 
+A text of a few words may have no hash that low. It keeps its smallest one instead, so that such
+texts are not all alike: two of them agree with a chance equal to their Jaccard similarity.
+
 A sketch is a sorted array of distinct, non-negative hashes. Only built-in functions are used.
 """
 
@@ -29,8 +32,8 @@ def sketch(
 ) -> Column:
     """The sketch of each whole text. Words are separated by white space, and case is ignored.
 
-    A text with fewer words than a shingle is one shingle, and a repeated shingle counts once. A
-    null text or one without words has the empty sketch, as may one of only a few words.
+    A text with fewer words than a shingle is one shingle, and a repeated shingle counts once. Only
+    a null text or one without words has the empty sketch.
     """
     if shingle_words < 1:
         raise ValueError("A shingle must have at least one word")
@@ -62,12 +65,17 @@ def rescale(hashes: Column, scale: int) -> Column:
     """The sketch that the same text would have had at a coarser `scale`."""
     if scale < 1:
         raise ValueError("The scale must be at least 1")
-    return F.filter(hashes, lambda value: value <= LARGEST_HASH // scale)
+
+    def lowest(every: Column) -> Column:
+        threshold = F.greatest(F.array_min(every), F.lit(LARGEST_HASH // scale))
+        return bind(threshold, lambda limit: F.filter(every, lambda value: value <= limit))
+
+    return bind(hashes, lowest)
 
 
-def merge(first: Column, second: Column) -> Column:
-    """The sketch of the shingles of both texts."""
-    return F.sort_array(F.array_union(first, second))
+def merge(first: Column, second: Column, scale: int = SCALE) -> Column:
+    """The sketch of the shingles of both texts, from theirs at that `scale` or a finer one."""
+    return F.sort_array(rescale(F.array_union(first, second), scale))
 
 
 def containment(part: Column, whole: Column) -> Column:

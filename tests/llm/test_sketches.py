@@ -57,6 +57,18 @@ def test_the_sketches_of_overlapping_halves_merge_into_that_of_the_whole(spark):
     assert rows_of(sketches.containment_in(asked, collection)) == [(0, 1), (1, 0), (2, 0)]
 
 
+def test_short_texts_are_told_apart_and_still_merge_exactly(spark):
+    texts = [prose(number, 6).split() for number in range(200)]
+    rows = pairs(spark, *((" ".join(words[:5]), " ".join(words[1:])) for words in texts))
+    first, second = sketch("first"), sketch("second")
+    measures = F.size(first), resemblance(first, first), resemblance(first, second)
+    assert {tuple(row) for row in rows.select(*measures).collect()} == {(1, 1, 0)}
+
+    wholes = with_sketches(documents(spark, [" ".join(words) for words in texts]))
+    merged = rows.select(merge(first, second).alias("sketch"))
+    assert sorted(merged.collect()) == sorted(wholes.select("sketch").collect())
+
+
 def test_odd_rows_are_sketched_without_python_or_a_shuffle(spark):
     rows = [(None, "A\tb"), (1, None), (2, ""), (3, " a B "), (3, " a B "), (4, "a b " * 50)]
     docs = with_clashing_columns(documents(spark, rows))
