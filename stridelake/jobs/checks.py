@@ -6,7 +6,7 @@ from stridelake.analytics import sketches
 from stridelake.datasets import ACTIVITY, SLEEP
 from stridelake.jobs.inputs import activity_numbers, health_rows, staged_activity, staged_sleep
 from stridelake.models import volume
-from stridelake.models.build import build_models
+from stridelake.models.build import build_models, parsed_once
 from stridelake.models.staging import stage_numbers
 from stridelake.quality import diagnostics
 from stridelake.quality.checks import AcceptedRange
@@ -18,7 +18,7 @@ from stridelake.sources.snapshot import Snapshot
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all models and report each of the 35 declared checks."""
     warehouse = Snapshot(spark, data_dir).warehouse("raw_activity", "raw_sleep")
-    return run_suite(build_models(warehouse), warehouse["check_report"]).report
+    return run_suite(parsed_once(build_models(warehouse)), warehouse["check_report"]).report
 
 
 def check_not_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:

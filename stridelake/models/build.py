@@ -56,6 +56,14 @@ def build_models(warehouse: Warehouse, allow_missing: bool = False) -> Models:
     return {name: models[name] for name in (*VIEWS, *MARTS)}
 
 
+def parsed_once(built: Models) -> Models:
+    """A build's models, with the activity view read from the mart that holds just its rows.
+
+    That spares a scan of landing and its parsing, but holds only until landing changes again.
+    """
+    return {**built, ACTIVITY.view: built["user_daily_activity"].drop("user_day_id")}
+
+
 def stored_models(warehouse: Warehouse, allow_missing: bool = False) -> Models:
     """The eight models of an earlier build."""
     marts = {name: warehouse[name].read() for name in MARTS}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from stridelake.ingest.detection import detect
 from stridelake.ingest.lake_load import reload_landing
 from stridelake.ingest.upload import upload
-from stridelake.models.build import Models, build_models
+from stridelake.models.build import Models, build_models, parsed_once
 from stridelake.quality.suite import SuiteResult, run_suite
 from stridelake.sources.lake import Lake
 from stridelake.sources.warehouse import Warehouse
@@ -42,6 +42,7 @@ def run_scheduled(
     upload(files, detection, lake, warehouse)
     reload_landing(lake, warehouse, incremental=incremental)
     models = build_models(warehouse, allow_missing=True)
-    outcome = ScheduledOutcome(detection, models, run_suite(models, warehouse["check_report"]))
+    checks = run_suite(parsed_once(models), warehouse["check_report"])
+    outcome = ScheduledOutcome(detection, models, checks)
     log.info("The scheduled run ended with exit code %d", outcome.exit_code)
     return outcome

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from stridelake.analytics.cohort import latest_kpi
 from stridelake.ingest.detection import detect
 from stridelake.jobs import cohorts, drops, inputs, lake, marts, users
+from stridelake.models.build import build_models, parsed_once
 from stridelake.operators.quantiles import exact_quantiles
+from stridelake.quality.checks import evaluate
+from stridelake.quality.suite import SUITE
 from stridelake.sources.lake import Lake
 from stridelake.sources.snapshot import Snapshot
-from tests.comparing import final_plan
+from tests.comparing import final_plan, rows_of
 
 
 def shuffle_keys(plan: str) -> list[list[str]]:
@@ -54,6 +57,13 @@ def test_quantiles_shuffle_only_the_values_near_the_wanted_ranks(spark):
     assert shuffle_keys(below_join) == []
 
 
+def test_checking_a_new_build_does_not_parse_activity_again(spark, odd_snapshot):
+    built = build_models(Snapshot(spark, odd_snapshot).warehouse("raw_activity", "raw_sleep"))
+    report = evaluate(parsed_once(built), SUITE)
+    assert not any("raw_activity" in name for name in report.inputFiles())
+    assert rows_of(report) == rows_of(evaluate(built, SUITE))
+
+
 def test_classifying_reads_no_file_body(spark, odd_snapshot):
     assert "body" not in final_plan(drops.drop_file_classification(spark, odd_snapshot))
 
