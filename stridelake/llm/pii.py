@@ -14,7 +14,7 @@ without it. Probabilities are shares of all documents. Only built-in functions a
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.llm import spans
@@ -237,20 +237,29 @@ def _replacements(contexts: DataFrame, disclosing: DataFrame, generalise: Expres
 
 
 def _term_edits(texts: DataFrame, replacements: DataFrame) -> DataFrame:
-    """Per text, the span of every occurrence of its disclosing terms, with the `new` text."""
+    """Per text, the span of every occurrence of its disclosing terms, with the `new` text.
+
+    A text's terms meet its replacements in the task that holds it, so no term is shuffled.
+    """
+
+    def entry(term: Column, span: Column | None = None, change: Column | None = None) -> Column:
+        fields = {"term": term, "span": span, "change": change}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
     def occurrences(text: Column) -> Column:
-        return F.arrays_zip(
-            F.regexp_extract_all(text, F.lit(TERM), 0), spans.find(text, REMOVED, TERM)
-        )
-
-    terms = (
-        texts.join(replacements, "digest", "left_semi")
-        .select("digest", F.inline(bind(_without_mentions(), occurrences)).alias("term", "span"))
-        .withColumn("term", F.lower("term"))
-    )
+        terms, places = F.regexp_extract_all(text, F.lit(TERM), 0), spans.find(text, REMOVED, TERM)
+        return F.zip_with(terms, places, lambda term, span: entry(F.lower(term), span))
+
     kind = F.nvl2("general", F.lit(GENERALISED), F.lit(REMOVED))
-    new = F.coalesce("general", _in_brackets(kind))
-    edit = F.col("span").withField("kind", kind).withField("new", new)
-    matched = terms.join(replacements, ["digest", "term"])
-    return matched.groupBy("digest").agg(F.collect_list(edit).alias("edits"))
+    change = F.struct(kind.alias("kind"), F.coalesce("general", _in_brackets(kind)).alias("new"))
+    changes = F.collect_list(entry(F.col("term"), change=change)).alias("changes")
+    edit = F.col("span").withField("kind", F.col("kind")).withField("new", F.col("new"))
+    return (
+        texts.join(replacements.groupBy("digest").agg(changes), "digest")
+        .select("digest", F.inline(F.concat(bind(_without_mentions(), occurrences), "changes")))
+        .withColumn("change", F.max("change").over(Window.partitionBy("digest", "term")))
+        .where("span IS NOT NULL AND change IS NOT NULL")
+        .select("digest", "span", "change.*")
+        .groupBy("digest")
+        .agg(F.collect_list(edit).alias("edits"))
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stridelake.llm import jobs, spans
 from stridelake.llm.pii import EntityPattern, entity_spans, sanitise
-from tests.comparing import rows_of
+from tests.comparing import final_plan, rows_of
 from tests.llm.corpus import documents, prose, texts_by_id, with_clashing_columns
 from tests.samples import sha256
 
@@ -151,6 +151,12 @@ def test_a_name_that_only_one_text_links_to_an_entity_goes(spark):
     ]
 
 
+def test_occurrences_of_terms_are_not_shuffled(letters, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    shuffles = re.findall(r"Exchange hashpartitioning.*", final_plan(sanitise(letters)))
+    assert shuffles and not any("term#" in keys for keys in shuffles)
+
+
 def test_other_entities_and_a_taxonomy_can_be_given(letters):
     broader = F.create_map(*map(F.lit, ["harpist", "musician", "drummer", "musician"]))
     names = [EntityPattern("name", "(?i)zyxwa")]
