@@ -11,8 +11,10 @@ would lose their seeds. Some seeds step over a word, as the spaced seeds of Ma e
 """
 
 import math
+import operator
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +45,10 @@ class Sensitivity:
     `max_chance`, or if the whole corpus would not be expected to hold it once. So is the rarest run
     of `seed_words` within any `sure_words` of an item, so that so many in a row are always seen.
 
+    Neither holds within a stock phrase, such as "which of the following", whose runs are in more
+    than `stock_items` items. An item's stock phrases, the most widespread first, only count as such
+    while all their words together are too few for a copy. So a longer shared text keeps its seeds.
+
     An alignment is a copy if it scores as much as `min_similarity` of the item would word for word.
     But it always takes `min_words` words' worth, or the whole item, and never over `enough_words`.
     """
@@ -50,6 +56,7 @@ class Sensitivity:
     seed_words: int = 3
     max_chance: float = 1e-7
     sure_words: int = 8
+    stock_items: int = 8
     min_similarity: float = 0.5
     min_words: int = 8
     enough_words: int = 13
@@ -190,10 +197,11 @@ def _seeds(
     # Logarithms of chances. Each window holds the words of a single item.
     along = Window.partitionBy("item").orderBy("item_at")
     frequency = F.log(F.coalesce("occurrences", F.lit(1)) / all_words)
-    chances = {
-        name: sum(F.lead("frequency", shift).over(along) for shift in shape)
-        for name, shape in shapes.items()
-    }
+
+    def chance(shape: Sequence[int]) -> Column:
+        stock = reduce(operator.and_, (F.lead("stock", shift).over(along) for shift in shape))
+        return F.when(~stock, sum(F.lead("frequency", shift).over(along) for shift in shape))
+
     spare = sensitivity.sure_words - sensitivity.seed_words
     starts_run = F.expr(f"item_at <= greatest(length - {sensitivity.sure_words:d}, 0)")
     rarest_in_run = F.when(starts_run, F.min("run").over(along.rowsBetween(0, spare)))
@@ -202,9 +210,9 @@ def _seeds(
     limits = dict.fromkeys(shapes, F.lit(rare)) | {"run": F.col("limit")}
     seeds = (F.when(F.col(name) <= limits[name], F.col("own")[name]) for name in shapes)
     return (
-        look_up(positions, counts, ["word"])
+        _with_stock_words(look_up(positions, counts, ["word"]), items, sensitivity)
         .withColumn("frequency", frequency)
-        .withColumns(chances)
+        .withColumns({name: chance(shape) for name, shape in shapes.items()})
         .withColumn("rarest", rarest_in_run)
         .withColumn("limit", limit)
         .select(F.explode(F.array_compact(F.array(*seeds))).alias("seed"), "item")
@@ -212,6 +220,25 @@ def _seeds(
     )
 
 
+def _with_stock_words(
+    positions: DataFrame, items: DataFrame, sensitivity: Sensitivity
+) -> DataFrame:
+    """Add whether the word at each position of an item is part of a `stock` phrase."""
+    phrases = items.select(F.explode(F.array_distinct("run")).alias("phrase"))
+    holders = phrases.groupBy("phrase").agg(F.count("*").alias("holders"))
+    widespread = holders.where(F.col("holders") > sensitivity.stock_items)
+
+    per_item = Window.partitionBy("item")
+    covering = per_item.orderBy("item_at").rowsBetween(1 - sensitivity.seed_words, 0)
+    as_widespread = F.count("*").over(per_item.orderBy(F.desc("holders")))
+    too_few = MATCH * as_widespread < sensitivity.least_score(F.col("length"))
+    return (
+        look_up(positions.withColumn("phrase", F.col("own.run")), widespread, ["phrase"])
+        .withColumn("holders", F.max("holders").over(covering))
+        .withColumn("stock", F.isnotnull("holders") & too_few)
+    )
+
+
 def _passages(
     corpus: DataFrame, seeds: DataFrame, reader: WordReader, shapes: Shapes, reach: int
 ) -> DataFrame:

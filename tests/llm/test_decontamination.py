@@ -3,13 +3,14 @@
 import random
 import re
 import sys
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stridelake.llm import jobs
+from stridelake.llm import decontamination, jobs
 from stridelake.llm.alignment import GAP, MATCH, MISMATCH, align
 from stridelake.llm.decontamination import decontaminate, find_contamination
 from stridelake.llm.words import HashFilter, WordReader
@@ -25,6 +26,19 @@ def benchmark(spark, rows):
     return literal_rows(spark, rows, "item_id bigint, text string")
 
 
+@pytest.fixture
+def searched(monkeypatch):
+    """The `passages` and `seeds` that the latest search went on to join and align."""
+    seen, aligned = SimpleNamespace(), decontamination._aligned
+
+    def record_then_align(passages, seeds, *others):
+        seen.passages, seen.seeds = passages.collect(), seeds.collect()
+        return aligned(passages, seeds, *others)
+
+    monkeypatch.setattr(decontamination, "_aligned", record_then_align)
+    return seen
+
+
 def score_by_hand(item: list, passage: list) -> int:
     best, above = 0, [0] * (len(passage) + 1)
     for word in item:
@@ -104,6 +118,32 @@ def test_an_item_that_leaked_into_most_documents_is_found_in_all(spark):
     assert rows_of(kept, "doc_id") == [(600,)]
 
 
+def test_a_stock_phrase_does_not_pair_its_documents_with_all_items(spark, searched):
+    phrase = prose("phrase", 9)
+    items = [(number, f"{phrase} {prose(('item', number), 30, 'de')}") for number in range(50)]
+    texts = [f"{prose(number, 20, 'es')} {phrase}" for number in range(40)] + [items[3][1]]
+    found = find_contamination(documents(spark, texts), benchmark(spark, items))
+    assert rows_of(found, "doc_id", "item_id", "similarity") == [(40, 3, 1)]
+    pairs = {
+        (passage.doc_id, seed.item)
+        for passage in searched.passages
+        for seed in searched.seeds
+        if seed.seed in passage.seeds
+    }
+    assert len(pairs) < 5
+
+
+def test_what_many_items_share_is_still_found_if_it_amounts_to_a_copy(spark):
+    def variant(number: int) -> str:
+        return " ".join(word if at % 5 else f"{number}x{at}" for at, word in enumerate(WORDS))
+
+    context = prose("context", 13, "es")
+    items = [(number, variant(number)) for number in range(20)]
+    items += [(number, f"{context} {prose(number, 30, 'de')}") for number in range(20, 40)]
+    found = find_contamination(documents(spark, [variant(99), context]), benchmark(spark, items))
+    assert rows_of(found, "doc_id", "item_id") == [(number // 20, number) for number in range(40)]
+
+
 def test_the_job_finds_what_aligning_all_pairs_does(spark, small_snapshot):
     def numbers(text: str) -> np.ndarray:
         return np.array([hash(word) for word in re.findall(r"[^\W_]+", text.casefold())])
