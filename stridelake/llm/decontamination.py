@@ -2,7 +2,8 @@
 
 1. The whole corpus says how frequent each word of the benchmark is, and so which n-grams of an
    item would rarely turn up by chance. Those are its seeds.
-2. A second scan keeps only the passages around possible seeds. No other text is shuffled.
+2. A second scan keeps only the passages around possible seeds, as wide as items of about that
+   length need them. No other text is shuffled.
 3. Seeds join distinct passages to items, and each pair is scored by Smith-Waterman alignment.
 
 Rarity is not judged by how often an n-gram itself occurs, for then the items that leaked most
@@ -34,6 +35,9 @@ PASSAGES = (
     "seeds:array<bigint>,at:array<int>>>"
 )
 
+# Items of up to this many words form the first band of lengths. Each further band doubles it.
+FIRST_BAND_WORDS = 128
+
 Shapes = Mapping[str, Sequence[int]]
 
 
@@ -123,8 +127,9 @@ def _matches(
     named = pin(_read_items(items, reader, sensitivity.shapes))
     distinct = named.drop("item_id").dropDuplicates(["item"])
     seeds = pin(_seeds(distinct, corpus, reader, sensitivity))
-    longest = named.agg(F.max(F.size("item_words"))).first()[0] or 1
-    passages = pin(_passages(corpus, seeds, reader, sensitivity.shapes, reach=2 * longest))
+    # One row for each doubling of the items' length.
+    reaches = dict(named.groupBy("band").agg(2 * F.max(F.size("item_words"))).collect())
+    passages = pin(_passages(corpus, seeds, reader, sensitivity.shapes, reaches))
     copies = pin(_aligned(passages, seeds, distinct, sensitivity))
 
     place = F.struct(
@@ -144,7 +149,7 @@ def _content_key(words: str) -> Column:
 
 
 def _read_items(items: DataFrame, reader: WordReader, shapes: Shapes) -> DataFrame:
-    """Each `item_id` with its `item_words`, a key of them as `item`, and their n-grams by shape."""
+    """Each `item_id` with its `item_words`, their key `item`, `band` and n-grams by shape."""
     names = ["item_words", *shapes]
 
     def read(texts: list[bytes]) -> pa.StructArray:
@@ -155,11 +160,12 @@ def _read_items(items: DataFrame, reader: WordReader, shapes: Shapes) -> DataFra
         return pa.StructArray.from_arrays(lists, names)
 
     parsed = per_text(read, "text", ", ".join(f"{name} array<bigint>" for name in names))
+    doublings = F.ceil(F.log2(F.greatest(F.size("item_words") / FIRST_BAND_WORDS, F.lit(1))))
     return (
         items.select("item_id", parsed.alias("parsed"))
         .select("item_id", "parsed.*")
         .where("size(run) > 0")
-        .withColumn("item", _content_key("item_words"))
+        .withColumns({"item": _content_key("item_words"), "band": 1 + doublings})
         .dropDuplicates(["item_id", "item"])
     )
 
@@ -184,13 +190,17 @@ def _word_counts(corpus: DataFrame, wanted: HashFilter, reader: WordReader) -> D
 def _seeds(
     items: DataFrame, corpus: DataFrame, reader: WordReader, sensitivity: Sensitivity
 ) -> DataFrame:
-    """Each distinct `seed` of each `item`."""
+    """Each distinct `seed` of each `item`, which has it from `item_low` to `item_high`.
+
+    A seed is its `ngram` marked with the item's band, so it only meets passages cut for that band.
+    """
     shapes = sensitivity.shapes
     positions = items.select(
         "item",
+        "band",
         F.size("item_words").alias("length"),
         F.posexplode(F.arrays_zip("item_words", *shapes)).alias("item_at", "own"),
-    ).selectExpr("item", "length", "item_at", "own.item_words AS word", "own")
+    ).withColumn("word", F.col("own.item_words"))
     counts = pin(_word_counts(corpus, HashFilter(positions, "word"), reader))
     all_words = counts.where("word IS NULL").agg(F.sum("occurrences")).first()[0] or 1
 
@@ -215,8 +225,9 @@ def _seeds(
         .withColumns({name: chance(shape) for name, shape in shapes.items()})
         .withColumn("rarest", rarest_in_run)
         .withColumn("limit", limit)
-        .select(F.explode(F.array_compact(F.array(*seeds))).alias("seed"), "item")
-        .distinct()
+        .withColumn("ngram", F.explode(F.array_compact(F.array(*seeds))))
+        .groupBy("item", "ngram", F.expr("ngram ^ band AS seed"))
+        .agg(F.min("item_at").alias("item_low"), F.max("item_at").alias("item_high"))
     )
 
 
@@ -240,36 +251,38 @@ def _with_stock_words(
 
 
 def _passages(
-    corpus: DataFrame, seeds: DataFrame, reader: WordReader, shapes: Shapes, reach: int
+    corpus: DataFrame, seeds: DataFrame, reader: WordReader, shapes: Shapes, reaches: dict[int, int]
 ) -> DataFrame:
-    """The `words` within `reach` of possible `seeds`, which stand `at` those positions in them.
+    """The `words` within their band's reach of possible `seeds`, which stand `at` those positions.
 
-    Seeds in one block of `reach` words share a passage, so no word is in more than a few.
+    A band's seeds in one block of that many words share a passage, so no word is in many.
     """
-    possible = HashFilter(seeds, "seed")
+    possible = HashFilter(seeds.selectExpr("explode(array(ngram, seed)) AS either"), "either")
     result_type = to_arrow_type(DataType.fromDDL(PASSAGES))
 
     def passing(firsts: np.ndarray, ngrams: np.ndarray) -> np.ndarray:
         kept = possible.passing(ngrams)
         return np.stack([firsts[kept], ngrams[kept]])
 
+    def around(text: bytes, hashes: np.ndarray, hits: np.ndarray, reach: int) -> Iterator[tuple]:
+        starts, ends = reader.bounds(text)
+        for at, found in np.hsplit(hits, np.flatnonzero(np.diff(hits[0] // reach)) + 1):
+            part = slice(max(at[0] - reach, 0), at[-1] + reach)
+            passage = hashes[part], starts[part], ends[part], found, at - part.start
+            yield tuple(values.tolist() for values in passage)
+
     def cut(texts: list[bytes]) -> pa.Array:
         words = reader.read(texts)
-        firsts, ngrams = np.hstack([passing(*words.ngrams(shape)) for shape in shapes.values()])
-        hits = np.argsort(firsts, kind="stable")
-        per_row = np.split(hits, np.searchsorted(firsts[hits], words.offsets[1:-1]))
+        unmarked = np.hstack([passing(*words.ngrams(shape)) for shape in shapes.values()])
+        firsts, ngrams = unmarked[:, np.argsort(unmarked[0], kind="stable")]
         passages = [[] for _ in texts]
-        for row, own in enumerate(per_row):
-            if not len(own):
-                continue
-            hashes = words.hashes[words.offsets[row] : words.offsets[row + 1]]
-            starts, ends = reader.bounds(texts[row])
-            at = firsts[own] - words.offsets[row]
-            breaks = np.flatnonzero(np.diff(at // reach)) + 1
-            for block, found in zip(np.split(at, breaks), np.split(ngrams[own], breaks)):
-                part = slice(max(block[0] - reach, 0), block[-1] + reach)
-                passage = hashes[part], starts[part], ends[part], found, block - part.start
-                passages[row].append(tuple(values.tolist() for values in passage))
+        for band, reach in reaches.items():
+            hits = passing(firsts, ngrams ^ band)
+            edges = np.searchsorted(hits[0], words.offsets)
+            for row in np.flatnonzero(np.diff(edges)):
+                first, end = words.offsets[row : row + 2]
+                own = hits[:, edges[row] : edges[row + 1]] - [[first], [0]]
+                passages[row] += around(texts[row], words.hashes[first:end], own, reach)
         return pa.array(passages, result_type)
 
     return (
@@ -286,7 +299,8 @@ def _aligned(
 ) -> DataFrame:
     """The pairs of a `passage` and an `item` that share a seed and align well enough.
 
-    A passage that many documents have is aligned once.
+    A passage that many documents have is aligned once. Each side is aligned around the shared
+    seeds, as far as twice the other's length, so a short passage never pays for a long item.
     """
 
     @F.arrow_udf("score int, first int, last int")
@@ -295,15 +309,24 @@ def _aligned(
         fields = pa.struct({name: pa.int32() for name in Alignment._fields})
         return pa.array([tuple(align(*pair)) for pair in pairs], fields)
 
-    hits = passages.select("passage", F.inline(F.arrays_zip("seeds", "at")).alias("seed", "at"))
-    hits = hits.groupBy("passage", "seed").agg(F.min("at").alias("low"), F.max("at").alias("high"))
-    pairs = hits.join(seeds, "seed").groupBy("passage", "item")
-    pairs = pairs.agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    each_hit = F.inline(F.arrays_zip("seeds", "at")).alias("seed", "at")
+    hits = (
+        passages.select("passage", F.size("words").alias("width"), each_hit)
+        .groupBy("passage", "width", "seed")
+        .agg(F.min("at").alias("low"), F.max("at").alias("high"))
+    )
+    lows = (F.min(name).alias(name) for name in ("low", "item_low"))
+    highs = (F.max(name).alias(name) for name in ("high", "item_high"))
+    pairs = hits.join(seeds, "seed").groupBy("passage", "width", "item").agg(*lows, *highs)
+
+    length, width = F.col("length"), F.col("width")
+    item_skipped = F.greatest(F.col("item_low") - 2 * width, F.lit(0))
+    excerpt = F.slice("item_words", item_skipped + 1, F.col("item_high") + 2 * width - item_skipped)
     pairs = look_up(pairs, items.select("item", "item_words"), ["item"], "inner")
+    pairs = pairs.withColumns({"length": F.size("item_words"), "item_words": excerpt})
     texts = passages.select("passage", "words").dropDuplicates(["passage"])
     pairs = look_up(pairs, texts, ["passage"], "inner")
 
-    length = F.size("item_words")
     skipped = F.greatest(F.col("low") - 2 * length, F.lit(0))
     near_seeds = F.slice("words", skipped + 1, F.col("high") + 2 * length - skipped)
     best = smith_waterman.asNondeterministic()("item_words", near_seeds)

@@ -144,6 +144,21 @@ def test_what_many_items_share_is_still_found_if_it_amounts_to_a_copy(spark):
     assert rows_of(found, "doc_id", "item_id") == [(number // 20, number) for number in range(40)]
 
 
+def test_a_long_item_does_not_widen_the_passages_of_short_ones(spark, searched):
+    essay = prose("essay", 5000, "de").split()
+    quotation = " ".join(essay[3000:3030])
+    texts = [f"{prose('a', 4000, 'es')} {ITEM} {prose('b', 4000, 'es')}", f"x {quotation} x {ITEM}"]
+    items = benchmark(spark, [(0, ITEM), (1, " ".join(essay))])
+    found = find_contamination(documents(spark, texts), items)
+    assert rows_of(found, "doc_id", "item_id", "score", "start") == [
+        (0, 0, 80, texts[0].index(ITEM)),
+        (1, 0, 80, texts[1].index(ITEM)),
+        (1, 1, 60, 2),
+    ]
+    kept = sum(len(passage.words) for passage in searched.passages if passage.doc_id == 0)
+    assert kept <= 10 * len(WORDS)
+
+
 def test_the_job_finds_what_aligning_all_pairs_does(spark, small_snapshot):
     def numbers(text: str) -> np.ndarray:
         return np.array([hash(word) for word in re.findall(r"[^\W_]+", text.casefold())])
