@@ -7,14 +7,15 @@ from stridelake.llm.texts import bytes_of
 from stridelake.operators.joins import join_on_values
 from stridelake.session import pin
 
-# What a manifest knows of a document. Documents are laid out in this order.
-IDENTITY = ("doc_id", "size", "text_crc32")
+# What a manifest knows of a document. Documents are laid out in this order. Where ids are missing
+# or used twice, the 32 bits of the checksum alone would take different texts for one.
+IDENTITY = ("doc_id", "size", "text_crc32", "text_hash")
 
 
 def plan_shards(
     docs: DataFrame, shards: int, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """A manifest with each row's `doc_id`, `size`, `text_crc32`, `shard`, `slot` and `offset`.
+    """A manifest with each row's `IDENTITY` columns and its `shard`, `slot` and `offset`.
 
     Documents are laid end to end by id, each taking its UTF-8 bytes and one separator, and the
     whole is cut at equal distances. A document goes where its middle lies, so no shard is off its
@@ -22,8 +23,8 @@ def plan_shards(
     before a document in its shard. No text is shuffled, and no task sees a whole shard.
 
     A null or empty text has size 1 and checksum 0. Null ids come first. Equal ids are ordered by
-    size and checksum, and repeated rows each get a slot. A text is never split, so a very long one
-    can leave a shard empty. No rows give no rows. Other columns are ignored.
+    size, checksum and hash, and repeated rows each get a slot. A text is never split, so a very
+    long one can leave a shard empty. No rows give no rows. Other columns are ignored.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -77,6 +78,7 @@ def _measured(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         F.col(id_column).alias("doc_id"),
         (F.length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
+        F.xxhash64(content).alias("text_hash"),
         F.col(text_column).alias("text"),
     )
 

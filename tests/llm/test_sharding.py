@@ -42,13 +42,14 @@ def test_the_job_equals_one_pass_over_all_rows(spark, medium_snapshot, configure
 
 def test_nulls_ties_repeats_and_clashing_columns(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
-    assert rows_of(plan_shards(docs, 3)) == planned_by_hand(ODD_ROWS, 3)
+    assert rows_of(plan_shards(docs, 3).drop("text_hash")) == planned_by_hand(ODD_ROWS, 3)
 
 
 def test_one_row_repeated_many_times_is_spread_over_all_shards(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = [(7, "same")] * 900
-    assert rows_of(plan_shards(documents(spark, rows), 4)) == planned_by_hand(rows, 4)
+    plan = plan_shards(documents(spark, rows), 4)
+    assert rows_of(plan.drop("text_hash")) == planned_by_hand(rows, 4)
 
 
 def test_a_very_long_text_is_not_split(spark):
@@ -77,3 +78,11 @@ def test_written_shards_hold_every_row_in_slot_order(spark, tmp_path):
         assert len(files) > 1 and [row["slot"] for row in shard] == list(range(len(shard)))
         stored += [(row["doc_id"], row["text"]) for row in shard]
     assert Counter(stored) == Counter(rows)
+
+
+def test_texts_with_one_id_size_and_checksum_are_both_written(spark, tmp_path):
+    rows = [(None, "buckeroo"), (None, "plumless")]
+    assert len({zlib.crc32(text.encode()) for _, text in rows}) == 1
+    docs, path = documents(spark, rows), str(tmp_path / "shards")
+    write_shards(docs, plan_shards(docs, 2), path)
+    assert rows_of(spark.read.parquet(path), "doc_id", "text") == rows
