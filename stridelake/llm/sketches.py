@@ -78,12 +78,17 @@ def merge(first: Column, second: Column, scale: int = SCALE) -> Column:
     return F.sort_array(rescale(F.array_union(first, second), scale))
 
 
-def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of the shingles of `part` that `whole` has too.
+def containment(part: Column, whole: Column, scale: int = SCALE) -> Column:
+    """The estimated share of the shingles of `part` that `whole` has too, both at that `scale`.
 
-    An empty sketch gives 1 against another empty one, and otherwise 0.
+    It is null where the sketches cannot tell: `part` is so short that it kept only its smallest
+    hash, and `whole` would not have kept that one. A finer scale then helps. An empty sketch gives
+    1 against another empty one, and otherwise 0.
     """
-    return _share(F.size(F.array_intersect(part, whole)), F.size(part), part, whole)
+    share = _share(F.size(F.array_intersect(part, whole)), F.size(part), part, whole)
+    smallest = F.get(part, 0)
+    unsampled = (smallest > LARGEST_HASH // scale) & (smallest > F.get(whole, 0))
+    return F.when(unsampled, None).otherwise(share)
 
 
 def resemblance(first: Column, second: Column) -> Column:

@@ -29,7 +29,7 @@ def test_a_small_text_is_found_inside_one_a_hundred_times_its_size(spark):
     def estimates(scale: int) -> tuple:
         both = pairs(spark, (part, whole)).select(sketch("first", scale), sketch("second", scale))
         first, second = F.col("first"), F.col("second")
-        measures = containment(first, second), resemblance(first, second)
+        measures = containment(first, second, scale), resemblance(first, second)
         return tuple(both.toDF("first", "second").select(*measures).first())
 
     assert estimates(1) == pytest.approx(exact, rel=1e-12)
@@ -87,3 +87,10 @@ def test_empty_sketches_are_like_each_other_and_like_nothing_else(spark):
     rows = pairs(spark, (None, ""), ("", "word"), ("word", ""))
     found = rows.select("first", containment(first, second), resemblance(first, second))
     assert rows_of(found) == [(None, 1, 1), ("", 0, 0), ("word", 0, 0)]
+
+
+def test_a_text_too_short_for_the_scale_is_not_called_absent_from_a_longer_one(spark):
+    parts = [prose(number, 6) for number in range(100)]
+    rows = pairs(spark, *((part, f"{part} {prose('rest', 400)}") for part in parts))
+    found = rows.select(containment(sketch("first"), sketch("second")))
+    assert {share for (share,) in found.collect()} == {1, None}
