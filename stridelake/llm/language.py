@@ -1,14 +1,18 @@
 """Language identification by a recurrent network that labels every byte of every text."""
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from stridelake.llm import gru
+from stridelake.llm.spans import SPANS
 from stridelake.llm.texts import per_text, text_of, with_fields
 from stridelake.operators.joins import look_up
 from stridelake.session import pin
@@ -32,13 +36,17 @@ class LanguageModel(NamedTuple):
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
         """Each text's probability of each language: the mean over all of its bytes."""
-        sizes = np.array([len(text) for text in texts])
-        counts = np.maximum(-(-sizes // WINDOW_BYTES), 1)
-        windows = _as_windows(texts, counts, -(-counts.sum() // LANES) * LANES)
-        blocks = windows.reshape(-1, LANES, WINDOW_BYTES)
+        blocks, firsts = _as_blocks(texts)
         sums = np.concatenate([gru.label(self.network, block).sum(axis=0).T for block in blocks])
-        pooled = np.add.reduceat(sums.astype(np.float64), np.cumsum(counts) - counts)
-        return pooled / np.maximum(sizes, 1)[:, None]
+        pooled = np.add.reduceat(sums.astype(np.float64), firsts)
+        return pooled / np.maximum([len(text) for text in texts], 1)[:, None]
+
+    def labels(self, texts: list[bytes]) -> list[np.ndarray]:
+        """For each text, the number of the likeliest language at each of its bytes."""
+        blocks, firsts = _as_blocks(texts)
+        best = (gru.label(self.network, block).argmax(axis=1).T for block in blocks)
+        labels = np.concatenate([each.astype(np.int16).ravel() for each in best])
+        return [labels[at : at + len(text)] for text, at in zip(texts, firsts * WINDOW_BYTES)]
 
 
 def fit_language_model(
@@ -99,6 +107,35 @@ def identify_language(
     return with_fields(docs, predicted, ["lang_pred", "score"])
 
 
+def locate_languages(
+    docs: DataFrame, model: LanguageModel, reach: int = 80, text_column: str = "text"
+) -> DataFrame:
+    """Add `language_spans`, which cut each whole text into stretches of one language, their `kind`.
+
+    A character takes the label that most characters within `reach` of it have, so a loanword or a
+    name does not start a stretch. A text that `identify_language` calls `und` has no spans. Ties,
+    rows and other columns are treated as they are there, and nothing is shuffled.
+    """
+    if reach < 0:
+        raise ValueError("The reach cannot be negative")
+    result_type = to_arrow_type(DataType.fromDDL(SPANS))
+
+    def stretches(text: bytes, labels: np.ndarray) -> list[tuple[str, int, int]]:
+        starts_character = (np.frombuffer(text, np.uint8) & 0xC0) != 0x80
+        # The second vote settles the places where the first was close and went back and forth.
+        voted = _majority(_majority(labels[starts_character], reach), reach)
+        edges = [*np.flatnonzero(np.diff(voted, prepend=-1)).tolist(), len(voted)]
+        return [(model.languages[voted[start]], start, end) for start, end in pairwise(edges)]
+
+    def locate(texts: list[bytes]) -> pa.Array:
+        if not model.languages:
+            return pa.array([[]] * len(texts), result_type)
+        texts = [text * _has_letter(text) for text in texts]
+        return pa.array([*map(stretches, texts, model.labels(texts))], result_type)
+
+    return docs.withColumn("language_spans", per_text(locate, text_column, SPANS))
+
+
 def keep_languages(
     docs: DataFrame,
     model: LanguageModel,
@@ -150,6 +187,26 @@ def _training_batches(
         yield _as_windows(pieces, np.ones_like(classes), len(pieces)), classes
 
 
+def _majority(labels: np.ndarray, reach: int) -> np.ndarray:
+    """The commonest label within `reach` of each position, or the smallest of the commonest."""
+    at = np.arange(len(labels))
+    low, high = np.maximum(at - reach, 0), np.minimum(at + reach + 1, len(labels))
+    winners, most = np.empty_like(labels), np.zeros_like(at)
+    for label in np.unique(labels):
+        so_far = np.append(0, np.cumsum(labels == label))
+        votes = so_far[high] - so_far[low]
+        winners[votes > most] = label
+        np.maximum(most, votes, out=most)
+    return winners
+
+
+def _as_blocks(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Blocks of `LANES` windows that hold all the texts, and the first window of each text."""
+    counts = np.array([max(-(-len(text) // WINDOW_BYTES), 1) for text in texts])
+    windows = _as_windows(texts, counts, -(-counts.sum() // LANES) * LANES)
+    return windows.reshape(-1, LANES, WINDOW_BYTES), np.cumsum(counts) - counts
+
+
 def _as_windows(texts: list[bytes], counts: np.ndarray, total: int) -> np.ndarray:
     """`total` windows, of which each text in turn fills its count. A-Z are read as a-z."""
     symbols = np.full(total * WINDOW_BYTES, gru.PADDING, np.int16)

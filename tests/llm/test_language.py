@@ -7,7 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from stridelake.llm import gru, jobs
-from stridelake.llm.language import fit_language_model, identify_language, keep_languages
+from stridelake.llm.language import (
+    fit_language_model,
+    identify_language,
+    keep_languages,
+    locate_languages,
+)
 from stridelake.session import literal_rows
 from tests.comparing import final_plan, rows_of
 from tests.llm.corpus import SYLLABLES, documents, prose, table_rows, with_clashing_columns
@@ -87,6 +92,28 @@ def test_odd_rows_are_identified_and_keep_their_columns(spark, model):
     assert identify_language(docs.limit(0), model).collect() == []
 
 
+def test_a_mixed_text_is_cut_where_its_language_changes(spark, model):
+    languages = ["de", "es", "en", "de"]
+    parts = [f"{prose(number, 120, lang)} " for number, lang in enumerate(languages)]
+    found = locate_languages(documents(spark, ["".join(parts)]), model).first().language_spans
+    kinds, starts, ends = map(list, zip(*found))
+    assert kinds == languages and starts == [0, *ends[:-1]]
+    assert ends == pytest.approx(np.cumsum([*map(len, parts)]).tolist(), abs=30)
+
+
+def test_odd_rows_are_located_whole_or_not_at_all(spark, model):
+    german, long = f"😀 {prose('c', 40, 'de')}", prose("b", 50_000, "es")
+    rows = [(None, german), (1, None), (2, ""), (3, "12 ?!"), (4, german), (4, german), (5, long)]
+    docs = with_clashing_columns(documents(spark, rows)).withColumn("language_spans", F.lit(0))
+    located = locate_languages(docs, model)
+    assert located.columns == docs.columns and located.count() == len(rows)
+    assert rows_of(located.select("doc_id", F.inline("language_spans"))) == [
+        *((number, "de", 0, len(german)) for number in (None, 4, 4)),
+        (5, "es", 0, len(long)),
+    ]
+    assert locate_languages(docs.limit(0), model).collect() == []
+
+
 def test_only_texts_mostly_in_a_wanted_language_are_kept(spark, model):
     pure = [prose("d", 50, lang) for lang in ("en", "de", "es")]
     docs = with_clashing_columns(documents(spark, [*pure, " ".join(pure), None, "42"]))
@@ -102,3 +129,5 @@ def test_with_no_language_or_one_to_learn(spark, rows, wanted):
     docs = documents(spark, ["any text", None])
     assert rows_of(identify_language(docs, model).where("doc_id = 0")) == [(0, "any text", *wanted)]
     assert rows_of(keep_languages(docs, model)) == [(0, "any text")]
+    located = locate_languages(docs, model).select(F.inline("language_spans"))
+    assert rows_of(located) == [(lang, 0, 8) for _, lang in rows]
