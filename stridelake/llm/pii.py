@@ -24,7 +24,9 @@ from stridelake.operators.joins import look_up
 from stridelake.session import pin
 
 TERM = r"[\p{L}\p{N}\p{M}]+"
-BETWEEN_TERMS = r"[^\p{L}\p{N}\p{M}]+"
+
+# A text with more entities than this is paired with its terms in several tasks.
+ENTITIES_PER_TILE = 64
 
 # The kinds of the spans of disclosing terms.
 GENERALISED, REMOVED = "generalised", "removed"
@@ -103,7 +105,6 @@ def sanitise(
     patterns: Sequence[EntityPattern] = PERSONAL_DATA,
     max_disclosure: float = 0.9,
     min_texts: int = 1,
-    context_length: int = 120,
     generalise: Expression = first_letters,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -111,7 +112,7 @@ def sanitise(
     """Each row's `doc_id`, its `spans` in order, and its `sanitised_text`.
 
     Every mention of an entity becomes its kind in brackets. A term co-occurs with an entity if it
-    lies within `context_length` characters of a mention. It is disclosing if it does so in at least
+    stands anywhere in a text that mentions the entity. It is disclosing if it does so in at least
     `min_texts` distinct texts and discloses more than `max_disclosure`. In those texts each of its
     occurrences becomes `generalise(term)`, or is removed if that is null or disclosing too. A text
     that mentions no entity is never changed, and never shuffled. Most people turn up in one text
@@ -133,11 +134,12 @@ def sanitise(
     texts = mentioning.groupBy("digest").agg(
         F.count("*").alias("copies"), F.first("text").alias("text"), F.first("spans").alias("spans")
     )
-    contexts = pin(_contexts(texts, patterns, context_length))
+    contents = pin(_contents(texts, patterns, generalise))
     corpus = docs.select(text_of(text_column).alias("text"))
-    measured = _disclosures(contexts, corpus, generalise, min_texts)
-    disclosing = pin(measured.where(F.col("disclosure") > max_disclosure))
-    edits = _term_edits(texts, pin(_replacements(contexts, disclosing, generalise)))
+    entities = pin(_entities(contents, corpus.count(), max_disclosure))
+    pairs = _pairs(contents, entities, corpus, generalise)
+    disclosing = pin(_disclosures(pairs, min_texts).where(F.col("disclosure") > max_disclosure))
+    edits = _term_edits(texts, pin(_replacements(pairs, disclosing, generalise)))
 
     masks = F.transform("spans", lambda span: span.withField("new", _in_brackets(span.kind)))
     kinds = [*(each.kind for each in patterns), GENERALISED, REMOVED]
@@ -163,70 +165,107 @@ def _without_mentions() -> Column:
     )
 
 
-def _forms(terms: Column, generalise: Expression) -> Column:
-    """The distinct terms and their distinct generalisations."""
+def _forms(text: Column, generalise: Expression) -> Column:
+    """The distinct terms of a text and their distinct generalisations."""
     return bind(
-        F.array_distinct(terms),
+        F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)),
         lambda own: F.array_union(own, F.array_compact(F.transform(own, generalise))),
     )
 
 
-def _contexts(texts: DataFrame, patterns: Sequence[EntityPattern], length: int) -> DataFrame:
-    """The `terms` near each `entity` of each distinct text, at a fixed cost per mention."""
+def _contents(
+    texts: DataFrame, patterns: Sequence[EntityPattern], generalise: Expression
+) -> DataFrame:
+    """The distinct `entities` of each distinct text, and the `forms` of all the rest of it."""
 
     def entity(cut: Cutter, span: Column) -> Column:
         mention = cut(span.start, span.end)
         identities = (F.when(span.kind == each.kind, each.identity(mention)) for each in patterns)
-        return F.unhex(F.md5(F.concat_ws(":", span.kind, *identities)))
+        return F.md5(F.concat_ws(":", span.kind, *identities))
+
+    def entities(cut: Cutter) -> Column:
+        return F.array_distinct(F.transform("spans", lambda span: entity(cut, span)))
+
+    return texts.select(
+        "digest",
+        "copies",
+        spans.with_cutter(F.col("text"), entities).alias("entities"),
+        _forms(_without_mentions(), generalise).alias("forms"),
+    )
 
-    def terms(cut: Cutter, span: Column) -> Column:
-        around = cut(F.greatest(span.start - length, F.lit(0)), span.end + length + 2)
-        # The first and the last piece are empty, or a term that the window cuts through.
-        pieces = F.split(F.lower(around), BETWEEN_TERMS)
-        return bind(pieces, lambda each: F.slice(each, 2, F.size(each) - 2))
 
-    def per_mention(text: Column, make) -> Column:
-        return spans.with_cutter(text, lambda cut: F.transform("spans", lambda at: make(cut, at)))
+def _entities(contents: DataFrame, documents: int, max_disclosure: float) -> DataFrame:
+    """Each `entity` of each text, with its `prior` probability and its `ceiling`.
 
-    padded = F.concat(F.lit(" "), _without_mentions(), F.lit(" "))
-    mentions = F.arrays_zip(per_mention(F.col("text"), entity), per_mention(padded, terms))
+    A form in more documents than the ceiling cannot disclose too much, even if all of the entity's
+    documents have it. Entities that exactly the same texts mention are disclosed alike by every
+    form, so they count as one, named by 128 bits of hash of those texts.
+    """
+    mentions = contents.select("digest", "copies", F.explode("entities").alias("identity"))
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "digest"))) for seed in range(2))
+    per_identity = mentions.groupBy("identity").agg(
+        F.concat_ws(":", *halves).alias("entity"),
+        (F.sum("copies") / max(documents, 1)).alias("prior"),
+    )
+    # The margin keeps rounding from dropping a form that lies right at the ceiling.
+    ceiling = documents * F.pow("prior", F.lit(max_disclosure)) * (1 + 1e-9)
     return (
-        texts.select("digest", "copies", F.inline(mentions).alias("entity", "terms"))
-        .groupBy("digest", "copies", "entity")
-        .agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
+        look_up(mentions, per_identity, ["identity"])
+        .drop("identity")
+        .distinct()
+        .withColumn("ceiling", ceiling)
     )
 
 
-def _disclosures(
-    contexts: DataFrame, corpus: DataFrame, generalise: Expression, min_texts: int
+def _pairs(
+    contents: DataFrame, entities: DataFrame, corpus: DataFrame, generalise: Expression
 ) -> DataFrame:
-    """How much each `form`, a term or a generalisation, discloses of each `entity` it is near."""
-    together = pin(
-        contexts.withColumn("form", F.explode(_forms(F.col("terms"), generalise)))
-        .groupBy("entity", "form")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= min_texts)
-    )
-    per_entity = contexts.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    terms = F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0)
+    """Each `entity` of each text, beside every `form` in that text that is under its ceiling.
+
+    Forms too common for all of a text's entities go first. The rest meet the entities tile by tile.
+    """
     per_form = (
-        corpus.select(F.explode(_forms(terms, generalise)).alias("form"))
+        corpus.select(F.explode(_forms(F.col("text"), generalise)).alias("form"))
         .groupBy("form")
         .agg(F.count("*").alias("with_form"))
-        # Catalyst moves this filter below the count when its measured size allows a broadcast.
-        .join(together, "form", "left_semi")
+        .join(contents.select(F.explode("forms").alias("form")).distinct(), "form", "left_semi")
+    )
+    per_text = entities.groupBy("digest").agg(
+        F.max("ceiling").alias("highest"), F.ceil(F.count("*") / ENTITIES_PER_TILE).alias("tiles")
+    )
+    forms = contents.join(per_text, "digest").select(
+        "digest", "highest", "tiles", F.explode("forms").alias("form")
+    )
+    # What a mention leaves of a longer word may be a term of no document.
+    counted = look_up(forms, pin(per_form), ["form"]).fillna({"with_form": 0})
+    rare = pin(counted.where("with_form <= highest").drop("highest"))
+
+    def dealt(rows: DataFrame, tile: Column) -> DataFrame:
+        # Pairs outnumber these rows, so adaptive execution must not merge partitions by their size.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.withColumn("tile", tile).drop("tiles").repartition(tasks, "digest", "tile")
+
+    in_one = dealt(look_up(entities, per_text, ["digest"]), F.pmod(F.xxhash64("entity"), "tiles"))
+    in_all = dealt(rare, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    return in_one.join(in_all, ["digest", "tile"]).where("with_form <= ceiling")
+
+
+def _disclosures(pairs: DataFrame, min_texts: int) -> DataFrame:
+    """How much each `form`, a term or a generalisation, discloses of each `entity` it is with."""
+    together = (
+        pairs.groupBy("entity", "prior", "form", "with_form")
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= min_texts)
     )
-    counted = look_up(look_up(together, per_entity, ["entity"]), per_form, ["form"])
-    prior = F.col("with_entity") / max(corpus.count(), 1)
+    prior = F.col("prior")
     posterior = F.col("with_both") / F.greatest("with_form", "with_both")
     disclosure = F.try_divide(F.log(posterior / prior), -F.log(prior))
-    return counted.select("entity", "form", disclosure.alias("disclosure"))
+    return together.select("entity", "form", disclosure.alias("disclosure"))
 
 
-def _replacements(contexts: DataFrame, disclosing: DataFrame, generalise: Expression) -> DataFrame:
+def _replacements(pairs: DataFrame, disclosing: DataFrame, generalise: Expression) -> DataFrame:
     """Each text's disclosing `term`s, with a `general` form where one is safe for every entity."""
-    near = contexts.select("digest", "entity", F.explode("terms").alias("form"))
-    terms = look_up(near, disclosing, ["entity", "form"], "left_semi").withColumns(
+    terms = look_up(pairs, disclosing, ["entity", "form"], "left_semi").withColumns(
         {"term": F.col("form"), "form": generalise(F.col("form"))}
     )
     return (

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from stridelake.llm import jobs, spans
+from stridelake.llm import jobs, pii, spans
 from stridelake.llm.pii import EntityPattern, entity_spans, sanitise
 from tests.comparing import final_plan, rows_of
 from tests.llm.corpus import documents, prose, texts_by_id, with_clashing_columns
@@ -47,27 +47,26 @@ def listed(found: list[tuple]) -> str:
 
 
 def terms_by_hand(texts: list[str], min_texts: int = 1) -> dict[str, list[tuple]]:
-    """The spans of the disclosing terms of each text, with the default threshold and context."""
+    """The spans of the disclosing terms of each text, with the default threshold."""
 
     def forms(terms) -> set[str]:
         return {*terms, *(f"{term[:2]}*" for term in terms if len(term) > 2)}
 
-    words, near = {}, {}
+    words, beside = {}, {}
     for text in set(texts):
         mentions, rest = mentions_by_hand(text), text.lower()
         for _, start, end in mentions:
             rest = rest[:start] + " " * (end - start) + rest[end:]
-        words[text], near[text] = list(re.finditer(r"[^\W_]+", rest)), {}
+        words[text], beside[text] = list(re.finditer(r"[^\W_]+", rest)), {}
         for kind, start, end in mentions:
             value = text[start:end].lower() if kind == "email" else str(digits(text[start:end]))
-            inside = (w[0] for w in words[text] if start - 120 <= w.start() < w.end() <= end + 120)
-            near[text].setdefault((kind, value), set()).update(inside)
+            beside[text][kind, value] = {word[0] for word in words[text]}
 
     def pairs(text: str) -> list[tuple]:
-        return [(entity, form) for entity, terms in near[text].items() for form in forms(terms)]
+        return [(entity, form) for entity, terms in beside[text].items() for form in forms(terms)]
 
     with_form = Counter(f for text in texts for f in forms(re.findall(r"[^\W_]+", text.lower())))
-    with_entity = Counter(entity for text in texts for entity in near[text])
+    with_entity = Counter(entity for text in texts for entity in beside[text])
     with_both = Counter(pair for text in texts for pair in pairs(text))
     support = Counter(pair for text in set(texts) for pair in pairs(text))
 
@@ -77,9 +76,9 @@ def terms_by_hand(texts: list[str], min_texts: int = 1) -> dict[str, list[tuple]
         return support[entity, form] >= min_texts and information > 0.9 * -math.log(prior)
 
     found = {text: [] for text in texts}
-    for text, word in ((text, word) for text in found for word in words[text] if near[text]):
+    for text, word in ((text, word) for text in found for word in words[text] if beside[text]):
         term = word[0]
-        shown = [e for e, terms in near[text].items() if term in terms and discloses(e, term)]
+        shown = [e for e, terms in beside[text].items() if term in terms and discloses(e, term)]
         if shown:
             is_safe = len(term) > 2 and not any(discloses(e, f"{term[:2]}*") for e in shown)
             found[text].append(("generalised" if is_safe else "removed", *word.span()))
@@ -151,6 +150,46 @@ def test_a_name_that_only_one_text_links_to_an_entity_goes(spark):
     ]
 
 
+def test_a_name_goes_however_far_it_is_from_its_address(spark):
+    body = "thanks for the letter " * 500
+    telling = [
+        f"Dear Zyxwa, {body} ann@example.com",
+        "Dear Quorv, bob@example.com",
+        f"Dear Quorv, {body} bob@example.com",
+        f"bob@example.com {body} Quorv",
+    ]
+    others = [f"dear {number}, thanks for the letter" for number in range(40)]
+    found = sanitise(documents(spark, telling + others)).where("size(spans) > 0")
+    assert rows_of(found, "doc_id", "sanitised_text") == [
+        (0, f"Dear [REMOVED], {body} [EMAIL]"),
+        (1, "Dear [REMOVED], [EMAIL]"),
+        (2, f"Dear [REMOVED], {body} [EMAIL]"),
+        (3, f"[EMAIL] {body} [REMOVED]"),
+    ]
+
+
+def test_a_directory_is_paired_in_several_tasks_and_only_with_rare_terms(spark, monkeypatch):
+    paired, disclosures = [], pii._disclosures
+
+    def record_then_measure(pairs, min_texts):
+        paired.extend(pairs.withColumn("task", F.spark_partition_id()).collect())
+        return disclosures(pairs, min_texts)
+
+    monkeypatch.setattr(pii, "_disclosures", record_then_measure)
+    entries = [f"member n{number} u{number}@example.com" for number in range(300)]
+    texts = [" ".join(entries), *entries[:150], *["a member"] * 40]
+    terms = terms_by_hand(texts)
+    found = sanitise(documents(spark, texts)).select("doc_id", spans.as_text(F.col("spans")))
+    assert len(terms[texts[0]]) == len(entries) and rows_of(found) == [
+        (number, listed(sorted(mentions_by_hand(text) + terms[text], key=lambda span: span[1])))
+        for number, text in enumerate(texts)
+    ]
+    own = [pair for pair in paired if pair.digest.hex() == sha256(texts[0])]
+    assert len({pair.task for pair in own}) > 1 and "member" not in {pair.form for pair in own}
+    # The addresses that only the directory has are measured as one.
+    assert len({pair.entity for pair in own}) == 151
+
+
 def test_occurrences_of_terms_are_not_shuffled(letters, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     shuffles = re.findall(r"Exchange hashpartitioning.*", final_plan(sanitise(letters)))
@@ -160,8 +199,8 @@ def test_occurrences_of_terms_are_not_shuffled(letters, configure):
 def test_other_entities_and_a_taxonomy_can_be_given(letters):
     broader = F.create_map(*map(F.lit, ["harpist", "musician", "drummer", "musician"]))
     names = [EntityPattern("name", "(?i)zyxwa")]
-    found = sanitise(letters, names, context_length=13, generalise=lambda term: broader[term])
-    wanted = "ANN@example.com is [NAME] the musician"
+    found = sanitise(letters, names, generalise=lambda term: broader[term])
+    wanted = "[REMOVED]@example.com is [NAME] the musician"
     assert rows_of(found.where("doc_id = 1"), "sanitised_text") == [(wanted,)]
 
 
