@@ -11,7 +11,6 @@ would lose their seeds. Some seeds step over a word, as the spaced seeds of Ma e
 "PatternHunter" (2002) do, and so survive edits that leave no unbroken n-gram.
 """
 
-import math
 import operator
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -46,8 +45,9 @@ class Sensitivity:
     """What counts as a seed, and what as a copy.
 
     An n-gram of any of the `shapes` is a seed if the product of its words' frequencies is at most
-    `max_chance`, or if the whole corpus would not be expected to hold it once. So is the rarest run
-    of `seed_words` within any `sure_words` of an item, so that so many in a row are always seen.
+    `max_chance`, whatever the size of the corpus. So is the rarest of each shape within any
+    `sure_words` of an item, so that so many in a row are always seen, and so that an item of common
+    words still has seeds that step over an edit.
 
     Neither holds within a stock phrase, such as "which of the following", whose runs are in more
     than `stock_items` items. An item's stock phrases, the most widespread first, only count as such
@@ -212,19 +212,23 @@ def _seeds(
         stock = reduce(operator.and_, (F.lead("stock", shift).over(along) for shift in shape))
         return F.when(~stock, sum(F.lead("frequency", shift).over(along) for shift in shape))
 
-    spare = sensitivity.sure_words - sensitivity.seed_words
+    spare = {name: max(sensitivity.sure_words - 1 - shape[-1], 0) for name, shape in shapes.items()}
     starts_run = F.expr(f"item_at <= greatest(length - {sensitivity.sure_words:d}, 0)")
-    rarest_in_run = F.when(starts_run, F.min("run").over(along.rowsBetween(0, spare)))
-    rare = math.log(max(sensitivity.max_chance, 1 / all_words))
-    limit = F.greatest(F.max("rarest").over(along.rowsBetween(-spare, 0)), F.lit(rare))
-    limits = dict.fromkeys(shapes, F.lit(rare)) | {"run": F.col("limit")}
-    seeds = (F.when(F.col(name) <= limits[name], F.col("own")[name]) for name in shapes)
+
+    def rarest(name: str) -> Column:
+        return F.when(starts_run, F.min(name).over(along.rowsBetween(0, spare[name])))
+
+    def limit(name: str) -> Column:
+        sure = F.max(f"rarest_{name}").over(along.rowsBetween(-spare[name], 0))
+        return F.greatest(sure, F.log(F.lit(sensitivity.max_chance)))
+
+    seeds = (F.when(F.col(name) <= F.col(f"limit_{name}"), F.col("own")[name]) for name in shapes)
     return (
         _with_stock_words(look_up(positions, counts, ["word"]), items, sensitivity)
         .withColumn("frequency", frequency)
         .withColumns({name: chance(shape) for name, shape in shapes.items()})
-        .withColumn("rarest", rarest_in_run)
-        .withColumn("limit", limit)
+        .withColumns({f"rarest_{name}": rarest(name) for name in shapes})
+        .withColumns({f"limit_{name}": limit(name) for name in shapes})
         .withColumn("ngram", F.explode(F.array_compact(F.array(*seeds))))
         .groupBy("item", "ngram", F.expr("ngram ^ band AS seed"))
         .agg(F.min("item_at").alias("item_low"), F.max("item_at").alias("item_high"))

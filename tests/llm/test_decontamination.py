@@ -112,6 +112,18 @@ def test_copies_without_three_words_in_a_row_are_found(spark):
     assert rows_of(found, "doc_id", "score") == list(enumerate(scores))
 
 
+def test_common_words_give_the_same_seeds_and_copies_at_any_corpus_size(spark, searched):
+    words = [f"w{number}" for number in range(30)]
+    copy = " ".join("other" if at % 3 == 2 else word for at, word in enumerate(words))
+    clean = " ".join(word for at, word in enumerate(words[::-1]) for _ in range(2 + at * 3 % 7))
+    items, seeds = benchmark(spark, [(7, " ".join(words))]), []
+    for times in (1, 5000):
+        found = find_contamination(documents(spark, [(0, copy), (1, clean)] * times), items)
+        assert rows_of(found, "doc_id", "score") == [(0, score_by_hand(words, copy.split()))]
+        seeds.append(sorted(searched.seeds))
+    assert seeds[0] == seeds[1]
+
+
 def test_an_item_that_leaked_into_most_documents_is_found_in_all(spark):
     texts = [f"{prose(number, 3)} {ITEM}" for number in range(600)] + [prose("clean", 50)]
     kept = decontaminate(documents(spark, texts), benchmark(spark, [(0, ITEM)]))
