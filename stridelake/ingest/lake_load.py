@@ -33,6 +33,9 @@ SIGNATURE = "source_filename string, object_count bigint, row_count bigint, chec
 # What tells one version of an object from another without opening it.
 VERSION = ("object_key", "last_modified")
 
+# Keys reach the task that signs them in blocks of at most this many.
+KEYS_PER_BLOCK = 256
+
 
 def lake_csvs(objects: DataFrame, dataset: Dataset, prefix: str = LAKE_PREFIX) -> DataFrame:
     return objects.where(is_csv_under(dataset_prefix(dataset, prefix)))
@@ -109,22 +112,44 @@ def _load_changes(lake: Lake, csvs: DataFrame, warehouse: Warehouse, dataset: Da
     seen.replace(csvs.select(*VERSION), load=f"landing_{table.version()}")
 
 
+def _key_blocks(keys: DataFrame) -> DataFrame:
+    """The keys sorted by range, as blocks of neighbours `joined` with a '|' after each."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch["object_key"].to_pylist()
+            blocks = [own[at : at + KEYS_PER_BLOCK] for at in range(0, len(own), KEYS_PER_BLOCK)]
+            yield pa.record_batch(
+                {
+                    "first": [block[0] for block in blocks],
+                    "last": [block[-1] for block in blocks],
+                    "size": [len(block) for block in blocks],
+                    "joined": [("|".join(block) + "|").encode() for block in blocks],
+                }
+            )
+
+    in_order = keys.repartitionByRange("object_key").sortWithinPartitions("object_key")
+    return in_order.mapInArrow(join, "first string, last string, size bigint, joined binary")
+
+
 def _sign(keys: DataFrame, row_count: int) -> DataFrame:
     """SHA-256 over the sorted keys and the row count, joined by '|'.
 
-    A digest is a sequential chain that cannot be split, so one task streams the keys through it
-    from a spillable sort. It sees no object's rows and holds one batch of keys at a time.
+    A digest is a sequential chain that cannot be split, so one task streams the blocks that many
+    tasks have sorted and joined. It sees no object's rows and holds one batch of blocks at a time.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         running, object_count = hashlib.sha256(), 0
         for batch in batches:
-            running.update("".join(f"{key}|" for key in batch["object_key"].to_pylist()).encode())
-            object_count += batch.num_rows
+            for block in batch["joined"]:
+                running.update(block.as_py())
+            object_count += sum(batch["size"].to_pylist())
         running.update(str(row_count).encode())
         yield pa.record_batch({"object_count": [object_count], "checksum": [running.hexdigest()]})
 
-    in_order = keys.repartition(1).sortWithinPartitions("object_key")
+    # A repeated key can begin several blocks, which their last keys then put in order.
+    in_order = _key_blocks(keys).repartition(1).sortWithinPartitions("first", "last")
     return in_order.mapInArrow(digest, "object_count bigint, checksum string")
 
 

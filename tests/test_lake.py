@@ -136,6 +136,17 @@ def test_a_reload_keeps_extra_columns_and_drops_a_table_without_objects(spark, l
     assert recorded == [("s3_bulk::daily_activity", sha256("|".join([*keys, "1"])))]
 
 
+def test_keys_are_sorted_in_several_tasks_and_signed_as_one_list(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    names = [f"raw/sleep/{'zé😀ａ'[number % 4]}{number * 7 % 5000}.csv" for number in range(5000)]
+    names += names[:1] * 700
+    keys = literal_rows(spark, [(name,) for name in names], "object_key string").repartition(5)
+    blocks = lake_load._key_blocks(keys).selectExpr("size", "spark_partition_id() task").collect()
+    assert len({block.task for block in blocks}) > 1 and len(blocks) < 50
+    assert max(block.size for block in blocks) <= lake_load.KEYS_PER_BLOCK
+    assert rows_of(lake_load._sign(keys, 9)) == [(5700, sha256("|".join([*sorted(names), "9"])))]
+
+
 def test_an_incremental_reload_opens_only_what_changed(spark, lake, warehouse):
     def reload(**versions: tuple[str, int]) -> list[str]:
         rows = [
