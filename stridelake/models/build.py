@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from stridelake.datasets import ACTIVITY, DATASETS, SLEEP, Dataset
+from stridelake.datasets import ACTIVITY, DATASETS, SLEEP, USER_DAY, Dataset
 from stridelake.models.baselines import deviations, user_baselines
 from stridelake.models.daily import daily_summary, health_metrics, keyed_activity
 from stridelake.models.staging import define_view, landed_or_empty
@@ -30,6 +30,9 @@ def build_models(warehouse: Warehouse, allow_missing: bool = False) -> Models:
     """Replace every mart in dependency order, and return all eight models as stored.
 
     A missing landing table is an error, unless `allow_missing` lets it count as empty.
+
+    Each task sorts its own rows by user and day, which takes no shuffle and lets ids, keys and
+    baselines compress to little. Marts that are read off a sorted one need no sort of their own.
     """
     models = _define_views(warehouse, allow_missing)
 
@@ -38,14 +41,19 @@ def build_models(warehouse: Warehouse, allow_missing: bool = False) -> Models:
         return models[name]
 
     # Later marts read this table rather than the view, so activity is parsed only once.
-    activity = store("user_daily_activity", keyed_activity(models[ACTIVITY.view]))
+    staged = models[ACTIVITY.view].sortWithinPartitions(*USER_DAY)
+    activity = store("user_daily_activity", keyed_activity(staged))
 
     def build_deviation() -> None:
         baselines = store("user_baseline_activity", user_baselines(activity))
-        store("user_activity_deviation", deviations(activity, baselines))
+        # The key is made again after the join, so that no shuffle has to carry its text.
+        compared = deviations(activity.drop("user_day_id"), baselines)
+        columns = [*activity.columns, *compared.drop(*activity.columns).columns]
+        store("user_activity_deviation", keyed_activity(compared).select(*columns))
 
     def build_health() -> None:
-        summary = store("daily_user_summary", daily_summary(activity, models[SLEEP.view]))
+        days = daily_summary(activity, models[SLEEP.view]).sortWithinPartitions(*USER_DAY)
+        summary = store("daily_user_summary", days)
         store("mart_daily_health_metrics", health_metrics(summary))
 
     def build_volume() -> None:

@@ -1,7 +1,9 @@
 """The marts on small cases whose answers are worked out by hand."""
 
+import random
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from stridelake.analytics.cohort import Cohort, daily_trend, latest_kpi
@@ -98,6 +100,20 @@ def test_a_second_build_replaces_the_first_and_sql_sees_it(spark, warehouse):
     assert rows_of(adhoc.query(later, sql, day=march(2))) == [(1.5,)]
 
 
+def test_a_build_stores_user_days_in_order_and_densely_compressed(spark, warehouse):
+    users = random.Random(1).sample(range(10**9, 10**10), 50)
+    days = [activity(user, march(day), 100 * day) for day in range(1, 21) for user in users]
+    warehouse["daily_activity"].replace(table(spark, "raw_activity", days))
+    built = build_models(warehouse, allow_missing=True)
+    for name in (name for name in MARTS if "user_day_id" in built[name].columns):
+        files = [pq.ParquetFile(path.removeprefix("file://")) for path in built[name].inputFiles()]
+        assert sum(file.metadata.num_rows for file in files) == len(days)
+        for file in files:
+            keys = file.read()["user_day_id"].to_pylist()
+            assert keys == sorted(keys)
+            assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
 def test_the_cohort_filters(spark):
     rows = [activity(1, march(day), 1000 if day < 15 else 500) for day in range(1, 17)]
     days = staged_activity(spark, [*rows, activity(2, march(15), 70)])
