@@ -75,6 +75,8 @@ def refresh_deviations(warehouse: Warehouse, activity: DataFrame, load: str) ->
         if mart.exists():
             restated = matching(mart.read(), moved, ["user_id"]).select(*rows.columns)
             written = written.unionByName(restated.withColumn("change", F.lit("updated")))
+            # One user may bring a large share of the mart. Hashing the baselines sorts none of it.
+            after = after.hint("shuffle_hash")
         written = deviations(written, after).withColumn("load", F.lit(load))
         mart.add(written, load, retiring=moved.select("user_id"))
     table.add(revised, load)
@@ -128,10 +130,11 @@ def _revised_baselines(table: Table, activity: DataFrame) -> DataFrame:
     if not table.exists():
         return _baseline_state(candidates)
     candidates = pin(candidates)
-    stored = matching(table.read(), candidates, table.key)
+    stored = matching(table.read(), candidates.select(*table.key).distinct(), table.key)
     stored_rows = stored.select("user_id", F.inline("window_rows"))
     revised = _baseline_state(baseline_window(stored_rows.unionByName(candidates)))
-    return without(revised, stored, ["user_id", "window_rows"])
+    # Windows are so much smaller in their files than in memory that Spark would broadcast them.
+    return without(revised, stored.hint("merge"), ["user_id", "window_rows"])
 
 
 def _baseline_state(window_rows: DataFrame) -> DataFrame:

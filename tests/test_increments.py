@@ -11,7 +11,7 @@ from stridelake.models.loads import ChangedLoadError
 from stridelake.sources.sliced_tables import SlicedTable
 from stridelake.sources.snapshot import STATE_SETTING, Snapshot
 from stridelake.sources.tables import Table
-from tests.comparing import assert_same_rows, expected, rows_of
+from tests.comparing import assert_same_rows, expected, final_plan, rows_of
 from tests.samples import activity, march, night, staged_activity, write_snapshot
 
 MAY, JUNE, JULY = (datetime(2025, month, 2, tzinfo=timezone.utc) for month in (5, 6, 7))
@@ -52,6 +52,23 @@ def snapshots(tmp_path, configure):
     return earlier, write_snapshot(tmp_path / "grown", **GROWN)
 
 
+@pytest.fixture
+def calls_of(monkeypatch):
+    """A function that starts to record the arguments and results of one step of a refresh."""
+
+    def record(name: str) -> list[tuple]:
+        calls, step = [], getattr(incremental, name)
+
+        def recorded(*arguments):
+            calls.append((arguments, result := step(*arguments)))
+            return result
+
+        monkeypatch.setattr(incremental, name, recorded)
+        return calls
+
+    return record
+
+
 @pytest.mark.parametrize("name", INCREMENTAL)
 def test_a_run_after_a_crash_on_a_grown_snapshot_equals_a_full_build(
     spark, snapshots, monkeypatch, name
@@ -90,6 +107,29 @@ def test_only_new_rows_and_those_of_moved_baselines_are_written(spark, snapshots
         assert rows_of(rows.groupBy("user_id", "change").count()) == written
 
 
+def test_the_rows_of_a_moved_baseline_are_restated_without_a_sort(
+    spark, warehouse, configure, calls_of
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    incremental.refresh_deviations(warehouse, staged_activity(spark, EARLIER["raw_activity"]), "a")
+    calls = calls_of("deviations")
+    late = staged_activity(spark, [activity(1, march(1), 9)])
+    incremental.refresh_deviations(warehouse, late, "b")
+    ((_, written),) = calls
+    assert re.findall(r"(\w+Join).*LeftOuter", final_plan(written)) == ["ShuffledHashJoin"]
+    assert rows_of(written.groupBy("change").count()) == [("inserted", 1), ("updated", 16)]
+
+
+def test_a_refresh_looks_each_user_up_once_and_broadcasts_no_windows(spark, warehouse, calls_of):
+    days = staged_activity(spark, EARLIER["raw_activity"]).where("user_id IS NOT NULL")
+    incremental.refresh_baselines(warehouse, days, "a")
+    look_ups, revisions = calls_of("matching"), calls_of("_revised_baselines")
+    incremental.refresh_baselines(warehouse, days, "b")
+    assert [rows_of(users, "user_id") for (_, users, _), _ in look_ups] == [[(1,), (2,)]]
+    ((_, revised),) = revisions
+    assert not re.search("BroadcastExchange.*window_rows", final_plan(revised))
+
+
 def test_a_load_that_changed_after_it_was_taken_in_is_an_error(spark, snapshots, tmp_path):
     marts.activity_upsert_latest(spark, snapshots[0])
     rows = [*EARLIER["raw_activity"], activity(9, march(1), 1, landed=JUNE)]
