@@ -48,24 +48,33 @@ def republish(landed: Mapping[Dataset, DataFrame], warehouse: Warehouse, databas
 
 
 def describe_published(reader: SparkSession, warehouse: Warehouse, database: str) -> DataFrame:
-    """Per table, the rows and steps that `reader` sees by name, and the rows of all its files."""
+    """Per table, the rows and steps that `reader` sees by name, and the rows of all its files.
+
+    A name shows one folder whole, so one scan counts that folder's rows as both seen and stored.
+    """
 
     def describe(name: str) -> DataFrame:
         seen = reader.table(f"{_quoted(database)}.{name}")
         steps = min({"total_steps", "totalsteps"}.intersection(seen.columns), default="NULL")
-        stored = reader.read.schema(seen.schema).parquet(*warehouse[name].stored_folders())
-        both = seen.selectExpr("true AS is_seen", f"BIGINT({steps}) AS steps").unionByName(
-            stored.selectExpr("false AS is_seen"), allowMissingColumns=True
-        )
-        return both.selectExpr(
+        rows = seen.selectExpr("true AS is_seen", f"BIGINT({steps}) AS steps")
+        if others := _not_read_by(seen, warehouse[name].stored_folders()):
+            unseen = reader.read.schema(seen.schema).parquet(*others)
+            rows = rows.unionByName(unseen.selectExpr("false AS is_seen"), allowMissingColumns=True)
+        return rows.selectExpr(
             f"'{name}' AS table_name",
             "count_if(is_seen) AS row_count",
             "sum(steps) AS step_sum",
-            "count_if(NOT is_seen) AS stored_rows",
+            "count(*) AS stored_rows",
         )
 
     return union_all(map(describe, PUBLISHED))
 
 
+def _not_read_by(rows: DataFrame, folders: list[str]) -> list[str]:
+    """The folders that hold no file of `rows`, told by their unique names rather than by URIs."""
+    read = {segment for file in rows.inputFiles() for segment in file.split("/")[:-1]}
+    return [folder for folder in folders if folder.rpartition("/")[2] not in read]
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
