@@ -93,13 +93,14 @@ def summary_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     sleep = staged_sleep(spark, data_dir, "landed_at")
     records = daily.stacked_records(activity, sleep, "landed_at")
 
-    def merge(before: datetime | None = None) -> list[DataFrame]:
-        batches = new_batches(warehouse, "user_day_totals", records, before, per=["sleep_rows"])
-        return [incremental.merge_totals(warehouse, *batch) for batch in batches]
+    def merge(before: datetime | None = None) -> None:
+        for batch in new_batches(warehouse, "user_day_totals", records, before, per=["sleep_rows"]):
+            incremental.merge_totals(warehouse, *batch)
 
     merge(before=CUTOFF)
-    added = merge()
-    return incremental.summary_changes(warehouse["user_day_totals"].read(), added)
+    earlier = warehouse["user_day_totals"].version()
+    merge()
+    return incremental.summary_changes(warehouse["user_day_totals"].read(), since=earlier)
 
 
 def baseline_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ users of that load, and it ignores a load whose name the table already holds, so
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.datasets import ACTIVITY, USER_DAY
@@ -17,32 +17,44 @@ from stridelake.models.baselines import (
     deviations,
 )
 from stridelake.models.daily import KNOWN_USER_DAY, add_up_totals, keyed_activity, summary_of
-from stridelake.operators.joins import join_on_values, matching, union_all, without
+from stridelake.operators.joins import join_on_values, matching, without
 from stridelake.session import pin
 from stridelake.sources.sliced_tables import SlicedTable
 from stridelake.sources.tables import Table
 from stridelake.sources.warehouse import Warehouse
 
+# The versions of `user_day_totals` that brought a user-day's first activity and that last touched
+# it. Rows that have none date from the table's first version.
+VERSIONS = {
+    "inserted_in": "min(coalesce(inserted_in, 1)) FILTER (WHERE activity_rows > 0)",
+    "changed_in": "max(changed_in)",
+}
+
 
 def merge_totals(warehouse: Warehouse, records: DataFrame, load: str) -> DataFrame:
     """Add a load of `stacked_records` to the stored user-day totals behind the daily summary.
 
     Returns what was added to each user-day: nothing, if the table already held the load.
     """
-    return _accumulate(warehouse["user_day_totals"], records, add_up_totals, load)
+
+    def combine(parts: DataFrame) -> DataFrame:
+        kept = (F.expr(sql).alias(name) for name, sql in VERSIONS.items() if name in parts.columns)
+        return add_up_totals(parts, *kept)
+
+    table = warehouse["user_day_totals"]
+    version = F.lit(table.version() + 1)
+    return _accumulate(table, records, combine, load, inserted_in=version, changed_in=version)
 
 
-def summary_changes(totals: DataFrame, added: Sequence[DataFrame]) -> DataFrame:
-    """The daily summary, with the `change` that the last `added` totals made to each row."""
-    touched = union_all([totals.where("false"), *added]).groupBy(*USER_DAY)
-    touched = touched.agg(F.expr("coalesce(sum(activity_rows), 0) AS added_rows"))
-    change = F.expr("""
-        CASE WHEN added_rows IS NULL THEN 'kept'
-             WHEN added_rows = activity_rows THEN 'inserted'
-             ELSE 'updated'
+def summary_changes(totals: DataFrame, since: int) -> DataFrame:
+    """The daily summary, with the `change` to each row `since` a version of the stored totals."""
+    absent = {name: F.lit(None) for name in VERSIONS if name not in totals.columns}
+    change = F.expr(f"""
+        CASE WHEN coalesce(inserted_in, 1) > {since} THEN 'inserted'
+             WHEN changed_in > {since} THEN 'updated'
+             ELSE 'kept'
         END""")
-    compared = join_on_values(totals, touched, USER_DAY, "left")
-    return summary_of(compared.withColumn("change", change), "change")
+    return summary_of(totals.withColumns(absent).withColumn("change", change), "change")
 
 
 def refresh_baselines(warehouse: Warehouse, activity: DataFrame, load: str) -> None:
@@ -143,13 +155,22 @@ def _baseline_state(window_rows: DataFrame) -> DataFrame:
 
 
 def _accumulate(
-    table: SlicedTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: str
+    table: SlicedTable,
+    rows: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    load: str,
+    **stamps: Column,
 ) -> DataFrame:
-    """Combine `rows` per user-day, fold these increments into the table, and return them."""
+    """Combine `rows` per user-day, fold these increments into the table, and return them.
+
+    Increments to a table that already exists take the columns `stamps` into it.
+    """
     if table.has_load(load):
         return combine(rows.where("false"))
     if not table.exists():
         return table.rewrite(combine(rows), load)
     increments = pin(combine(rows))
-    table.rewrite(combine(table.beside(increments).unionByName(increments)), load)
+    stamped = increments.withColumns(stamps)
+    both = table.beside(increments).unionByName(stamped, allowMissingColumns=True)
+    table.rewrite(combine(both), load)
     return increments

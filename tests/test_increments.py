@@ -5,14 +5,16 @@ from datetime import datetime, timezone
 
 import pytest
 
+from stridelake.datasets import USER_DAY
 from stridelake.jobs import all_jobs, marts
 from stridelake.models import incremental
+from stridelake.models.daily import stacked_records
 from stridelake.models.loads import ChangedLoadError
 from stridelake.sources.sliced_tables import SlicedTable
 from stridelake.sources.snapshot import STATE_SETTING, Snapshot
 from stridelake.sources.tables import Table
 from tests.comparing import assert_same_rows, expected, final_plan, rows_of
-from tests.samples import activity, march, night, staged_activity, write_snapshot
+from tests.samples import activity, march, night, staged_activity, staged_sleep, write_snapshot
 
 MAY, JUNE, JULY = (datetime(2025, month, 2, tzinfo=timezone.utc) for month in (5, 6, 7))
 
@@ -98,6 +100,64 @@ def test_a_run_after_a_crash_on_a_grown_snapshot_equals_a_full_build(
     assert {table: warehouse[table].version() for table in warehouse.names()} == versions
 
 
+def test_the_changes_of_a_merge_are_told_without_a_shuffle(spark, odd_snapshot):
+    assert "Exchange" not in final_plan(marts.summary_incremental_merge(spark, odd_snapshot))
+
+
+def test_changes_are_told_for_null_keys_repeats_and_nights_without_a_day(spark, tmp_path):
+    days = [
+        *(activity(user, march(1), 10, landed=MAY) for user in (None, 1, 2, 3)),
+        activity(1, None, 10, landed=MAY),
+        activity(None, march(1), 10, landed=JUNE),
+        *[activity(None, None, 5, landed=JUNE)] * 2,
+        activity(2, march(1), None, landed=JUNE),
+        *(activity(4, march(day), 7, landed=JUNE) for day in (1, 2, 2)),
+    ]
+    nights = [
+        night(3, march(1), 300, 320, landed=JUNE),
+        night(4, march(1), 400, 420, landed=MAY),
+        night(5, march(3), 500, 520, landed=JUNE),
+        night(1, None, 100, 120, landed=JUNE),
+    ]
+    snapshot = write_snapshot(tmp_path, raw_activity=days, raw_sleep=nights)
+    merged = marts.summary_incremental_merge(spark, snapshot)
+    assert rows_of(merged, *USER_DAY, "total_steps", "total_minutes_asleep", "change") == [
+        (None, None, 10, None, "inserted"),
+        (None, march(1), 20, None, "updated"),
+        (1, None, 10, None, "kept"),
+        (1, march(1), 10, None, "kept"),
+        (2, march(1), 10, None, "updated"),
+        (3, march(1), 10, 300, "updated"),
+        (4, march(1), 7, 400, "inserted"),
+        (4, march(2), 14, None, "inserted"),
+    ]
+
+
+@pytest.mark.parametrize(
+    "landings, changes", [([], []), ([MAY], [("kept",)]), ([JUNE], [("inserted",)])]
+)
+def test_a_merge_needs_neither_earlier_nor_later_rows(spark, tmp_path, landings, changes):
+    days = [activity(1, march(1), 10, landed=landed) for landed in landings]
+    merged = marts.summary_incremental_merge(spark, write_snapshot(tmp_path, raw_activity=days))
+    assert rows_of(merged, "change") == changes
+
+
+def test_changes_are_told_across_several_loads(spark, warehouse):
+    for number, (walkers, sleepers) in enumerate([([1, 2], []), ([2, 3], [4]), ([3, 4], [])]):
+        days = staged_activity(spark, [activity(user, march(1), 10) for user in walkers])
+        nights = staged_sleep(spark, [night(user, march(1), 400, 420) for user in sleepers])
+        incremental.merge_totals(warehouse, stacked_records(days, nights), f"load{number}")
+
+    def changes(since: int) -> list[str]:
+        summary = incremental.summary_changes(warehouse["user_day_totals"].read(), since)
+        return [change for _, change in rows_of(summary, "user_id", "change")]
+
+    assert changes(0) == ["inserted"] * 4
+    assert changes(1) == ["kept", "updated", "inserted", "inserted"]
+    assert changes(2) == ["kept", "kept", "updated", "inserted"]
+    assert changes(3) == ["kept"] * 4
+
+
 def test_only_new_rows_and_those_of_moved_baselines_are_written(spark, snapshots):
     for snapshot in snapshots:
         mart = marts.deviation_incremental_refresh(spark, snapshot)
