@@ -17,7 +17,7 @@ from stridelake.models.baselines import (
     deviations,
 )
 from stridelake.models.daily import KNOWN_USER_DAY, add_up_totals, keyed_activity, summary_of
-from stridelake.operators.joins import join_on_values, matching, without
+from stridelake.operators.joins import join_on_values, matching, union_all, without
 from stridelake.session import pin
 from stridelake.sources.sliced_tables import SlicedTable
 from stridelake.sources.tables import Table
@@ -43,7 +43,8 @@ def merge_totals(warehouse: Warehouse, records: DataFrame, load: str) -> DataFra
 
     table = warehouse["user_day_totals"]
     version = F.lit(table.version() + 1)
-    return _accumulate(table, records, combine, load, inserted_in=version, changed_in=version)
+    if_active = F.when(F.col("activity_rows") > 0, version)
+    return _accumulate(table, records, combine, load, inserted_in=if_active, changed_in=version)
 
 
 def summary_changes(totals: DataFrame, since: int) -> DataFrame:
@@ -170,7 +171,8 @@ def _accumulate(
     if not table.exists():
         return table.rewrite(combine(rows), load)
     increments = pin(combine(rows))
-    stamped = increments.withColumns(stamps)
-    both = table.beside(increments).unionByName(stamped, allowMissingColumns=True)
-    table.rewrite(combine(both), load)
+    stamped, is_late = increments.withColumns(stamps), table.in_stored_slice()
+    both = table.beside(increments).unionByName(stamped.where(is_late), allowMissingColumns=True)
+    # The increments of a new date meet no stored row, so they need not be shuffled to find one.
+    table.rewrite(union_all([combine(both), stamped.where(~is_late)]), load)
     return increments

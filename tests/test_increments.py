@@ -158,6 +158,20 @@ def test_changes_are_told_across_several_loads(spark, warehouse):
     assert changes(3) == ["kept"] * 4
 
 
+def test_the_totals_of_a_new_date_are_not_added_up_a_second_time(spark, warehouse, calls_of):
+    def merge(load: str, *dates) -> None:
+        days = staged_activity(spark, [activity(1, date, 10) for date in dates])
+        incremental.merge_totals(warehouse, stacked_records(days, staged_sleep(spark, [])), load)
+
+    merge("first", None, march(1))
+    sums = calls_of("add_up_totals")
+    merge("second", None, march(1), march(2), march(2))
+    (regrouped, *_), _ = sums[-1]
+    assert rows_of(regrouped.select("activity_date").distinct()) == [(None,), (march(1),)]
+    stored = rows_of(warehouse["user_day_totals"].read(), "activity_date", "total_steps")
+    assert stored == [(None, 20), (march(1), 20), (march(2), 20)]
+
+
 def test_only_new_rows_and_those_of_moved_baselines_are_written(spark, snapshots):
     for snapshot in snapshots:
         mart = marts.deviation_incremental_refresh(spark, snapshot)
