quality_suite: count row checks while the marts are written

Symptom: The suite read every mart back for its row checks, then again for its unique check, and the activity mart a third time for the staging view.
Evidence: On 0.05 GB (5.5 million landed rows) it read 57,108,963 rows in 23 scanning stages. Seven of them only counted nulls and out-of-range values in rows that had just been written.
Fix: A WriteCounter takes those counts with observe in each write's own stage, where a retried task counts once. Unique checks still read the stored keys of every mart, and the sleep view is still scanned.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1253 -> 1336 s, shuffle 3.82 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.60 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6658 -> 6361 s, shuffle 29.88 -> 29.88 GB, spill 0.00 -> 0.00 GB, read 23.82 -> 16.22 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1312 -> 1312 s, shuffle 3.18 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.39 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -9,16 +9,18 @@ from stridelake.models import volume
 from stridelake.models.build import build_models, parsed_once
 from stridelake.models.staging import stage_numbers
 from stridelake.quality import diagnostics
-from stridelake.quality.checks import AcceptedRange
+from stridelake.quality.checks import AcceptedRange, WriteCounter
 from stridelake.quality.publish import publish_deviations
-from stridelake.quality.suite import EFFICIENCY_RANGE, STEPS_RANGE, run_suite
+from stridelake.quality.suite import EFFICIENCY_RANGE, STEPS_RANGE, SUITE, run_suite
 from stridelake.sources.snapshot import Snapshot
 
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all models and report each of the 35 declared checks."""
     warehouse = Snapshot(spark, data_dir).warehouse("raw_activity", "raw_sleep")
-    return run_suite(parsed_once(build_models(warehouse)), warehouse["check_report"]).report
+    counter = WriteCounter(SUITE)
+    models = parsed_once(build_models(warehouse, watch=counter.watch))
+    return run_suite(models, warehouse["check_report"], counted=counter.counted()).report
 
 
 def check_not_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The full build: two staging views and six marts from the landing tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -26,10 +26,15 @@ MARTS = (
 Models = Mapping[str, DataFrame]
 
 
-def build_models(warehouse: Warehouse, allow_missing: bool = False) -> Models:
+def build_models(
+    warehouse: Warehouse,
+    allow_missing: bool = False,
+    watch: Callable[[str, DataFrame], DataFrame] = lambda _, rows: rows,
+) -> Models:
     """Replace every mart in dependency order, and return all eight models as stored.
 
     A missing landing table is an error, unless `allow_missing` lets it count as empty.
+    `watch` gets the name and rows of each mart, and of the activity view, just before their write.
 
     Each task sorts its own rows by user and day, which takes no shuffle and lets ids, keys and
     baselines compress to little. Marts that are read off a sorted one need no sort of their own.
@@ -37,11 +42,11 @@ def build_models(warehouse: Warehouse, allow_missing: bool = False) -> Models:
     models = _define_views(warehouse, allow_missing)
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        models[name] = warehouse[name].replace(rows)
+        models[name] = warehouse[name].replace(watch(name, rows))
         return models[name]
 
     # Later marts read this table rather than the view, so activity is parsed only once.
-    staged = models[ACTIVITY.view].sortWithinPartitions(*USER_DAY)
+    staged = watch(ACTIVITY.view, models[ACTIVITY.view].sortWithinPartitions(*USER_DAY))
     activity = store("user_daily_activity", keyed_activity(staged))
 
     def build_deviation() -> None:

@@ -7,10 +7,16 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from stridelake.operators.joins import union_all
+from stridelake.session import literal_rows
+
+TALLY_SCHEMA = (
+    "model string, column_name string, check_name string, position int, "
+    "rows_tested bigint, failures bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -96,13 +102,44 @@ class AcceptedValues(ValueCheck):
         return ~F.col("bad_value").isin(*self.values)
 
 
-def evaluate(models: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]]) -> DataFrame:
-    """One report row per check. All row checks of a model share a single scan."""
+class WriteCounter:
+    """Runs the row checks of models as they are written, which spares reading those rows back."""
+
+    def __init__(self, checks: Mapping[str, Sequence[Check]]):
+        self._checks = checks
+        self._observed: dict[str, Observation] = {}
+
+    def watch(self, model: str, rows: DataFrame) -> DataFrame:
+        """The same rows, which must be written next and without a further shuffle.
+
+        Spark counts a repeated task of a write once, but one ahead of a shuffle every time.
+        """
+        if not self._checks.get(model):
+            return rows
+        self._observed[model] = Observation()
+        return rows.observe(self._observed[model], _entries(model, self._checks[model]))
+
+    def counted(self) -> dict[str, list[Row]]:
+        """The tallies of each watched model, for `evaluate`. Waits until all are written."""
+        return {model: observed.get["entries"] for model, observed in self._observed.items()}
+
+
+def evaluate(
+    models: Mapping[str, DataFrame],
+    checks: Mapping[str, Sequence[Check]],
+    counted: Mapping[str, Sequence[Row]] | None = None,
+) -> DataFrame:
+    """One report row per check. All row checks of a model share a single scan.
+
+    A model needs no such scan if a `WriteCounter` of the same checks has `counted` it.
+    """
     tallies = []
     for model, declared in checks.items():
         rows = models[model]
-        entries = ", ".join(_entry(model, *numbered) for numbered in enumerate(declared))
-        tallies.append(rows.selectExpr(f"array({entries}) AS entries").select(F.inline("entries")))
+        if counted and model in counted:
+            tallies.append(literal_rows(rows.sparkSession, counted[model], TALLY_SCHEMA))
+        else:
+            tallies.append(rows.select(_entries(model, declared)).select(F.inline("entries")))
         tallies += [
             check.failures(rows).selectExpr(
                 *_identity(model, position, check), "0L AS rows_tested", "count(*) AS failures"
@@ -128,11 +165,17 @@ def _identity(model: str, position: int, check: Check) -> list[str]:
     ]
 
 
+def _entries(model: str, declared: Sequence[Check]) -> Column:
+    entries = ", ".join(_entry(model, *numbered) for numbered in enumerate(declared))
+    return F.expr(f"array({entries})").alias("entries")
+
+
 def _entry(model: str, position: int, check: Check) -> str:
     """What the shared scan counts for a check. Value checks count their failures separately."""
     broken = check.violation() if isinstance(check, RowCheck) else "false"
+    # Observed in a write, count_if would add its conditions as columns and copy every row twice.
     counts = [
-        f"count_if({check.where}) AS rows_tested",
-        f"count_if(({check.where}) AND ({broken})) AS failures",
+        f"count(IF({check.where}, 1, NULL)) AS rows_tested",
+        f"count(IF(({check.where}) AND ({broken}), 1, NULL)) AS failures",
     ]
     return f"struct({', '.join(_identity(model, position, check) + counts)})"

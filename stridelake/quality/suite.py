@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from stridelake.datasets import MAX_DAILY_STEPS
 from stridelake.quality.checks import (
@@ -77,9 +77,10 @@ def run_suite(
     models: Mapping[str, DataFrame],
     report_table: Table,
     checks: Mapping[str, Sequence[Check]] = SUITE,
+    counted: Mapping[str, Sequence[Row]] | None = None,
 ) -> SuiteResult:
-    """Run every check, however many fail, and store the report."""
-    report = report_table.replace(evaluate(models, checks))
+    """Run every check, however many fail, and store the report. See `evaluate` for `counted`."""
+    report = report_table.replace(evaluate(models, checks, counted))
     failed = sorted(
         f"{row.model}.{row.column_name} {row.check_name}"
         for row in report.where("NOT passed").collect()

@@ -1,16 +1,26 @@
 """The checks, the suite, and publishing behind them."""
 
+import re
 from collections import Counter
 
 import pytest
 
 from stridelake.jobs.checks import quality_suite
-from stridelake.quality.checks import AcceptedRange, AcceptedValues, NotNull, Unique
+from stridelake.models.build import stored_models
+from stridelake.quality.checks import (
+    AcceptedRange,
+    AcceptedValues,
+    NotNull,
+    Unique,
+    WriteCounter,
+    evaluate,
+)
 from stridelake.quality.publish import ChecksFailedError, publish_deviations
-from stridelake.quality.suite import run_suite
+from stridelake.quality.suite import SUITE, run_suite
 from stridelake.session import literal_rows
+from stridelake.sources.snapshot import STATE_SETTING, Snapshot
 from tests import odd_tables
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, final_plan, rows_of
 from tests.samples import activity, march, staged_activity
 
 
@@ -60,6 +70,44 @@ def test_every_check_runs_although_the_first_fails(numbers, warehouse):
     assert run_suite({"m": numbers.limit(0)}, warehouse["report"], {"m": checks}).exit_code == 0
 
 
+def test_the_suite_reads_back_only_the_keys_of_the_marts(spark, odd_snapshot, monkeypatch):
+    reports = []
+
+    def evaluate_and_note(*arguments):
+        reports.append(evaluate(*arguments))
+        return reports[-1]
+
+    monkeypatch.setattr("stridelake.quality.suite.evaluate", evaluate_and_note)
+    quality_suite(spark, odd_snapshot)
+    assert Counter(re.findall("ReadSchema: struct<(.*)>", final_plan(*reports))) == {
+        "user_day_id:string": 4,
+        "metric_date:date": 1,
+        # No table stores the sleep view's rows, so there is no write to count them in.
+        "id:bigint,sleepday:string": 1,
+    }
+
+
+def test_the_suite_reports_what_a_scan_of_the_stored_models_finds(
+    spark, odd_snapshot, configure, tmp_path
+):
+    configure(STATE_SETTING, tmp_path)
+    report = quality_suite(spark, odd_snapshot)
+    stored = stored_models(Snapshot(spark, odd_snapshot).warehouse("raw_activity", "raw_sleep"))
+    assert_same_rows(report, evaluate(stored, SUITE))
+
+
+def test_nulls_repeats_and_conditions_are_counted_during_a_write(numbers, warehouse):
+    checks = {"m": (NotNull("n"), Unique("n"), AcceptedRange("n", 1, 2, where="n > 0"))}
+    counter = WriteCounter(checks)
+    names = ("m", "unchecked")
+    stored = {name: warehouse[name].replace(counter.watch(name, numbers)) for name in names}
+    assert rows_of(evaluate(stored, checks, counter.counted()).drop("model", "column_name")) == [
+        ("accepted_range", 6, 2, False),
+        ("not_null", 9, 2, False),
+        ("unique", 9, 2, False),
+    ]
+
+
 def test_every_row_is_published_or_withheld_with_a_reason(spark, warehouse):
     rows = odd_tables.build()["raw_activity"]
     published = publish_deviations(staged_activity(spark, rows, "landed_at"), warehouse)
