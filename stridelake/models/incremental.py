@@ -172,7 +172,11 @@ def _accumulate(
         return table.rewrite(combine(rows), load)
     increments = pin(combine(rows))
     stamped, is_late = increments.withColumns(stamps), table.in_stored_slice()
-    both = table.beside(increments).unionByName(stamped.where(is_late), allowMissingColumns=True)
     # The increments of a new date meet no stored row, so they need not be shuffled to find one.
-    table.rewrite(union_all([combine(both), stamped.where(~is_late)]), load)
+    parts = [stamped.where(~is_late)]
+    # Late rows may touch the whole table. Regrouping half its dates at a time keeps tasks small.
+    for half in (0, 1):
+        late = stamped.where(is_late).where(f"pmod(hash(activity_date), 2) = {half}")
+        parts.append(combine(table.beside(late).unionByName(late, allowMissingColumns=True)))
+    table.rewrite(union_all(parts), load)
     return increments

@@ -10,6 +10,7 @@ from stridelake.jobs import all_jobs, marts
 from stridelake.models import incremental
 from stridelake.models.daily import stacked_records
 from stridelake.models.loads import ChangedLoadError
+from stridelake.operators.joins import union_all
 from stridelake.sources.sliced_tables import SlicedTable
 from stridelake.sources.snapshot import STATE_SETTING, Snapshot
 from stridelake.sources.tables import Table
@@ -166,12 +167,22 @@ def test_the_totals_of_a_new_date_are_not_added_up_a_second_time(spark, warehous
     merge("first", None, march(1))
     sums = calls_of("add_up_totals")
     merge("second", None, march(1), march(2), march(2))
-    (regrouped, *_), _ = sums[-1]
+    regrouped = union_all(parts for (parts, *_), _ in sums[1:])
     assert rows_of(regrouped.select("activity_date").distinct()) == [(None,), (march(1),)]
     stored = rows_of(warehouse["user_day_totals"].read(), "activity_date", "total_steps")
     assert stored == [(None, 20), (march(1), 20), (march(2), 20)]
 
 
+def test_late_rows_on_every_date_are_regrouped_in_two_parts(spark, warehouse, calls_of):
+    days = staged_activity(spark, [activity(1, march(day), 10) for day in range(20)])
+    records = stacked_records(days, staged_sleep(spark, []))
+    incremental.merge_totals(warehouse, records, "first")
+    sums = calls_of("add_up_totals")
+    incremental.merge_totals(warehouse, records, "second")
+    sizes = [totals.count() for _, totals in sums[1:]]
+    assert max(sizes) < sum(sizes) == 20
+
+
 def test_only_new_rows_and_those_of_moved_baselines_are_written(spark, snapshots):
     for snapshot in snapshots:
         mart = marts.deviation_incremental_refresh(spark, snapshot)
